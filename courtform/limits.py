@@ -8,6 +8,9 @@ repeated rows are gone: a few hundred events and a few dozen players.
 # Rows that one window partition or one join key may hold before it is split.
 GROUP_ROWS = 1 << 21
 
+# Ids that differ in these low bits only form a block, which so holds 2**21 games at most.
+ID_BLOCK_BITS = 21
+
 # Games above which a player's pooled timeline is cut into stretches of the game clock.
 LONG_CAREER_GAMES = 1 << 10
 

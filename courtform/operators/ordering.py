@@ -93,7 +93,7 @@ def with_neighbours(
     Blocks are runs of ``order`` that share their high bits. Only the first and last row of a block
     miss a neighbour, and only those meet again in a block of blocks, until the bits run out.
     """
-    bits = limits.GROUP_ROWS.bit_length() - 1
+    bits = limits.ID_BLOCK_BITS
     shifts = [(name, F.lag(source)) for name, source in previous.items()]
     shifts += [(name, F.lead(source)) for name, source in following.items()]
 

@@ -174,7 +174,7 @@ def stints(log: DataFrame) -> DataFrame:
         .agg(
             F.min("game_time").alias("start_time"),
             F.min("position").alias("start_position"),
-            sum_bpm(F.col("bpm_added")).alias("bpm_total"),
+            sum_bpm(F.when(is_credited(), F.col("bpm_added")).otherwise(0)).alias("bpm_total"),
         )
     )
     in_turn = Window.partitionBy(*PLAYER_GAME).orderBy("stint_no")
