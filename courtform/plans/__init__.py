@@ -1 +1,22 @@
-"""Ready-made queries. Each takes a session and the folder of input tables, and gives a DataFrame."""
+"""Ready-made queries. Each takes a session and the folder of input tables, and gives a DataFrame.
+
+Beside a module of queries, ``<module>_sql`` states those that plain SQL can, for the tests.
+"""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions that this package's modules define."""
+    queries = {}
+    for found in pkgutil.iter_modules(__path__, f"{__name__}."):
+        functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+        for name, function in functions:
+            if function.__module__ == found.name and not name.startswith("_"):
+                queries[name] = function
+    return queries

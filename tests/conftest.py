@@ -1,11 +1,49 @@
 import os
+from functools import cached_property
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
 
 from courtform import limits
+from courtform.plans.points_sql import PERFORMANCE_POINTS
+from tests.compare import rows_of, run_sql
 from tests.made_up import write_messy_tables
 
+# With limits this small, small tables take the routes that are meant for huge ones.
+TIGHT_LIMITS = {
+    "GROUP_ROWS": 64,
+    "LONG_CAREER_GAMES": 20,
+    "ROLLING_GAMES": 7,
+    "HEAVY_KEYS": 5,
+    "BROADCAST_BYTES": 0,
+    "FILTER_GAMES": 2,
+    "FIT_POINTS": 60,
+}
+
+
+class Tables:
+    """A folder of input tables that remembers the results of the queries run on it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, size_limits: dict):
+        self.spark = spark
+        self.data_dir = data_dir
+        self._limits = size_limits
+        self._results = {}
+
+    def run(self, query) -> list[dict]:
+        if query not in self._results:
+            with mock.patch.dict(vars(limits), self._limits):
+                self._results[query] = rows_of(query(self.spark, self.data_dir))
+        return self._results[query]
+
+    def sql(self, statement: str) -> list[dict]:
+        return run_sql(statement, self.data_dir)
+
+    @cached_property
+    def points(self) -> list[dict]:
+        return self.sql(PERFORMANCE_POINTS)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,31 +58,29 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    return session
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """Four seasons of realistic tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def realistic(spark) -> Tables:
+    """Four seasons of realistic tables, under the usual limits."""
+    return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), {})
 
 
 @pytest.fixture(scope="session")
-def messy_dir(tmp_path_factory) -> str:
-    """Small tables in which every kind of odd row is common."""
+def messy(spark, tmp_path_factory) -> Tables:
+    """Small tables in which every kind of odd row is common, with hot keys split."""
     folder = tmp_path_factory.mktemp("messy")
     write_messy_tables(folder)
-    return str(folder)
+    return Tables(spark, str(folder), TIGHT_LIMITS)
+
+
+@pytest.fixture(params=["realistic", "messy"])
+def tables(request) -> Tables:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def tight_limits(monkeypatch):
-    """Shrink every size limit, so that small tables take the routes meant for huge ones."""
-    monkeypatch.setattr(limits, "GROUP_ROWS", 64)
-    monkeypatch.setattr(limits, "LONG_CAREER_GAMES", 20)
-    monkeypatch.setattr(limits, "ROLLING_GAMES", 7)
-    monkeypatch.setattr(limits, "HEAVY_KEYS", 5)
-    monkeypatch.setattr(limits, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(limits, "FILTER_GAMES", 2)
-    monkeypatch.setattr(limits, "FIT_POINTS", 25)
+def tight_limits():
+    with mock.patch.dict(vars(limits), TIGHT_LIMITS):
+        yield

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from courtform.schema import EVENT_TYPES, LINEUP, ROLES
+from courtform.schema import CSV_NAMES, EVENT_TYPES, LINEUP, ROLES
 from courtform.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -139,6 +139,51 @@ def _messy_revisions(rng: random.Random, log: list[dict]) -> list[dict]:
     return rows + rng.sample(rows, 20) + [revision(len(rows), 0, "put", newcomer)]
 
 
+def csv_line(fields) -> str:
+    def spelled(value) -> str:
+        text = "" if value is None else str(value).replace("\n", " ")
+        return '"' + text.replace('"', '""') + '"' if "," in text or '"' in text else text
+
+    return ",".join(map(spelled, fields))
+
+
+def season_file(rows: list[dict], columns=tuple(CSV_NAMES)) -> list[str]:
+    """The lines of a season file that has these event columns, and any others, in this order."""
+    header = csv_line(CSV_NAMES.get(column, column) for column in columns)
+    return [header, *(csv_line(row.get(column) for column in columns) for row in rows)]
+
+
+def _messy_season_lines(rng: random.Random, log: list[dict]) -> list[dict]:
+    # These values and lines are corrupted on purpose.
+    spellings = ["7.0", "-0", "007", "7.00", "7.5", "+7", " 7", "1e3", "\u0667", "-", ".0", "x"]
+    spellings += ["2147483648", "9223372036854775807", "9223372036854775808", "7\r"]
+    respelled = [event(900, n, 5, period_no=text) for n, text in enumerate(spellings)]
+    respelled += [event(901, n, 5, player1_id=text) for n, text in enumerate(spellings)]
+    booleans = ["TRUE", "fAlSe", "1", "0.0", "1.00", "yes", "t", " true"]
+    respelled += [event(902, n, 5, shot_made=text) for n, text in enumerate(booleans)]
+    texts = ['"', '""', ",", '","', " ", "back\\", "ends\r", "\u2028", "long, " * 3000]
+    respelled += [event(903, n, 5, play_text=text) for n, text in enumerate(texts)]
+    keyless = [event(None, 1, 5), event(904, None, 5), event(904, 1, None, shot_made="maybe")]
+    resent = [row | {"game_time": row["game_time"] + 1} for row in log[100:110]]
+
+    plain = season_file(log[::2] + respelled + keyless)
+    plain += ["", "", plain[0], plain[0], plain[1][:20], plain[1] + ",wide"]
+    shuffled = rng.sample([*CSV_NAMES, "", "CAMERA_NO"], len(CSV_NAMES) + 2)
+    files = {
+        ("plays_2021_22.csv", "2021_22"): plain,
+        ("a b+c%20/d=é.csv", "2022/23"): season_file(log[1::2] + log[:40] + resent, shuffled),
+        ("_narrow.csv", ""): ['"TIME",GAME_ID,EVENT_NUM,PLAY_TEXT', '"5","905",1,""', "6,905,2,"],
+        ("header_only.csv", "2023_24"): plain[:1],
+        ("lower_case.csv", "2023_24"): ["game_id,event_num,time,time", "1,2,3,3"],
+        ("", "2023_24"): ["", "", "1"],
+    }
+    return [
+        {"file_name": name, "line_no": 3 + 2 * number, "season": season, "line_text": line}
+        for (name, season), lines in files.items()
+        for number, line in reversed(list(enumerate(lines)))
+    ]
+
+
 def write_messy_tables(data_dir: Path) -> None:
     rng = random.Random(5)
     far_apart = [-(2**62), -1, 0, 2**21 - 1, 2**21, 2**42, 2**42 + 2**22, 2**63 - 1]
@@ -147,6 +192,7 @@ def write_messy_tables(data_dir: Path) -> None:
     deliver(data_dir, "play_by_play", log[::2])
     deliver(data_dir, "play_by_play", log[1::2])
     deliver(data_dir, "event_revisions", _messy_revisions(rng, log))
+    deliver(data_dir, "season_lines", _messy_season_lines(rng, log))
     deliver(
         data_dir,
         "player_requests",

@@ -1,35 +1,24 @@
 """Every query that SQL can state gives the rows of that SQL."""
 
 import importlib
-import pkgutil
+import importlib.util
 
 import pytest
 
-from courtform import plans
-from tests.compare import assert_same_rows, run_sql
+from courtform.plans import catalogue
+from tests.compare import assert_same_rows
 
 
 def _definitions():
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql"):
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for constant, sql in vars(importlib.import_module(module.name)).items():
-                if constant.isupper() and hasattr(queries, constant.lower()):
-                    yield pytest.param(getattr(queries, constant.lower()), sql, id=constant.lower())
-
-
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(_definitions()))
-
-
-def _check(spark, query, sql, data_dir):
-    result, expected = query(spark, data_dir), run_sql(sql, data_dir)
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
-
-
-def test_on_realistic_tables(spark, sample_dir, query, sql):
-    _check(spark, query, sql, sample_dir)
-
-
-def test_on_messy_tables_with_hot_keys_split(spark, messy_dir, tight_limits, query, sql):
-    _check(spark, query, sql, messy_dir)
+    for name, query in catalogue().items():
+        if importlib.util.find_spec(f"{query.__module__}_sql"):
+            statements = vars(importlib.import_module(f"{query.__module__}_sql"))
+            if name.upper() in statements:
+                yield pytest.param(query, statements[name.upper()], id=name)
+
+
+@pytest.mark.parametrize(("query", "sql"), list(_definitions()))
+def test_query_matches_its_sql(tables, query, sql):
+    actual, expected = tables.run(query), tables.sql(sql)
+    assert list(actual[0]) == list(expected[0])
+    assert_same_rows(actual, expected)
