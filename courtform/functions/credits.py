@@ -29,9 +29,13 @@ def plausible_points(points: Column) -> Column:
 
 
 def box_plus_minus(weights: Mapping[str, float]) -> Column:
-    """The weighted sum of the row's credits, rounded to five places."""
+    """The weighted sum of the row's credits, rounded to five places.
+
+    ``round`` would build a decimal for every row. Adding 0 turns a negative zero into zero.
+    """
     terms = (f"{credit} * {float(weights[credit])!r}D" for credit in CREDITS)
-    return F.round(F.expr(" + ".join(terms)), BPM_PLACES)
+    scale = 10**BPM_PLACES
+    return F.expr(f"rint(({' + '.join(terms)}) * {scale}) / {scale} + 0")
 
 
 def recorded_points() -> Column:

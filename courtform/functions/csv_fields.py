@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A comma, then either a whole quoted field or anything up to the next comma.
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
-_INTEGER = r"\A(-?[0-9]+)(?:\.0)?\z"
+_INTEGER = r"\A-?[0-9]+(?:\.0)?\z"
 
 # How booleans may be spelled, in any case.
 _TRUE = ("true", "1", "1.0")
@@ -28,11 +28,19 @@ def _unquote(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def parse_field(text: Column, sql_type: str) -> Column:
-    """The value of a non-empty field as ``sql_type``; null if it is not written as one."""
-    if sql_type == "string":
-        return text
-    if sql_type == "boolean":
-        word = F.lower(text)
-        return F.when(word.isin(*_TRUE), True).when(word.isin(*_FALSE), False)
-    return F.regexp_extract(text, _INTEGER, 1).try_cast(sql_type)
+def pick_fields(fields: Column, positions: Column) -> Column:
+    """The fields at ``positions``; empty where there is none."""
+    return F.transform(positions, lambda position: F.coalesce(F.get(fields, position), F.lit("")))
+
+
+def parse_fields(texts: Column, sql_type: str) -> Column:
+    """Read a list of fields as ``sql_type``; null for those that are empty or not written as one."""
+
+    def parse(text: Column) -> Column:
+        if sql_type == "string":
+            return text
+        if sql_type == "boolean":
+            return F.when(F.lower(text).isin(*_TRUE), True).when(F.lower(text).isin(*_FALSE), False)
+        return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast(sql_type))
+
+    return F.transform(texts, lambda text: F.when(text != "", parse(text)))

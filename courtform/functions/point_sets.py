@@ -1,14 +1,14 @@
 """Turn an Arrow batch of small point sets into matrices, so that numpy fits many at a time."""
 
-import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from courtform.functions.shipping import ship_with_tasks
+
 # Points per matrix: few enough for the processor's cache.
 _MATRIX_POINTS = 1 << 15
 
@@ -43,10 +43,8 @@ def as_matrices(point_sets: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
 def point_set_udf(fit: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """Wrap a function over Arrow batches as a Spark function.
 
-    Its code travels with the task, so executors need not have this package installed. It is
-    declared non-deterministic only so that the optimizer never copies it into a filter, which
-    would fit every model twice.
+    It is declared non-deterministic only so that the optimizer never copies it into a filter,
+    which would fit every model twice.
     """
-    for module in (__name__, fit.__module__):
-        cloudpickle.register_pickle_by_value(sys.modules[module])
+    ship_with_tasks(fit, as_matrices)
     return F.arrow_udf(fit, result_type).asNondeterministic()

@@ -5,22 +5,16 @@ covers every row. The one thing taken as bounded without a check is a single gam
 repeated rows are gone: a few hundred events and a few dozen players.
 """
 
-# Rows that one window partition or one join key may hold before it is split.
-GROUP_ROWS = 1 << 21
-
 # Ids that differ in these low bits only form a block, which so holds 2**21 games at most.
 ID_BLOCK_BITS = 21
 
-# Games above which a player's pooled timeline is cut into stretches of the game clock.
-LONG_CAREER_GAMES = 1 << 10
+# Games of one player whose rest and play are pooled in one task.
+CAREER_GAMES = 1 << 10
 
 # Games of one player whose rolling baselines are built in one task.
 ROLLING_GAMES = 1 << 8
 
-# How many of the largest keys are split. Any other key holds less than 1/HEAVY_KEYS of the rows.
-HEAVY_KEYS = 100_000
-
-# Uncompressed size up to which a lookup table is broadcast. A larger one gets a salted join.
+# Uncompressed size up to which a lookup table is broadcast. A larger one is shuffled.
 BROADCAST_BYTES = 64 << 20
 
 # Games that are picked by a filter in the file scan. More of them are picked by a join.

@@ -21,46 +21,27 @@ def so_far(window: WindowSpec) -> WindowSpec:
 def running_sums(
     rows: DataFrame,
     keys: Sequence[str],
-    blocks: Sequence[str],
-    order: Sequence[Column | str],
+    block: str,
+    order: Sequence[str],
     sums: Mapping[str, Column],
-    keep: Column | None = None,
 ) -> DataFrame:
-    """Add running sums per key, up to and including each row.
+    """Add running sums per key, up to and including each row. ``rows`` is read twice.
 
     Args:
         keys: The columns that tell sequences apart.
-        blocks: Non-null columns, coarsest first, that cut a sequence into blocks. Sorting by
-            them must agree with ``order``. Without any, this is a plain window.
-        order: The order of a sequence.
+        block: A non-null column by which a sequence is sorted first. It must have few values.
+        order: The order within a block.
         sums: The amount to add up, never null, by the name of its result.
-        keep: The rows to return, if not all. The rest count toward the sums and are then dropped
-            in the same task, so ``rows`` is computed only once.
     """
-    block = [*keys, *blocks]
-    window = Window.partitionBy(*block).orderBy(*order)
-    local = rows.withColumns({name: F.sum(sums[name]).over(so_far(window)) for name in sums})
-    if not blocks:
-        return local if keep is None else local.where(keep)
-
-    if keep is None:
-        totals = rows.groupBy(*block).agg(*(F.sum(sums[name]).alias(name) for name in sums))
-    else:
-        ends_block = F.lead(F.lit(False), default=True).over(window)
-        local = pin(local.withColumn("ends_block", ends_block).where(keep | F.col("ends_block")))
-        totals = local.where("ends_block").select(*block, *sums)
-        local = local.where(keep).drop("ends_block")
-
-    through_block = running_sums(
-        totals, keys, blocks[:-1], blocks[-1:], {f"{name}_through": F.col(name) for name in sums}
-    )
-    before_block = through_block.select(
-        *block, *((F.col(f"{name}_through") - F.col(name)).alias(f"{name}_before") for name in sums)
-    )
+    across = so_far(Window.partitionBy(*keys).orderBy(block))
+    within = so_far(Window.partitionBy(*keys, block).orderBy(*order))
+    earlier = {f"{name}_earlier": F.sum(name).over(across) - F.col(name) for name in sums}
+    blocks = rows.groupBy(*keys, block).agg(*(F.sum(sums[name]).alias(name) for name in sums))
     return (
-        local.join(before_block, block)
-        .withColumns({name: F.col(name) + F.col(f"{name}_before") for name in sums})
-        .select(*local.columns)
+        rows.withColumns({name: F.sum(sums[name]).over(within) for name in sums})
+        .join(blocks.withColumns(earlier).drop(*sums), [*keys, block])
+        .withColumns({name: F.col(name) + F.col(f"{name}_earlier") for name in sums})
+        .select(*rows.columns, *sums)
     )
 
 
@@ -74,7 +55,7 @@ def with_offsets(
     """
     step = F.lit(step)
     ranged = rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id())
-    summed = running_sums(pin(ranged), keys, ["range_no"], order, {name: step})
+    summed = running_sums(pin(ranged), keys, "range_no", order, {name: step})
     return summed.withColumn(name, F.col(name) - step).drop("range_no")
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.csv_fields import parse_field, split_fields
-from courtform.operators.skew import attach
-from courtform.schema import CSV_NAMES, EVENT_KEY, EVENT_TYPES
+from courtform.functions.csv_fields import parse_fields, pick_fields, split_fields
+from courtform.operators.skew import splittable_join
+from courtform.schema import CSV_COLUMNS_BY_TYPE, CSV_NAMES, EVENT_KEY, EVENT_TYPES
 from courtform.sources.scratch import pin
 
 # Why a line is rejected, in the order in which the checks apply.
@@ -18,32 +18,29 @@ def check_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a sound line. Other lines keep their ``line_text``, and ``is_header``
     marks those that equal their file's header.
     """
-    texts = {
-        f"{column}_text": F.expr(f"nullif(get(fields, positions[{index}]), '')")
-        for index, column in enumerate(CSV_NAMES)
-    }
-    values = {
-        column: parse_field(F.col(f"{column}_text"), EVENT_TYPES[column]) for column in CSV_NAMES
-    }
-    unreadable = (f"({column}_text IS NOT NULL AND {column} IS NULL)" for column in CSV_NAMES)
+    # Working on a list per type keeps the generated code small enough for the JVM to compile.
+    texts, parsed, values, n_unreadable = {}, {}, {}, F.lit(0)
+    for sql_type, columns in CSV_COLUMNS_BY_TYPE.items():
+        text_list, value_list = f"{sql_type}_texts", f"{sql_type}_values"
+        texts[text_list] = pick_fields(F.col("fields"), F.col(f"{sql_type}_at"))
+        parsed[value_list] = parse_fields(F.col(text_list), sql_type)
+        values |= {column: F.expr(f"{value_list}[{index}]") for index, column in enumerate(columns)}
+        n_unreadable += F.size(F.array_remove(text_list, "")) - F.size(F.array_compact(value_list))
+
     faults = (
-        F.size("fields") != F.size("names"),
-        F.expr(" OR ".join(unreadable)),
-        F.expr("game_id IS NULL OR event_num IS NULL OR game_time IS NULL"),
+        ~F.col("fits_header"),
+        n_unreadable > 0,
+        values["game_id"].isNull() | values["event_num"].isNull() | values["game_time"].isNull(),
     )
+    reason = F.col("reason")
     return (
-        lines.withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("reason", F.coalesce(*map(F.when, faults, REASONS)))
-        .select(
-            "file_id",
-            "file_name",
-            *EVENT_TYPES,
-            "reason",
-            (F.col("line_text") == F.col("header")).alias("is_header"),
-            F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
-        )
+        lines.withColumn("is_header", F.col("line_text") == F.col("header"))
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumns(texts | {"fits_header": F.size("fields") == F.col("width")})
+        .withColumns(parsed)
+        .withColumns(values | {"reason": F.coalesce(*map(F.when, faults, REASONS))})
+        .withColumn("line_text", F.when(reason.isNotNull(), F.col("line_text")))
+        .select("file_id", "file_name", *EVENT_TYPES, reason, "is_header", "line_text")
     )
 
 
@@ -56,7 +53,9 @@ def rejected(checked: DataFrame) -> DataFrame:
     """The faulty lines with their reason. A file's header is not one, but a repeat of it is."""
     columns = ["file_name", "season", "reason", "line_text"]
     faulty = checked.where("reason IS NOT NULL").select("file_id", "is_header", *columns)
-    return faulty.exceptAll(faulty.where("is_header").distinct()).select(*columns)
+    headers = faulty.where("is_header")
+    repeated_headers = headers.exceptAll(headers.distinct())
+    return faulty.where("NOT is_header").unionByName(repeated_headers).select(*columns)
 
 
 def file_reports(checked: DataFrame) -> DataFrame:
@@ -89,11 +88,12 @@ def conflicting(events: DataFrame) -> DataFrame:
     """Every version of the accepted events that came in several, wherever they were delivered."""
     rows = events.drop("file_name", "season")
     repeated = rows.groupBy(*EVENT_KEY).count().where("count > 1").drop("count")
-    versions = pin(attach(rows, repeated, EVENT_KEY, "left_semi").distinct())
+    versions = pin(splittable_join(rows, repeated, EVENT_KEY, "left_semi").distinct())
     disputed = versions.groupBy(*EVENT_KEY).count().where("count > 1").drop("count")
-    return attach(versions, disputed, EVENT_KEY, "left_semi")
+    return splittable_join(versions, disputed, EVENT_KEY, "left_semi")
 
 
 def without_conflicts(events: DataFrame, conflicts: DataFrame) -> DataFrame:
     """The accepted events as a log, in which rows with the same key are copies."""
-    return attach(events, conflicts.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_anti")
+    disputed = conflicts.select(*EVENT_KEY).distinct()
+    return splittable_join(events, disputed, EVENT_KEY, "left_anti")

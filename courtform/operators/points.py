@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtform.functions.numeric import uniform_draw
 from courtform.operators import directory, scoring, timeline
 from courtform.operators.events import distinct_events, timed_events, with_margin
+from courtform.operators.pooling import in_blocks
 from courtform.operators.skew import Lookup
 from courtform.schema import CREDIT_SOURCES, CREDITS, LINEUP, POINT_KEY
 from courtform.settings import DEFAULT, Settings
@@ -30,7 +31,7 @@ def build_points(
         log = directory.games_of(log, chosen)
 
     if settings.scope == "pooled":
-        careers = scoring.career_games(log, settings.net_free_throws, chosen)
+        careers = in_blocks(scoring.career_games(log, settings.net_free_throws, chosen))
         credited = scoring.credit_events(distinct_events(log, *CREDIT_SOURCES), careers, settings)
         return _pooled(credited, log, careers)
 
@@ -44,20 +45,22 @@ def build_points(
 def _pooled(
     credited: DataFrame, log: DataFrame, careers: DataFrame, extra: Sequence[str] = ()
 ) -> DataFrame:
-    marks = credited.where(IS_POINT).select(*POINT_KEY, "game_time", "bpm_added", *extra)
+    marks = credited.where(IS_POINT).select(
+        *POINT_KEY, "career_block", "game_time", "bpm_added", *extra
+    )
     return timeline.with_pooled_rest(marks, log, careers).select(*COLUMNS, *extra)
 
 
 def seasonal_points(log: DataFrame) -> DataFrame:
     """Pooled points, each with the ``season`` of its event."""
-    careers = scoring.career_games(log)
+    careers = in_blocks(scoring.career_games(log))
     credited = scoring.credit_events(distinct_events(log, "season", *CREDIT_SOURCES), careers)
     return _pooled(credited, log, careers, ["season"])
 
 
 def detailed_points(log: DataFrame) -> DataFrame:
     """Pooled points, each with its floor time, its credits and its score context."""
-    careers = scoring.career_games(log)
+    careers = in_blocks(scoring.career_games(log))
     events = with_margin(timed_events(log, "scoremargin", *LINEUP, *CREDIT_SOURCES))
     credited = timeline.with_durations(scoring.credit_events(events, careers))
     floor_time = ("on_floor", "duration", "rest_duration", "play_duration")

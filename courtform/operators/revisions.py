@@ -7,7 +7,7 @@ one issued last wins, and the greatest id on a tie, whatever the order in which
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtform.operators.skew import attach
+from courtform.operators.skew import splittable_join
 from courtform.schema import EVENT_KEY, EVENT_TYPES
 
 IS_PRESENT = "change_type IS DISTINCT FROM 'delete'"
@@ -22,5 +22,6 @@ def winners(revisions: DataFrame) -> DataFrame:
 
 def revised_log(log: DataFrame, revisions: DataFrame) -> DataFrame:
     """The log as the revisions leave it."""
-    untouched = attach(log, revisions.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_anti")
+    revised = revisions.select(*EVENT_KEY).distinct()
+    untouched = splittable_join(log, revised, EVENT_KEY, "left_anti")
     return untouched.unionByName(winners(revisions).where(IS_PRESENT).select(*EVENT_TYPES))

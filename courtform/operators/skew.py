@@ -18,14 +18,16 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], above: int) -> DataFrame:
-    """The largest keys that have more than ``above`` rows, with their count ``n_rows``.
+def splittable_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join in which adaptive execution is free to split the hot keys of ``rows``.
 
-    There are at most ``limits.HEAVY_KEYS`` of them, so the result can be broadcast.
+    Spark leaves a skewed partition whole if a step before or after the join shares the join's
+    partitioning. Joining on a hash of the keys as well gives it a partitioning of its own.
     """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    heavy = counts.where(F.col("n_rows") > above)
-    return heavy.orderBy(F.desc("n_rows"), *keys).limit(limits.HEAVY_KEYS)
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 
 class Lookup:
@@ -42,31 +44,10 @@ class Lookup:
         return self.size == 0
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the table onto ``rows``: broadcast if it is small enough, otherwise salted."""
+        """Join the table onto ``rows``: broadcast if it is small enough, else split hot keys."""
         if self.size <= limits.BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return self._salted_join(pin(rows), how)
-
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        """Scatter each hot key's rows over several salts, and copy its lookup rows to each."""
-        hot = heavy_keys(rows, self.keys, limits.GROUP_ROWS).select(
-            *self.keys, F.ceil(F.col("n_rows") / limits.GROUP_ROWS).alias("n_salts")
-        )
-        n_salts = F.coalesce("n_salts", F.lit(1))
-        # A row's place in the pinned files survives a retry and differs even between equal rows.
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        scattered = (
-            rows.withColumn("salt", place)
-            .join(F.broadcast(hot), self.keys, "left")
-            .withColumn("salt", F.pmod("salt", n_salts))
-            .drop("n_salts")
-        )
-        copied = (
-            self.table.join(F.broadcast(hot), self.keys, "left")
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-            .drop("n_salts")
-        )
-        return scattered.join(copied.hint("merge"), [*self.keys, "salt"], how).drop("salt")
+        return splittable_join(rows, self.table.hint("merge"), self.keys, how)
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

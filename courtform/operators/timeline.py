@@ -4,18 +4,17 @@ An event lasts until the next one. Its duration is play for the players in its l
 the game's other players. The rest-to-play ratio is the total rest over the total play so far.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtform import limits
 from courtform.functions.credits import credit_flags
-from courtform.functions.numeric import sum_bpm, whole_quotient
+from courtform.functions.numeric import sum_bpm
 from courtform.functions.players import is_credited, is_on_floor, players_on_floor
+from courtform.operators import pooling
 from courtform.operators.directory import player_games
 from courtform.operators.events import playing_order, timed_events
-from courtform.operators.ordering import running_sums, so_far
+from courtform.operators.ordering import so_far
 from courtform.operators.scoring import career_games, with_value
-from courtform.operators.skew import heavy_keys
 from courtform.schema import CREDIT_SOURCES, LINEUP, PLAYER_GAME, POINT_KEY
 
 
@@ -41,66 +40,19 @@ def with_durations(rows: DataFrame) -> DataFrame:
     )
 
 
-def _split_long_careers(rows: DataFrame, careers: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add the columns that cut long pooled timelines into bounded blocks, and name them.
-
-    Time passes at most once per game and second, so the more games a player has, the shorter their
-    stretches of the clock. Once a single second has too many games, it is cut by game id as well.
-    """
-    long_careers = heavy_keys(careers, ["player_id"], limits.LONG_CAREER_GAMES)
-    longest = long_careers.first()
-    if longest is None:
-        return rows, []
-
-    games = F.col("n_rows")
-    seconds = F.ceil(limits.GROUP_ROWS / games)
-    blocks = {"clock_block": F.coalesce(whole_quotient(F.col("game_time"), seconds), F.lit(0))}
-    if longest.n_rows > limits.GROUP_ROWS:
-        id_range = whole_quotient(F.col("game_id"), limits.GROUP_ROWS)
-        blocks["game_block"] = F.when(seconds == 1, id_range).otherwise(0)
-    rows = rows.join(F.broadcast(long_careers), "player_id", "left")
-    return rows.withColumns(blocks).drop("n_rows"), list(blocks)
-
-
-def _with_pooled_totals(
-    rows: DataFrame, careers: DataFrame, keep: Column | None = None
-) -> DataFrame:
-    """Total each player's rest and play by game clock, with all their games interleaved."""
-    rows, blocks = _split_long_careers(rows, careers)
-    order = ["game_time", "game_id", "event_num"] + ([] if keep is None else [keep])
-    sums = {
-        "total_rest": F.coalesce("rest_duration", F.lit(0)),
-        "total_play": F.coalesce("play_duration", F.lit(0)),
-    }
-    return _with_ratio(running_sums(rows, ["player_id"], blocks, order, sums, keep).drop(*blocks))
+def with_pooled_rest(marks: DataFrame, log: DataFrame, careers: DataFrame) -> DataFrame:
+    """``pooling.with_totals``, and the ratio of the two totals."""
+    return _with_ratio(pooling.with_totals(marks, log, careers))
 
 
 def pooled_timeline(log: DataFrame) -> DataFrame:
     """One row per player and event of their games, with the pooled totals and their ratio."""
-    careers = career_games(log)
-    rows = with_durations(timed_events(log, *LINEUP).join(careers, "game_id"))
-    totals = _with_pooled_totals(rows, careers)
-    return totals.withColumn("net_play", F.col("total_play") - F.col("total_rest"))
-
-
-def with_pooled_rest(marks: DataFrame, log: DataFrame, careers: DataFrame) -> DataFrame:
-    """Add the totals and the ratio that ``pooled_timeline`` has at each of ``marks``.
-
-    The timeline is some twenty times as long as the log, so it is never built whole. Only events
-    during which time passes are repeated per player, as bare durations, and the marks are sorted
-    in among them.
-    """
-    place = [*POINT_KEY, "game_time"]
-    lasting = timed_events(log, *LINEUP).where("next_time IS DISTINCT FROM game_time")
-    ticks = (
-        with_durations(lasting.join(careers, "game_id"))
-        .where("duration > 0")
-        .select(*place, "rest_duration", "play_duration")
+    careers = pooling.in_blocks(career_games(log))
+    marks = with_durations(timed_events(log, *LINEUP).join(careers, "game_id")).select(
+        *POINT_KEY, "career_block", "game_time", "on_floor", "duration"
     )
-    payload = F.struct(*(column for column in marks.columns if column not in place))
-    rows = ticks.unionByName(marks.select(*place, payload.alias("mark")), allowMissingColumns=True)
-    totals = _with_pooled_totals(rows, careers, keep=F.col("mark").isNotNull())
-    return totals.select(*place, "total_rest", "total_play", "r2p_ratio", "mark.*")
+    totals = with_pooled_rest(marks, log, careers)
+    return totals.withColumn("net_play", F.col("total_play") - F.col("total_rest"))
 
 
 def turning_points(log: DataFrame, games: DataFrame) -> DataFrame:

@@ -61,6 +61,10 @@ CSV_NAMES = {
     for column in EVENT_TYPES
     if column != "season"
 }
+CSV_COLUMNS_BY_TYPE = {
+    sql_type: [column for column in CSV_NAMES if EVENT_TYPES[column] == sql_type]
+    for sql_type in EVENT_TYPES.values()
+}
 
 
 def ddl(types: Mapping[str, str]) -> str:

@@ -1,7 +1,7 @@
 """Season CSV files, in a folder or in the archive table that keeps every delivered line.
 
 Both give *headed lines*: ``file_id``, ``file_name``, ``season``, ``line_text`` and the file's own
-``header``, with ``names`` as its column names. The header line is among the lines.
+``header`` with the layout that follows from it. The header line is among the lines.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtform.functions.csv_fields import split_fields
 from courtform.functions.numeric import whole_quotient
 from courtform.operators.skew import attach, spread
-from courtform.schema import CSV_NAMES
+from courtform.schema import CSV_COLUMNS_BY_TYPE, CSV_NAMES
 
 _TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 _SEASON_IN_NAME = r"([0-9]{4}_[0-9]{2})"
@@ -76,14 +76,17 @@ def _folder_value(name: str) -> Column:
 
 
 def _with_layout(headers: DataFrame) -> DataFrame:
-    """Add ``names``, and ``positions``: where each event column stands, from 0, or -1."""
-    names = F.col("names")
-    positions = F.transform(
-        F.lit(list(CSV_NAMES.values())), lambda name: (F.array_position(names, name) - 1).cast("int")
-    )
-    return headers.withColumn("names", split_fields(F.col("header"))).withColumn(
-        "positions", positions
-    )
+    """Add ``width`` and, as ``bigint_at`` and so on, where each type's columns stand, or -1."""
+
+    def position(name: Column) -> Column:
+        return (F.array_position("names", name) - 1).cast("int")
+
+    positions = {
+        f"{sql_type}_at": F.transform(F.lit([CSV_NAMES[column] for column in columns]), position)
+        for sql_type, columns in CSV_COLUMNS_BY_TYPE.items()
+    }
+    named = headers.withColumn("names", split_fields(F.col("header")))
+    return named.withColumns(positions | {"width": F.size("names")}).drop("names")
 
 
 def _archive_headers(archive: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtform.operators.skew import attach
 from courtform.sources import files
 
 
@@ -49,14 +48,12 @@ class StoredTable:
         if not writes:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         rows = self._scan(writes, "rows")
-        columns = [column for column in rows.columns if column != "write_no"]
         replacements = [write for write in writes[1:] if write.mode == "replace"]
         if replacements:
-            replaced = self._scan(replacements, "keys")
-            key = [column for column in replaced.columns if column != "write_no"]
-            latest = replaced.groupBy(*key).agg(F.max("write_no").alias("replaced_in"))
-            rows = attach(rows, latest, key, "left").where("(write_no < replaced_in) IS NOT TRUE")
-        return rows.select(*columns)
+            keys = self._scan(replacements, "keys")
+            same_key = [rows[column] == keys[column] for column in keys.drop("write_no").columns]
+            rows = rows.join(keys, [*same_key, rows.write_no < keys.write_no], "left_anti")
+        return rows.drop("write_no")
 
     def overwrite(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table."""

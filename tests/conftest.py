@@ -12,10 +12,8 @@ from tests.made_up import write_messy_tables
 
 # With limits this small, small tables take the routes that are meant for huge ones.
 TIGHT_LIMITS = {
-    "GROUP_ROWS": 64,
-    "LONG_CAREER_GAMES": 20,
+    "CAREER_GAMES": 20,
     "ROLLING_GAMES": 7,
-    "HEAVY_KEYS": 5,
     "BROADCAST_BYTES": 0,
     "FILTER_GAMES": 2,
     "FIT_POINTS": 60,
