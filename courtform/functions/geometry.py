@@ -20,11 +20,6 @@ def centres_of(clusters: Column | str) -> Column:
     return F.coalesce(centres, F.array().cast(CENTRE_SET))
 
 
-def array_total(values: Column) -> Column:
-    """The sum of an array of doubles."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def manhattan(a: Column, b: Column) -> Column:
     """The Manhattan distance between two points."""
     return F.abs(a.r2p - b.r2p) + F.abs(a.bpm - b.bpm)

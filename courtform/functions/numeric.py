@@ -25,3 +25,20 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 def uniform_draw(*identity: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends on ``identity`` alone."""
     return F.shiftrightunsigned(F.xxhash64(*identity), 11) / float(1 << 53)
+
+
+def array_total(values: Column) -> Column:
+    """The sum of an array of numbers, taken in its order."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def array_deviation(values: Column) -> Column:
+    """The population standard deviation of a non-empty array, in one pass (Welford, 1962)."""
+
+    def add(seen: Column, value: Column) -> Column:
+        mean = seen.mean + (value - seen.mean) / (seen.n + 1)
+        squares = seen.squares + (value - seen.mean) * (value - mean)
+        return F.struct((seen.n + 1).alias("n"), mean.alias("mean"), squares.alias("squares"))
+
+    nothing = F.expr("struct(0 AS n, 0D AS mean, 0D AS squares)")
+    return F.aggregate(F.sort_array(values), nothing, add, lambda end: F.sqrt(end.squares / end.n))

@@ -1,7 +1,10 @@
-"""Save each player's baseline once, and score newly played games against it."""
+"""Save each player's baseline once, and score newly played games against it.
+
+Points are always taken within each game here. A pooled ratio would move with every new game, and
+the baseline with it.
+"""
 
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,43 +15,38 @@ from courtform.settings import DEFAULT, Settings
 from courtform.sources.stored import StoredTable
 
 
-class BaselineStore:
-    """The tables ``baselines`` and ``logged_games`` under one folder.
+def _tables(spark: SparkSession, folder: str) -> tuple[StoredTable, StoredTable]:
+    return StoredTable(spark, f"{folder}/baselines"), StoredTable(spark, f"{folder}/logged_games")
 
-    Points are always taken within each game here. A pooled ratio would move with every new game,
-    and the baseline with it.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT):
-        self.baselines = StoredTable(spark, f"{folder}/baselines")
-        self.logged_games = StoredTable(spark, f"{folder}/logged_games")
-        self.settings = replace(settings, scope="game")
-
-    def save(self, log: DataFrame) -> None:
-        """Fit and store the baselines and note the log's games, unless that has been done."""
-        if self.baselines.exists:
-            return
-        fits = profiles.baseline_fits(build_points(log, self.settings), self.settings)
-        self.logged_games.overwrite(log.select("game_id").distinct())
-        self.baselines.overwrite(
-            fits.selectExpr(
-                "player_id", "fit_points AS baseline_points", "clusters AS baseline_clusters"
-            )
+def save_baselines(log: DataFrame, folder: str, settings: Settings = DEFAULT) -> None:
+    """Store the tables ``baselines`` and ``logged_games`` under ``folder``, unless they exist."""
+    baselines, logged_games = _tables(log.sparkSession, folder)
+    if baselines.exists:
+        return
+    fits = profiles.baseline_fits(build_points(log, replace(settings, scope="game")), settings)
+    logged_games.overwrite(log.select("game_id").distinct())
+    baselines.overwrite(
+        fits.selectExpr(
+            "player_id", "fit_points AS baseline_points", "clusters AS baseline_clusters"
         )
+    )
+
+
+class GameScorer:
+    """The baselines saved under ``folder``, loaded once to score any number of new games."""
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT):
+        baselines, logged_games = _tables(spark, folder)
+        self._baselines = Lookup(baselines.read(), ["player_id"])
+        self._logged_games = Lookup(logged_games.read(), ["game_id"])
+        self._settings = replace(settings, scope="game")
 
     def only_new_games(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of games that were not in the log when the baselines were saved."""
-        return self._loaded_games.join(rows, "left_anti")
+        return self._logged_games.join(rows, "left_anti")
 
     def score(self, log: DataFrame) -> DataFrame:
-        """Each player's deviation from their stored baseline, for every game in ``log``."""
-        points = build_points(log, self.settings)
-        return consistency.deviations_from(self._loaded_baselines, points, self.settings)
-
-    @cached_property
-    def _loaded_games(self) -> Lookup:
-        return Lookup(self.logged_games.read(), ["game_id"])
-
-    @cached_property
-    def _loaded_baselines(self) -> Lookup:
-        return Lookup(self.baselines.read(), ["player_id"])
+        """Each player's deviation from their saved baseline, for every game in ``log``."""
+        points = build_points(log, self._settings)
+        return consistency.deviations_from(self._baselines, points, self._settings)

@@ -12,6 +12,7 @@ from courtform.operators.directory import player_games
 from courtform.operators.events import only_games
 from courtform.operators.points import build_points
 from courtform.operators.revisions import revised_log
+from courtform.operators.skew import Lookup
 from courtform.settings import DEFAULT, IN_GAME, Settings
 from courtform.sources.scratch import pin
 from courtform.sources.stored import StoredTable
@@ -58,8 +59,9 @@ class ReportTable:
         Any of a player's games counts, as the ratio pools them all. Players whom only a superseded
         revision names are rescored too, without the flag: an earlier refresh may have applied it.
         """
-        before = only_games(log, revisions)
-        after = revised_log(before, revisions)
+        games = Lookup(revisions.select("game_id").distinct(), ["game_id"])
+        before = games.join(log, "left_semi")
+        after = pin(revised_log(before, revisions))
         in_games = player_games(before.unionByName(after)).withColumn("refreshed", F.lit(True))
         in_feed = player_games(revisions).withColumn("refreshed", F.lit(False))
         players = pin(
@@ -67,7 +69,8 @@ class ReportTable:
             .groupBy("player_id")
             .agg(F.bool_or("refreshed").alias("refreshed"))
         )
-        scores = consistency.report(revised_log(log, revisions), self.settings, players)
+        merged = games.join(log, "left_anti").unionByName(after)
+        scores = consistency.report(merged, self.settings, players)
         self.table.replace(players.select("player_id"), scores.join(players, "player_id"))
 
     def read(self) -> DataFrame:

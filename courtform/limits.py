@@ -20,6 +20,9 @@ BROADCAST_BYTES = 64 << 20
 # Games that are picked by a filter in the file scan. More of them are picked by a join.
 FILTER_GAMES = 2_000
 
+# Changes to a stored table that are folded into one as soon as there are so many in a row.
+FOLD_WRITES = 8
+
 # Points that one task clusters by itself. A larger group is clustered across the cluster.
 FIT_POINTS = 20_000
 

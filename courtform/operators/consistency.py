@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.functions import geometry
-from courtform.functions.numeric import snap_to_zero
+from courtform.functions.numeric import array_deviation, array_total, snap_to_zero, uniform_draw
 from courtform.operators import cohorts, profiles
 from courtform.operators.directory import player_names
 from courtform.operators.ordering import with_offsets
 from courtform.operators.points import build_points
-from courtform.operators.skew import Lookup
+from courtform.operators.skew import Lookup, spread
 from courtform.settings import DEFAULT, Settings
 from courtform.sources.scratch import pin
 
@@ -48,7 +48,7 @@ def _with_own_baseline(fits: DataFrame, *within: str) -> DataFrame:
 
 def _mean(deviations: Column) -> Column:
     """The mean of a player's listed deviations, summed in order so that reruns agree exactly."""
-    total = geometry.array_total(F.sort_array(deviations))
+    total = array_total(F.sort_array(deviations))
     return snap_to_zero(F.try_divide(total, F.size(deviations)))
 
 
@@ -130,6 +130,53 @@ def ranking(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
+def score_intervals(games: DataFrame, level: float = 0.9, resamples: int = 400) -> DataFrame:
+    """Each score with ``low`` and ``high``, its percentile bootstrap interval (Efron, 1979).
+
+    ``games`` are ``game_deviations``. A player's few deviations have a long tail, so an interval
+    from their standard error would mislead. Draws are hashes, and the same on every run.
+    """
+    listed = F.sort_array(F.collect_list("deviation")).alias("deviations")
+    players = games.where("comparable").groupBy("player_id").agg(*_scores(), listed)
+    pick = F.floor(uniform_draw("player_id", "resample", "draw") * F.col("n_games")).cast("int")
+    score = ["player_id", "n_games", "variance_metric"]
+    return (
+        spread(players, "player_id")
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), "n_games")))
+        .groupBy(*score, "resample")
+        .agg(F.avg(F.get("deviations", pick)).alias("resampled"))
+        .groupBy(*score)
+        .agg(
+            F.percentile("resampled", (1 - level) / 2).alias("low"),
+            F.percentile("resampled", (1 + level) / 2).alias("high"),
+        )
+    )
+
+
+def standardised_fits(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """As ``compare_fits``, with each axis in standard deviations of the player's baseline.
+
+    Unscaled, a reserve's large ratios swamp the value axis and make every reserve look erratic.
+    An axis that is constant in the baseline is left as it is.
+    """
+
+    def baseline_deviation(axis: str) -> Column:
+        deviation = array_deviation(F.col("points")[axis])
+        own = F.when(_is_baseline(), F.when(deviation > 1e-9, deviation).otherwise(1.0))
+        return F.max(own).over(Window.partitionBy("player_id"))
+
+    def rescale(entry: Column) -> Column:
+        return geometry.point(entry.r2p / F.col("r2p_unit"), entry.bpm / F.col("bpm_unit"))
+
+    sets = (
+        profiles.cohort_sets(points, settings)
+        .withColumns({f"{axis}_unit": baseline_deviation(axis) for axis in ("r2p", "bpm")})
+        .withColumn("points", F.transform("points", rescale))
+    )
+    return _with_deviation(_with_own_baseline(profiles.with_clusters(sets, settings)), settings.k)
+
+
 def scores_by_cluster_count(
     points: DataFrame, ks: Iterable[int], settings: Settings = DEFAULT
 ) -> DataFrame:

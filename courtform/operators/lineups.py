@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.functions import geometry
+from courtform.functions.numeric import array_total
 from courtform.functions.players import UNIT_MEMBERS, is_unit, sides, unit_columns
 from courtform.operators.events import playing_order, timed_events, with_margin
 from courtform.operators.skew import attach, spread
@@ -76,7 +77,7 @@ def diversity(units: DataFrame, cores: DataFrame, k: int = 3) -> DataFrame:
         "floor_time",
         "plus_minus",
         F.size("cores").alias("n_profiled"),
-        F.try_divide(geometry.array_total(distances), F.size(distances)).alias("diversity"),
+        F.try_divide(array_total(distances), F.size(distances)).alias("diversity"),
         F.array_min(distances).alias("closest_pair_distance"),
     )
 
@@ -167,7 +168,7 @@ def _search(pools: DataFrame, proposals: int, k: int) -> DataFrame:
     front = F.slice(pool.core, 1, UNIT_SIZE - 1)
     trials = F.transform(
         F.slice(pool.core, UNIT_SIZE, proposals + 2),
-        lambda core: geometry.array_total(_seat_distances(F.array_append(front, core), k)),
+        lambda core: array_total(_seat_distances(F.array_append(front, core), k)),
     )
     bar = F.coalesce(F.get(F.sort_array(trials, asc=False), proposals - 1), F.lit(0.0))
     partial = pools.withColumns(
@@ -181,10 +182,10 @@ def _search(pools: DataFrame, proposals: int, k: int) -> DataFrame:
 
     newcomer = F.get(pool, pick)
     added = F.transform(lineup.core, lambda core: geometry.matching_distance(core, newcomer.core, k))
-    grown = {"total": total + geometry.array_total(added), "lineup": F.array_append(lineup, newcomer)}
+    grown = {"total": total + array_total(added), "lineup": F.array_append(lineup, newcomer)}
     for open_seats in reversed(range(UNIT_SIZE)):
-        seated_reach = geometry.array_total(lineup.reach)
-        coming_reach = geometry.array_total(F.slice(pool.reach, pick + 1, open_seats + 1))
+        seated_reach = array_total(lineup.reach)
+        coming_reach = array_total(F.slice(pool.reach, pick + 1, open_seats + 1))
         ceiling = total + (open_seats + 1) * seated_reach + (UNIT_SIZE - 1) * coming_reach
         picks = F.sequence(pick + 1, F.size(pool) - 1 - open_seats)
         partial = partial.withColumn("pick", F.explode(picks)).where(ceiling >= F.col("bar"))

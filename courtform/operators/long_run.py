@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.functions import geometry
+from courtform.functions.numeric import array_total
 from courtform.operators import cohorts, profiles
 from courtform.operators.grouped_kmeans import (
     AXES,
@@ -33,7 +34,7 @@ def season_drift(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     by_season = Window.partitionBy("player_id").orderBy("season")
     seasons = fits.select(
         *keys,
-        geometry.array_total(F.col("clusters.n_points")).cast("bigint").alias("fit_points"),
+        array_total(F.col("clusters.n_points")).cast("bigint").alias("fit_points"),
         F.size("clusters").alias("n_clusters"),
         geometry.centres_of("clusters").alias("centres"),
         F.lag("season").over(by_season).alias("previous_season"),
@@ -73,7 +74,7 @@ def league_fit(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     keys = ["league"]
     league = pin(as_weighted(points, F.lit(0).alias("league")))
     model = pin(fit_groups(league, keys, [settings.k], settings.seed, **_LEAGUE_EFFORT))
-    fit_points = geometry.array_total(F.col("clusters.n_points")).cast("bigint")
+    fit_points = array_total(F.col("clusters.n_points")).cast("bigint")
     scored = model.join(model_silhouettes(league, model, keys), keys)
     return scored.select("clusters", fit_points.alias("fit_points"), "silhouette")
 

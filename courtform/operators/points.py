@@ -86,3 +86,9 @@ def is_sampled(fraction: float = 0.1, seed: int = 42) -> Column:
 def is_training(fraction: float = 0.7, seed: int = 42) -> Column:
     """Whether a point is for training rather than testing, independently of the sample."""
     return uniform_draw(F.lit(f"split {seed}"), *POINT_KEY) < fraction
+
+
+def split_points(points: DataFrame) -> DataFrame:
+    """Each point's key and coordinates, with ``split_name``: ``train`` or ``test``."""
+    split_name = F.when(is_training(), "train").otherwise("test").alias("split_name")
+    return points.select(*POINT_KEY, "r2p_ratio", "bpm_added", split_name)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions import geometry
 from courtform.functions.kmeans import kmeans
+from courtform.functions.numeric import array_total
 from courtform.operators import cohorts
 from courtform.settings import DEFAULT, Settings
 
@@ -105,7 +106,7 @@ def silhouettes(fits: DataFrame) -> DataFrame:
         own = geometry.index_of_least(geometry.squared_distances(entry, clusters))
         return geometry.silhouette_score(entry, own, clusters)
 
-    total = geometry.array_total(F.sort_array(F.transform("points", score)))
+    total = array_total(F.sort_array(F.transform("points", score)))
     return fits.select(
         "player_id",
         "game_pos",

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from courtform.functions import margins
 from courtform.functions.credits import recorded_points
-from courtform.functions.geometry import array_total
-from courtform.functions.numeric import BPM_PLACES, snap_to_zero, sum_bpm, whole_quotient
+from courtform.functions.numeric import (
+    BPM_PLACES,
+    array_total,
+    snap_to_zero,
+    sum_bpm,
+    whole_quotient,
+)
 from courtform.operators import scoring
 from courtform.operators.directory import player_names
 from courtform.operators.events import distinct_events
@@ -98,6 +103,25 @@ def rest_bins(points: DataFrame, bins_per_unit: int = 10, last_bin: int = 50) ->
     )
 
 
+def value_after_rest(stints: DataFrame, step_minutes: int = 2, last_minute: int = 20) -> DataFrame:
+    """Each player's rate of value in stints that follow a rest, by the length of that rest.
+
+    ``rest_minutes`` is where a band of rest lengths begins; the last band has no end.
+    """
+    band = whole_quotient(F.col("rest_before"), 60 * step_minutes) * step_minutes
+    floor_time, value = F.sum(F.col("end_time") - F.col("start_time")), sum_bpm(F.col("bpm_total"))
+    return (
+        stints.where("rest_before IS NOT NULL")
+        .groupBy("player_id", F.least(band, F.lit(last_minute)).cast("int").alias("rest_minutes"))
+        .agg(
+            F.count("*").alias("n_stints"),
+            floor_time.alias("floor_time"),
+            value.alias("bpm_total"),
+            F.try_divide(value * 36 * 60, floor_time).alias("bpm_per_36"),
+        )
+    )
+
+
 def approximate_quantiles(
     points: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 2000
 ) -> DataFrame:

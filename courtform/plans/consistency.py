@@ -41,6 +41,17 @@ def consistency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.ranking(read_log(spark, data_dir))
 
 
+def consistency_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score with a 90% interval, to tell real gaps between players from the luck of games."""
+    return consistency.score_intervals(game_deviation(spark, data_dir))
+
+
+def standardised_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score in units of each player's own spread, which puts reserves and starters on a par."""
+    log = read_log(spark, data_dir)
+    return consistency.summarise(consistency.standardised_fits(build_points(log), REPEATABLE), log)
+
+
 def consistency_by_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the repeatable score depends on the number of clusters, from 2 to 6."""
     points = build_points(read_log(spark, data_dir))

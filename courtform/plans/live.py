@@ -6,7 +6,7 @@ the same folder again, they process only the files that have arrived since.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtform.jobs.baselines import BaselineStore
+from courtform.jobs.baselines import GameScorer, save_baselines
 from courtform.jobs.event_table import EventTable
 from courtform.schema import EVENT_KEY
 from courtform.sources.scratch import scratch_folder
@@ -68,8 +68,7 @@ def stream_game_deviation(
 ) -> DataFrame:
     """Games in progress scored against stored baselines as their events and fixes stream in."""
     output_dir = output_dir or scratch_folder(spark)
-    store = BaselineStore(spark, output_dir)
-    store.save(read_log(spark, data_dir))
+    save_baselines(read_log(spark, data_dir), output_dir)
     revisions = stream_table(spark, data_dir, "event_revisions")
-    follow_new_games(revisions, store, output_dir).awaitTermination()
+    follow_new_games(revisions, GameScorer(spark, output_dir), output_dir).awaitTermination()
     return StoredTable(spark, f"{output_dir}/scores").read().drop("baseline_points")

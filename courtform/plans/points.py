@@ -1,7 +1,6 @@
 """Queries on timelines, event values and the performance points made from the two."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtform.operators import scoring, timeline
 from courtform.operators.cohorts import assign_cohorts
@@ -10,8 +9,8 @@ from courtform.operators.points import (
     build_points,
     detailed_points,
     is_sampled,
-    is_training,
     point_values,
+    split_points,
 )
 from courtform.schema import CREDITS, POINT_KEY
 from courtform.settings import IN_GAME
@@ -97,6 +96,4 @@ def point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points split repeatably into 70% for training and 30% for testing."""
-    split_name = F.when(is_training(), "train").otherwise("test").alias("split_name")
-    points = build_points(read_log(spark, data_dir))
-    return points.select(*POINT_KEY, "r2p_ratio", "bpm_added", split_name)
+    return split_points(build_points(read_log(spark, data_dir)))

@@ -5,7 +5,7 @@ They keep their tables under ``output_dir``, by default a new scratch folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtform.jobs.baselines import BaselineStore
+from courtform.jobs.baselines import GameScorer, save_baselines
 from courtform.jobs.event_table import EventTable
 from courtform.jobs.refresh import PointsTable, ReportTable
 from courtform.operators.revisions import IS_PRESENT, winners
@@ -49,7 +49,8 @@ def consistency_refresh(
 
 def score_new_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Newly played games scored against baselines that were saved once and are not refitted."""
-    store = BaselineStore(spark, output_dir or scratch_folder(spark))
-    store.save(read_log(spark, data_dir))
-    new_games = store.only_new_games(_revisions(spark, data_dir))
-    return store.score(winners(new_games).where(IS_PRESENT))
+    output_dir = output_dir or scratch_folder(spark)
+    save_baselines(read_log(spark, data_dir), output_dir)
+    scorer = GameScorer(spark, output_dir)
+    new_games = scorer.only_new_games(_revisions(spark, data_dir))
+    return scorer.score(winners(new_games).where(IS_PRESENT))

@@ -2,8 +2,13 @@
 
 from courtform.plans.events_sql import DISTINCT_EVENTS, ROLE_LIST, SCORE_MARGIN_CONTEXT
 from courtform.plans.players_sql import PLAYER_GAMES, PLAYER_NAMES
-from courtform.plans.points_sql import EVENT_BPM, NET_FREE_THROW_POINTS, POINTS_IN_FULL
-from courtform.schema import ROLES
+from courtform.plans.points_sql import (
+    EVENT_BPM,
+    NET_FREE_THROW_POINTS,
+    PLAYER_STINTS,
+    POINTS_IN_FULL,
+)
+from courtform.schema import AWAY, HOME, ROLES
 
 _COUNTS = ", ".join(
     f"count(*) FILTER ({column} = player_id) AS {name}" for name, column in ROLES.items()
@@ -23,6 +28,35 @@ FROM scored
 GROUP BY player_id, game_id
 """
 
+_SIDE = f"""
+(list_contains([{", ".join(HOME)}], {{0}})::INT - list_contains([{", ".join(AWAY)}], {{0}})::INT)
+"""
+
+REBOUND_SPLIT = f"""
+WITH attempts AS (
+    SELECT game_id, (game_time, event_num) AS moment,
+           coalesce(shot_player_id, free_throw_player_id) AS shooter,
+           IF(IF(shot_player_id IS NULL, free_throw_made, shot_made), 0, {_SIDE.format("shooter")})
+               AS side
+    FROM ({DISTINCT_EVENTS})
+    WHERE shooter IS NOT NULL
+),
+rebounds AS (
+    SELECT rebound_player_id AS player_id, {_SIDE.format("rebound_player_id")} * (
+        SELECT arg_max(side, moment) FROM attempts
+        WHERE game_id = e.game_id AND moment <= (e.game_time, e.event_num)
+    ) AS agreement
+    FROM ({DISTINCT_EVENTS}) e
+    WHERE player_id IS NOT NULL
+)
+SELECT player_id, count(*) FILTER (agreement = 1) AS n_offensive,
+       count(*) FILTER (agreement = -1) AS n_defensive,
+       count(*) - n_offensive - n_defensive AS n_unclear,
+       (0.1485 * n_offensive + 0.397 * n_defensive)::DOUBLE AS bpm_excess
+FROM rebounds
+GROUP BY player_id
+"""
+
 PERIOD_SCORING_PROFILE = f"""
 WITH scores AS (
     SELECT *, coalesce(IF(shot_made, shot_player_id, NULL),
@@ -133,3 +167,12 @@ SELECT player_id, least(IF(total_play = 0, 0, 10 * total_rest // total_play), 50
 FROM ({POINTS_IN_FULL})
 GROUP BY player_id, ratio_bin
 """
+
+REST_RECOVERY = f"""
+SELECT player_id, least(rest_before // 120 * 2, 20)::INT AS rest_minutes, count(*) AS n_stints,
+       sum(end_time - start_time)::BIGINT AS floor_time, round(sum(bpm_total), 5) AS bpm_total,
+       sum(bpm_total) * 2160 / nullif(floor_time, 0) AS bpm_per_36
+FROM ({PLAYER_STINTS})
+WHERE rest_before IS NOT NULL
+GROUP BY player_id, rest_minutes
+"""

@@ -2,12 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+# The queries generate more classes than Spark keeps by default, and are built from many Column
+# calls, each of which would record its place in the Python source.
+TUNING = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session() -> SparkSession:
     """Start or join a session. The master and all sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName("courtform")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName("courtform").config(map=TUNING).getOrCreate()

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +15,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # All paths come over as one text, "{a,b}", because each call into the JVM is slow.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    if not len(paths):
+        return []
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -31,9 +38,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that goes when the application ends, or when the result is called."""
     file_system, location = _resolve(spark, path)
     if file_system.exists(location) or not file_system.mkdirs(location):
         raise OSError(f"could not create {path}")
     file_system.deleteOnExit(location)
+
+    def remove_now() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove_now

@@ -11,6 +11,7 @@ from courtform.functions.csv_fields import split_fields
 from courtform.functions.numeric import whole_quotient
 from courtform.operators.skew import attach, spread
 from courtform.schema import CSV_COLUMNS_BY_TYPE, CSV_NAMES
+from courtform.sources.tables import file_stream
 
 _TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 _SEASON_IN_NAME = r"([0-9]{4}_[0-9]{2})"
@@ -34,9 +35,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The lines of the files that land under ``folder``. Pass each batch to ``head_lines``."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    # By default a file stream ignores a file that is a week older than the newest it has seen.
-    return _located(reader.option("maxFileAge", "36500d").text(folder))
+    return _located(file_stream(spark, files_per_batch).options(**_TEXT_OPTIONS).text(folder))
 
 
 def folder_fingerprint(spark: SparkSession, folder: str) -> str:

@@ -1,8 +1,8 @@
 """Parquet tables that jobs can update safely without a table format on the class path.
 
 Every write goes to a new folder and then leaves an empty marker file, which is atomic on object
-stores too. Readers see marked writes only, so a stopped write is as if it had never begun. Nothing
-is ever rewritten or deleted. A table takes one writer at a time.
+stores too. Readers see marked writes only, so a stopped write is as if it had never begun. No file
+is ever changed or deleted. A table takes one writer at a time.
 """
 
 import uuid
@@ -11,13 +11,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtform import limits
 from courtform.sources import files
 
 
 class Write(NamedTuple):
     """A finished write. Its marker's name is these fields, joined by dots."""
 
-    number: str
+    number: int
+    supersedes_from: int
+    times_folded: int
     mode: str
     folder: str
     tag: str
@@ -40,68 +43,94 @@ class StoredTable:
 
     def is_at(self, tag: str) -> bool:
         """Whether the latest write has this tag."""
-        return bool(tag) and [write.tag for write in self._writes()[-1:]] == [tag]
+        return [write.tag for write in self._writes()[-1:]] == [tag]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the DataFrame."""
-        writes = self._current_writes()
+        writes = self._writes()
         if not writes:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        rows = self._scan(writes, "rows")
-        replacements = [write for write in writes[1:] if write.mode == "replace"]
-        if replacements:
-            keys = self._scan(replacements, "keys")
-            same_key = [rows[column] == keys[column] for column in keys.drop("write_no").columns]
-            rows = rows.join(keys, [*same_key, rows.write_no < keys.write_no], "left_anti")
-        return rows.drop("write_no")
+        return self._rows(writes)
 
     def overwrite(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._write("overwrite", tag, rows=rows)
+        if not self.is_at(tag):
+            self._store(rows, None, tag, supersedes_from=0)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows`` to the table."""
-        self._write("append", tag, rows=rows)
+        self.replace(None, rows, tag)
 
-    def replace(self, keys: DataFrame, rows: DataFrame, tag: str = "") -> None:
+    def replace(self, keys: DataFrame | None, rows: DataFrame, tag: str = "") -> None:
         """Remove the rows that match ``keys`` and add ``rows``, in one step.
 
         Only the change is written; ``read`` applies it. A table keeps to one set of key columns.
+        Runs of changes are folded into one, and runs of those in turn, so that a stream which
+        writes every minute does not leave readers a folder per minute.
         """
-        self._write("replace", tag, keys=keys, rows=rows)
+        if self.is_at(tag):
+            return
+        self._store(rows, keys, tag)
+        while True:
+            run = self._writes()[1:][-limits.FOLD_WRITES :]
+            if len(run) < limits.FOLD_WRITES or run[0].times_folded > run[-1].times_folded:
+                return
+            self._fold(run, self._keys(run))
 
     def compact(self) -> None:
         """Fold all writes into one, so that reading is a plain scan again."""
-        writes = self._current_writes()
+        writes = self._writes()
         if len(writes) > 1:
-            self._store("overwrite", writes[-1].tag, rows=self.read())
+            self._fold(writes, None)
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and stopped writes, which the table's owner may delete."""
-        used = {write.folder for write in self._current_writes()}
+        used = {write.folder for write in self._writes()}
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
     def _writes(self) -> list[Write]:
-        markers = files.list_names(self.spark, f"{self.path}/_writes")
-        return [Write(*marker.split(".", 3)) for marker in markers]
-
-    def _current_writes(self) -> list[Write]:
-        writes = self._writes()
-        overwrites = [index for index, write in enumerate(writes) if write.mode == "overwrite"]
-        return writes[max(overwrites, default=0) :]
+        """The writes that make up the table, oldest first."""
+        writes = []
+        for marker in files.list_names(self.spark, f"{self.path}/_writes"):
+            *numbers, mode, folder, tag = marker.split(".", len(Write._fields) - 1)
+            latest = Write(*map(int, numbers), mode, folder, tag)
+            writes = [write for write in writes if write.number < latest.supersedes_from] + [latest]
+        return writes
 
     def _scan(self, writes: list[Write], part: str) -> DataFrame:
         return self.spark.read.parquet(*(f"{self.path}/data/{w.folder}/{part}" for w in writes))
 
-    def _write(self, mode: str, tag: str, **parts: DataFrame) -> None:
-        if not self.is_at(tag):
-            self._store(mode, tag, **parts)
-
-    def _store(self, mode: str, tag: str, **parts: DataFrame) -> None:
-        number = len(self._writes())
-        write = Write(f"{number:010d}", mode, uuid.uuid4().hex, tag or "untagged")
-        for part, rows in parts.items():
-            numbered = rows.withColumn("write_no", F.lit(number))
-            numbered.write.parquet(f"{self.path}/data/{write.folder}/{part}")
-        files.create_marker(self.spark, f"{self.path}/_writes/{'.'.join(write)}")
+    def _keys(self, writes: list[Write]) -> DataFrame | None:
+        replacements = [write for write in writes if write.mode == "replace"]
+        return self._scan(replacements, "keys") if replacements else None
+
+    def _rows(self, writes: list[Write]) -> DataFrame:
+        rows, keys = self._scan(writes, "rows"), self._keys(writes[1:])
+        if keys is not None:
+            same_key = [rows[column] == keys[column] for column in keys.drop("write_no").columns]
+            rows = rows.join(keys, [*same_key, rows.write_no < keys.write_no], "left_anti")
+        return rows.drop("write_no")
+
+    def _fold(self, run: list[Write], keys: DataFrame | None) -> None:
+        keys = None if keys is None else keys.drop("write_no").distinct()
+        self._store(self._rows(run), keys, run[-1].tag, run[0].number, run[-1].times_folded + 1)
+
+    def _store(
+        self,
+        rows: DataFrame,
+        keys: DataFrame | None,
+        tag: str,
+        supersedes_from: int | None = None,
+        times_folded: int = 0,
+    ) -> None:
+        number = max((write.number + 1 for write in self._writes()), default=0)
+        folder = uuid.uuid4().hex
+        for part, content in (("keys", keys), ("rows", rows)):
+            if content is not None:
+                numbered = content.withColumn("write_no", F.lit(number))
+                numbered.write.parquet(f"{self.path}/data/{folder}/{part}")
+        first = number if supersedes_from is None else supersedes_from
+        mode = "append" if keys is None else "replace"
+        marker = f"{number:010d}.{first}.{times_folded}.{mode}.{folder}.{tag or 'untagged'}"
+        files.create_marker(self.spark, f"{self.path}/_writes/{marker}")

@@ -3,6 +3,7 @@
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from courtform.schema import EVENT_TYPES, REVISION_TYPES, ddl
 from courtform.settings import Weights
@@ -30,11 +31,15 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "play_by_play")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. Unlike the default one, it ignores no file for being old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read an input table as a stream of its files, present and future."""
     # A file stream takes a plain path to be a folder. As a glob, it may also be a single file.
     glob = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(glob)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(glob)

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from courtform.sources.scratch import scratch_scope
+
 
 def start(
     stream: DataFrame,
@@ -20,11 +22,16 @@ def start(
     With ``every``, such as ``"30 seconds"``, the query keeps running. Without, it works through
     what has arrived and ends.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, f"batch-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output_dir}/progress")
-        .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+        .foreachBatch(run_batch)
         .trigger(**trigger)
         .start()
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from courtform.jobs.baselines import BaselineStore
+from courtform.jobs.baselines import GameScorer
 from courtform.jobs.event_table import EventTable
 from courtform.operators.events import only_games
 from courtform.sources.scratch import pin
@@ -19,7 +19,7 @@ def follow_revisions(
 
 
 def follow_new_games(
-    revisions: DataFrame, store: BaselineStore, output_dir: str, every: str | None = None
+    revisions: DataFrame, scorer: GameScorer, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``scores``, each new game's deviations from the stored baselines, current.
 
@@ -30,9 +30,9 @@ def follow_new_games(
     scores = StoredTable(revisions.sparkSession, f"{output_dir}/scores")
 
     def rescore(batch: DataFrame, tag: str) -> None:
-        fresh = pin(store.only_new_games(batch))
+        fresh = pin(scorer.only_new_games(batch))
         new_events.merge(fresh, tag)
         games = fresh.select("game_id").distinct()
-        scores.replace(games, store.score(only_games(new_events.read(), games)), tag)
+        scores.replace(games, scorer.score(only_games(new_events.read(), games)), tag)
 
     return batches.start(revisions, output_dir, rescore, every)

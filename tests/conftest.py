@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from courtform import limits
 from courtform.plans.points_sql import PERFORMANCE_POINTS
+from courtform.session import TUNING
 from tests.compare import rows_of, run_sql
 from tests.made_up import write_messy_tables
 
@@ -16,6 +17,7 @@ TIGHT_LIMITS = {
     "ROLLING_GAMES": 7,
     "BROADCAST_BYTES": 0,
     "FILTER_GAMES": 2,
+    "FOLD_WRITES": 2,
     "FIT_POINTS": 60,
 }
 
@@ -51,8 +53,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=TUNING)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,5 +1,10 @@
 """Deviations and scores, recomputed by brute force from the points and the fitted centres."""
 
+import random
+import statistics
+
+import pytest
+
 from courtform.plans import clusters, consistency
 from courtform.plans.players_sql import PLAYER_DIRECTORY
 from courtform.plans.points_sql import IN_GAME_POINTS
@@ -94,6 +99,35 @@ def test_repeatable_score_can_be_reproduced_from_the_points(tables):
     assert_same_rows(tables.run(consistency.repeatable_consistency), expected)
 
 
+def test_standardised_score_is_the_repeatable_score_of_rescaled_points(tables):
+    rescaled = []
+    for games in bf.careers(tables.points).values():
+        units = {
+            axis: statistics.pstdev(point[axis] for game in games[:30] for point in game) or 1
+            for axis in ("r2p_ratio", "bpm_added")
+        }
+        for point in sum(games, []):
+            rescaled.append(point | {axis: point[axis] / unit for axis, unit in units.items()})
+    scores = repeatable_scores(rescaled, 3)
+    expected = [named | scores[player] for player, named in names_in(tables.points).items()]
+    assert_same_rows(tables.run(consistency.standardised_consistency), expected)
+
+
+def test_intervals_cut_a_twentieth_off_each_end_of_an_independent_bootstrap(tables):
+    games = [game for game in tables.run(consistency.game_deviation) if game["comparable"]]
+    players, rng = grouped(games, "player_id"), random.Random(7)
+    rows = tables.run(consistency.consistency_intervals)
+    assert sorted(row["player_id"] for row in rows) == sorted(players)
+    for row in rows:
+        deviations = [game["deviation"] for game in players[row["player_id"]]]
+        assert all(row[name] == near(value) for name, value in score_of(deviations).items())
+        assert min(deviations) - 1e-9 <= row["low"] <= row["high"] <= max(deviations) + 1e-9
+        if len(deviations) >= 8:
+            means = [bf.mean_or_none(rng.choices(deviations, k=row["n_games"])) for _ in range(4000)]
+            below = [sum(mean < row[end] for mean in means) / 4000 for end in ("low", "high")]
+            assert below == pytest.approx([0.05, 0.95], abs=0.045)
+
+
 def test_scores_by_cluster_count_can_be_reproduced_from_the_points(tables):
     expected = [
         {"player_id": player, "k": k} | score

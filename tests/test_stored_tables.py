@@ -10,7 +10,7 @@ from courtform.jobs.export import BatchedExport
 from courtform.plans.files import feature_export
 from courtform.sources import files
 from courtform.sources.feature_csv import FEATURE_TYPES, read_features
-from courtform.sources.scratch import scratch_folder
+from courtform.sources.scratch import scratch_folder, scratch_scope
 from courtform.sources.stored import StoredTable
 from courtform.sources.tables import read_log
 from tests.compare import assert_same_rows
@@ -59,6 +59,26 @@ def test_compacting_keeps_the_rows_and_the_tag_and_deletes_nothing(spark, table)
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
 
 
+def test_runs_of_changes_are_folded_without_changing_the_table(spark, table, tight_limits):
+    expected = {key: "first" for key in range(6)}
+    table.overwrite(words(spark, *expected.items()))
+    for step, key in enumerate([0, 1, 0, 2, 7, 7, 3, 1]):
+        expected.pop(key, None)
+        change = [] if step % 3 == 0 else [(key, f"step {step}")]
+        expected.update(change)
+        table.replace(words(spark, (key, "")).select("key"), words(spark, *change), f"tag.{step}")
+        assert content(table) == sorted(expected.items()) and table.is_at(f"tag.{step}")
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
+def test_a_scratch_scope_removes_its_own_folders_only(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+    names = files.list_names(spark, outside.rpartition("/")[0])
+    assert Path(outside).name in names and Path(inside).name not in names
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = "hdfs:///shared/"
