@@ -67,7 +67,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run, *operands: str, **options) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__, **options)
+        purpose = run.__doc__
+        added = commands.add_parser(run.__name__, help=purpose, description=purpose, **options)
         added.set_defaults(run=run)
         for operand in operands:
             added.add_argument(operand)
@@ -81,7 +82,8 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument("--player", action="append", help="a name to score; all if none is given")
     scoring.add_argument("--repeatable", action="store_true")
     for name in ("baseline_games", "skip_games", "compare_games", "k", "seed"):
-        scoring.add_argument(f"--{name.replace('_', '-')}", type=int, default=getattr(DEFAULT, name))
+        flag = "--" + name.replace("_", "-")
+        scoring.add_argument(flag, type=int, default=getattr(DEFAULT, name))
 
     loading = command(ingest, "csv_folder", "output_dir")
     loading.add_argument("--every", help="keep watching for new files, for example '1 minute'")
@@ -91,9 +93,10 @@ def _parser() -> argparse.ArgumentParser:
     layout.add_argument("--single-file", action="store_true")
     layout.add_argument("--batches", type=int, help="append in this many batches, resumably")
 
-    listing = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in catalogue().items())
+    purposes = {name: run.__doc__.splitlines()[0] for name, run in catalogue().items()}
+    listing = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
     asking = command(query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
-    asking.add_argument("name", choices=catalogue(), metavar="name")
+    asking.add_argument("name", choices=purposes, metavar="name")
     asking.add_argument("data_dir")
     asking.add_argument("--save", metavar="FOLDER", help="a new folder for the result, as Parquet")
 

@@ -34,7 +34,7 @@ def pick_fields(fields: Column, positions: Column) -> Column:
 
 
 def parse_fields(texts: Column, sql_type: str) -> Column:
-    """Read a list of fields as ``sql_type``; null for those that are empty or not written as one."""
+    """Read a list of fields as ``sql_type``; null for those that are empty or malformed."""
 
     def parse(text: Column) -> Column:
         if sql_type == "string":

@@ -1,11 +1,16 @@
 """Distances in the plane of rest-to-play ratio and value added.
 
-A point or a centre is a struct with the fields ``r2p`` and ``bpm``. Neither axis is scaled.
+A point or a centre has the fields ``r2p`` and ``bpm``. Neither axis is scaled. Arguments are column
+names or SQL. Loops over centres are written out where they run per point, because Spark compiles
+plain expressions but interprets lambdas, which is many times slower.
 """
 
+from itertools import permutations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+AXES = ("r2p", "bpm")
 CENTRE_SET = "array<struct<r2p:double,bpm:double>>"
 
 
@@ -14,73 +19,80 @@ def point(r2p: Column, bpm: Column) -> Column:
     return F.struct(r2p.alias("r2p"), bpm.alias("bpm"))
 
 
-def centres_of(clusters: Column | str) -> Column:
+def centres_of(clusters: str) -> Column:
     """The bare centres of a list of clusters; empty where there is no list."""
-    centres = F.transform(clusters, lambda cluster: point(cluster.r2p, cluster.bpm))
-    return F.coalesce(centres, F.array().cast(CENTRE_SET))
+    return F.expr(f"coalesce(arrays_zip({clusters}.r2p, {clusters}.bpm)::{CENTRE_SET}, array())")
 
 
-def manhattan(a: Column, b: Column) -> Column:
+def manhattan_sql(a: str, b: str) -> str:
     """The Manhattan distance between two points."""
-    return F.abs(a.r2p - b.r2p) + F.abs(a.bpm - b.bpm)
-
+    return f"(abs({a}.r2p - {b}.r2p) + abs({a}.bpm - {b}.bpm))"
 
-def squared_distance(a: Column, b: Column) -> Column:
-    """The squared Euclidean distance between two points."""
-    across, up = a.r2p - b.r2p, a.bpm - b.bpm
-    return across * across + up * up
 
+def matching_sql(a: str, b: str, k: int | str) -> str:
+    """The least total Manhattan distance over all one-to-one pairings of two sets of k centres.
 
-def squared_distances(origin: Column, centres: Column) -> Column:
-    """The squared Euclidean distance from a point to each centre."""
-    return F.transform(centres, lambda centre: squared_distance(origin, centre))
+    Null if either set has fewer. Up to three centres, every pairing is tried. Otherwise a table is
+    filled that has an entry per subset of ``b``, written as a bit mask: the cheapest way to pair
+    that subset with as many of the first centres of ``a``.
+    """
+    if isinstance(k, int) and k <= 3:
+        gaps = [
+            [manhattan_sql(f"get({a}, {i})", f"get({b}, {j})") for j in range(k)] for i in range(k)
+        ]
+        totals = (
+            " + ".join(gaps[i][j] for i, j in enumerate(pairing))
+            for pairing in permutations(range(k))
+        )
+        return f"array_min(array({', '.join(totals)}))"
 
+    newest_pair = manhattan_sql(f"{a}[bit_count(subset) - 1]", "partner")
+    return f"""CASE WHEN size({a}) = {k} AND size({b}) = {k} THEN aggregate(
+        sequence(1, shiftleft(1, {k}) - 1),
+        array(0)::array<double>,
+        (cheapest, subset) -> array_append(cheapest, array_min(transform({b}, (partner, j) ->
+            IF(getbit(subset, j) = 1, cheapest[subset - shiftleft(1, j)] + {newest_pair}, NULL)
+        ))),
+        cheapest -> element_at(cheapest, -1)
+    ) END"""
 
-def index_of_least(values: Column) -> Column:
-    """The position, from 0, of an array's smallest value; the first such on a tie."""
-    return (F.array_position(values, F.array_min(values)) - 1).cast("int")
 
+def matching_distance(a: str, b: str, k: int | str) -> Column:
+    """``matching_sql`` as a column."""
+    return F.expr(matching_sql(a, b, k))
 
-def matching_distance(a: Column, b: Column, k: Column | int) -> Column:
-    """The least total Manhattan distance over all one-to-one pairings of two sets of k centres.
 
-    Null unless both sets have k centres. Rather than try all k! pairings, this fills a table that
-    has an entry per subset of ``b``, written as a bit mask: the cheapest way to pair that subset
-    with as many of the first centres of ``a``.
-    """
-    k = F.lit(k)
+def _squared_distance_sql(centre: str) -> str:
+    return " + ".join(f"({axis} - {centre}.{axis}) * ({axis} - {centre}.{axis})" for axis in AXES)
 
-    def add_subset(cheapest: Column, subset: Column) -> Column:
-        newest = F.get(a, F.bit_count(subset) - 1)
 
-        def paired_with(centre: Column, index: Column) -> Column:
-            others = subset - F.call_function("shiftleft", F.lit(1), index)
-            cost = F.get(cheapest, others) + manhattan(newest, centre)
-            return F.when(F.getbit(subset, index) == 1, cost)
+def squared_distances(centres: str, k: int) -> Column:
+    """From the row's ``r2p`` and ``bpm`` to each of up to k centres; null past the last."""
+    distances = (_squared_distance_sql(f"get({centres}, {index})") for index in range(k))
+    return F.expr(f"array({', '.join(distances)})")
 
-        return F.concat(cheapest, F.array(F.array_min(F.transform(b, paired_with))))
 
-    subsets = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), k) - 1)
-    start = F.array(F.lit(0.0)).cast("array<double>")
-    distance = F.aggregate(subsets, start, add_subset, lambda table: F.element_at(table, -1))
-    return F.when((F.size(a) == k) & (F.size(b) == k), distance)
+def index_of_least(values: str) -> Column:
+    """The position, from 0, of an array's smallest value; the first such on a tie."""
+    return F.expr(f"INT(array_position({values}, array_min({values})) - 1)")
 
 
-def silhouette_score(origin: Column, own: Column, clusters: Column) -> Column:
-    """The silhouette of a point in cluster number ``own``, under squared Euclidean distance.
+def silhouette_score(own: str, clusters: str, k: int) -> Column:
+    """The silhouette of the row's point, in cluster number ``own``, by squared Euclidean distance.
 
     Each cluster gives its members' mean (``r2p``, ``bpm``), their number ``n_points`` and
     ``sq_cost`` about that mean. These fix the mean distance from any point to the members, so no
     two points are ever compared. A point alone in its cluster scores 0; one cluster gives null.
     """
 
-    def mean_distance(cluster: Column) -> Column:
-        return squared_distance(origin, cluster) + F.try_divide(cluster.sq_cost, cluster.n_points)
+    def mean_distance(index: int | str) -> str:
+        cluster = f"get({clusters}, {index})"
+        scatter = f"try_divide({cluster}.sq_cost, {cluster}.n_points)"
+        return f"({_squared_distance_sql(cluster)} + {scatter})"
 
-    home = F.get(clusters, own)
-    inside = F.try_divide(mean_distance(home) * home.n_points, home.n_points - 1)
-    outside = F.array_min(
-        F.transform(clusters, lambda other, index: F.when(index != own, mean_distance(other)))
-    )
+    size = f"get({clusters}, {own}).n_points"
+    inside = F.expr(f"try_divide({mean_distance(own)} * {size}, {size} - 1)")
+    others = (f"IF({own} = {index}, NULL, {mean_distance(index)})" for index in range(k))
+    outside = F.expr(f"array_min(array({', '.join(others)}))")
     score = F.try_divide(outside - inside, F.greatest(inside, outside))
-    return F.when(F.size(clusters) > 1, F.coalesce(score, F.lit(0.0)))
+    return F.coalesce(score, F.when(F.size(clusters) > 1, 0.0))

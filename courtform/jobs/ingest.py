@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtform.operators import parsing
+from courtform.schema import EVENT_TYPES, ddl
 from courtform.sources import season_files
 from courtform.sources.scratch import pin
 from courtform.sources.stored import StoredTable
@@ -16,6 +17,12 @@ class SeasonStore:
         self.events = StoredTable(spark, f"{output_dir}/events")
         self.quarantine = StoredTable(spark, f"{output_dir}/quarantine")
 
+    def read_events(self) -> DataFrame:
+        """The accepted events; none before the first file has arrived."""
+        if self.events.exists:
+            return self.events.read()
+        return self.spark.createDataFrame([], ddl({"file_name": "string"} | EVENT_TYPES))
+
     def load(self, csv_folder: str) -> str:
         """Make the tables hold exactly the files under ``csv_folder``, and give their fingerprint.
 

@@ -79,7 +79,7 @@ def analyse_files(
             table.overwrite(build(), tag)
         return table.read()
 
-    events = store.events.read()
+    events = store.read_events()
     conflicts = stage("conflicts", files_tag, lambda: parsing.conflicting(events))
     log = parsing.without_conflicts(events, conflicts)
 

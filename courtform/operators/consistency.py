@@ -23,14 +23,13 @@ from courtform.sources.scratch import pin
 REPORT_COLUMNS = ("player_id", "player_name", "n_games", "variance_metric")
 
 
-def _with_deviation(fits: DataFrame, k: Column | int) -> DataFrame:
+def _with_deviation(fits: DataFrame, k: int | str) -> DataFrame:
     """Compare ``clusters`` with ``baseline_clusters``."""
-    baseline_set, game_set = F.col("baseline_set"), F.col("game_set")
     return (
         fits.withColumn("baseline_set", geometry.centres_of("baseline_clusters"))
         .withColumn("game_set", geometry.centres_of("clusters"))
-        .withColumn("comparable", (F.size(baseline_set) == k) & (F.size(game_set) == k))
-        .withColumn("deviation", geometry.matching_distance(baseline_set, game_set, k))
+        .withColumn("comparable", F.expr(f"size(baseline_set) = {k} AND size(game_set) = {k}"))
+        .withColumn("deviation", geometry.matching_distance("baseline_set", "game_set", k))
         .drop("baseline_clusters")
     )
 
@@ -87,7 +86,7 @@ def centre_pairs(deviations: DataFrame) -> DataFrame:
             baseline.bpm.alias("baseline_bpm"),
             game.r2p.alias("game_r2p"),
             game.bpm.alias("game_bpm"),
-            geometry.manhattan(baseline, game).alias("distance"),
+            F.expr(geometry.manhattan_sql("baseline", "game")).alias("distance"),
         )
     )
 
@@ -171,7 +170,7 @@ def standardised_fits(points: DataFrame, settings: Settings = DEFAULT) -> DataFr
 
     sets = (
         profiles.cohort_sets(points, settings)
-        .withColumns({f"{axis}_unit": baseline_deviation(axis) for axis in ("r2p", "bpm")})
+        .withColumns({f"{axis}_unit": baseline_deviation(axis) for axis in geometry.AXES})
         .withColumn("points", F.transform("points", rescale))
     )
     return _with_deviation(_with_own_baseline(profiles.with_clusters(sets, settings)), settings.k)
@@ -181,10 +180,9 @@ def scores_by_cluster_count(
     points: DataFrame, ks: Iterable[int], settings: Settings = DEFAULT
 ) -> DataFrame:
     """Each player's score for every number of clusters in ``ks``, from one pass over the points."""
-    k = F.col("k")
     sets = profiles.cohort_sets(points, settings).withColumn("k", F.explode(F.lit(list(ks))))
-    fits = sets.withColumn("clusters", profiles.clusters_of("points", settings, k))
-    compared = _with_deviation(_with_own_baseline(fits, "k"), k)
+    fits = sets.withColumn("clusters", profiles.clusters_of("points", settings, F.col("k")))
+    compared = _with_deviation(_with_own_baseline(fits, "k"), "k")
     return compared.groupBy("player_id", "k").agg(*_scores())
 
 

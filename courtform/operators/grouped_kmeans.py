@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from courtform import limits
 from courtform.functions import geometry
+from courtform.functions.geometry import AXES
 from courtform.functions.kmeans import kmeans
-from courtform.operators.skew import Lookup, spread
+from courtform.operators.skew import Lookup, attach, spread
 from courtform.sources.scratch import pin
 
-AXES = ("r2p", "bpm")
-
 # A model has settled once every centre is this close to the mean of its members.
 MAX_SHIFT = 5e-4
 MAX_PASSES = 500
@@ -35,11 +34,6 @@ def as_weighted(points: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def distances_to(centres: str) -> Column:
-    """The squared distance from the row's ``r2p`` and ``bpm`` to each of ``centres``."""
-    return geometry.squared_distances(F.struct(*AXES), F.col(centres))
-
-
 def fit_groups(
     points: DataFrame,
     keys: Sequence[str],
@@ -71,7 +65,7 @@ def fit_groups(
     starts = fit_in_task(_grid_cells(large.join(points), keys))
     models = starts.withColumn("centres", geometry.centres_of("clusters"))
     for _ in range(MAX_PASSES):
-        step = pin(_lloyd_pass(points, models, keys, min_gain))
+        step = pin(_lloyd_pass(_assigned(points, models, keys, max(ks)), keys, min_gain))
         fits.append(step.where("settled").select(*keys, "k", "clusters"))
         models = step.where("NOT settled")
         if models.isEmpty():
@@ -104,10 +98,17 @@ def _grid_cells(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _lloyd_pass(
-    points: DataFrame, models: DataFrame, keys: Sequence[str], min_gain: float
-) -> DataFrame:
-    """Assign all points to their model's ``centres``.
+def _assigned(points: DataFrame, models: DataFrame, keys: Sequence[str], max_k: int) -> DataFrame:
+    """Each point once per model of its group, with ``distances`` and the nearest ``cluster_no``."""
+    return (
+        attach(points, models.select(*keys, "k", "centres"), keys)
+        .withColumn("distances", geometry.squared_distances("centres", max_k))
+        .withColumn("cluster_no", geometry.index_of_least("distances"))
+    )
+
+
+def _lloyd_pass(assigned: DataFrame, keys: Sequence[str], min_gain: float) -> DataFrame:
+    """One step of Lloyd's algorithm for all models.
 
     Gives per model the ``clusters`` so formed, whether they have ``settled``, and the ``centres``
     to try next. Empty clusters drop out. A model that is short of centres gains one at the edge of
@@ -119,27 +120,20 @@ def _lloyd_pass(
     edge = F.when(F.min("r2p") < F.max("r2p"), geometry.point(F.max("r2p"), mean_bpm)).when(
         F.min("bpm") < F.max("bpm"), geometry.point(mean_r2p, F.max("bpm"))
     )
-    clusters = (
-        Lookup(models.select(*keys, "k", "centres"), keys)
-        .join(points)
-        .withColumn("distances", distances_to("centres"))
-        .withColumn("cluster_no", geometry.index_of_least(F.col("distances")))
-        .groupBy(*keys, "k", centre.alias("centre"))
-        .agg(
-            F.sum(weight).alias("n_points"),
-            F.count("*").alias("n_members"),
-            F.sum(weight * F.array_min("distances")).alias("sq_cost"),
-            geometry.point(mean_r2p, mean_bpm).alias("mean"),
-            edge.alias("edge"),
-        )
+    clusters = assigned.groupBy(*keys, "k", *(centre[a].alias(f"centre_{a}") for a in AXES)).agg(
+        F.sum(weight).alias("n_points"),
+        F.count("*").alias("n_members"),
+        F.sum(weight * F.array_min("distances")).alias("sq_cost"),
+        geometry.point(mean_r2p, mean_bpm).alias("mean"),
+        edge.alias("edge"),
     )
 
-    shift = geometry.squared_distance(F.col("centre"), F.col("mean"))
+    shift = F.expr("pow(mean.r2p - centre_r2p, 2) + pow(mean.bpm - centre_bpm, 2)")
     is_still = F.max(shift) <= MAX_SHIFT**2
     gains_little = F.sum(shift * F.col("n_points")) < min_gain * F.sum("sq_cost")
     costliest = F.max(F.when(F.col("edge").isNotNull(), F.struct("sq_cost", "edge")))
     extra_centre = F.when(F.count("*") < F.col("k"), costliest.edge)
-    described = F.struct("centre.r2p", "centre.bpm", "n_points", "n_members", "sq_cost")
+    described = F.expr("struct(centre_r2p AS r2p, centre_bpm AS bpm, n_points, n_members, sq_cost)")
     next_centres = F.array_compact(F.array_append(F.collect_list("mean"), extra_centre))
     return clusters.groupBy(*keys, "k").agg(
         F.sort_array(F.collect_list(described)).alias("clusters"),
@@ -148,23 +142,23 @@ def _lloyd_pass(
     )
 
 
-def model_costs(points: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
+def model_costs(points: DataFrame, models: DataFrame, keys: Sequence[str], max_k: int) -> DataFrame:
     """Per group and ``k``: ``sq_cost``, the squared distances to the nearest of ``centres``."""
-    nearest = F.array_min(distances_to("centres"))
-    measured = Lookup(models.select(*keys, "k", "centres"), keys).join(points)
-    return measured.groupBy(*keys, "k").agg(F.sum(F.col("weight") * nearest).alias("sq_cost"))
+    cost = F.sum(F.col("weight") * F.array_min("distances"))
+    return _assigned(points, models, keys, max_k).groupBy(*keys, "k").agg(cost.alias("sq_cost"))
 
 
-def model_silhouettes(points: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The mean ``silhouette`` of each group's points under its one model, in two passes."""
-    own = geometry.index_of_least(distances_to("clusters"))
-    labelled = Lookup(models.select(*keys, "clusters"), keys).join(points).withColumn("own", own)
-    summaries = labelled.groupBy(*keys, "own").agg(
+def model_silhouettes(
+    points: DataFrame, models: DataFrame, keys: Sequence[str], k: int
+) -> DataFrame:
+    """The mean ``silhouette`` of each group's points under its ``centres``, in two passes."""
+    assigned = _assigned(points, models, keys, k)
+    summaries = assigned.groupBy(*keys, "cluster_no").agg(
         *(F.avg(axis).alias(axis) for axis in AXES),
         F.count("*").alias("n_points"),
         (F.count("*") * (F.var_pop("r2p") + F.var_pop("bpm"))).alias("sq_cost"),
     )
-    listed = F.sort_array(F.collect_list(F.struct("own", *AXES, "n_points", "sq_cost")))
-    members = Lookup(summaries.groupBy(*keys).agg(listed.alias("members")), keys)
-    score = geometry.silhouette_score(F.struct(*AXES), F.col("own"), F.col("members"))
-    return members.join(labelled).groupBy(*keys).agg(F.avg(score).alias("silhouette"))
+    listed = F.sort_array(F.collect_list(F.struct("cluster_no", *AXES, "n_points", "sq_cost")))
+    members = summaries.groupBy(*keys).agg(listed.alias("members"))
+    score = geometry.silhouette_score("cluster_no", "members", k)
+    return attach(assigned, members, keys).groupBy(*keys).agg(F.avg(score).alias("silhouette"))

@@ -1,12 +1,12 @@
 """Five-player units: how they fared, how varied their members are, and which ones to try."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.functions import geometry
-from courtform.functions.numeric import array_total
 from courtform.functions.players import UNIT_MEMBERS, is_unit, sides, unit_columns
 from courtform.operators.events import playing_order, timed_events, with_margin
 from courtform.operators.skew import attach, spread
@@ -15,6 +15,7 @@ from courtform.schema import HOME, LINEUP
 UNIT_SIZE = len(UNIT_MEMBERS)
 _SEAT_PAIRS = list(combinations(range(UNIT_SIZE), 2))
 _ROSTER = ("first_game_id", "side", "roster", "roster_games")
+_RECORD = ("floor_time", "plus_minus")
 
 
 def unit_totals(log: DataFrame) -> DataFrame:
@@ -49,36 +50,22 @@ def _full_cores(cores: DataFrame, k: int) -> DataFrame:
     return full.select("player_id", geometry.centres_of("clusters").alias("core"))
 
 
-def _seat_distances(cores: Column, k: int) -> Column:
-    """The matching distances between the cores of a unit: ten for five cores, fewer for fewer."""
-    pairs = ", ".join(f"array({first}, {second})" for first, second in _SEAT_PAIRS)
-
-    def distance(seats: Column) -> Column:
-        return geometry.matching_distance(F.get(cores, seats[0]), F.get(cores, seats[1]), k)
-
-    return F.array_compact(F.transform(F.expr(f"array({pairs})"), distance))
-
-
 def diversity(units: DataFrame, cores: DataFrame, k: int = 3) -> DataFrame:
     """The mean and the least distance between the core clusters of each unit's members.
 
     ``units`` are ``unit_totals``. Only members who have all k core clusters are compared.
     """
     seats = units.withColumn("player_id", F.explode(F.array(*UNIT_MEMBERS)))
-    profiled = (
+    seat_pairs = ", ".join(f"struct({one} AS one, {other} AS other)" for one, other in _SEAT_PAIRS)
+    return (
         attach(seats, _full_cores(cores, k), ["player_id"], "left")
-        .groupBy(*UNIT_MEMBERS, "floor_time", "plus_minus")
+        .groupBy(*UNIT_MEMBERS, *_RECORD)
         .agg(F.sort_array(F.collect_list("core")).alias("cores"))
-        .withColumn("distances", _seat_distances(F.col("cores"), k))
-    )
-    distances = F.col("distances")
-    return profiled.select(
-        *UNIT_MEMBERS,
-        "floor_time",
-        "plus_minus",
-        F.size("cores").alias("n_profiled"),
-        F.try_divide(array_total(distances), F.size(distances)).alias("diversity"),
-        F.array_min(distances).alias("closest_pair_distance"),
+        .selectExpr("*", f"inline(array({seat_pairs}))")
+        .withColumns({seat: F.get("cores", F.col(seat)) for seat in ("one", "other")})
+        .withColumn("distance", geometry.matching_distance("one", "other", k))
+        .groupBy(*UNIT_MEMBERS, *_RECORD, F.size("cores").alias("n_profiled"))
+        .agg(F.avg("distance").alias("diversity"), F.min("distance").alias("closest_pair_distance"))
     )
 
 
@@ -110,32 +97,25 @@ def propose(
     at different states of rest. Lineups are therefore ranked by ``diversity``. The search is exact.
     A roster needs five members who have all k core clusters.
     """
-    candidates = _search(_by_reach(squads, _full_cores(cores, k), k), proposals, k)
-    lineups = candidates.select(
-        *_ROSTER,
-        F.sort_array(F.col("lineup.player_id")).alias("members"),
-        F.col("lineup.core").alias("cores"),
-        (F.col("total") / len(_SEAT_PAIRS)).alias("diversity"),
-    )
+    lineups = _search(_by_reach(squads, _full_cores(cores, k), k), proposals)
     best_first = Window.partitionBy("first_game_id", "side").orderBy(F.desc("diversity"), "members")
     best = (
         lineups.withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= proposals)
         .select(
-            *_ROSTER,
-            "place",
-            *unit_columns(F.col("members")),
-            "diversity",
-            F.array_min(_seat_distances(F.col("cores"), k)).alias("closest_pair_distance"),
+            *_ROSTER, "place", *unit_columns(F.col("members")), "diversity", "closest_pair_distance"
         )
     )
-    record = ["floor_time", "plus_minus"]
-    played = attach(best, units.select(*UNIT_MEMBERS, *record), UNIT_MEMBERS, "left")
-    return played.select(*best.columns, *record).fillna(0, record)
+    played = attach(best, units.select(*UNIT_MEMBERS, *_RECORD), UNIT_MEMBERS, "left")
+    return played.select(*best.columns, *_RECORD).fillna(0, _RECORD)
 
 
 def _by_reach(squads: DataFrame, cores: DataFrame, k: int) -> DataFrame:
-    """List each roster's ``pool`` by falling ``reach``: the distance from a middling member."""
+    """List each roster's ``ids`` by falling ``reach``: the distance from a middling member.
+
+    ``gaps[j][i]`` is the distance between member j and an earlier member i. A roster is one side
+    of one game, so this table is small.
+    """
     seats = squads.withColumn("player_id", F.explode("roster"))
     pools = (
         spread(attach(seats, cores, ["player_id"]), "first_game_id", "side")
@@ -144,50 +124,59 @@ def _by_reach(squads: DataFrame, cores: DataFrame, k: int) -> DataFrame:
         .where(F.size("pool") >= UNIT_SIZE)
     )
     middling = F.get(F.sort_array("pool"), F.shiftright(F.size("pool"), 1)).core
-
-    def with_reach(member: Column) -> Column:
-        reach = geometry.matching_distance(member.core, F.col("middling"), k)
-        return F.struct(
-            reach.alias("reach"), member.player_id.alias("player_id"), member.core.alias("core")
+    reach = geometry.matching_sql("member.core", "middling", k)
+    measured = F.expr(
+        f"transform(pool, member -> struct({reach} AS reach, member.player_id, member.core))"
+    )
+    gap = geometry.matching_sql("earlier.core", "member.core", k)
+    to_earlier = f"transform(slice(pool, 1, j), earlier -> {gap})"
+    return (
+        pools.withColumn("middling", middling)
+        .withColumn("pool", F.sort_array(measured, asc=False))
+        .selectExpr(
+            *_ROSTER,
+            "pool.player_id AS ids",
+            "pool.reach",
+            f"transform(pool, (member, j) -> {to_earlier}) AS gaps",
         )
-
-    return pools.withColumn("middling", middling).select(
-        *_ROSTER, F.sort_array(F.transform("pool", with_reach), asc=False).alias("pool")
     )
 
 
-def _search(pools: DataFrame, proposals: int, k: int) -> DataFrame:
-    """Branch and bound: the lineups that may be among the best, with their ``total`` distance.
+def _gaps_sql(seats: Sequence[int | str]) -> list[str]:
+    return [f"gaps[{later}][{earlier}]" for earlier, later in combinations(seats, 2)]
+
+
+def _search(pools: DataFrame, proposals: int) -> DataFrame:
+    """Branch and bound: the lineups that may be among the best, as ``members`` with their scores.
 
-    The first four of the pool, with each other member in turn, set a ``bar`` that enough lineups
-    reach. Lineups then grow a seat at a time, in pool order. Two members are never farther apart
-    than their reaches together, which caps what the open seats can add; a partial lineup that
-    cannot reach the bar is not grown.
+    The first four members, with each other one in turn, set a ``bar``: a total distance that enough
+    lineups reach. Lineups then grow a seat at a time. Two members are never farther apart than
+    their reaches together, which caps what the open seats can add. A partial lineup that cannot
+    reach the bar is not grown.
     """
-    pool, lineup, pick, total = map(F.col, ("pool", "lineup", "pick", "total"))
-    front = F.slice(pool.core, 1, UNIT_SIZE - 1)
-    trials = F.transform(
-        F.slice(pool.core, UNIT_SIZE, proposals + 2),
-        lambda core: array_total(_seat_distances(F.array_append(front, core), k)),
-    )
+    last = UNIT_SIZE - 1
+    trial = " + ".join(_gaps_sql([*range(last), "extra"]))
+    trials = F.expr(f"transform(sequence({last}, size(ids) - 1), extra -> {trial})")
     bar = F.coalesce(F.get(F.sort_array(trials, asc=False), proposals - 1), F.lit(0.0))
-    partial = pools.withColumns(
-        {
-            "bar": bar * (1 - 1e-9),
-            "lineup": F.slice(pool, 1, 0),
-            "pick": F.lit(-1),
-            "total": F.lit(0.0),
-        }
+    partial = pools.withColumn("bar", bar * (1 - 1e-9))
+
+    seats = []
+    for still_open in range(UNIT_SIZE, 0, -1):
+        seat = f"seat_{len(seats)}"
+        choices = f"sequence({seats[-1] if seats else -1} + 1, size(ids) - {still_open})"
+        ceiling = [
+            *_gaps_sql(seats),
+            *(f"{still_open} * reach[{taken}]" for taken in seats),
+            *(f"{last} * reach[{seat} + {later}]" for later in range(still_open)),
+        ]
+        partial = partial.selectExpr("*", f"explode({choices}) AS {seat}")
+        partial = partial.where(f"{' + '.join(ceiling)} >= bar")
+        seats.append(seat)
+
+    gaps = _gaps_sql(seats)
+    return partial.selectExpr(
+        *_ROSTER,
+        f"sort_array(array({', '.join(f'ids[{seat}]' for seat in seats)})) AS members",
+        f"({' + '.join(gaps)}) / {len(gaps)} AS diversity",
+        f"least({', '.join(gaps)}) AS closest_pair_distance",
     )
-
-    newcomer = F.get(pool, pick)
-    added = F.transform(lineup.core, lambda core: geometry.matching_distance(core, newcomer.core, k))
-    grown = {"total": total + array_total(added), "lineup": F.array_append(lineup, newcomer)}
-    for open_seats in reversed(range(UNIT_SIZE)):
-        seated_reach = array_total(lineup.reach)
-        coming_reach = array_total(F.slice(pool.reach, pick + 1, open_seats + 1))
-        ceiling = total + (open_seats + 1) * seated_reach + (UNIT_SIZE - 1) * coming_reach
-        picks = F.sequence(pick + 1, F.size(pool) - 1 - open_seats)
-        partial = partial.withColumn("pick", F.explode(picks)).where(ceiling >= F.col("bar"))
-        partial = partial.withColumns(grown)
-    return partial

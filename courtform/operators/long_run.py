@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.functions import geometry
+from courtform.functions.geometry import AXES
 from courtform.functions.numeric import array_total
 from courtform.operators import cohorts, profiles
 from courtform.operators.grouped_kmeans import (
-    AXES,
     as_weighted,
     fit_groups,
     model_costs,
@@ -40,7 +40,7 @@ def season_drift(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         F.lag("season").over(by_season).alias("previous_season"),
         F.lag("clusters").over(by_season).alias("previous_clusters"),
     )
-    drift = geometry.matching_distance(F.col("previous_clusters"), F.col("centres"), settings.k)
+    drift = geometry.matching_distance("previous_clusters", "centres", settings.k)
     return seasons.withColumn("drift", drift).drop("previous_clusters")
 
 
@@ -75,7 +75,8 @@ def league_fit(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     league = pin(as_weighted(points, F.lit(0).alias("league")))
     model = pin(fit_groups(league, keys, [settings.k], settings.seed, **_LEAGUE_EFFORT))
     fit_points = array_total(F.col("clusters.n_points")).cast("bigint")
-    scored = model.join(model_silhouettes(league, model, keys), keys)
+    centres = model.withColumn("centres", geometry.centres_of("clusters"))
+    scored = model.join(model_silhouettes(league, centres, keys, settings.k), keys)
     return scored.select("clusters", fit_points.alias("fit_points"), "silhouette")
 
 
@@ -89,7 +90,7 @@ def _cost_curves(points: DataFrame, key: str, ks: Sequence[int], seed: int, **ef
     return (
         counts.withColumn("k", F.explode(F.lit(list(ks))))
         .join(models, [key, "k"], "left")
-        .join(model_costs(everything, models, [key]), [key, "k"], "left")
+        .join(model_costs(everything, models, [key], max(ks)), [key, "k"], "left")
         .withColumn("centres", geometry.centres_of("centres"))
     )
 

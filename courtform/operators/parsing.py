@@ -69,7 +69,7 @@ def file_reports(checked: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(
             F.sum(n_lines).alias("n_lines"),
-            *(F.sum(F.when(reason == why, n_lines).otherwise(0)).alias(f"n_{why}") for why in REASONS),
+            *(F.expr(f"sum(IF(reason = '{why}', n_lines, 0)) AS n_{why}") for why in REASONS),
             F.sum(F.when(reason.isNull(), n_lines).otherwise(0)).alias("n_accepted"),
             F.sum(F.when(reason.isNull(), n_lines - 1).otherwise(0)).alias("n_repeated_keys"),
             F.max("header").alias("header"),

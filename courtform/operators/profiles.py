@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from courtform.functions import geometry
 from courtform.functions.kmeans import kmeans
-from courtform.functions.numeric import array_total
 from courtform.operators import cohorts
 from courtform.settings import DEFAULT, Settings
 
@@ -77,42 +76,36 @@ def label_points(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     games = games.withColumn("points", F.transform("points", with_game))
     fits = with_clusters(cohorts.pool_baselines(games, settings), settings)
 
-    entry, clusters = F.col("entry"), F.col("clusters")
-    nearest = geometry.index_of_least(geometry.squared_distances(entry, clusters))
-    centre = clusters[F.col("cluster_no")]
-    return (
-        fits.select("player_id", "clusters", F.explode("points").alias("entry"))
-        .withColumn("cluster_no", nearest)
-        .select(
-            "player_id",
-            "entry.game_id",
-            "entry.event_num",
-            "entry.game_pos",
-            cohorts.cohort(entry.game_pos, settings).alias("cohort"),
-            entry.r2p.alias("r2p_ratio"),
-            entry.bpm.alias("bpm_added"),
-            "cluster_no",
-            centre.r2p.alias("centre_r2p"),
-            centre.bpm.alias("centre_bpm"),
-        )
+    centre = F.col("clusters")[F.col("cluster_no")]
+    return _members(fits.select("player_id", "clusters", "points"), settings.k).select(
+        "player_id",
+        "game_id",
+        "event_num",
+        "game_pos",
+        cohorts.cohort(F.col("game_pos"), settings).alias("cohort"),
+        F.col("r2p").alias("r2p_ratio"),
+        F.col("bpm").alias("bpm_added"),
+        "cluster_no",
+        centre.r2p.alias("centre_r2p"),
+        centre.bpm.alias("centre_bpm"),
     )
 
 
-def silhouettes(fits: DataFrame) -> DataFrame:
-    """How well the clusters of each fit are separated, from -1 to 1; null for one cluster."""
-    clusters = F.col("clusters")
+def _members(fits: DataFrame, k: int) -> DataFrame:
+    """One row per fit and point, with the point's fields and its nearest ``cluster_no``."""
+    return (
+        fits.select("*", F.inline("points"))
+        .withColumn("distances", geometry.squared_distances("clusters", k))
+        .withColumn("cluster_no", geometry.index_of_least("distances"))
+    )
 
-    def score(entry: Column) -> Column:
-        own = geometry.index_of_least(geometry.squared_distances(entry, clusters))
-        return geometry.silhouette_score(entry, own, clusters)
 
-    total = array_total(F.sort_array(F.transform("points", score)))
-    return fits.select(
-        "player_id",
-        "game_pos",
-        "fit_points",
-        F.size(clusters).alias("n_clusters"),
-        (total / F.col("fit_points")).alias("silhouette"),
+def silhouettes(fits: DataFrame, k: int = DEFAULT.k) -> DataFrame:
+    """How well the up to k clusters of each fit are separated, from -1 to 1; null for one."""
+    return (
+        _members(fits, k)
+        .groupBy("player_id", "game_pos", "fit_points", F.size("clusters").alias("n_clusters"))
+        .agg(F.avg(geometry.silhouette_score("cluster_no", "clusters", k)).alias("silhouette"))
     )
 
 

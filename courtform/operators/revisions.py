@@ -15,7 +15,8 @@ IS_PRESENT = "change_type IS DISTINCT FROM 'delete'"
 
 def winners(revisions: DataFrame) -> DataFrame:
     """Each revised event's winning revision. Losers are dropped before the shuffle too."""
-    latest_first = Window.partitionBy(*EVENT_KEY).orderBy(F.desc("issued_at"), F.desc("revision_id"))
+    same_event = Window.partitionBy(*EVENT_KEY)
+    latest_first = same_event.orderBy(F.desc("issued_at"), F.desc("revision_id"))
     ranked = revisions.withColumn("place", F.row_number().over(latest_first))
     return ranked.where("place = 1").drop("place")
 

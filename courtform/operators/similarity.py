@@ -58,7 +58,7 @@ def nearest_players(fits: DataFrame, neighbours: int = 5, k: int = 3) -> DataFra
         .select(
             "player_id",
             "other_player_id",
-            geometry.matching_distance(F.col("centres"), F.col("other_centres"), k).alias("distance"),
+            geometry.matching_distance("centres", "other_centres", k).alias("distance"),
         )
         .withColumn("place", F.row_number().over(nearest_first))
         .where(F.col("place") <= neighbours)
@@ -98,9 +98,7 @@ def _pack_leaves(players: DataFrame, neighbours: int) -> tuple[DataFrame, int]:
 def _radii(targets: DataFrame, neighbours: int, k: int) -> DataFrame:
     """How far each player must look to find enough neighbours within their own leaf."""
     mates = F.collect_list("centres").over(Window.partitionBy("leaf"))
-    distances = F.transform(
-        "mates", lambda mate: geometry.matching_distance(F.col("centres"), mate, k)
-    )
+    distances = F.expr(f"transform(mates, mate -> {geometry.matching_sql('centres', 'mate', k)})")
     radius = F.array_max(F.slice(F.sort_array(distances), 1, neighbours + 1))
     return targets.withColumn("mates", mates).select("player_id", radius.alias("radius"))
 

@@ -36,7 +36,7 @@ def season_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """The season files, whatever their layouts, loaded into one typed event table."""
     store = SeasonStore(spark, output_dir or scratch_folder(spark))
     store.load(_delivered_files(spark, data_dir))
-    return store.events.read()
+    return store.read_events()
 
 
 def stream_season_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_season_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     follow_season_files(spark, _delivered_files(spark, data_dir), output_dir).awaitTermination()
     return (
         SeasonStore(spark, output_dir)
-        .events.read()
+        .read_events()
         .groupBy("season", "game_id")
         .agg(
             F.count("*").alias("n_rows"),

@@ -20,7 +20,7 @@ def lineup_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineup_optimisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each roster, the three lineups whose members' core clusters complement each other best."""
+    """Per roster, the three lineups whose members' core clusters complement each other best."""
     log = read_log(spark, data_dir)
     cores = core_fits(build_points(log))
     return lineups.propose(lineups.rosters(log), cores, lineups.unit_totals(log))

@@ -25,7 +25,9 @@ def stream_box_scores(
     return StoredTable(spark, f"{output_dir}/box_scores").read()
 
 
-def stream_rest_play(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rest_play(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each player's rest, floor time and ratio per game, kept current while events stream in."""
     output_dir = output_dir or scratch_folder(spark)
     events = stream_table(spark, data_dir, "play_by_play")

@@ -44,10 +44,13 @@ def _restate_games(
         games = pin(batch.select("game_id").distinct())
         results.replace(games, derive(only_games(seen.read(), games)), tag)
 
-    return batches.start(events.select(*EVENT_KEY, "game_time", *columns), output_dir, restate, every)
+    needed = events.select(*EVENT_KEY, "game_time", *columns)
+    return batches.start(needed, output_dir, restate, every)
 
 
-def follow_box_scores(events: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def follow_box_scores(
+    events: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the table ``box_scores`` current."""
     derive = box_scores.box_scores
     return _restate_games(events, CREDIT_SOURCES, derive, output_dir, "box_scores", every)

@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from functools import cached_property
 from unittest import mock
 
@@ -6,8 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from courtform import limits
+from courtform.plans import catalogue
 from courtform.plans.points_sql import PERFORMANCE_POINTS
 from courtform.session import TUNING
+from courtform.sources.scratch import scratch_scope
 from tests.compare import rows_of, run_sql
 from tests.made_up import write_messy_tables
 
@@ -22,6 +26,14 @@ TIGHT_LIMITS = {
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01", help="which folder of TEST_DATA_DIR to test on")
+
+
+def limits_set_to(values: dict):
+    return mock.patch.multiple(limits, **values) if values else nullcontext()
+
+
 class Tables:
     """A folder of input tables that remembers the results of the queries run on it."""
 
@@ -31,11 +43,21 @@ class Tables:
         self._limits = size_limits
         self._results = {}
 
+    def run_together(self, queries) -> None:
+        """On tables this small a query mostly waits for planning, so several run side by side."""
+
+        def run_one(query) -> list[dict]:
+            with scratch_scope():
+                return rows_of(query(self.spark, self.data_dir))
+
+        with limits_set_to(self._limits), ThreadPoolExecutor(5) as pool:
+            for query in queries:
+                if query not in self._results:
+                    self._results[query] = pool.submit(run_one, query)
+
     def run(self, query) -> list[dict]:
-        if query not in self._results:
-            with mock.patch.dict(vars(limits), self._limits):
-                self._results[query] = rows_of(query(self.spark, self.data_dir))
-        return self._results[query]
+        self.run_together([query])
+        return self._results[query].result()
 
     def sql(self, statement: str) -> list[dict]:
         return run_sql(statement, self.data_dir)
@@ -51,6 +73,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config(map=TUNING)
@@ -60,18 +83,26 @@ def spark():
     return session
 
 
+def _prepared(tables: Tables, request) -> Tables:
+    """A run of most of the tests will ask for every query, so those are all started at once."""
+    if len(request.session.items) > len(catalogue()):
+        tables.run_together(catalogue().values())
+    return tables
+
+
 @pytest.fixture(scope="session")
-def realistic(spark) -> Tables:
+def realistic(spark, request) -> Tables:
     """Four seasons of realistic tables, under the usual limits."""
-    return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), {})
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+    return _prepared(Tables(spark, data_dir, {}), request)
 
 
 @pytest.fixture(scope="session")
-def messy(spark, tmp_path_factory) -> Tables:
+def messy(spark, request, tmp_path_factory) -> Tables:
     """Small tables in which every kind of odd row is common, with hot keys split."""
     folder = tmp_path_factory.mktemp("messy")
     write_messy_tables(folder)
-    return Tables(spark, str(folder), TIGHT_LIMITS)
+    return _prepared(Tables(spark, str(folder), TIGHT_LIMITS), request)
 
 
 @pytest.fixture(params=["realistic", "messy"])
@@ -81,5 +112,5 @@ def tables(request) -> Tables:
 
 @pytest.fixture
 def tight_limits():
-    with mock.patch.dict(vars(limits), TIGHT_LIMITS):
+    with limits_set_to(TIGHT_LIMITS):
         yield

@@ -123,7 +123,8 @@ def test_intervals_cut_a_twentieth_off_each_end_of_an_independent_bootstrap(tabl
         assert all(row[name] == near(value) for name, value in score_of(deviations).items())
         assert min(deviations) - 1e-9 <= row["low"] <= row["high"] <= max(deviations) + 1e-9
         if len(deviations) >= 8:
-            means = [bf.mean_or_none(rng.choices(deviations, k=row["n_games"])) for _ in range(4000)]
+            resamples = (rng.choices(deviations, k=row["n_games"]) for _ in range(4000))
+            means = list(map(statistics.fmean, resamples))
             below = [sum(mean < row[end] for mean in means) / 4000 for end in ("low", "high")]
             assert below == pytest.approx([0.05, 0.95], abs=0.045)
 
@@ -153,7 +154,9 @@ def test_in_game_consistency_compares_within_game_points(tables):
 def test_rolling_baseline_is_the_thirty_games_before_each_game(tables):
     careers, rows = bf.careers(tables.points), tables.run(consistency.rolling_baseline_deviation)
     assert sorted((row["player_id"], row["game_pos"]) for row in rows) == sorted(
-        (player, position) for player, games in careers.items() for position in range(30, len(games))
+        (player, position)
+        for player, games in careers.items()
+        for position in range(30, len(games))
     )
     for row in rows:
         games, position = careers[row["player_id"]], row["game_pos"]

@@ -34,7 +34,8 @@ def test_merging_in_any_batches_and_through_a_stop_gives_the_same_table(spark, m
 
 
 def test_refreshing_points_again_or_after_a_stop_changes_nothing(spark, messy, tmp_path):
-    log, feed = read_log(spark, messy.data_dir), read_table(spark, messy.data_dir, "event_revisions")
+    log = read_log(spark, messy.data_dir)
+    feed = read_table(spark, messy.data_dir, "event_revisions")
     points = PointsTable(spark, f"{tmp_path}/points")
     points.create(log)
     with stop_before_writing("points"):
