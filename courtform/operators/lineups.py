@@ -94,11 +94,13 @@ def propose(
     """The most diverse lineups of each roster in ``squads``, with their record if they have played.
 
     Players complement each other when their core clusters lie far apart: they add different value
-    at different states of rest. Lineups are therefore ranked by ``diversity``. The search is exact.
-    A roster needs five members who have all k core clusters.
+    at different states of rest. Lineups are therefore ranked by ``diversity``, to nine decimals,
+    and then by their ids. The search is exact. A roster needs five members who have all k core
+    clusters.
     """
     lineups = _search(_by_reach(squads, _full_cores(cores, k), k), proposals)
-    best_first = Window.partitionBy("first_game_id", "side").orderBy(F.desc("diversity"), "members")
+    roster = Window.partitionBy("first_game_id", "side")
+    best_first = roster.orderBy(F.rint(F.col("diversity") * 1e9).desc(), "members")
     best = (
         lineups.withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= proposals)
@@ -158,7 +160,7 @@ def _search(pools: DataFrame, proposals: int) -> DataFrame:
     trial = " + ".join(_gaps_sql([*range(last), "extra"]))
     trials = F.expr(f"transform(sequence({last}, size(ids) - 1), extra -> {trial})")
     bar = F.coalesce(F.get(F.sort_array(trials, asc=False), proposals - 1), F.lit(0.0))
-    partial = pools.withColumn("bar", bar * (1 - 1e-9))
+    partial = pools.withColumn("bar", bar * (1 - 1e-9) - 1e-7)
 
     seats = []
     for still_open in range(UNIT_SIZE, 0, -1):

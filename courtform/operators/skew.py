@@ -24,9 +24,11 @@ def splittable_join(
     """A shuffle join in which adaptive execution is free to split the hot keys of ``rows``.
 
     Spark leaves a skewed partition whole if a step before or after the join shares the join's
-    partitioning. Joining on a hash of the keys as well gives it a partitioning of its own.
+    partitioning. Joining on a hash of a key as well gives it a partitioning of its own.
     """
-    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    # Hashed as text, because equal numbers of different types have different hashes.
+    key_hash = F.xxhash64(F.col(keys[0]).cast("string"))
+    left, right = (side.withColumn("key_hash", key_hash) for side in (rows, table))
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 

@@ -41,7 +41,7 @@ def best_lineups(log: list[dict], cores: dict[int, list], units: list[dict]) ->
     expected = []
     for roster, games in grouped(fielded, "roster").items():
         options = combinations(sorted(roster & cores.keys()), 5)
-        ranked = sorted(options, key=lambda members: -score(members)["diversity"])
+        ranked = sorted(options, key=lambda members: -round(score(members)["diversity"], 9))
         for place, members in enumerate(ranked[:3], start=1):
             record = records.get(members, [{}])[0]
             expected.append(

@@ -87,10 +87,14 @@ def test_matching_distance_is_the_cheapest_of_all_pairings(spark):
     cases = [greedy_trap, (some(2), some(3), 3), ([], [], 3)]
     cases += [(some(k), some(k), k) for k in range(1, 8) for _ in range(5)]
     table = spark.createDataFrame(cases, f"a {geometry.CENTRE_SET}, b {geometry.CENTRE_SET}, k int")
-    distance = geometry.matching_distance(F.col("a"), F.col("b"), F.col("k"))
-    distances = [row[0] for row in table.select(distance).collect()]
+    per_row = table.select(geometry.matching_distance("a", "b", "k"))
+    distances = [row[0] for row in per_row.collect()]
     assert distances[0] == 4
     assert distances == [bf.near(bf.matching(*case)) for case in cases]
+    for k in range(1, 5):
+        fixed = table.where(F.col("k") == k).select(geometry.matching_distance("a", "b", k))
+        expected = [bf.near(bf.matching(*case)) for case in cases if case[2] == k]
+        assert [row[0] for row in fixed.collect()] == expected
 
 
 def test_huber_line_shrugs_off_an_outlier(spark):

@@ -64,6 +64,11 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, tight_limi
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
+def test_a_shuffled_lookup_matches_keys_of_different_widths(spark, tight_limits):
+    narrow = spark.range(5).select(F.col("id").cast("int"))
+    assert attach(narrow, spark.range(3), ["id"]).count() == 3
+
+
 def test_a_hot_key_is_numbered_across_many_tasks(spark):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = with_offsets(with_hot_key(spark, 4000), ["key"], ["id"], "number")
