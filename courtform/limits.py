@@ -1,10 +1,14 @@
 """Size limits that keep every task bounded.
 
 A limit only chooses how work is laid out. Whatever exceeds it takes another route that still
-covers every row. The one thing taken as bounded without a check is a single game, once its
-repeated rows are gone: a few hundred events and a few dozen players.
+covers every row. Three things are taken as small without a check, because the sport bounds them:
+the seconds on a game's clock, the players in a game, and what one player does in one game.
 """
 
+# Rows of one game that one task puts in order. A larger game is cut into GAME_STRETCHES.
+GAME_ROWS = 1 << 14
+GAME_STRETCHES = 1 << 16
+
 # Ids that differ in these low bits only form a block, which so holds 2**21 games at most.
 ID_BLOCK_BITS = 21
 

@@ -3,34 +3,115 @@
 A ``log`` may repeat rows and hold them in any order. ``events`` have each event once.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courtform import limits
 from courtform.functions import margins
 from courtform.functions.players import players_on_floor, stat_actors
-from courtform.operators.ordering import so_far, with_offsets
-from courtform.operators.skew import attach, spread
-from courtform.schema import EVENT_KEY
+from courtform.operators.ordering import before, with_offsets
+from courtform.operators.skew import attach, splittable_join, spread
+from courtform.schema import EVENT_KEY, LINEUP
+
+_PLAYING_ORDER = ("game_time", "event_num")
 
 
-def playing_order(*within: str) -> WindowSpec:
-    """The order in which a game's events happened, optionally per further columns."""
-    return Window.partitionBy("game_id", *within).orderBy("game_time", "event_num")
+def player_order() -> WindowSpec:
+    """One player's rows of one game, in the order in which they happened."""
+    return Window.partitionBy("game_id", "player_id").orderBy(*_PLAYING_ORDER)
 
 
 def distinct_events(log: DataFrame, *columns: str) -> DataFrame:
-    """Each event once, with its key, its clock and ``columns``.
+    """Each event once, with its key, its clock, ``columns`` and its number of ``copies``.
+
+    Copies collapse before the shuffle, so no later step suffers from a row that came very often.
+    """
+    return log.groupBy(*EVENT_KEY, "game_time", *columns).agg(F.count("*").alias("copies"))
+
+
+def sequenced_events(
+    log: DataFrame,
+    *columns: str,
+    previous: Mapping[str, Column] | None = None,
+    order: Sequence[str] = _PLAYING_ORDER,
+    players: DataFrame | None = None,
+) -> DataFrame:
+    """``distinct_events``, each with its ``position`` in the game, from 1, and the ``next_time``.
+
+    Args:
+        previous: Further columns to add: an expression's last non-null value on an earlier event.
+        order: The order of a game's events.
+        players: Rows with a ``game_id``, for each of which the game's events are repeated.
+
+    Usually this is one window per game, and the result stays partitioned by game. An oversized
+    game, such as a placeholder id makes, is cut into stretches that are told what came before.
+    """
+    previous = previous or {}
+    events = distinct_events(log, *columns)
+
+    def context(*group: str) -> dict[str, Column]:
+        window = Window.partitionBy(*group).orderBy(*order)
+        return {
+            "position": F.row_number().over(window).cast("bigint"),
+            "next_time": F.lead("game_time").over(window),
+            **{name: F.last(value, True).over(before(window)) for name, value in previous.items()},
+        }
+
+    extents = log.groupBy("game_id").agg(
+        F.count("*").alias("n_rows"), F.min(order[0]).alias("low"), F.max(order[0]).alias("high")
+    )
+    oversized = extents.where(F.col("n_rows") > limits.GAME_ROWS)
+    if oversized.isEmpty():
+        whole = spread(events, "game_id").withColumns(context("game_id"))
+        return whole if players is None else whole.join(players, "game_id")
+
+    stretch = F.width_bucket(order[0], "low", "high", limits.GAME_STRETCHES)
+    cut = attach(events, oversized, ["game_id"], "left")
+    cut = cut.withColumn("stretch", F.coalesce(stretch, F.lit(0)))
+    outside = _outside_stretches(cut.where("n_rows IS NOT NULL"), previous, order)
+    inside = spread(cut, "game_id", "stretch").withColumns(context("game_id", "stretch"))
+    mended = attach(inside, outside, ["game_id", "stretch"], "left").select(
+        *events.columns,
+        F.expr("position + coalesce(outside.position, 0) AS position"),
+        *(F.coalesce(name, f"outside.{name}").alias(name) for name in ("next_time", *previous)),
+    )
+    return mended if players is None else splittable_join(mended, players, ["game_id"])
+
+
+def _outside_stretches(
+    events: DataFrame, previous: Mapping[str, Column], order: Sequence[str]
+) -> DataFrame:
+    """What each stretch of a game needs to know of the others, as the struct ``outside``."""
+    place = F.struct(*order)
+    stretches = events.groupBy("game_id", "stretch").agg(
+        F.count("*").alias("n_events"),
+        F.min_by("game_time", place).alias("first_time"),
+        *(F.max_by(last, F.when(last.isNotNull(), place)).alias(n) for n, last in previous.items()),
+    )
+    game = Window.partitionBy("game_id").orderBy("stretch")
+    outside = F.struct(
+        F.sum("n_events").over(before(game)).alias("position"),
+        F.lead("first_time").over(game).alias("next_time"),
+        *(F.last(name, True).over(before(game)).alias(name) for name in previous),
+    )
+    return stretches.select("game_id", "stretch", outside.alias("outside"))
+
+
+def ticks(log: DataFrame) -> DataFrame:
+    """The events during which time passes: the last of each second, with lineup and ``next_time``.
 
-    Copies collapse before the shuffle, so no later step sees how often a row was delivered.
+    However many rows a game has, it has no more ticks than seconds.
     """
-    return log.select(*EVENT_KEY, "game_time", *columns).distinct()
+    lineup = (F.expr(f"max_by({slot}, event_num) AS {slot}") for slot in LINEUP)
+    last = log.groupBy("game_id", "game_time").agg(F.max("event_num").alias("event_num"), *lineup)
+    return spread(last, "game_id").withColumn("next_time", F.lead("game_time").over(tick_order()))
 
 
-def timed_events(log: DataFrame, *columns: str) -> DataFrame:
-    """As ``distinct_events``, with ``next_time``: the clock of the game's next event, if any."""
-    events = spread(distinct_events(log, *columns), "game_id")
-    return events.withColumn("next_time", F.lead("game_time").over(playing_order()))
+def tick_order() -> WindowSpec:
+    """The order of a game's ticks."""
+    return Window.partitionBy("game_id").orderBy("game_time")
 
 
 def only_games(rows: DataFrame, games: DataFrame) -> DataFrame:
@@ -55,12 +136,13 @@ def participants(log: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def with_margin(events: DataFrame) -> DataFrame:
-    """Add the ``margin`` in force, carried forward from ``scoremargin``, and its three weights."""
-    recorded = margins.parse_margin(F.col("scoremargin"))
-    in_force = F.last(recorded, ignorenulls=True).over(so_far(playing_order()))
+def events_with_margin(log: DataFrame, *columns: str) -> DataFrame:
+    """``sequenced_events`` with the ``margin`` in force, its weights and ``previous_margin``."""
+    log = log.withColumn("recorded_margin", margins.parse_margin(F.col("scoremargin")))
+    previous = {"previous_margin": F.col("recorded_margin")}
+    events = sequenced_events(log, "recorded_margin", *columns, previous=previous)
     margin = F.col("margin")
-    return events.withColumn("margin", in_force).withColumns(
+    return events.withColumn("margin", F.coalesce("recorded_margin", *previous)).withColumns(
         {
             "score_multiplier": margins.score_multiplier(margin),
             "close_weight": margins.closeness_weight(margin, margins.CLOSE_MARGIN),
@@ -71,17 +153,16 @@ def with_margin(events: DataFrame) -> DataFrame:
 
 def in_playing_order(log: DataFrame) -> DataFrame:
     """The events in playing order, numbered from 1 through the log and through each game."""
-    events = distinct_events(log)
-    sizes = events.groupBy("game_id").agg(F.count("*").alias("n_events"))
+    sizes = distinct_events(log).groupBy("game_id").agg(F.count("*").alias("n_events"))
     games = with_offsets(sizes, [], ["game_id"], "earlier_events", F.col("n_events"))
     return (
-        events.withColumn("game_event_pos", F.row_number().over(playing_order()).cast("bigint"))
+        sequenced_events(log)
         .join(games, "game_id")
-        .select(
+        .selectExpr(
             *EVENT_KEY,
             "game_time",
-            (F.col("earlier_events") + F.col("game_event_pos")).alias("log_pos"),
-            "game_event_pos",
+            "earlier_events + position AS log_pos",
+            "position AS game_event_pos",
         )
         .orderBy("log_pos")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions import geometry
 from courtform.functions.players import UNIT_MEMBERS, is_unit, sides, unit_columns
-from courtform.operators.events import playing_order, timed_events, with_margin
+from courtform.operators.events import events_with_margin
 from courtform.operators.skew import attach, spread
 from courtform.schema import HOME, LINEUP
 
@@ -20,17 +20,14 @@ _RECORD = ("floor_time", "plus_minus")
 
 def unit_totals(log: DataFrame) -> DataFrame:
     """The appearances, games, floor time and plus/minus of every unit, home or away."""
-    margin = F.coalesce("margin", F.lit(0)).cast("bigint")
-    events = with_margin(timed_events(log, "scoremargin", *LINEUP)).withColumns(
-        {
-            "duration": F.coalesce(F.col("next_time") - F.col("game_time"), F.lit(0)),
-            "swing": margin - F.lag(margin, default=0).over(playing_order()),
-        }
-    )
-    matchups = events.groupBy("game_id", *LINEUP).agg(
-        F.count("*").alias("n_events"),
-        F.sum("duration").alias("floor_time"),
-        F.sum("swing").alias("swing"),
+    matchups = (
+        events_with_margin(log, *LINEUP)
+        .groupBy("game_id", *LINEUP)
+        .agg(
+            F.count("*").alias("n_events"),
+            F.expr("sum(coalesce(next_time - game_time, 0)) AS floor_time"),
+            F.expr("sum(coalesce(margin, 0) - coalesce(previous_margin, 0)) AS swing"),
+        )
     )
     return (
         matchups.select("*", sides())

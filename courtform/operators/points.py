@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.numeric import uniform_draw
 from courtform.operators import directory, scoring, timeline
-from courtform.operators.events import distinct_events, timed_events, with_margin
+from courtform.operators.events import distinct_events, events_with_margin
 from courtform.operators.pooling import in_blocks
 from courtform.operators.skew import Lookup
 from courtform.schema import CREDIT_SOURCES, CREDITS, LINEUP, POINT_KEY
@@ -61,7 +61,7 @@ def seasonal_points(log: DataFrame) -> DataFrame:
 def detailed_points(log: DataFrame) -> DataFrame:
     """Pooled points, each with its floor time, its credits and its score context."""
     careers = in_blocks(scoring.career_games(log))
-    events = with_margin(timed_events(log, "scoremargin", *LINEUP, *CREDIT_SOURCES))
+    events = events_with_margin(log, *LINEUP, *CREDIT_SOURCES)
     credited = timeline.with_durations(scoring.credit_events(events, careers))
     floor_time = ("on_floor", "duration", "rest_duration", "play_duration")
     return _pooled(credited, log, careers, [*floor_time, *CREDITS, "margin", "score_multiplier"])
@@ -74,7 +74,7 @@ def point_values(log: DataFrame) -> DataFrame:
 
 def point_values_with_margin(log: DataFrame) -> DataFrame:
     """As ``point_values``, each with the margin in force and the weights that follow from it."""
-    events = with_margin(distinct_events(log, "scoremargin", *CREDIT_SOURCES))
+    events = events_with_margin(log, *CREDIT_SOURCES)
     return scoring.credit_events(events, scoring.career_games(log)).where(IS_POINT)
 
 

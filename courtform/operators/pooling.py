@@ -23,10 +23,9 @@ from courtform import limits
 from courtform.functions.numeric import whole_quotient
 from courtform.functions.players import players_on_floor
 from courtform.functions.shipping import ship_with_tasks
-from courtform.operators.events import timed_events
+from courtform.operators.events import tick_order, ticks
 from courtform.operators.ordering import running_sums, with_offsets
 from courtform.operators.skew import Lookup, spread
-from courtform.schema import LINEUP
 from courtform.sources.scratch import pin
 
 _GROUP = ("player_id", "career_block")
@@ -73,25 +72,27 @@ def with_totals(marks: DataFrame, log: DataFrame, careers: DataFrame) -> DataFra
 
 
 def _game_clocks(log: DataFrame) -> DataFrame:
-    """Per game: the ``lineups``, their ``spell_ticks``, and all ticks in that order.
-
-    A tick is the last event of a second. The game's last event comes last, without a duration.
-    """
+    """Per game: its ticks in order, and of each spell the ``lineups`` and ``spell_ticks``."""
+    lineup = players_on_floor()
+    spell = F.struct(F.row_number().over(tick_order()).alias("last_tick"), lineup.alias("lineup"))
+    ends_spell = ~lineup.eqNullSafe(F.lead(lineup).over(tick_order()))
     tick = F.expr("struct(game_time, event_num, next_time - game_time AS duration)")
-    spell = F.struct("ends_game", "lineup", "ticks")
-    ticks = F.flatten("spells.ticks")
     return (
-        timed_events(log, *LINEUP)
-        .where("next_time IS DISTINCT FROM game_time")
-        .groupBy("game_id", *LINEUP, F.col("next_time").isNull().alias("ends_game"))
-        .agg(players_on_floor().alias("lineup"), F.collect_list(tick).alias("ticks"))
+        ticks(log)
+        .withColumn("spell", F.when(ends_spell, spell))
         .groupBy("game_id")
-        .agg(F.sort_array(F.collect_list(spell)).alias("spells"))
-        .select(
+        .agg(
+            F.sort_array(F.collect_list(tick)).alias("ticks"),
+            F.sort_array(F.collect_list("spell")).alias("spells"),
+        )
+        .selectExpr(
             "game_id",
-            F.col("spells.lineup").alias("lineups"),
-            F.transform("spells.ticks", F.size).alias("spell_ticks"),
-            *(ticks[field].alias(field) for field in ("game_time", "event_num", "duration")),
+            "ticks.game_time",
+            "ticks.event_num",
+            "ticks.duration",
+            "spells.lineup AS lineups",
+            "transform(spells, (spell, i) ->"
+            "    spell.last_tick - coalesce(get(spells, i - 1).last_tick, 0)) AS spell_ticks",
         )
     )
 

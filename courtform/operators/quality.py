@@ -1,12 +1,12 @@
 """Checks and overviews of the event log."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.functions.credits import recorded_points
 from courtform.functions.margins import parse_margin
 from courtform.functions.players import distinct_ids, is_on_floor, lead_player
-from courtform.operators.events import only_games
+from courtform.operators.events import only_games, sequenced_events
 from courtform.operators.scoring import net_and_plain_credits
 from courtform.schema import AWAY, EVENT_KEY, HOME, LINEUP, PLAYER_GAME, ROLES
 
@@ -62,14 +62,9 @@ def game_faults(log: DataFrame) -> DataFrame:
         "n_missing_totals": F.col("shot_made") & F.col("total_points_scored").isNull(),
         "n_bad_margins": margin_text.isNotNull() & parse_margin(margin_text).isNull(),
     }
-    events = (
-        log.withColumns(faults)
-        .groupBy(*EVENT_KEY, "game_time", *faults)
-        .agg(F.count("*").alias("copies"))
-    )
-    as_entered = Window.partitionBy("game_id").orderBy("event_num")
+    previous, as_entered = {"previous_time": F.col("game_time")}, ["event_num"]
     return (
-        events.withColumn("previous_time", F.lag("game_time").over(as_entered))
+        sequenced_events(log.withColumns(faults), *faults, previous=previous, order=as_entered)
         .groupBy("game_id")
         .agg(
             F.sum("copies").alias("n_rows"),

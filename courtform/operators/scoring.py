@@ -7,14 +7,14 @@ first event is measured against the tally with which the player's previous game
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.functions.credits import box_plus_minus, credit_flags, plausible_points
 from courtform.functions.players import distinct_ids
 from courtform.operators.directory import player_games
-from courtform.operators.events import distinct_events, playing_order
-from courtform.operators.ordering import so_far, with_neighbours
+from courtform.operators.events import distinct_events, player_order
+from courtform.operators.ordering import before, so_far, with_neighbours
 from courtform.operators.skew import Lookup
 from courtform.schema import CREDIT_SOURCES, PLAYER_GAME, POINT_KEY, ROLES
 from courtform.settings import DEFAULT, Settings
@@ -28,7 +28,7 @@ def mentions(events: DataFrame, roles: Iterable[str] = ROLES.values()) -> DataFr
 
 
 def _net_tally() -> Column:
-    return F.col("tally") - F.sum("ftm").over(so_far(playing_order("player_id")))
+    return F.col("tally") - F.sum("ftm").over(so_far(player_order()))
 
 
 def _closing_tallies(log: DataFrame, tallies: list[str]) -> DataFrame:
@@ -84,7 +84,7 @@ def with_value(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     if settings.net_free_throws:
         rows = rows.withColumn(tally, _net_tally())
 
-    earlier = playing_order("player_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = before(player_order())
     previous = F.coalesce(F.last(tally, ignorenulls=True).over(earlier), F.lit(0))
     rise = F.coalesce(F.col(tally) - previous, F.lit(0)) + F.col("ftm")
     if settings.scope == "pooled":

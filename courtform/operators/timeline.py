@@ -12,7 +12,7 @@ from courtform.functions.numeric import sum_bpm
 from courtform.functions.players import is_credited, is_on_floor, players_on_floor
 from courtform.operators import pooling
 from courtform.operators.directory import player_games
-from courtform.operators.events import playing_order, timed_events
+from courtform.operators.events import player_order, sequenced_events, ticks
 from courtform.operators.ordering import so_far
 from courtform.operators.scoring import career_games, with_value
 from courtform.schema import CREDIT_SOURCES, LINEUP, PLAYER_GAME, POINT_KEY
@@ -26,8 +26,8 @@ def _with_ratio(rows: DataFrame) -> DataFrame:
 def with_durations(rows: DataFrame) -> DataFrame:
     """Add ``on_floor``, ``duration`` and its split into ``rest_duration`` and ``play_duration``.
 
-    The rows are timed events joined to ``career_games``. A game's last event lasts until the clock
-    at which the player's next game opens, if that is later; after their last game it is null.
+    The rows are sequenced events joined to ``career_games``. A game's last event lasts until the
+    clock at which the player's next game opens, if that is later. In their last game it is null.
     """
     elapsed = F.coalesce("next_time", "next_start") - F.col("game_time")
     return rows.withColumns(
@@ -48,7 +48,7 @@ def with_pooled_rest(marks: DataFrame, log: DataFrame, careers: DataFrame) -> Da
 def pooled_timeline(log: DataFrame) -> DataFrame:
     """One row per player and event of their games, with the pooled totals and their ratio."""
     careers = pooling.in_blocks(career_games(log))
-    marks = with_durations(timed_events(log, *LINEUP).join(careers, "game_id")).select(
+    marks = with_durations(sequenced_events(log, *LINEUP, players=careers)).select(
         *POINT_KEY, "career_block", "game_time", "on_floor", "duration"
     )
     totals = with_pooled_rest(marks, log, careers)
@@ -58,26 +58,16 @@ def pooled_timeline(log: DataFrame) -> DataFrame:
 def turning_points(log: DataFrame, games: DataFrame) -> DataFrame:
     """The events that matter to each player of ``games``, with the credit flags.
 
-    These are the game's first event, those at which the player comes on or goes off, and those
-    that credit them. Between two such rows nothing changes for the player. The result stays
-    partitioned by game, so windows per player and game need no further shuffle.
+    These are the game's first and last event, those at which the player comes on or goes off, and
+    those that credit them. Between two such rows nothing changes for the player.
     """
-    whole_game = playing_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    events = timed_events(log, *LINEUP, *CREDIT_SOURCES).withColumns(
-        {
-            "previous_lineup": F.lag(players_on_floor()).over(playing_order()),
-            "position": F.row_number().over(playing_order()),
-            "game_events": F.count("*").over(whole_game),
-            "first_time": F.min("game_time").over(whole_game),
-            "last_time": F.max("game_time").over(whole_game),
-        }
-    )
+    previous = {"previous_lineup": players_on_floor()}
     was_on_floor = F.expr("array_contains(previous_lineup, player_id) IS TRUE")
     return (
-        events.join(games, "game_id")
+        sequenced_events(log, *LINEUP, *CREDIT_SOURCES, previous=previous, players=games)
         .withColumns({"on_floor": is_on_floor(), "was_on_floor": was_on_floor})
-        .withColumn("opens_stint", F.expr("position = 1 OR on_floor != was_on_floor"))
-        .where(F.col("opens_stint") | is_credited())
+        .withColumn("opens_stint", F.expr("previous_lineup IS NULL OR on_floor != was_on_floor"))
+        .where(F.expr("opens_stint OR next_time IS NULL") | is_credited())
         .withColumns(credit_flags())
     )
 
@@ -91,9 +81,9 @@ def with_game_rest(turns: DataFrame) -> DataFrame:
     event_end = F.coalesce("next_time", "game_time")
     crossing = F.expr("(INT(was_on_floor) - INT(on_floor)) * game_time")
     running_stint = F.when(F.col("on_floor"), event_end).otherwise(0)
-    play = F.sum(crossing).over(so_far(playing_order("player_id"))) + running_stint
-    rest = event_end - F.col("first_time") - F.col("total_play")
-    return _with_ratio(turns.withColumn("total_play", play).withColumn("total_rest", rest))
+    play = F.sum(crossing).over(so_far(player_order())) + running_stint
+    rest = event_end - F.min("game_time").over(so_far(player_order())) - play
+    return _with_ratio(turns.withColumns({"total_rest": rest, "total_play": play}))
 
 
 def game_totals(log: DataFrame) -> DataFrame:
@@ -101,7 +91,7 @@ def game_totals(log: DataFrame) -> DataFrame:
     duration = F.coalesce(F.col("next_time") - F.col("game_time"), F.lit(0))
     on_floor = F.col("on_floor")
     totals = (
-        timed_events(log, *LINEUP)
+        ticks(log)
         .join(player_games(log), "game_id")
         .withColumn("on_floor", is_on_floor())
         .groupBy(*PLAYER_GAME)
@@ -118,19 +108,21 @@ def game_totals(log: DataFrame) -> DataFrame:
 
 def stints(log: DataFrame) -> DataFrame:
     """Each player's alternating spells on the floor and on the bench, game by game."""
-    stint_no = F.count_if("opens_stint").over(so_far(playing_order("player_id")))
+    stint_no = F.count_if("opens_stint").over(so_far(player_order()))
     spells = (
         with_value(turning_points(log, career_games(log)))
         .withColumn("stint_no", stint_no.cast("int"))
-        .groupBy(*PLAYER_GAME, "stint_no", "on_floor", "game_events", "last_time")
+        .groupBy(*PLAYER_GAME, "stint_no", "on_floor")
         .agg(
             F.min("game_time").alias("start_time"),
             F.min("position").alias("start_position"),
+            F.max("game_time").alias("last_time"),
+            F.max("position").alias("last_position"),
             sum_bpm(F.when(is_credited(), F.col("bpm_added")).otherwise(0)).alias("bpm_total"),
         )
     )
     in_turn = Window.partitionBy(*PLAYER_GAME).orderBy("stint_no")
-    end_position = F.coalesce(F.lead("start_position").over(in_turn), F.col("game_events") + 1)
+    end_position = F.coalesce(F.lead("start_position").over(in_turn), F.col("last_position") + 1)
     previous_length = F.col("start_time") - F.lag("start_time").over(in_turn)
     return spells.select(
         *PLAYER_GAME,

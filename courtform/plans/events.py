@@ -19,8 +19,7 @@ def event_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_margin_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's score margin, with the multiplier and close-game weights that follow."""
-    recorded = events.distinct_events(read_log(spark, data_dir), "scoremargin")
-    return events.with_margin(recorded).select(
+    return events.events_with_margin(read_log(spark, data_dir)).select(
         *EVENT_KEY, "margin", "score_multiplier", "close_weight", "very_close_weight"
     )
 

@@ -17,6 +17,8 @@ from tests.made_up import write_messy_tables
 
 # With limits this small, small tables take the routes that are meant for huge ones.
 TIGHT_LIMITS = {
+    "GAME_ROWS": 15,
+    "GAME_STRETCHES": 4,
     "CAREER_GAMES": 20,
     "ROLLING_GAMES": 7,
     "BROADCAST_BYTES": 0,

@@ -1,6 +1,7 @@
 """The plans keep the shapes that let them scale."""
 
 import re
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from courtform import limits
 from courtform.operators import consistency, pooling
-from courtform.operators.events import only_games
+from courtform.operators.events import only_games, sequenced_events
 from courtform.operators.ordering import with_offsets
 from courtform.operators.scoring import career_games
 from courtform.operators.skew import attach
+from courtform.sources.scratch import pin
 from courtform.sources.tables import read_log
 
 
@@ -76,6 +78,19 @@ def test_a_hot_key_is_numbered_across_many_tasks(spark):
     assert all(row.number == row.id // (100 if row.key else 2) for row in numbered.collect())
 
 
+def test_an_oversized_game_is_put_in_order_across_many_tasks(spark):
+    n_events = 2 * limits.GAME_ROWS
+    log = pin(spark.range(n_events).selectExpr("1 game_id", "id event_num", "id div 10 game_time"))
+    seldom = F.when(F.col("event_num") % 1000 == 0, F.col("event_num"))
+    events = sequenced_events(log, previous={"last_thousand": seldom})
+    rows = events.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < n_events / 4
+    for row in rows:
+        assert row.position == row.event_num + 1
+        assert row.next_time == (row.position // 10 if row.position < n_events else None)
+        assert row.last_thousand == ((row.event_num - 1) // 1000 * 1000 if row.event_num else None)
+
+
 def test_a_few_games_are_picked_in_the_scan(spark, realistic):
     games = spark.range(3).toDF("game_id")
     plan = executed_plan(only_games(read_log(spark, realistic.data_dir), games))
