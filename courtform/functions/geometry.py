@@ -62,19 +62,29 @@ def matching_distance(a: str, b: str, k: int | str) -> Column:
     return F.expr(matching_sql(a, b, k))
 
 
-def _squared_distance_sql(centre: str) -> str:
-    return " + ".join(f"({axis} - {centre}.{axis}) * ({axis} - {centre}.{axis})" for axis in AXES)
+def by_axis(centres: str) -> Column:
+    """A list of centres as one list per axis, which is the quickest form to search."""
+    return F.expr(f"struct({centres}.r2p AS r2p, {centres}.bpm AS bpm)")
 
 
-def squared_distances(centres: str, k: int) -> Column:
-    """From the row's ``r2p`` and ``bpm`` to each of up to k centres; null past the last."""
-    distances = (_squared_distance_sql(f"get({centres}, {index})") for index in range(k))
-    return F.expr(f"array({', '.join(distances)})")
+def _squared_distance_sql(r2p: str, bpm: str) -> str:
+    return f"(r2p - {r2p}) * (r2p - {r2p}) + (bpm - {bpm}) * (bpm - {bpm})"
 
 
-def index_of_least(values: str) -> Column:
-    """The position, from 0, of an array's smallest value; the first such on a tie."""
-    return F.expr(f"INT(array_position({values}, array_min({values})) - 1)")
+def nearest_centre(axes: str, k: int) -> dict[str, Column]:
+    """The ``cluster_no`` and ``sq_distance`` of the centre nearest to the row's point.
+
+    ``axes`` holds up to k centres ``by_axis``. A tie goes to the first.
+    """
+    distances = ", ".join(
+        _squared_distance_sql(f"get({axes}.r2p, {index})", f"get({axes}.bpm, {index})")
+        for index in range(k)
+    )
+    least = f"least({distances}, NULL)"
+    return {
+        "cluster_no": F.expr(f"INT(array_position(array({distances}), {least}) - 1)"),
+        "sq_distance": F.expr(least),
+    }
 
 
 def silhouette_score(own: str, clusters: str, k: int) -> Column:
@@ -88,7 +98,8 @@ def silhouette_score(own: str, clusters: str, k: int) -> Column:
     def mean_distance(index: int | str) -> str:
         cluster = f"get({clusters}, {index})"
         scatter = f"try_divide({cluster}.sq_cost, {cluster}.n_points)"
-        return f"({_squared_distance_sql(cluster)} + {scatter})"
+        to_mean = _squared_distance_sql(f"{cluster}.r2p", f"{cluster}.bpm")
+        return f"({to_mean} + {scatter})"
 
     size = f"get({clusters}, {own}).n_points"
     inside = F.expr(f"try_divide({mean_distance(own)} * {size}, {size} - 1)")

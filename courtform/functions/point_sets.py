@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from courtform.functions.shipping import ship_with_tasks
 
 # Points per matrix: few enough for the processor's cache.
-_MATRIX_POINTS = 1 << 15
+_MATRIX_POINTS = 1 << 16
 
 
 def as_matrices(point_sets: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield ``(rows, r2p, bpm, weight)`` for the non-empty sets, one matrix line per set.
 
     ``rows`` are the sets' positions in the batch. A line is sorted and padded with weightless
-    copies of its largest point. Its width follows from the set's own size, so no result depends
-    on the order of the points or on the other sets in the batch.
+    copies of its largest point. Its width is the set's own size rounded up a little, so no result
+    depends on the order of the points or on the other sets in the batch.
     """
     sizes = point_sets.value_lengths().fill_null(0).to_numpy()
     starts = np.cumsum(sizes) - sizes
@@ -27,7 +27,8 @@ def as_matrices(point_sets: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
     is_weighted = points.type.get_field_index("weight") >= 0
     weight = points.field("weight").to_numpy() * 1.0 if is_weighted else np.ones(len(points))
 
-    widths = np.where(sizes > 0, 2 ** np.ceil(np.log2(np.maximum(sizes, 1))), 0).astype(int)
+    step = 2 ** np.maximum(np.frexp(sizes)[1] - 3, 2)
+    widths = -(-sizes // step) * step
     for width in np.unique(widths[widths > 0]):
         alike = np.flatnonzero(widths == width)
         lines = max(1, _MATRIX_POINTS // width)

@@ -10,7 +10,7 @@ from courtform.sources.stored import StoredTable
 
 
 class SeasonStore:
-    """The tables ``events`` and ``quarantine`` under one output folder."""
+    """The tables ``events`` and ``quarantine`` under one folder. ``file_id`` is a file's path."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
@@ -20,7 +20,7 @@ class SeasonStore:
     def read_events(self) -> DataFrame:
         """The accepted events; none before the first file has arrived."""
         if self.events.exists:
-            return self.events.read()
+            return self.events.read().drop("file_id")
         return self.spark.createDataFrame([], ddl({"file_name": "string"} | EVENT_TYPES))
 
     def load(self, csv_folder: str) -> str:
@@ -35,9 +35,9 @@ class SeasonStore:
             self.events.overwrite(parsing.accepted(checked), fingerprint)
         return fingerprint
 
-    def add(self, lines: DataFrame, delivery: str) -> None:
-        """Add the headed lines of new files, unless this ``delivery`` was the last to be added."""
-        if not self.events.is_at(delivery):
-            checked = pin(parsing.check_lines(lines))
-            self.quarantine.append(parsing.rejected(checked), delivery)
-            self.events.append(parsing.accepted(checked), delivery)
+    def add(self, lines: DataFrame, tag: str = "") -> None:
+        """Add the headed lines of whole files, in place of whatever was loaded from them before."""
+        checked = pin(parsing.check_lines(lines))
+        delivered = checked.where("is_header").select("file_id").distinct()
+        self.quarantine.replace(delivered, parsing.rejected(checked), tag)
+        self.events.replace(delivered, parsing.accepted(checked), tag)

@@ -102,10 +102,16 @@ def _outside_stretches(
 def ticks(log: DataFrame) -> DataFrame:
     """The events during which time passes: the last of each second, with lineup and ``next_time``.
 
-    However many rows a game has, it has no more ticks than seconds.
+    Spark drops the other rows of a second, copies included, before the shuffle too. However many
+    rows a game has, it has no more ticks than seconds.
     """
-    lineup = (F.expr(f"max_by({slot}, event_num) AS {slot}") for slot in LINEUP)
-    last = log.groupBy("game_id", "game_time").agg(F.max("event_num").alias("event_num"), *lineup)
+    latest_first = Window.partitionBy("game_id", "game_time").orderBy(F.desc("event_num"))
+    last = (
+        log.select(*EVENT_KEY, "game_time", *LINEUP)
+        .withColumn("place", F.row_number().over(latest_first))
+        .where("place = 1")
+        .drop("place")
+    )
     return spread(last, "game_id").withColumn("next_time", F.lead("game_time").over(tick_order()))
 
 

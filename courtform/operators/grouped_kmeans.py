@@ -99,12 +99,9 @@ def _grid_cells(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _assigned(points: DataFrame, models: DataFrame, keys: Sequence[str], max_k: int) -> DataFrame:
-    """Each point once per model of its group, with ``distances`` and the nearest ``cluster_no``."""
-    return (
-        attach(points, models.select(*keys, "k", "centres"), keys)
-        .withColumn("distances", geometry.squared_distances("centres", max_k))
-        .withColumn("cluster_no", geometry.index_of_least("distances"))
-    )
+    """Each point once per model of its group, with the nearest of the model's ``centres``."""
+    searchable = models.select(*keys, "k", geometry.by_axis("centres").alias("axes"))
+    return attach(points, searchable, keys).withColumns(geometry.nearest_centre("axes", max_k))
 
 
 def _lloyd_pass(assigned: DataFrame, keys: Sequence[str], min_gain: float) -> DataFrame:
@@ -115,15 +112,15 @@ def _lloyd_pass(assigned: DataFrame, keys: Sequence[str], min_gain: float) -> Da
     its costliest cluster that has differing members.
     """
     weight = F.col("weight")
-    centre = F.col("centres")[F.col("cluster_no")]
+    centre = [F.expr(f"axes.{axis}[cluster_no] AS centre_{axis}") for axis in AXES]
     mean_r2p, mean_bpm = map(_weighted_mean, AXES)
     edge = F.when(F.min("r2p") < F.max("r2p"), geometry.point(F.max("r2p"), mean_bpm)).when(
         F.min("bpm") < F.max("bpm"), geometry.point(mean_r2p, F.max("bpm"))
     )
-    clusters = assigned.groupBy(*keys, "k", *(centre[a].alias(f"centre_{a}") for a in AXES)).agg(
+    clusters = assigned.groupBy(*keys, "k", *centre).agg(
         F.sum(weight).alias("n_points"),
         F.count("*").alias("n_members"),
-        F.sum(weight * F.array_min("distances")).alias("sq_cost"),
+        F.sum(weight * F.col("sq_distance")).alias("sq_cost"),
         geometry.point(mean_r2p, mean_bpm).alias("mean"),
         edge.alias("edge"),
     )
@@ -144,7 +141,7 @@ def _lloyd_pass(assigned: DataFrame, keys: Sequence[str], min_gain: float) -> Da
 
 def model_costs(points: DataFrame, models: DataFrame, keys: Sequence[str], max_k: int) -> DataFrame:
     """Per group and ``k``: ``sq_cost``, the squared distances to the nearest of ``centres``."""
-    cost = F.sum(F.col("weight") * F.array_min("distances"))
+    cost = F.sum(F.col("weight") * F.col("sq_distance"))
     return _assigned(points, models, keys, max_k).groupBy(*keys, "k").agg(cost.alias("sq_cost"))
 
 

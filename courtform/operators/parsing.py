@@ -45,14 +45,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
-    """The events of the sound lines, repeats kept, each with its ``file_name``."""
-    return checked.where("reason IS NULL").select("file_name", *EVENT_TYPES)
+    """The events of the sound lines, repeats kept, each with its file."""
+    return checked.where("reason IS NULL").select("file_id", "file_name", *EVENT_TYPES)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The faulty lines with their reason. A file's header is not one, but a repeat of it is."""
-    columns = ["file_name", "season", "reason", "line_text"]
-    faulty = checked.where("reason IS NOT NULL").select("file_id", "is_header", *columns)
+    columns = ["file_id", "file_name", "season", "reason", "line_text"]
+    faulty = checked.where("reason IS NOT NULL").select("is_header", *columns)
     headers = faulty.where("is_header")
     repeated_headers = headers.exceptAll(headers.distinct())
     return faulty.where("NOT is_header").unionByName(repeated_headers).select(*columns)

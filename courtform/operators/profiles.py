@@ -94,9 +94,9 @@ def label_points(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 def _members(fits: DataFrame, k: int) -> DataFrame:
     """One row per fit and point, with the point's fields and its nearest ``cluster_no``."""
     return (
-        fits.select("*", F.inline("points"))
-        .withColumn("distances", geometry.squared_distances("clusters", k))
-        .withColumn("cluster_no", geometry.index_of_least("distances"))
+        fits.withColumn("axes", geometry.by_axis("clusters"))
+        .select("*", F.inline("points"))
+        .withColumns(geometry.nearest_centre("axes", k))
     )
 
 

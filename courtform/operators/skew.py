@@ -12,10 +12,12 @@ from courtform.sources.scratch import pin
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` ahead of a step whose work is large for the bytes that it reads.
 
-    Adaptive execution merges partitions by their size, unless their number is given.
+    Adaptive execution merges partitions by their size, unless their number is given. That number is
+    ``spark.sql.shuffle.partitions`` or, where nobody has set it, the number of cores.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    spark = rows.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return rows.repartition(int(configured or spark.sparkContext.defaultParallelism), *keys)
 
 
 def splittable_join(
