@@ -12,7 +12,7 @@ from courtform import limits
 from courtform.functions import margins
 from courtform.functions.players import players_on_floor, stat_actors
 from courtform.operators.ordering import before, with_offsets
-from courtform.operators.skew import attach, splittable_join, spread
+from courtform.operators.skew import Lookup, attach, splittable_join, spread
 from courtform.schema import EVENT_KEY, LINEUP
 
 _PLAYING_ORDER = ("game_time", "event_num")
@@ -124,11 +124,15 @@ def only_games(rows: DataFrame, games: DataFrame) -> DataFrame:
     """Keep the rows whose ``game_id`` occurs in ``games``.
 
     A short list becomes a filter, which lets the scan skip the row groups of all other games.
+    A long one is joined, and the scan skips what lies outside its range of ids.
     """
     wanted = games.select("game_id").dropna().distinct()
     listed = wanted.limit(limits.FILTER_GAMES + 1).collect()
     if len(listed) > limits.FILTER_GAMES:
-        return attach(rows, wanted, ["game_id"], "left_semi").select(*rows.columns)
+        lookup = Lookup(wanted, ["game_id"])
+        span = lookup.table.agg(F.min("game_id"), F.max("game_id")).first()
+        within_span = rows.where(F.col("game_id").between(*span))
+        return lookup.join(within_span, "left_semi").select(*rows.columns)
     ids = ", ".join(f"{game.game_id}L" for game in listed)
     return rows.where(f"game_id IN ({ids})" if listed else "false")
 
