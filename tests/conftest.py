@@ -15,8 +15,11 @@ from courtform.sources.scratch import scratch_scope
 from tests.compare import rows_of, run_sql
 from tests.made_up import write_messy_tables
 
-# Short queries gain nothing from the JVM's optimising compiler, which would only take their cores.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# A batch JVM with room for much generated code.
+JVM_OPTIONS = (
+    "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 # With limits this small, small tables take the routes that are meant for huge ones.
 TIGHT_LIMITS = {
@@ -78,7 +81,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config(map=TUNING)
