@@ -44,13 +44,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table.
 
     This cuts the lineage as ``checkpoint()`` does. Parquet also gives later plans column pruning
-    and a true size to choose their joins by.
+    and a true size to choose their joins by. To let the table outlast a ``scratch_scope``, pass a
+    ``scratch_folder`` that was made before the scope began.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
