@@ -7,43 +7,73 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from courtform.jobs.export import BatchedExport, export_features
+from courtform.jobs.export import BatchedExport, RangeExport, export_features, export_requested
 from courtform.jobs.ingest import SeasonStore
-from courtform.jobs.report import analyse_files
+from courtform.jobs.report import analyse_files, requests_for
+from courtform.jobs.study import EXTRAS, run_study
 from courtform.plans import catalogue
 from courtform.session import get_session
-from courtform.settings import DEFAULT, Settings
+from courtform.settings import DEFAULT, Settings, Weights
+from courtform.sources.season_files import NUMBER_COLUMN
 from courtform.sources.stored import StoredTable
-from courtform.sources.tables import read_log
+from courtform.sources.tables import read_log, read_table
 from courtform.streaming.files import follow_season_files
 
 
+def _weight(text: str) -> tuple[str, float]:
+    credit, _, value = text.partition("=")
+    known = [weight.name for weight in fields(Weights)]
+    if credit not in known:
+        raise argparse.ArgumentTypeError(f"the credits are {', '.join(known)}")
+    return credit, float(value)
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     given = vars(args).keys() & {setting.name for setting in fields(Settings)}
-    return Settings(**{name: getattr(args, name) for name in given})
+    return Settings(Weights(**dict(args.weight)), **{name: getattr(args, name) for name in given})
 
 
 def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score players' consistency from a folder of season CSV files."""
-    report = analyse_files(spark, args.csv_folder, args.output_dir, args.player, _settings(args))
+    report = analyse_files(
+        spark, args.csv_folder, args.output_dir, args.player, _settings(args), args.number_column
+    )
     report.orderBy(report.variance_metric.asc_nulls_last(), "player_id").show(truncate=40)
 
 
+def study(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the whole analysis of an event table under your own settings."""
+    log = read_log(spark, args.data_dir)
+    weight_sets = read_table(spark, args.data_dir, "weight_sets") if args.weight_sets else None
+    run_study(log, args.output_dir, _settings(args), weight_sets, args.also).show()
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load season CSV files into an event table and a quarantine."""
-    if args.every:
-        follow_season_files(spark, args.csv_folder, args.output_dir, args.every).awaitTermination()
+    if not args.every:
+        SeasonStore(spark, args.output_dir, args.number_column).load(args.csv_folder)
+    elif args.number_column is None:
+        raise SystemExit("files without event numbers are loaded all at once, not as they land")
     else:
-        SeasonStore(spark, args.output_dir).load(args.csv_folder)
+        follow_season_files(
+            spark, args.csv_folder, args.output_dir, args.every, number_column=args.number_column
+        ).awaitTermination()
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export every player's features as CSV to OUTPUT_DIR/features."""
+    """Export players' features as CSV to OUTPUT_DIR/features."""
     log, settings = read_log(spark, args.data_dir), _settings(args)
+    if args.wide and (args.batches or args.rows):
+        raise SystemExit("--wide goes with neither --batches nor --rows")
     if args.batches:
         BatchedExport(spark, args.output_dir).run(log, args.batches, settings=settings)
+    elif args.rows:
+        RangeExport(log, args.output_dir, settings).run(*args.rows)
+    elif args.player:
+        requests = requests_for(spark, args.player)
+        export_requested(log, requests, args.output_dir, settings, args.wide)
     else:
-        export_features(log, f"{args.output_dir}/features", args.single_file, settings)
+        export_features(log, f"{args.output_dir}/features", args.single_file, settings, args.wide)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,21 +107,36 @@ def _parser() -> argparse.ArgumentParser:
     valuing = argparse.ArgumentParser(add_help=False)
     valuing.add_argument("--scope", choices=("pooled", "game"), default=DEFAULT.scope)
     valuing.add_argument("--net-free-throws", action="store_true")
+    valuing.add_argument("--weight", type=_weight, action="append", default=[], metavar="pts=0.9")
 
-    scoring = command(analyse, "csv_folder", "output_dir", parents=[valuing])
-    scoring.add_argument("--player", action="append", help="a name to score; all if none is given")
-    scoring.add_argument("--repeatable", action="store_true")
-    for name in ("baseline_games", "skip_games", "compare_games", "k", "seed"):
+    comparing = argparse.ArgumentParser(add_help=False, parents=[valuing])
+    comparing.add_argument("--repeatable", action="store_true")
+    for name in ("baseline_games", "skip_games", "compare_games", "k", "seed", "tie_places"):
         flag = "--" + name.replace("_", "-")
-        scoring.add_argument(flag, type=int, default=getattr(DEFAULT, name))
+        comparing.add_argument(flag, type=int, default=getattr(DEFAULT, name))
+
+    numbering = argparse.ArgumentParser(add_help=False)
+    numbering.add_argument("--number-column", default=NUMBER_COLUMN, metavar="HEADER_NAME")
+    numbering.add_argument("--unnumbered", dest="number_column", action="store_const", const=None)
+
+    scoring = command(analyse, "csv_folder", "output_dir", parents=[comparing, numbering])
+    scoring.add_argument("--player", action="append", help="a name to score; all if none is given")
+
+    scope = command(study, "data_dir", "output_dir", parents=[comparing])
+    scope = scope.add_mutually_exclusive_group()
+    scope.add_argument("--also", nargs="+", choices=EXTRAS, default=(), help="further tables")
+    scope.add_argument("--weight-sets", action="store_true", help="one run per row of weight_sets")
 
-    loading = command(ingest, "csv_folder", "output_dir")
+    loading = command(ingest, "csv_folder", "output_dir", parents=[numbering])
     loading.add_argument("--every", help="keep watching for new files, for example '1 minute'")
 
-    layout = command(export, "data_dir", "output_dir", parents=[valuing])
-    layout = layout.add_mutually_exclusive_group()
+    exporting = command(export, "data_dir", "output_dir", parents=[valuing])
+    exporting.add_argument("--wide", action="store_true", help="with floor time, credits and score")
+    layout = exporting.add_mutually_exclusive_group()
     layout.add_argument("--single-file", action="store_true")
     layout.add_argument("--batches", type=int, help="append in this many batches, resumably")
+    layout.add_argument("--player", action="append", help="a name to export")
+    layout.add_argument("--rows", type=int, nargs=2, help="a range of the player directory to add")
 
     purposes = {name: run.__doc__.splitlines()[0] for name, run in catalogue().items()}
     listing = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())

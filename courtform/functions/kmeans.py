@@ -13,11 +13,17 @@ from courtform.functions.point_sets import as_matrices, point_set_udf
 
 CLUSTERS = "array<struct<r2p:double,bpm:double,n_points:bigint,n_members:bigint,sq_cost:double>>"
 
-# Lloyd's algorithm always ends. This only stops a cycle that rounding might cause.
+# Lloyd's algorithm always ends. This only reports a cycle that rounding might cause.
 _MAX_STEPS = 10_000
 
 
-def kmeans(points: Column | str, k: Column | int, seed: int | None, restarts: int = 1) -> Column:
+def kmeans(
+    points: Column | str,
+    k: Column | int,
+    seed: int | None,
+    restarts: int = 1,
+    places: int | None = None,
+) -> Column:
     """Cluster each array of ``(r2p, bpm)`` structs, which may also have a whole ``weight``.
 
     Gives k clusters, or one per distinct point if that is fewer, by ascending centre. ``n_points``
@@ -27,6 +33,8 @@ def kmeans(points: Column | str, k: Column | int, seed: int | None, restarts: in
     first and an empty cluster keeps its centre. With a seed, ``restarts`` k-means++ starts (Arthur
     and Vassilvitskii, 2007) are tried as well and the cheapest fit wins; ties go to the lowest
     centre and no cluster is empty. Either way a fit depends on its own points alone.
+
+    With ``places``, distances that agree to so many decimals count as a tie.
     """
 
     def fit_kmeans(point_sets: pa.Array, ks: pa.Array) -> pa.Array:
@@ -35,18 +43,23 @@ def kmeans(points: Column | str, k: Column | int, seed: int | None, restarts: in
         for size in np.unique(ks):
             chosen = np.flatnonzero(ks == size)
             for rows, x, y, weight in as_matrices(point_sets.take(chosen)):
-                clusters[chosen[rows], :size] = _best_fit(x, y, weight, size, seed, restarts)
+                fits = _best_fit(x, y, weight, size, seed, restarts, places)
+                clusters[chosen[rows], :size] = fits
         return _to_arrow(clusters)
 
     return point_set_udf(fit_kmeans, CLUSTERS)(points, F.lit(k))
 
 
-def _best_fit(x, y, weight, k, seed, restarts):
+def _best_fit(x, y, weight, k, seed, restarts, places):
+    def fit(draws):
+        start = _start(x, y, weight, k, draws, places)
+        return _lloyd(x, y, weight, start, seed is not None, places)
+
     if seed is None:
-        clusters = _lloyd(x, y, weight, _start(x, y, weight, k), tidy=False)
+        clusters = fit(None)
         return _sorted_by(clusters, clusters.round(9))
     starts = [None, *np.random.RandomState(seed).random_sample((restarts, k))]
-    fits = np.stack([_lloyd(x, y, weight, _start(x, y, weight, k, d), tidy=True) for d in starts])
+    fits = np.stack([fit(draws) for draws in starts])
     return fits[fits[..., 4].sum(axis=2).argmin(axis=0), np.arange(len(x))]
 
 
@@ -55,11 +68,12 @@ def _sorted_by(values, centres):
     return np.take_along_axis(values, order[..., None], axis=1)
 
 
-def _squared_gap(x, y, centre):
-    return (x - centre[:, :1]) ** 2 + (y - centre[:, 1:]) ** 2
+def _squared_gap(x, y, centre, places):
+    gap = (x - centre[:, :1]) ** 2 + (y - centre[:, 1:]) ** 2
+    return gap if places is None else np.sqrt(gap).round(places) ** 2
 
 
-def _start(x, y, weight, k, draws=None):
+def _start(x, y, weight, k, draws, places):
     """Pick points as centres: the farthest from those picked, or one drawn by that distance."""
     lines = np.arange(len(x))
     centres = np.full((len(x), k, 2), np.inf)
@@ -72,17 +86,17 @@ def _start(x, y, weight, k, draws=None):
             pick = (odds > draws[index] * odds[:, -1:]).argmax(axis=1)
         is_new = gap[lines, pick] > 0
         centres[is_new, index] = np.column_stack((x[lines, pick], y[lines, pick]))[is_new]
-        to_new = _squared_gap(x, y, centres[:, index])
+        to_new = _squared_gap(x, y, centres[:, index], places)
         gap = np.minimum(gap, to_new) if index else to_new
     return centres
 
 
-def _assign(x, y, centres):
+def _assign(x, y, centres, places):
     """Each point's nearest centre, the first on a tie, and its squared distance."""
     labels = np.zeros(x.shape, dtype=np.intp)
-    gap = _squared_gap(x, y, centres[:, 0])
+    gap = _squared_gap(x, y, centres[:, 0], places)
     for index in range(1, centres.shape[1]):
-        to_centre = _squared_gap(x, y, centres[:, index])
+        to_centre = _squared_gap(x, y, centres[:, index], places)
         labels = np.maximum(labels, (to_centre < gap) * index)
         gap = np.minimum(gap, to_centre)
     return labels, gap
@@ -103,7 +117,7 @@ def _means(slots, k, values, weight, mass):
     return rough + _sums(slots, k, weight * (values - rough.take(slots))) / mass
 
 
-def _lloyd(x, y, weight, centres, tidy):
+def _lloyd(x, y, weight, centres, tidy, places):
     """Move centres to their members' means until no point changes cluster.
 
     With ``tidy``, the centres are kept sorted and an empty cluster takes the farthest point.
@@ -112,7 +126,7 @@ def _lloyd(x, y, weight, centres, tidy):
     moving, mx, my, mw, before = np.arange(len(x)), x, y, weight, -1
     for _ in range(_MAX_STEPS):
         current = _sorted_by(centres[moving], centres[moving]) if tidy else centres[moving]
-        labels, gap = _assign(mx, my, current)
+        labels, gap = _assign(mx, my, current, places)
         slots = _slots(labels, k)
         mass = _sums(slots, k, mw)
         means = np.dstack([_means(slots, k, axis, mw, np.maximum(mass, 1)) for axis in (mx, my)])
@@ -127,7 +141,9 @@ def _lloyd(x, y, weight, centres, tidy):
         moving, mx, my, mw, before = (part[changed] for part in (moving, mx, my, mw, labels))
         if not len(moving):
             break
-    labels, gap = _assign(x, y, centres)
+    else:
+        raise RuntimeError(f"k-means did not settle within {_MAX_STEPS} steps")
+    labels, gap = _assign(x, y, centres, places)
     totals = (_sums(_slots(labels, k), k, each) for each in (weight, weight > 0, weight * gap))
     return np.dstack([centres, *totals])
 

@@ -24,3 +24,12 @@ def score_multiplier(margin: Column) -> Column:
 def closeness_weight(margin: Column, under: int) -> Column:
     """The premium for a margin whose size is ``under`` a limit; 1 otherwise."""
     return F.when(F.abs(margin) < under, CLOSE_WEIGHT).otherwise(1.0)
+
+
+def score_context(margin: Column) -> dict[str, Column]:
+    """The multiplier and the two close-game weights, by their column names."""
+    return {
+        "score_multiplier": score_multiplier(margin),
+        "close_weight": closeness_weight(margin, CLOSE_MARGIN),
+        "very_close_weight": closeness_weight(margin, VERY_CLOSE_MARGIN),
+    }

@@ -25,6 +25,11 @@ def is_on_floor(player: str = "player_id") -> Column:
     return is_among(player, LINEUP)
 
 
+def side_of(player: str) -> Column:
+    """1 if only the home lineup has the player, -1 if only the away lineup does, else 0."""
+    return is_among(player, HOME).cast("int") - is_among(player, AWAY).cast("int")
+
+
 def is_credited() -> Column:
     """Whether the event names ``player_id`` in a role that earns a box-score credit."""
     return is_among("player_id", ROLES.values())

@@ -1,7 +1,7 @@
 """Save each player's baseline once, and score newly played games against it.
 
 Points are always taken within each game here. A pooled ratio would move with every new game, and
-the baseline with it.
+the baseline with it. A folder keeps to the settings that it was first used with.
 """
 
 from dataclasses import replace
@@ -12,16 +12,21 @@ from courtform.operators import consistency, profiles
 from courtform.operators.points import build_points
 from courtform.operators.skew import Lookup
 from courtform.settings import DEFAULT, Settings
-from courtform.sources.stored import StoredTable
+from courtform.sources.scratch import scratch_scope
+from courtform.sources.stored import StoredTable, insist_on_settings
 
 
-def _tables(spark: SparkSession, folder: str) -> tuple[StoredTable, StoredTable]:
+def _tables(
+    spark: SparkSession, folder: str, settings: Settings
+) -> tuple[StoredTable, StoredTable]:
+    insist_on_settings(spark, f"{folder}/baselines", replace(settings, scope="game"))
     return StoredTable(spark, f"{folder}/baselines"), StoredTable(spark, f"{folder}/logged_games")
 
 
+@scratch_scope()
 def save_baselines(log: DataFrame, folder: str, settings: Settings = DEFAULT) -> None:
     """Store the tables ``baselines`` and ``logged_games`` under ``folder``, unless they exist."""
-    baselines, logged_games = _tables(log.sparkSession, folder)
+    baselines, logged_games = _tables(log.sparkSession, folder, settings)
     if baselines.exists:
         return
     fits = profiles.baseline_fits(build_points(log, replace(settings, scope="game")), settings)
@@ -37,7 +42,7 @@ class GameScorer:
     """The baselines saved under ``folder``, loaded once to score any number of new games."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT):
-        baselines, logged_games = _tables(spark, folder)
+        baselines, logged_games = _tables(spark, folder, settings)
         self._baselines = Lookup(baselines.read(), ["player_id"])
         self._logged_games = Lookup(logged_games.read(), ["game_id"])
         self._settings = replace(settings, scope="game")

@@ -1,12 +1,12 @@
 """The stored event table, into which revisions are merged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtform.operators.events import only_games
 from courtform.operators.revisions import IS_PRESENT, winners
 from courtform.schema import EVENT_KEY, EVENT_TYPES, REVISION_TYPES
-from courtform.sources.scratch import pin
+from courtform.sources.scratch import pin, scratch_scope
 from courtform.sources.stored import StoredTable
 
 
@@ -17,10 +17,10 @@ class EventTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path)
+        self.table = StoredTable(spark, path, order=EVENT_KEY)
 
     def create(self, log: DataFrame) -> None:
-        """Store the log, unless the table exists. Sorting it lets later reads skip most games."""
+        """Seed the table with the log. Once it exists, only revisions change it."""
         if self.table.exists:
             return
         unrevised = {
@@ -28,9 +28,11 @@ class EventTable:
             for column, sql_type in REVISION_TYPES.items()
             if column not in EVENT_TYPES
         }
-        events = log.select(*EVENT_TYPES).distinct().sortWithinPartitions(*EVENT_KEY)
+        copy_no = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy("game_time"))
+        events = log.withColumn("copy_no", copy_no).where("copy_no = 1")
         self.table.overwrite(events.withColumns(unrevised).select(*REVISION_TYPES))
 
+    @scratch_scope()
     def merge(self, revisions: DataFrame, tag: str = "") -> None:
         """Update, insert and delete events. Only the revised events are written."""
         contenders = revisions.select(*REVISION_TYPES)

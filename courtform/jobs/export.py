@@ -1,43 +1,85 @@
-"""Export all players' features as CSV, in one go or batch by batch."""
+"""Export features as CSV: in one go, for named players, batch by batch or by directory range."""
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtform.operators.directory import with_names
-from courtform.operators.points import build_points
+from courtform.jobs.report import find_players
+from courtform.operators import directory
+from courtform.operators.points import build_points, detailed_points
+from courtform.operators.skew import attach
 from courtform.settings import DEFAULT, Settings
 from courtform.sources import files
-from courtform.sources.feature_csv import FEATURE_TYPES, write_features
-from courtform.sources.stored import StoredTable
+from courtform.sources.feature_csv import FEATURE_TYPES, WIDE_TYPES, read_features, write_features
+from courtform.sources.scratch import scratch_scope
+from courtform.sources.stored import StoredTable, insist_on_settings
 
 
-def features(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Every performance point with its player's name and its rest and play totals."""
-    return with_names(build_points(log, settings), log).select(*FEATURE_TYPES)
+def features(
+    log: DataFrame,
+    settings: Settings = DEFAULT,
+    players: DataFrame | None = None,
+    wide: bool = False,
+) -> DataFrame:
+    """The points of all ``players`` with their names and totals; if ``wide``, in full detail."""
+    points = (detailed_points if wide else build_points)(log, settings, players)
+    return directory.with_names(points, log).select(*(WIDE_TYPES if wide else FEATURE_TYPES))
 
 
+@scratch_scope()
 def export_features(
-    log: DataFrame, folder: str, single_file: bool = False, settings: Settings = DEFAULT
+    log: DataFrame,
+    folder: str,
+    single_file: bool = False,
+    settings: Settings = DEFAULT,
+    wide: bool = False,
 ) -> None:
     """Write all features to a new CSV folder."""
-    write_features(features(log, settings), folder, single_file)
+    types = WIDE_TYPES if wide else FEATURE_TYPES
+    write_features(features(log, settings, wide=wide), folder, single_file, types)
+
+
+@scratch_scope()
+def export_requested(
+    log: DataFrame,
+    requests: DataFrame,
+    output_dir: str,
+    settings: Settings = DEFAULT,
+    wide: bool = True,
+) -> DataFrame:
+    """Write the features of the players named in ``requests`` to ``features``, and read them back.
+
+    A player is written once, however many requests match; the ``wide`` export gives the first of
+    them as ``request_id``. Names that match nobody go to the table ``unresolved``.
+    """
+    found = find_players(directory.spellings(log), requests, output_dir)
+    players = found.groupBy("player_id").agg(F.min("request_id").alias("request_id"))
+    types = {"request_id": "bigint"} | WIDE_TYPES if wide else FEATURE_TYPES
+    rows = attach(features(log, settings, players, wide), players, ["player_id"])
+    write_features(rows, f"{output_dir}/features", types=types)
+    return read_features(log.sparkSession, f"{output_dir}/features", types)
+
+
+def _append(rows: DataFrame, output_dir: str, name: str) -> None:
+    """Write a part beside the export and rename it in, so that no reader meets half of it."""
+    staged = f"{output_dir}/unfinished/{uuid.uuid4().hex}"
+    write_features(rows, staged)
+    files.rename(rows.sparkSession, staged, f"{output_dir}/features/{name}")
 
 
 class BatchedExport:
     """An export that appends one batch of players at a time to ``csv_folder``, and can resume.
 
     The first run computes the features, deals the players into batches and stores that plan, so
-    all batches describe the same log however often the export is restarted. A batch is written
-    beside the folder and then renamed into it. Its being there is the record that it is finished,
-    and no reader ever meets half a batch.
+    all batches describe the same log however often the export is restarted. A batch's being in the
+    folder is the record that it is finished. Resuming under other settings is an error.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.csv_folder = f"{output_dir}/features"
-        self._unfinished = f"{output_dir}/unfinished"
+        self._output_dir = output_dir
         self._plan = StoredTable(spark, f"{output_dir}/plan")
 
     def finished_batches(self) -> set[int]:
@@ -45,6 +87,7 @@ class BatchedExport:
         names = files.list_names(self.spark, self.csv_folder)
         return {int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")}
 
+    @scratch_scope()
     def run(
         self,
         log: DataFrame,
@@ -53,6 +96,7 @@ class BatchedExport:
         settings: Settings = DEFAULT,
     ) -> list[int]:
         """Append the unfinished batches, at most ``stop_after`` of them, and list those written."""
+        insist_on_settings(self.spark, self._plan.path, settings)
         if not self._plan.exists:
             batch = F.pmod(F.xxhash64("player_id"), F.lit(n_batches))
             dealt = features(log, settings).withColumn("batch", batch)
@@ -61,7 +105,50 @@ class BatchedExport:
         last_batch = plan.agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
         pending = sorted(set(range(last_batch + 1)) - self.finished_batches())[:stop_after]
         for number in pending:
-            staged = f"{self._unfinished}/{uuid.uuid4().hex}"
-            write_features(plan.where(F.col("batch") == number), staged)
-            files.rename(self.spark, staged, f"{self.csv_folder}/batch={number}")
+            _append(plan.where(F.col("batch") == number), self._output_dir, f"batch={number}")
         return pending
+
+
+class RangeExport:
+    """An export that adds one range of the player directory at a time to ``csv_folder``.
+
+    A player belongs to the range that holds their first row, and is written with all their games.
+    The directory is numbered and stored once. Ranges may come in any order, again, or overlapping:
+    what an earlier range covered is left out. Adding a range under other settings is an error.
+    """
+
+    def __init__(self, log: DataFrame, output_dir: str, settings: Settings = DEFAULT):
+        self.csv_folder = f"{output_dir}/features"
+        self._log, self._output_dir, self._settings = log, output_dir, settings
+        stored = StoredTable(log.sparkSession, f"{output_dir}/directory")
+        insist_on_settings(log.sparkSession, stored.path, settings)
+        if not stored.exists:
+            with scratch_scope():
+                stored.overwrite(directory.slices(log))
+        self.directory = stored.read()
+
+    def finished_ranges(self) -> list[range]:
+        """The ranges of ``row_pos`` that are in the folder."""
+        names = files.list_names(self._log.sparkSession, self.csv_folder)
+        return [range(*map(int, name.split("-")[1:])) for name in names if name.startswith("rows-")]
+
+    def players(self) -> DataFrame:
+        """Each ``player_id`` with the ``row_pos`` and ``slice_no`` of their first row."""
+        firsts = (F.min(column).alias(column) for column in ("row_pos", "slice_no"))
+        return self.directory.groupBy("player_id").agg(*firsts)
+
+    @scratch_scope()
+    def run(self, start: int, stop: int) -> None:
+        """Add the players whose first row lies from ``start`` to just before ``stop``."""
+        if not 0 <= start < stop:
+            raise ValueError("a range starts at 0 or later, and before it stops")
+        finished = self.finished_ranges()
+        if range(start, stop) in finished:
+            return
+        row_pos = F.col("row_pos")
+        players = self.players().where(row_pos.between(start, stop - 1))
+        for done in finished:
+            if done.start < stop and start < done.stop:
+                players = players.where(~row_pos.between(done.start, done.stop - 1))
+        rows = features(self._log, self._settings, players)
+        _append(rows, self._output_dir, f"rows-{start}-{stop}")

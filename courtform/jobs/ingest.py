@@ -3,41 +3,70 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtform.operators import parsing
-from courtform.schema import EVENT_TYPES, ddl
+from courtform.schema import ddl
 from courtform.sources import season_files
-from courtform.sources.scratch import pin
-from courtform.sources.stored import StoredTable
+from courtform.sources.scratch import scratch_scope
+from courtform.sources.stored import StoredTable, tag_of
+
+_SCHEMA = ddl(parsing.CHECKED_TYPES)
+_VERDICT = "IF(reason IS NULL, 'events', 'quarantine')"
 
 
 class SeasonStore:
-    """The tables ``events`` and ``quarantine`` under one folder. ``file_id`` is a file's path."""
+    """The events and the quarantine of season files, in which ``file_id`` is a file's path.
+
+    Both are parts of the table ``lines``, so that a line is checked and written once and the two
+    always change together.
+
+    Args:
+        number_column: The header name of the event numbers. With None, files need no such column,
+            and the events are numbered by ``parsing.with_event_numbers`` into the table ``events``.
+    """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        number_column: str | None = season_files.NUMBER_COLUMN,
+    ):
         self.spark = spark
-        self.events = StoredTable(spark, f"{output_dir}/events")
-        self.quarantine = StoredTable(spark, f"{output_dir}/quarantine")
+        self.lines = StoredTable(spark, f"{output_dir}/lines", split_by=_VERDICT, schema=_SCHEMA)
+        self._number_column = number_column
+        is_numbered = number_column is not None
+        self._renumbered = None if is_numbered else StoredTable(spark, f"{output_dir}/events")
 
     def read_events(self) -> DataFrame:
         """The accepted events; none before the first file has arrived."""
-        if self.events.exists:
-            return self.events.read().drop("file_id")
-        return self.spark.createDataFrame([], ddl({"file_name": "string"} | EVENT_TYPES))
+        if self._renumbered and self._renumbered.exists:
+            return self._renumbered.read()
+        return self._accepted()
 
+    def read_quarantine(self) -> DataFrame:
+        """The rejected lines, each with its file and its ``reason``."""
+        return parsing.rejected(self._checked())
+
+    @scratch_scope()
     def load(self, csv_folder: str) -> str:
-        """Make the tables hold exactly the files under ``csv_folder``, and give their fingerprint.
+        """Make the store hold exactly the files under ``csv_folder``, and give a tag for them.
 
-        Nothing is done if the files are those of the last load.
+        Nothing is done if the files and the number column are those of the last load.
         """
-        fingerprint = season_files.folder_fingerprint(self.spark, csv_folder)
-        if not self.events.is_at(fingerprint):
-            checked = pin(parsing.check_lines(season_files.read_folder(self.spark, csv_folder)))
-            self.quarantine.overwrite(parsing.rejected(checked), fingerprint)
-            self.events.overwrite(parsing.accepted(checked), fingerprint)
-        return fingerprint
+        tag = tag_of(season_files.folder_fingerprint(self.spark, csv_folder), self._number_column)
+        if not self.lines.is_at(tag):
+            lines = season_files.read_folder(self.spark, csv_folder, self._number_column)
+            self.lines.overwrite(parsing.check_lines(lines, numbered=not self._renumbered), tag)
+        if self._renumbered and not self._renumbered.is_at(tag):
+            self._renumbered.overwrite(parsing.with_event_numbers(self._accepted()), tag)
+        return tag
 
     def add(self, lines: DataFrame, tag: str = "") -> None:
-        """Add the headed lines of whole files, in place of whatever was loaded from them before."""
-        checked = pin(parsing.check_lines(lines))
-        delivered = checked.where("is_header").select("file_id").distinct()
-        self.quarantine.replace(delivered, parsing.rejected(checked), tag)
-        self.events.replace(delivered, parsing.accepted(checked), tag)
+        """Add the headed lines of whole, numbered files, in place of what they gave before."""
+        if self._renumbered:
+            raise ValueError("a new file may renumber any game: load the whole folder again")
+        self.lines.replace(lines.select("file_id").distinct(), parsing.check_lines(lines), tag)
+
+    def _checked(self) -> DataFrame:
+        return self.lines.read() if self.lines.exists else self.spark.createDataFrame([], _SCHEMA)
+
+    def _accepted(self) -> DataFrame:
+        return parsing.accepted(self._checked()).drop("file_id")

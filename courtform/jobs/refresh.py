@@ -1,9 +1,12 @@
 """Bring stored results up to date after revisions, redoing only what the revisions touch.
 
 A refresh takes the unrevised log and all revisions so far, and swaps its rows in with a single
-write. It can therefore be stopped at any time and run any number of times.
+write. It can therefore be stopped at any time and run any number of times. A table keeps to the
+settings that it was first used with.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,26 +16,31 @@ from courtform.operators.events import only_games
 from courtform.operators.points import build_points
 from courtform.operators.revisions import revised_log
 from courtform.operators.skew import Lookup
-from courtform.settings import DEFAULT, IN_GAME, Settings
-from courtform.sources.scratch import pin
-from courtform.sources.stored import StoredTable
+from courtform.settings import DEFAULT, Settings
+from courtform.sources.scratch import pin, scratch_scope
+from courtform.sources.stored import StoredTable, insist_on_settings
 
 
 class PointsTable:
     """Within-game points, with ``refreshed`` on those of games that have revisions."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULT):
         self.table = StoredTable(spark, path)
+        self.settings = replace(settings, scope="game")
+        insist_on_settings(spark, path, self.settings)
 
+    @scratch_scope()
     def create(self, log: DataFrame) -> None:
         """Store the points of the unrevised log, unless the table exists."""
         if not self.table.exists:
-            self.table.overwrite(build_points(log, IN_GAME).withColumn("refreshed", F.lit(False)))
+            points = build_points(log, self.settings)
+            self.table.overwrite(points.withColumn("refreshed", F.lit(False)))
 
+    @scratch_scope()
     def refresh(self, log: DataFrame, revisions: DataFrame) -> None:
         """Replace the points of the revised games. No other game is processed."""
         games = pin(revisions.select("game_id").distinct())
-        points = build_points(pin(revised_log(only_games(log, games), revisions)), IN_GAME)
+        points = build_points(pin(revised_log(only_games(log, games), revisions)), self.settings)
         self.table.replace(games, points.withColumn("refreshed", F.lit(True)))
 
     def read(self) -> DataFrame:
@@ -46,13 +54,16 @@ class ReportTable:
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULT):
         self.table = StoredTable(spark, path)
         self.settings = settings
+        insist_on_settings(spark, path, settings)
 
+    @scratch_scope()
     def create(self, log: DataFrame) -> None:
         """Store the report of the unrevised log, unless the table exists."""
         if not self.table.exists:
             scores = consistency.report(log, self.settings)
             self.table.overwrite(scores.withColumn("refreshed", F.lit(False)))
 
+    @scratch_scope()
     def refresh(self, log: DataFrame, revisions: DataFrame) -> None:
         """Rescore whoever plays in a revised game, before or after the revisions.
 

@@ -1,6 +1,5 @@
 """Publish consistency reports, from an event log or straight from season files."""
 
-import hashlib
 import logging
 from collections.abc import Callable, Sequence
 
@@ -8,57 +7,77 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtform.jobs.ingest import SeasonStore
 from courtform.operators import consistency, directory, parsing
+from courtform.operators.events import only_games
 from courtform.operators.points import build_points
+from courtform.operators.scoring import career_games, career_spellings
+from courtform.operators.skew import Lookup
 from courtform.settings import DEFAULT, Settings
-from courtform.sources.scratch import pin
-from courtform.sources.stored import StoredTable
+from courtform.sources.scratch import scratch_scope
+from courtform.sources.season_files import NUMBER_COLUMN
+from courtform.sources.stored import StoredTable, tag_of
+from courtform.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
 
-def _publish(rows: DataFrame, path: str) -> DataFrame:
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the stored table at ``path``, and return that table."""
     table = StoredTable(rows.sparkSession, path)
     table.overwrite(rows)
     return table.read()
 
 
-def _find_players(log: DataFrame, requests: DataFrame, output_dir: str) -> DataFrame:
+def find_players(spellings: DataFrame, requests: DataFrame, output_dir: str) -> DataFrame:
     """The requests with their ids. Those that match nobody go to the table ``unresolved``."""
-    resolved = pin(directory.resolve(log, requests))
+    unresolved = Lookup(directory.resolve(spellings, requests), [], where="player_id IS NULL")
     path = f"{output_dir}/unresolved"
-    n_unresolved = _publish(resolved.where("player_id IS NULL").drop("player_id"), path).count()
-    if n_unresolved:
-        logger.warning("%d requested names match no player; see %s", n_unresolved, path)
-    return resolved.where("player_id IS NOT NULL")
+    StoredTable(requests.sparkSession, path).overwrite(unresolved.table.drop("player_id"))
+    if not unresolved.is_empty:
+        logger.warning("Some requested names match no player; see %s", path)
+    return unresolved.pinned.where("player_id IS NOT NULL")
 
 
+def requests_for(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """A table of requests, numbered from 1, for these names."""
+    return spark.createDataFrame(list(enumerate(names, start=1)), SCHEMAS["player_requests"])
+
+
+@scratch_scope()
 def publish_report(log: DataFrame, output_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Score every player, store the scores as the table ``report`` and return it."""
-    return _publish(consistency.report(log, settings), f"{output_dir}/report")
+    return publish(consistency.report(log, settings), f"{output_dir}/report")
 
 
+@scratch_scope()
 def publish_requested(
     log: DataFrame, requests: DataFrame, output_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """As ``publish_report``, with one row per request and player who has its ``player_name``."""
-    found = _find_players(log, requests, output_dir)
-    scores = consistency.report(log, settings, players=found).drop("player_name")
+    """As ``publish_report``, with one row per request and player who has its ``player_name``.
+
+    One summary of the log resolves the names, picks the games and links the careers.
+    """
+    careers = career_games(log, settings.net_free_throws)
+    found = find_players(career_spellings(careers), requests, output_dir)
+    careers = careers.join(found, "player_id", "left_semi")
+    scores = consistency.career_scores(only_games(log, careers), careers, settings)
     answers = found.join(scores, "player_id").select("request_id", *consistency.REPORT_COLUMNS)
-    return _publish(answers, f"{output_dir}/report")
+    return publish(answers, f"{output_dir}/report")
 
 
+@scratch_scope()
 def analyse_files(
     spark: SparkSession,
     csv_folder: str,
     output_dir: str,
     names: Sequence[str] | None = None,
     settings: Settings = DEFAULT,
+    number_column: str | None = NUMBER_COLUMN,
 ) -> DataFrame:
     """Run the whole analysis on season files, for all players or those called ``names``.
 
     Stores these tables under ``output_dir``, and returns the last:
 
-    - ``events`` and ``quarantine``: the accepted and the rejected lines.
+    - ``lines``: the events and the quarantine of a ``SeasonStore`` with this ``number_column``.
     - ``conflicts``: events delivered in differing versions, all of which are left out.
     - ``unresolved``: the names that match nobody, if names were given.
     - ``points``: the performance points.
@@ -68,10 +87,10 @@ def analyse_files(
     Every table is tagged with what it was made from. A rerun picks up at the first table that is
     missing or was made from other files, names or settings.
     """
-    store = SeasonStore(spark, output_dir)
+    store = SeasonStore(spark, output_dir, number_column)
     files_tag = store.load(csv_folder)
     wanted = None if names is None else sorted(set(names))
-    run_tag = hashlib.sha256(repr((files_tag, wanted, settings)).encode()).hexdigest()[:32]
+    run_tag = tag_of(files_tag, wanted, settings)
 
     def stage(name: str, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = StoredTable(spark, f"{output_dir}/{name}")
@@ -86,9 +105,11 @@ def analyse_files(
     def chosen_points() -> DataFrame:
         if wanted is None:
             return build_points(log, settings)
-        requests = spark.createDataFrame([(name,) for name in wanted], "player_name string")
-        return build_points(log, settings, _find_players(log, requests, output_dir))
+        requests = requests_for(spark, wanted).drop("request_id")
+        found = find_players(directory.spellings(log), requests, output_dir)
+        return build_points(log, settings, found)
 
     points = stage("points", run_tag, chosen_points)
     centres = stage("centres", run_tag, lambda: consistency.compare_fits(points, settings))
-    return stage("report", run_tag, lambda: consistency.summarise(centres, log))
+    shown = directory.player_names(log)
+    return stage("report", run_tag, lambda: consistency.summarise(centres, shown))

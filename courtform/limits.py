@@ -1,19 +1,23 @@
 """Size limits that keep every task bounded.
 
-A limit only chooses how work is laid out. Whatever exceeds it takes another route that still
-covers every row. Three things are taken as small without a check, because the sport bounds them:
-the seconds on a game's clock, the players in a game, and what one player does in one game.
+A limit only chooses how work is laid out. Whatever exceeds it takes another route that gives the
+same rows. Some things are taken as small without a check, because the sport bounds them: the
+seconds on a game's clock, the players in a game, and what one player is credited with in one game.
 """
 
-# Rows of one game that one task puts in order. A larger game is cut into GAME_STRETCHES.
+# Bytes of input files per partition of a heavy shuffle.
+PARTITION_BYTES = 16 << 20
+
+# Rows of one game that one task puts in order. Larger games are cut into GAME_STRETCHES at least.
 GAME_ROWS = 1 << 14
-GAME_STRETCHES = 1 << 16
+GAME_STRETCHES = 8
 
 # Ids that differ in these low bits only form a block, which so holds 2**21 games at most.
 ID_BLOCK_BITS = 21
 
-# Games of one player whose rest and play are pooled in one task.
+# Games of one player, and rows of those games, whose rest and play are pooled in one task.
 CAREER_GAMES = 1 << 10
+CAREER_ROWS = 1 << 20
 
 # Games of one player whose rolling baselines are built in one task.
 ROLLING_GAMES = 1 << 8
@@ -21,14 +25,10 @@ ROLLING_GAMES = 1 << 8
 # Uncompressed size up to which a lookup table is broadcast. A larger one is shuffled.
 BROADCAST_BYTES = 64 << 20
 
-# Games that are picked by a filter in the file scan. More of them are picked by a join.
+# Games that are picked by a filter in the file scan. More of them are picked by a join, and the
+# scan is kept to FILTER_RANGES ranges of ids.
 FILTER_GAMES = 2_000
+FILTER_RANGES = 32
 
 # Changes to a stored table that are folded into one as soon as there are so many in a row.
 FOLD_WRITES = 8
-
-# Points that one task clusters by itself. A larger group is clustered across the cluster.
-FIT_POINTS = 20_000
-
-# Cells per axis of the grid that condenses such a group to find its starting centres.
-GRID_CELLS = 512

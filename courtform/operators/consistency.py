@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from courtform.functions import geometry
 from courtform.functions.numeric import array_deviation, array_total, snap_to_zero, uniform_draw
 from courtform.operators import cohorts, profiles
-from courtform.operators.directory import player_names
+from courtform.operators.directory import player_names, shown_names
 from courtform.operators.ordering import with_offsets
-from courtform.operators.points import build_points
+from courtform.operators.points import career_points, cohort_points, log_and_careers
+from courtform.operators.scoring import career_spellings
 from courtform.operators.skew import Lookup, spread
 from courtform.settings import DEFAULT, Settings
 from courtform.sources.scratch import pin
@@ -102,22 +103,37 @@ def with_player_scores(deviations: DataFrame) -> DataFrame:
     )
 
 
-def summarise(compared: DataFrame, log: DataFrame) -> DataFrame:
-    """Reduce ``compare_fits`` to the report: one row per player, named as in ``log``."""
-    scores = compared.groupBy("player_id").agg(*_scores())
-    return scores.join(player_names(log), "player_id", "left").select(*REPORT_COLUMNS)
+def player_scores(compared: DataFrame) -> DataFrame:
+    """Reduce ``compare_fits`` to each player's ``n_games`` and ``variance_metric``."""
+    return compared.groupBy("player_id").agg(*_scores())
+
+
+def summarise(compared: DataFrame, names: DataFrame) -> DataFrame:
+    """The report: ``player_scores`` with the players' ``names``."""
+    return _named(player_scores(compared), names)
+
+
+def _named(scores: DataFrame, names: DataFrame) -> DataFrame:
+    return scores.join(names, "player_id", "left").select(*REPORT_COLUMNS)
 
 
 def report(
     log: DataFrame, settings: Settings = DEFAULT, players: DataFrame | None = None
 ) -> DataFrame:
     """The consistency score of every player who has a point, or of ``players`` only."""
-    return summarise(compare_fits(build_points(log, settings, players), settings), log)
+    log, careers = log_and_careers(log, settings, players)
+    return _named(career_scores(log, careers, settings), shown_names(career_spellings(careers)))
+
+
+def career_scores(log: DataFrame, careers: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The ``player_scores`` of those in ``careers``, from two more scans: credits and clocks."""
+    points = career_points(log, careers, settings, first_games=settings.compared_positions.stop)
+    return player_scores(compare_fits(points, settings))
 
 
 def ranking(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The scored players by ``place``, most consistent first, each with their most unusual game."""
-    games = game_deviations(build_points(log, settings), settings).where("comparable")
+    games = game_deviations(cohort_points(log, settings), settings).where("comparable")
     scores = games.groupBy("player_id").agg(
         *_scores(),
         F.min_by("game_id", F.struct(-F.col("deviation"), "game_id")).alias("worst_game_id"),

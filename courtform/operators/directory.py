@@ -36,9 +36,14 @@ def spellings(log: DataFrame) -> DataFrame:
     return _named_leads(log).select("player_id", "player_name").distinct()
 
 
+def shown_names(spelled: DataFrame) -> DataFrame:
+    """One name per player: the smallest of their ``spellings`` by code point."""
+    return spelled.groupBy("player_id").agg(F.min("player_name").alias("player_name"))
+
+
 def player_names(log: DataFrame) -> DataFrame:
-    """One name per player: the smallest of their spellings by code point."""
-    return spellings(log).groupBy("player_id").agg(F.min("player_name").alias("player_name"))
+    """The ``shown_names`` of a log."""
+    return shown_names(spellings(log))
 
 
 def with_names(rows: DataFrame, log: DataFrame) -> DataFrame:
@@ -51,9 +56,9 @@ def games_of(log: DataFrame, players: Lookup) -> DataFrame:
     return only_games(log, players.join(_named_leads(log), "left_semi"))
 
 
-def resolve(log: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request once per ``player_id`` that has its ``player_name``, or once with null."""
-    return requests.join(spellings(log), "player_name", "left")
+def resolve(spelled: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request once per ``player_id`` whose ``spellings`` have its name, or once with null."""
+    return requests.join(spelled, "player_name", "left")
 
 
 def look_up(log: DataFrame, requests: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ A ``log`` may repeat rows and hold them in any order. ``events`` have each event
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from courtform import limits
 from courtform.functions import margins
 from courtform.functions.players import players_on_floor, stat_actors
 from courtform.operators.ordering import before, with_offsets
-from courtform.operators.skew import Lookup, attach, splittable_join, spread
+from courtform.operators.skew import Lookup, attach, partition_count, splittable_join, spread
 from courtform.schema import EVENT_KEY, LINEUP
+from courtform.sources.scratch import pin
 
 _PLAYING_ORDER = ("game_time", "event_num")
 
@@ -59,19 +61,23 @@ def sequenced_events(
             **{name: F.last(value, True).over(before(window)) for name, value in previous.items()},
         }
 
-    extents = log.groupBy("game_id").agg(
-        F.count("*").alias("n_rows"), F.min(order[0]).alias("low"), F.max(order[0]).alias("high")
-    )
-    oversized = extents.where(F.col("n_rows") > limits.GAME_ROWS)
+    oversized = log.groupBy("game_id").count().where(F.col("count") > limits.GAME_ROWS)
     if oversized.isEmpty():
         whole = spread(events, "game_id").withColumns(context("game_id"))
         return whole if players is None else whole.join(players, "game_id")
 
-    stretch = F.width_bucket(order[0], "low", "high", limits.GAME_STRETCHES)
-    cut = attach(events, oversized, ["game_id"], "left")
-    cut = cut.withColumn("stretch", F.coalesce(stretch, F.lit(0)))
-    outside = _outside_stretches(cut.where("n_rows IS NOT NULL"), previous, order)
-    inside = spread(cut, "game_id", "stretch").withColumns(context("game_id", "stretch"))
+    # Ranges of the whole order hold even numbers of rows, however wild or stuck the clock is.
+    oversized = Lookup(oversized, ["game_id"])
+    n_stretches = max(partition_count(log), limits.GAME_STRETCHES)
+    ranged = oversized.join(events, "left_semi").repartitionByRange(n_stretches, "game_id", *order)
+    cut = pin(ranged.withColumn("stretch", F.spark_partition_id()))
+    anywhere = F.pmod(F.hash("game_id"), F.lit(n_stretches))
+    inside = (
+        cut.unionByName(oversized.join(events, "left_anti").withColumn("stretch", anywhere))
+        .repartitionById(n_stretches, "stretch")
+        .withColumns(context("game_id", "stretch"))
+    )
+    outside = _outside_stretches(cut, previous, order)
     mended = attach(inside, outside, ["game_id", "stretch"], "left").select(
         *events.columns,
         F.expr("position + coalesce(outside.position, 0) AS position"),
@@ -124,19 +130,30 @@ def only_games(rows: DataFrame, games: DataFrame) -> DataFrame:
     """Keep the rows whose ``game_id`` occurs in ``games``.
 
     A short list becomes a filter, which lets the scan skip the row groups of all other games.
-    A long one is joined, and the scan skips what lies outside its range of ids.
+    A long one is joined, and the scan skips what lies in the widest gaps between its ids.
     """
     wanted = games.select("game_id").dropna().distinct()
     listed = wanted.limit(limits.FILTER_GAMES + 1).collect()
     if len(listed) > limits.FILTER_GAMES:
         lookup = Lookup(wanted, ["game_id"])
-        span = lookup.table.agg(F.min("game_id"), F.max("game_id")).first()
-        within_span = rows.where(F.col("game_id").between(*span))
-        return lookup.join(within_span, "left_semi").select(*rows.columns)
+        return lookup.join(rows.where(_in_ranges(lookup.table)), "left_semi").select(*rows.columns)
     ids = ", ".join(f"{game.game_id}L" for game in listed)
     return rows.where(f"game_id IN ({ids})" if listed else "false")
 
 
+def _in_ranges(games: DataFrame) -> str:
+    """A few ranges of ids that hold all ``games``. One old game among recent ones gets its own."""
+    ends = [F.min("game_id").alias("low"), F.max("game_id").alias("high")]
+    span = [F.lit(end) for end in games.agg(*ends).first()]
+    bucket = F.width_bucket("game_id", *span, limits.FILTER_GAMES)
+    filled = sorted((row.low, row.high) for row in games.groupBy(bucket).agg(*ends).collect())
+    gaps = [(high, low) for (_, high), (low, _) in pairwise(filled)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: limits.FILTER_RANGES - 1]
+    bounds = [filled[0][0], *chain.from_iterable(sorted(widest)), filled[-1][1]]
+    ranges = zip(bounds[::2], bounds[1::2])
+    return " OR ".join(f"game_id >= {low}L AND game_id <= {high}L" for low, high in ranges)
+
+
 def participants(log: DataFrame) -> DataFrame:
     """Each event with its list of players on the floor and its list of players with a statistic."""
     return log.select(
@@ -146,19 +163,18 @@ def participants(log: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def events_with_margin(log: DataFrame, *columns: str) -> DataFrame:
+def events_with_margin(
+    log: DataFrame,
+    *columns: str,
+    previous: Mapping[str, Column] | None = None,
+    players: DataFrame | None = None,
+) -> DataFrame:
     """``sequenced_events`` with the ``margin`` in force, its weights and ``previous_margin``."""
     log = log.withColumn("recorded_margin", margins.parse_margin(F.col("scoremargin")))
-    previous = {"previous_margin": F.col("recorded_margin")}
-    events = sequenced_events(log, "recorded_margin", *columns, previous=previous)
-    margin = F.col("margin")
-    return events.withColumn("margin", F.coalesce("recorded_margin", *previous)).withColumns(
-        {
-            "score_multiplier": margins.score_multiplier(margin),
-            "close_weight": margins.closeness_weight(margin, margins.CLOSE_MARGIN),
-            "very_close_weight": margins.closeness_weight(margin, margins.VERY_CLOSE_MARGIN),
-        }
-    )
+    previous = {"previous_margin": F.col("recorded_margin"), **(previous or {})}
+    events = sequenced_events(log, "recorded_margin", *columns, previous=previous, players=players)
+    events = events.withColumn("margin", F.coalesce("recorded_margin", "previous_margin"))
+    return events.withColumns(margins.score_context(F.col("margin")))
 
 
 def in_playing_order(log: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """K-means for many groups at once, where any group may be too large for one task.
 
-A small group is clustered by a single task. A large one is first condensed to the cells of a
-bounded grid, which one task clusters into starting centres. Lloyd's algorithm then runs as Spark
-aggregations over all of the group's points until the centres settle. All large groups and all
-values of k share each pass, and as the grid is fine, few passes are needed.
+Every group, whatever its size, is first condensed to the cells of a bounded grid, which one task
+clusters into starting centres. Lloyd's algorithm then runs as Spark aggregations over all of the
+group's points until the centres settle. All groups and all values of k share each pass, and as the
+grid is fine, few passes are needed.
 """
 
 from collections.abc import Sequence
@@ -12,17 +12,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform import limits
 from courtform.functions import geometry
 from courtform.functions.geometry import AXES
 from courtform.functions.kmeans import kmeans
 from courtform.operators.skew import Lookup, attach, spread
-from courtform.sources.scratch import pin
 
 # A model has settled once every centre is this close to the mean of its members.
 MAX_SHIFT = 5e-4
 MAX_PASSES = 500
 
+# Cells of the grid along each axis. Events have few different values, but any ratio.
+GRID_CELLS = {"r2p": 4096, "bpm": 256}
+
 
 def as_weighted(points: DataFrame, *keys: Column | str) -> DataFrame:
     """Performance points in the form that ``fit_groups`` takes, each with weight 1."""
@@ -47,28 +48,20 @@ def fit_groups(
     Args:
         points: The non-null ``keys``, ``r2p``, ``bpm`` and a whole ``weight``. They are read
             several times, so they should be pinned.
-        min_gain: Also accept a large group's model once another pass would lower its cost by less
-            than this share.
+        min_gain: Also accept a model once another pass would lower its cost by less than this
+            share.
     """
+    cells = _grid_cells(attach(points, _extents(points, keys), keys), keys)
+    sets = cells.groupBy(*keys).agg(F.collect_list(F.struct(*AXES, "weight")).alias("points"))
+    sets = spread(sets.withColumn("k", F.explode(F.lit(list(ks)))), *keys, "k")
+    starts = sets.withColumn("centres", kmeans("points", F.col("k"), seed, restarts))
 
-    def fit_in_task(rows: DataFrame) -> DataFrame:
-        sets = rows.groupBy(*keys).agg(F.collect_list(F.struct(*AXES, "weight")).alias("points"))
-        sets = spread(sets.withColumn("k", F.explode(F.lit(list(ks)))), *keys, "k")
-        clusters = kmeans("points", F.col("k"), seed, restarts)
-        return sets.select(*keys, "k", clusters.alias("clusters"))
-
-    large = Lookup(_extents(points, keys).where(F.col("n_rows") > limits.FIT_POINTS), keys)
-    if large.is_empty:
-        return fit_in_task(points)
-
-    fits = [fit_in_task(large.join(points, "left_anti"))]
-    starts = fit_in_task(_grid_cells(large.join(points), keys))
-    models = starts.withColumn("centres", geometry.centres_of("clusters"))
+    models, fits = _searchable(starts, keys), []
     for _ in range(MAX_PASSES):
-        step = pin(_lloyd_pass(_assigned(points, models, keys, max(ks)), keys, min_gain))
-        fits.append(step.where("settled").select(*keys, "k", "clusters"))
-        models = step.where("NOT settled")
-        if models.isEmpty():
+        step = _lloyd_pass(_assigned(points, models, max(ks)), keys, min_gain)
+        models = Lookup(step, keys, where="NOT settled")
+        fits.append(models.pinned.where("settled").select(*keys, "k", "clusters"))
+        if models.is_empty:
             return reduce(DataFrame.unionByName, fits)
     raise RuntimeError(f"k-means did not settle within {MAX_PASSES} passes")
 
@@ -80,7 +73,6 @@ def _weighted_mean(axis: str) -> Column:
 
 def _extents(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"),
         *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
     )
@@ -91,23 +83,26 @@ def _grid_cells(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def cell(axis: str) -> Column:
         low, high = F.asinh(f"low_{axis}"), F.asinh(f"high_{axis}")
-        return F.floor(F.try_divide(F.asinh(axis) - low, high - low) * limits.GRID_CELLS)
+        return F.floor(F.try_divide(F.asinh(axis) - low, high - low) * GRID_CELLS[axis])
 
     return points.groupBy(*keys, *(cell(axis).alias(f"{axis}_cell") for axis in AXES)).agg(
         *(_weighted_mean(axis).alias(axis) for axis in AXES), F.sum("weight").alias("weight")
     )
 
 
-def _assigned(points: DataFrame, models: DataFrame, keys: Sequence[str], max_k: int) -> DataFrame:
-    """Each point once per model of its group, with the nearest of the model's ``centres``."""
-    searchable = models.select(*keys, "k", geometry.by_axis("centres").alias("axes"))
-    return attach(points, searchable, keys).withColumns(geometry.nearest_centre("axes", max_k))
+def _searchable(models: DataFrame, keys: Sequence[str]) -> Lookup:
+    return Lookup(models.select(*keys, "k", geometry.by_axis("centres").alias("axes")), keys)
+
+
+def _assigned(points: DataFrame, models: Lookup, max_k: int) -> DataFrame:
+    """Each point once per model of its group, with the nearest of the model's centres."""
+    return models.join(points).withColumns(geometry.nearest_centre("axes", max_k))
 
 
 def _lloyd_pass(assigned: DataFrame, keys: Sequence[str], min_gain: float) -> DataFrame:
     """One step of Lloyd's algorithm for all models.
 
-    Gives per model the ``clusters`` so formed, whether they have ``settled``, and the ``centres``
+    Gives per model the ``clusters`` so formed, whether they have ``settled``, and the ``axes``
     to try next. Empty clusters drop out. A model that is short of centres gains one at the edge of
     its costliest cluster that has differing members.
     """
@@ -132,24 +127,26 @@ def _lloyd_pass(assigned: DataFrame, keys: Sequence[str], min_gain: float) -> Da
     extra_centre = F.when(F.count("*") < F.col("k"), costliest.edge)
     described = F.expr("struct(centre_r2p AS r2p, centre_bpm AS bpm, n_points, n_members, sq_cost)")
     next_centres = F.array_compact(F.array_append(F.collect_list("mean"), extra_centre))
-    return clusters.groupBy(*keys, "k").agg(
+    models = clusters.groupBy(*keys, "k").agg(
         F.sort_array(F.collect_list(described)).alias("clusters"),
         (extra_centre.isNull() & (is_still | gains_little)).alias("settled"),
         F.sort_array(next_centres).alias("centres"),
     )
+    return models.withColumn("axes", geometry.by_axis("centres")).drop("centres")
 
 
 def model_costs(points: DataFrame, models: DataFrame, keys: Sequence[str], max_k: int) -> DataFrame:
     """Per group and ``k``: ``sq_cost``, the squared distances to the nearest of ``centres``."""
     cost = F.sum(F.col("weight") * F.col("sq_distance"))
-    return _assigned(points, models, keys, max_k).groupBy(*keys, "k").agg(cost.alias("sq_cost"))
+    assigned = _assigned(points, _searchable(models, keys), max_k)
+    return assigned.groupBy(*keys, "k").agg(cost.alias("sq_cost"))
 
 
 def model_silhouettes(
     points: DataFrame, models: DataFrame, keys: Sequence[str], k: int
 ) -> DataFrame:
     """The mean ``silhouette`` of each group's points under its ``centres``, in two passes."""
-    assigned = _assigned(points, models, keys, k)
+    assigned = _assigned(points, _searchable(models, keys), k)
     summaries = assigned.groupBy(*keys, "cluster_no").agg(
         *(F.avg(axis).alias(axis) for axis in AXES),
         F.count("*").alias("n_points"),

@@ -88,10 +88,11 @@ def with_neighbours(
     rows = rows.withColumns({name: shift.over(window) for name, shift in shifts})
 
     at_edge = F.expr(" OR ".join(f"{name} IS NULL" for name, _ in shifts))
+    inner, edges = rows.where(~at_edge), rows.where(at_edge)
     wider_blocks = [F.shiftright(order, dropped) for dropped in range(2 * bits, 63, bits)]
     for wider in [*wider_blocks, F.lit(0)]:
         window = Window.partitionBy(key, at_edge, F.when(at_edge, wider).otherwise(block))
-        rows = rows.withColumns(
+        edges = edges.withColumns(
             {name: F.coalesce(name, shift.over(window.orderBy(order))) for name, shift in shifts}
         )
-    return rows
+    return inner.unionByName(edges)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.functions.csv_fields import parse_fields, pick_fields, split_fields
+from courtform.operators.ordering import with_offsets
 from courtform.operators.skew import splittable_join
 from courtform.schema import CSV_COLUMNS_BY_TYPE, CSV_NAMES, EVENT_KEY, EVENT_TYPES
 from courtform.sources.scratch import pin
@@ -11,9 +12,18 @@ from courtform.sources.scratch import pin
 # Why a line is rejected, in the order in which the checks apply.
 REASONS = ("wrong_width", "bad_value", "missing_key")
 
+CHECKED_TYPES = {
+    "file_id": "string",
+    "file_name": "string",
+    **EVENT_TYPES,
+    "reason": "string",
+    "is_header": "boolean",
+    "line_text": "string",
+}
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Type headed lines into event columns.
+
+def check_lines(lines: DataFrame, numbered: bool = True) -> DataFrame:
+    """Type headed lines into event columns, of which ``event_num`` is required if ``numbered``.
 
     ``reason`` is null for a sound line. Other lines keep their ``line_text``, and ``is_header``
     marks those that equal their file's header.
@@ -27,10 +37,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
         values |= {column: F.expr(f"{value_list}[{index}]") for index, column in enumerate(columns)}
         n_unreadable += F.size(F.array_remove(text_list, "")) - F.size(F.array_compact(value_list))
 
+    required = ["game_id", "game_time", *(["event_num"] if numbered else [])]
     faults = (
         ~F.col("fits_header"),
         n_unreadable > 0,
-        values["game_id"].isNull() | values["event_num"].isNull() | values["game_time"].isNull(),
+        F.greatest(*(values[column].isNull() for column in required)),
     )
     reason = F.col("reason")
     return (
@@ -40,7 +51,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .withColumns(parsed)
         .withColumns(values | {"reason": F.coalesce(*map(F.when, faults, REASONS))})
         .withColumn("line_text", F.when(reason.isNotNull(), F.col("line_text")))
-        .select("file_id", "file_name", *EVENT_TYPES, reason, "is_header", "line_text")
+        .select(*CHECKED_TYPES)
     )
 
 
@@ -49,6 +60,17 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NULL").select("file_id", "file_name", *EVENT_TYPES)
 
 
+def with_event_numbers(events: DataFrame) -> DataFrame:
+    """Number each game's events from 1: by the clock, and then by all their other columns.
+
+    That order is repeatable, though within one second it need not be the true one. Equal rows all
+    stay, since two real events can look alike.
+    """
+    rest = [column for column in events.columns if column not in (*EVENT_KEY, "game_time")]
+    numbered = with_offsets(events, ["game_id"], ["game_time", *rest], "earlier")
+    return numbered.withColumn("event_num", F.col("earlier") + 1).drop("earlier")
+
+
 def rejected(checked: DataFrame) -> DataFrame:
     """The faulty lines with their reason. A file's header is not one, but a repeat of it is."""
     columns = ["file_id", "file_name", "season", "reason", "line_text"]

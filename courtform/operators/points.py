@@ -1,6 +1,7 @@
 """Performance points: for each contribution, how rested the player was and what it added."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,32 @@ from pyspark.sql import functions as F
 from courtform.functions.numeric import uniform_draw
 from courtform.operators import directory, scoring, timeline
 from courtform.operators.events import distinct_events, events_with_margin
-from courtform.operators.pooling import in_blocks
+from courtform.operators.pooling import LAYOUT, in_blocks
 from courtform.operators.skew import Lookup
 from courtform.schema import CREDIT_SOURCES, CREDITS, LINEUP, POINT_KEY
 from courtform.settings import DEFAULT, Settings
 
 COLUMNS = (*POINT_KEY, "game_time", "total_rest", "total_play", "r2p_ratio", "bpm_added")
+_FLOOR_TIME = ("on_floor", "duration", "rest_duration", "play_duration")
+DETAILS = (*_FLOOR_TIME, *CREDITS, "margin", "score_multiplier")
+
 IS_POINT = "bpm_added != 0"
+HAS_CREDIT = f"{' + '.join(CREDITS)} > 0"
+
+
+def _narrowed(log: DataFrame, players: DataFrame | None) -> tuple[DataFrame, Lookup | None]:
+    if players is None:
+        return log, None
+    chosen = Lookup(players.select("player_id").distinct(), ["player_id"])
+    return directory.games_of(log, chosen), chosen
+
+
+def log_and_careers(
+    log: DataFrame, settings: Settings = DEFAULT, players: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The log and its ``career_games``, both cut down to ``players`` if those are given."""
+    log, chosen = _narrowed(log, players)
+    return log, scoring.career_games(log, settings.net_free_throws, chosen)
 
 
 def build_points(
@@ -25,57 +45,99 @@ def build_points(
     With ``players``, a table that has a ``player_id``, only their games are processed. A player's
     points are the same whoever else is asked for.
     """
-    chosen = None
-    if players is not None:
-        chosen = Lookup(players.select("player_id").distinct(), ["player_id"])
-        log = directory.games_of(log, chosen)
-
     if settings.scope == "pooled":
-        careers = in_blocks(scoring.career_games(log, settings.net_free_throws, chosen))
-        credited = scoring.credit_events(distinct_events(log, *CREDIT_SOURCES), careers, settings)
-        return _pooled(credited, log, careers)
-
+        return career_points(*log_and_careers(log, settings, players), settings)
+    log, chosen = _narrowed(log, players)
     games = directory.player_games(log)
-    if chosen is not None:
-        games = chosen.join(games, "left_semi")
-    turns = timeline.with_game_rest(timeline.turning_points(log, games))
-    return scoring.with_value(turns, settings).where(IS_POINT).select(*COLUMNS)
+    return career_points(log, chosen.join(games, "left_semi") if chosen else games, settings)
+
+
+def cohort_points(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """``build_points`` for a study of baselines and compared games; later games may be missing."""
+    first_games = settings.compared_positions.stop
+    return career_points(*log_and_careers(log, settings), settings, first_games=first_games)
+
+
+def career_points(
+    log: DataFrame,
+    careers: DataFrame,
+    settings: Settings = DEFAULT,
+    carried: Sequence[str] = (),
+    first_games: int | None = None,
+) -> DataFrame:
+    """The points of the players in ``careers``, with the ``carried`` columns of their events.
+
+    With ``first_games``, a player's points after so many games that have some may be missing.
+    """
+    if settings.scope == "game":
+        valued = in_game_credits(log, careers, settings, carried)
+        return valued.where(IS_POINT).select(*COLUMNS, *carried)
+    careers = in_blocks(careers)
+    events = distinct_events(log, *carried, *CREDIT_SOURCES)
+    credited = scoring.credit_events(events, careers, settings)
+    return _pooled(credited, log, careers, carried, first_games)
+
+
+def in_game_credits(
+    log: DataFrame,
+    games: DataFrame,
+    settings: Settings,
+    carried: Sequence[str] = (),
+    with_margin: bool = False,
+) -> DataFrame:
+    """The ``turning_points`` of each player of ``games``, with in-game rest and value."""
+    turns = timeline.turning_points(log, games, *carried, with_margin=with_margin)
+    return scoring.with_value(timeline.with_game_rest(turns), replace(settings, scope="game"))
 
 
 def _pooled(
-    credited: DataFrame, log: DataFrame, careers: DataFrame, extra: Sequence[str] = ()
+    credited: DataFrame,
+    log: DataFrame,
+    careers: DataFrame,
+    extra: Sequence[str],
+    first_games: int | None = None,
+    wanted: str = IS_POINT,
 ) -> DataFrame:
-    marks = credited.where(IS_POINT).select(
-        *POINT_KEY, "career_block", "game_time", "bpm_added", *extra
-    )
-    return timeline.with_pooled_rest(marks, log, careers).select(*COLUMNS, *extra)
+    marks = credited.where(wanted).select(*POINT_KEY, *LAYOUT, "game_time", "bpm_added", *extra)
+    return timeline.with_pooled_rest(marks, log, careers, first_games).select(*COLUMNS, *extra)
+
 
+def seasonal_points(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The points, each with the ``season`` of its event."""
+    return career_points(*log_and_careers(log, settings), settings, ["season"])
 
-def seasonal_points(log: DataFrame) -> DataFrame:
-    """Pooled points, each with the ``season`` of its event."""
-    careers = in_blocks(scoring.career_games(log))
-    credited = scoring.credit_events(distinct_events(log, "season", *CREDIT_SOURCES), careers)
-    return _pooled(credited, log, careers, ["season"])
 
+def detailed_points(
+    log: DataFrame,
+    settings: Settings = DEFAULT,
+    players: DataFrame | None = None,
+    wanted: str = IS_POINT,
+) -> DataFrame:
+    """As ``build_points``, with the ``DETAILS``: floor time, credits and score context.
 
-def detailed_points(log: DataFrame) -> DataFrame:
-    """Pooled points, each with its floor time, its credits and its score context."""
-    careers = in_blocks(scoring.career_games(log))
+    With ``wanted=HAS_CREDIT``, events whose credits cancel out under these weights stay too.
+    """
+    log, careers = log_and_careers(log, settings, players)
+    if settings.scope == "game":
+        valued = in_game_credits(log, careers, settings, with_margin=True)
+        timed = timeline.with_durations(valued.withColumn("next_start", F.col("game_time")))
+        return timed.where(wanted).select(*COLUMNS, *DETAILS)
+    careers = in_blocks(careers)
     events = events_with_margin(log, *LINEUP, *CREDIT_SOURCES)
-    credited = timeline.with_durations(scoring.credit_events(events, careers))
-    floor_time = ("on_floor", "duration", "rest_duration", "play_duration")
-    return _pooled(credited, log, careers, [*floor_time, *CREDITS, "margin", "score_multiplier"])
+    credited = timeline.with_durations(scoring.credit_events(events, careers, settings))
+    return _pooled(credited, log, careers, DETAILS, wanted=wanted)
 
 
-def point_values(log: DataFrame) -> DataFrame:
-    """The pooled points without their ratio, which spares the whole timeline."""
-    return scoring.event_credits(log).where(IS_POINT).select(*POINT_KEY, "bpm_added")
+def point_values(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The points without their ratio, which spares the whole timeline."""
+    return scoring.event_credits(log, settings).where(IS_POINT).select(*POINT_KEY, "bpm_added")
 
 
-def point_values_with_margin(log: DataFrame) -> DataFrame:
+def point_values_with_margin(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """As ``point_values``, each with the margin in force and the weights that follow from it."""
     events = events_with_margin(log, *CREDIT_SOURCES)
-    return scoring.credit_events(events, scoring.career_games(log)).where(IS_POINT)
+    careers = scoring.career_games(log, settings.net_free_throws)
+    return scoring.credit_events(events, careers, settings).where(IS_POINT)
 
 
 def is_sampled(fraction: float = 0.1, seed: int = 42) -> Column:

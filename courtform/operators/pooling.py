@@ -10,6 +10,7 @@ the log, and put a whole career into one task. Yet the totals are wanted at few
 - Spark groups clocks and marks by player, and numpy sorts the marks in among the ticks.
 - A long career is cut into blocks of games, each a group of its own. Windows over per-second
   totals work out the time that passed in the other blocks, and lend it to each as one more clock.
+- A block whose games have too many rows deals its marks into parts, which all get its clocks.
 """
 
 import numpy as np
@@ -25,50 +26,73 @@ from courtform.functions.players import players_on_floor
 from courtform.functions.shipping import ship_with_tasks
 from courtform.operators.events import tick_order, ticks
 from courtform.operators.ordering import running_sums, with_offsets
-from courtform.operators.skew import Lookup, spread
+from courtform.operators.skew import Lookup, partition_count
 from courtform.sources.scratch import pin
 
+LAYOUT = ("career_block", "n_parts")
+
 _GROUP = ("player_id", "career_block")
 _BEFORE_ALL = -(2**63)
 
 
 def in_blocks(careers: DataFrame) -> DataFrame:
-    """Add ``career_block`` to ``career_games``; it is null for a career that one task can hold."""
-    lengths = careers.groupBy("player_id").count()
-    veterans = lengths.where(F.col("count") > limits.CAREER_GAMES).select("player_id")
+    """Add the ``LAYOUT`` to ``career_games``: each game's block, and that block's number of parts.
+
+    ``career_block`` is null for a career that one task can hold.
+    """
+    lengths = careers.groupBy("player_id").agg(
+        F.count("*").alias("n_games"), F.sum("n_rows").alias("n_rows")
+    )
+    is_long = (F.col("n_games") > limits.CAREER_GAMES) | (F.col("n_rows") > limits.CAREER_ROWS)
+    veterans = lengths.where(is_long).select("player_id")
+    in_one_task = {"career_block": F.lit(None).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
     if veterans.isEmpty():
-        return careers.withColumn("career_block", F.lit(None).cast("bigint"))
+        return careers.withColumns(in_one_task)
 
     veterans = Lookup(veterans, ["player_id"])
-    numbered = with_offsets(veterans.join(careers), ["player_id"], ["game_id"], "career_pos")
-    block = whole_quotient(F.col("career_pos"), limits.CAREER_GAMES)
-    long = numbered.withColumn("career_block", block).drop("career_pos")
-    return pin(long.unionByName(veterans.join(careers, "left_anti"), allowMissingColumns=True))
+    numbered = with_offsets(veterans.join(careers), ["player_id"], ["game_id"], "career_block")
+    block_rows = F.sum("n_rows").over(Window.partitionBy(*_GROUP))
+    long = numbered.withColumn(
+        "career_block", whole_quotient(F.col("career_block"), limits.CAREER_GAMES)
+    ).withColumn("n_parts", F.ceil(block_rows / limits.CAREER_ROWS))
+    return pin(long.unionByName(veterans.join(careers, "left_anti").withColumns(in_one_task)))
 
 
-def with_totals(marks: DataFrame, log: DataFrame, careers: DataFrame) -> DataFrame:
+def with_totals(
+    marks: DataFrame, log: DataFrame, careers: DataFrame, first_games: int | None = None
+) -> DataFrame:
     """Add ``total_rest`` and ``total_play``, up to and including the event of each mark.
 
-    ``careers`` comes from ``in_blocks``. A mark has ``player_id``, ``career_block``, ``game_id``,
+    ``careers`` comes from ``in_blocks``. A mark has ``player_id``, the ``LAYOUT``, ``game_id``,
     ``event_num`` and ``game_time``; its other columns are passed through.
+
+    With ``first_games``, only the marks of that many games per player are sure to be returned, and
+    most others are dropped before they are summed. The clocks of all games still count.
     """
     games = _game_clocks(log)
     long_careers = careers.where("career_block IS NOT NULL")
     if long_careers.isEmpty():
-        clocks = _player_clocks(games, careers)
+        clocks = _player_clocks(games, careers).withColumn("part", F.col("n_parts") - 1)
     else:
         games = pin(games)
         lent = _time_in_other_blocks(_player_clocks(games, long_careers))
         clocks = _player_clocks(games, careers).unionByName(lent)
+        clocks = clocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    marks = marks.withColumn("part", F.pmod(F.xxhash64("game_id", "event_num"), "n_parts"))
 
     # Both sides descend from the log. Naming their columns anew keeps Spark from mixing them up.
-    left, right = (
-        spread(side, *_GROUP).toDF(*side.columns).groupBy(*_GROUP) for side in (marks, clocks)
+    task, n_partitions = [*_GROUP, "part"], partition_count(log)
+    marks, clocks = (
+        side.repartition(n_partitions, *task).toDF(*side.columns) for side in (marks, clocks)
     )
+    if first_games is not None:
+        game_no = F.dense_rank().over(Window.partitionBy(*task).orderBy("game_id"))
+        marks = marks.withColumn("game_no", game_no).where(F.col("game_no") <= first_games)
     totals = [StructField(name, LongType()) for name in ("total_rest", "total_play")]
     ship_with_tasks(_sum_to_marks)
-    summed = left.cogroup(right).applyInArrow(_sum_to_marks, StructType([*marks.schema, *totals]))
-    return summed.drop("career_block")
+    groups = marks.groupBy(*task).cogroup(clocks.groupBy(*task))
+    summed = groups.applyInArrow(_sum_to_marks, StructType([*marks.schema, *totals]))
+    return summed.drop(*LAYOUT, "part", "game_no")
 
 
 def _game_clocks(log: DataFrame) -> DataFrame:
@@ -101,6 +125,7 @@ def _player_clocks(games: DataFrame, careers: DataFrame) -> DataFrame:
     """Each player's clocks: ``on_floor`` per spell, and the last tick lasting to the next game."""
     return games.join(careers, "game_id").selectExpr(
         *_GROUP,
+        "n_parts",
         "game_id",
         "transform(lineups, lineup -> array_contains(lineup, player_id) IS TRUE) AS on_floor",
         "spell_ticks",
@@ -116,8 +141,8 @@ def _time_in_other_blocks(clocks: DataFrame) -> DataFrame:
     per_tick = F.flatten(F.zip_with("on_floor", "spell_ticks", F.array_repeat))
     seconds = (
         clocks.withColumn("on_floor", per_tick)
-        .select(*_GROUP, F.inline(F.arrays_zip("game_time", "on_floor", "duration")))
-        .groupBy(*_GROUP, "game_time")
+        .select(*_GROUP, "n_parts", F.inline(F.arrays_zip("game_time", "on_floor", "duration")))
+        .groupBy(*_GROUP, "n_parts", "game_time")
         .agg(
             F.expr("sum(IF(on_floor, 0, duration)) AS own_rest"),
             F.expr("sum(IF(on_floor, duration, 0)) AS own_play"),
@@ -131,10 +156,11 @@ def _time_in_other_blocks(clocks: DataFrame) -> DataFrame:
     n_ticks = F.size("ticks")
     return (
         pooled.withColumns(elsewhere)
-        .groupBy(*_GROUP)
+        .groupBy(*_GROUP, "n_parts")
         .agg(F.collect_list(F.struct("game_time", "rest", "play")).alias("ticks"))
         .select(
             *_GROUP,
+            "n_parts",
             F.lit(_BEFORE_ALL).alias("game_id"),
             F.lit([False, True]).alias("on_floor"),
             F.array(n_ticks, n_ticks).alias("spell_ticks"),

@@ -17,7 +17,7 @@ from courtform.settings import DEFAULT, Settings
 def clusters_of(points: str, settings: Settings, k: Column | None = None) -> Column:
     """Cluster an array column of points as ``settings`` say, optionally with a k per row."""
     seed = None if settings.repeatable else settings.seed
-    return kmeans(points, settings.k if k is None else k, seed)
+    return kmeans(points, settings.k if k is None else k, seed, places=settings.tie_places)
 
 
 def with_clusters(sets: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -24,11 +24,11 @@ from courtform.settings import DEFAULT, Settings, Weights
 from courtform.sources.scratch import pin
 
 
-def game_totals(log: DataFrame) -> DataFrame:
+def game_totals(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Every game of every player, with ``n_points``, ``bpm_total`` and ``points_scored``, or 0s."""
-    careers = scoring.career_games(log)
+    careers = scoring.career_games(log, settings.net_free_throws)
     totals = (
-        scoring.credit_events(distinct_events(log, *CREDIT_SOURCES), careers)
+        scoring.credit_events(distinct_events(log, *CREDIT_SOURCES), careers, settings)
         .groupBy(*PLAYER_GAME)
         .agg(
             F.count_if(F.col("bpm_added") != 0).alias("n_points"),
@@ -43,7 +43,7 @@ def coverage(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Each player's games and points, and whether they fill both the baseline and comparison."""
     games_with_points = F.count_if(F.col("n_points") > 0)
     counts = (
-        game_totals(log)
+        game_totals(log, settings)
         .groupBy("player_id")
         .agg(
             F.count("*").alias("n_games"),
@@ -139,41 +139,47 @@ def approximate_quantiles(
     )
 
 
-def _weight_columns(defaults: Weights) -> dict[str, Column]:
-    """A weight set's weight per credit. A missing or non-finite weight takes its default."""
-    weights = {
+def weights_in_force(defaults: Weights) -> dict[str, Column]:
+    """A weight set's weights. A missing or non-finite one takes its default."""
+    return {
         name: F.when(F.abs(f"w_{name}") < float("inf"), F.col(f"w_{name}")).otherwise(default)
         for name, default in asdict(defaults).items()
     }
-    return weights | {"reb": weights["orb"] + weights["drb"]}
 
 
-def rescore(
-    credited: DataFrame, weight_sets: DataFrame, defaults: Weights = DEFAULT.weights
+def pattern_values(
+    patterns: DataFrame, weight_sets: DataFrame, defaults: Weights = DEFAULT.weights
 ) -> DataFrame:
-    """Each player's total under each weight set, and how it differs from their ``bpm_added``.
+    """The ``value`` that each weight set gives each ``pattern``, an event's list of credits.
 
-    An event's credits form one of at most 1,024 patterns. Events are counted per player and
-    pattern, and each set values each pattern once, so the work per set does not grow with the log.
+    There are at most 1,024 patterns, so the work per set does not grow with the log.
     """
-    usage = pin(
-        credited.groupBy("player_id", F.array(*CREDITS).alias("pattern"), "bpm_added").agg(
-            F.count("*").alias("n_events")
-        )
-    )
-    patterns = usage.select("pattern").distinct()
+    patterns = patterns.select("pattern").distinct()
     amounts = patterns.select("*", F.posexplode("pattern").alias("credit", "amount"))
-    by_credit = _weight_columns(defaults)
+    by_credit = weights_in_force(defaults)
+    by_credit["reb"] = by_credit["orb"] + by_credit["drb"]
     listed = F.posexplode(F.array(*(by_credit[credit] for credit in CREDITS)))
     weights = weight_sets.select("set_id", "set_name", listed.alias("credit", "weight"))
 
     term = (F.col("amount") * F.col("weight")).alias("term")
     terms = F.sort_array(F.collect_list(F.struct("credit", term))).term
-    values = (
+    return (
         weights.join(F.broadcast(amounts), "credit")
         .groupBy("set_id", "set_name", "pattern")
         .agg(F.round(array_total(terms), BPM_PLACES).alias("value"))
     )
+
+
+def rescore(
+    credited: DataFrame, weight_sets: DataFrame, defaults: Weights = DEFAULT.weights
+) -> DataFrame:
+    """Each player's total under each weight set, and how it differs from their ``bpm_added``."""
+    usage = pin(
+        credited.groupBy("player_id", F.array(*CREDITS).alias("pattern"), "bpm_added").agg(
+            F.count("*").alias("n_events")
+        )
+    )
+    values = pattern_values(usage, weight_sets, defaults)
     value, n_events = F.col("value"), F.col("n_events")
     return (
         attach(usage, values, ["pattern"])

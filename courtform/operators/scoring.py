@@ -7,16 +7,15 @@ first event is measured against the tally with which the player's previous game
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.functions.credits import box_plus_minus, credit_flags, plausible_points
-from courtform.functions.players import distinct_ids
-from courtform.operators.directory import player_games
+from courtform.functions.players import distinct_ids, lead_player
 from courtform.operators.events import distinct_events, player_order
 from courtform.operators.ordering import before, so_far, with_neighbours
 from courtform.operators.skew import Lookup
-from courtform.schema import CREDIT_SOURCES, PLAYER_GAME, POINT_KEY, ROLES
+from courtform.schema import CREDIT_SOURCES, EVENT_KEY, PLAYER_GAME, POINT_KEY, ROLES
 from courtform.settings import DEFAULT, Settings
 from courtform.sources.scratch import pin
 
@@ -31,20 +30,46 @@ def _net_tally() -> Column:
     return F.col("tally") - F.sum("ftm").over(so_far(player_order()))
 
 
-def _closing_tallies(log: DataFrame, tallies: list[str]) -> DataFrame:
-    """The last value of each of ``tallies`` per player and game with a made shot."""
-    if "net_tally" in tallies:
-        scores = mentions(log.where("shot_made OR free_throw_made"), (ROLES["fga"], ROLES["fta"]))
-        scores = scores.select(*POINT_KEY, "game_time", "tally", "ftm").distinct()
-        scores = scores.withColumn("net_tally", _net_tally())
-    else:
-        shots = log.where("shot_made").withColumn("player_id", F.col(ROLES["fga"]))
-        scores = shots.withColumn("tally", credit_flags()["tally"])
-    latest = F.struct("game_time", "event_num")
+def _latest(column: str) -> Column:
+    """Aggregate a column's last value, in playing order, that is not null."""
+    return F.expr(f"max_by({column}, IF({column} IS NULL, NULL, struct(game_time, event_num)))")
+
+
+def _closing_net_tallies(log: DataFrame) -> DataFrame:
+    scores = mentions(log.where("shot_made OR free_throw_made"), (ROLES["fga"], ROLES["fta"]))
+    scores = scores.select(*POINT_KEY, "game_time", "tally", "ftm").distinct()
+    scores = scores.withColumn("net_tally", _net_tally())
+    return scores.groupBy(*PLAYER_GAME).agg(_latest("net_tally").alias("net_tally"))
+
+
+def _game_summaries(log: DataFrame) -> DataFrame:
+    """In one scan, per player and game: their names and closing tally, its opening and its size.
+
+    Every event counts under whoever leads it, or under nobody, and a made shot under its scorer.
+    """
+    scores = F.expr("shot_made AND total_points_scored IS NOT NULL")
+    roles = F.explode(F.when(scores, F.lit([True, False])).otherwise(F.lit([True])))
+    leads, game = F.col("leads"), Window.partitionBy("game_id")
     return (
-        scores.where("tally IS NOT NULL")
-        .groupBy(*PLAYER_GAME)
-        .agg(*(F.max_by(tally, latest).alias(tally) for tally in tallies))
+        log.withColumn("leads", roles)
+        .select(
+            *EVENT_KEY,
+            "game_time",
+            leads,
+            F.when(leads, lead_player()).otherwise(F.col(ROLES["fga"])).alias("player_id"),
+            F.when(leads, F.col("player1_name")).alias("player_name"),
+            F.when(~leads, F.col("total_points_scored").cast("bigint")).alias("tally"),
+        )
+        .groupBy("game_id", "player_id")
+        .agg(
+            F.collect_set(F.expr("IF(player_id IS NULL, NULL, player_name)")).alias("spellings"),
+            _latest("tally").alias("tally"),
+            F.min(F.struct("game_time", "event_num")).alias("first"),
+            F.count_if(leads).alias("n_rows"),
+        )
+        .withColumns({"first": F.min("first").over(game), "n_rows": F.sum("n_rows").over(game)})
+        .where("size(spellings) > 0")
+        .selectExpr("*", "first.game_time AS first_time", "first.event_num AS first_event")
     )
 
 
@@ -55,23 +80,25 @@ def career_games(
 
     ``first_event`` opens the game, ``carried_tally`` (and on request ``carried_net_tally``) closed
     the player's previous game, and ``next_start`` is the clock at which their next game opens.
-    With these at hand, no window over events has to span more than one game.
+    With these at hand, no window over events has to span more than one game. ``spellings`` lists
+    the player's names in the game, and ``n_rows`` counts the game's rows.
     """
-    tallies = ["tally", "net_tally"] if net_free_throws else ["tally"]
-    games = player_games(log) if players is None else players.join(player_games(log), "left_semi")
-    openings = (
-        log.groupBy("game_id")
-        .agg(F.min(F.struct("game_time", "event_num")).alias("first"))
-        .selectExpr("game_id", "first.game_time AS first_time", "first.event_num AS first_event")
-    )
-    games = (
-        games.join(openings, "game_id")
-        .join(_closing_tallies(log, tallies), list(PLAYER_GAME), "left")
-        .fillna(0, tallies)
-    )
+    games, tallies = _game_summaries(log), ["tally"]
+    if players is not None:
+        games = players.join(games, "left_semi")
+    if net_free_throws:
+        games = games.join(_closing_net_tallies(log), list(PLAYER_GAME), "left")
+        tallies.append("net_tally")
     carried = {f"carried_{tally}": tally for tally in tallies}
-    linked = with_neighbours(games, "player_id", "game_id", carried, {"next_start": "first_time"})
-    return pin(linked.select(*PLAYER_GAME, "first_event", "next_start", *carried))
+    following = {"next_start": "first_time"}
+    linked = with_neighbours(games.fillna(0, tallies), "player_id", "game_id", carried, following)
+    kept = [*PLAYER_GAME, "spellings", "n_rows", "first_event", *following, *carried]
+    return pin(linked.select(*kept))
+
+
+def career_spellings(careers: DataFrame) -> DataFrame:
+    """``directory.spellings`` from ``career_games``, without another scan of the log."""
+    return careers.select("player_id", F.explode("spellings").alias("player_name")).distinct()
 
 
 def with_value(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

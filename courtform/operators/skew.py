@@ -1,23 +1,40 @@
 """Joins and partitioning that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from courtform import limits
 from courtform.sources.scratch import pin
 
+# Spark gives a source whose size it does not know a size beyond this.
+_UNKNOWN_BYTES = 1 << 60
+
+
+def partition_count(rows: DataFrame) -> int:
+    """Partitions enough for the bytes that ``rows`` are computed from.
+
+    Never fewer than ``spark.sql.shuffle.partitions`` or, where nobody has set that, the cores.
+    """
+    spark = rows.sparkSession
+    least = spark.conf.get("spark.sql.shuffle.partitions", None)
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    sizes = (leaf.stats().sizeInBytes() for leaf in sources if leaf.nodeName() == "LogicalRelation")
+    input_bytes = sum(size for size in map(int, map(str, sizes)) if size < _UNKNOWN_BYTES)
+    needed = math.ceil(input_bytes / limits.PARTITION_BYTES)
+    return max(needed, int(least or spark.sparkContext.defaultParallelism))
+
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` ahead of a step whose work is large for the bytes that it reads.
 
-    Adaptive execution merges partitions by their size, unless their number is given. That number is
-    ``spark.sql.shuffle.partitions`` or, where nobody has set it, the number of cores.
+    Adaptive execution would merge partitions by their size alone, unless their number is given.
     """
-    spark = rows.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return rows.repartition(int(configured or spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(partition_count(rows), *keys)
 
 
 def splittable_join(
@@ -34,14 +51,27 @@ def splittable_join(
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 
+def _bytes_of(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
+    if isinstance(field.dataType, AtomicType):
+        return F.lit(8)
+    return F.octet_length(F.to_json(F.struct(field.name)))
+
+
 class Lookup:
-    """A table with few rows per key, computed and measured once, to join onto skewed tables."""
+    """A table with few rows per key, pinned and measured in one job, to join onto skewed tables.
+
+    With ``where``, all rows are ``pinned`` but only those that satisfy it make up the ``table``.
+    """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], where: str = "true"):
         self.keys = list(keys)
-        self.table = pin(table)
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        self.size = self.table.agg(F.sum(row_bytes)).first()[0] or 0
+        measure, row_bytes = Observation(), sum(map(_bytes_of, table.schema), F.lit(8))
+        size = F.sum(F.when(F.expr(where), row_bytes)).alias("size")
+        self.pinned = pin(table.observe(measure, size))
+        self.table = self.pinned.where(where)
+        self.size = measure.get["size"] or 0
 
     @property
     def is_empty(self) -> bool:

@@ -12,10 +12,11 @@ from courtform.functions.numeric import sum_bpm
 from courtform.functions.players import is_credited, is_on_floor, players_on_floor
 from courtform.operators import pooling
 from courtform.operators.directory import player_games
-from courtform.operators.events import player_order, sequenced_events, ticks
+from courtform.operators.events import events_with_margin, player_order, sequenced_events, ticks
 from courtform.operators.ordering import so_far
 from courtform.operators.scoring import career_games, with_value
 from courtform.schema import CREDIT_SOURCES, LINEUP, PLAYER_GAME, POINT_KEY
+from courtform.settings import DEFAULT, Settings
 
 
 def _with_ratio(rows: DataFrame) -> DataFrame:
@@ -40,31 +41,36 @@ def with_durations(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_pooled_rest(marks: DataFrame, log: DataFrame, careers: DataFrame) -> DataFrame:
+def with_pooled_rest(
+    marks: DataFrame, log: DataFrame, careers: DataFrame, first_games: int | None = None
+) -> DataFrame:
     """``pooling.with_totals``, and the ratio of the two totals."""
-    return _with_ratio(pooling.with_totals(marks, log, careers))
+    return _with_ratio(pooling.with_totals(marks, log, careers, first_games))
 
 
 def pooled_timeline(log: DataFrame) -> DataFrame:
     """One row per player and event of their games, with the pooled totals and their ratio."""
     careers = pooling.in_blocks(career_games(log))
     marks = with_durations(sequenced_events(log, *LINEUP, players=careers)).select(
-        *POINT_KEY, "career_block", "game_time", "on_floor", "duration"
+        *POINT_KEY, *pooling.LAYOUT, "game_time", "on_floor", "duration"
     )
     totals = with_pooled_rest(marks, log, careers)
     return totals.withColumn("net_play", F.col("total_play") - F.col("total_rest"))
 
 
-def turning_points(log: DataFrame, games: DataFrame) -> DataFrame:
-    """The events that matter to each player of ``games``, with the credit flags.
+def turning_points(
+    log: DataFrame, games: DataFrame, *columns: str, with_margin: bool = False
+) -> DataFrame:
+    """The events that matter to each player of ``games``, with ``columns`` and the credit flags.
 
     These are the game's first and last event, those at which the player comes on or goes off, and
     those that credit them. Between two such rows nothing changes for the player.
     """
     previous = {"previous_lineup": players_on_floor()}
     was_on_floor = F.expr("array_contains(previous_lineup, player_id) IS TRUE")
+    in_sequence = events_with_margin if with_margin else sequenced_events
     return (
-        sequenced_events(log, *LINEUP, *CREDIT_SOURCES, previous=previous, players=games)
+        in_sequence(log, *columns, *LINEUP, *CREDIT_SOURCES, previous=previous, players=games)
         .withColumns({"on_floor": is_on_floor(), "was_on_floor": was_on_floor})
         .withColumn("opens_stint", F.expr("previous_lineup IS NULL OR on_floor != was_on_floor"))
         .where(F.expr("opens_stint OR next_time IS NULL") | is_credited())
@@ -106,11 +112,11 @@ def game_totals(log: DataFrame) -> DataFrame:
     )
 
 
-def stints(log: DataFrame) -> DataFrame:
+def stints(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Each player's alternating spells on the floor and on the bench, game by game."""
     stint_no = F.count_if("opens_stint").over(so_far(player_order()))
     spells = (
-        with_value(turning_points(log, career_games(log)))
+        with_value(turning_points(log, career_games(log, settings.net_free_throws)), settings)
         .withColumn("stint_no", stint_no.cast("int"))
         .groupBy(*PLAYER_GAME, "stint_no", "on_floor")
         .agg(

@@ -6,9 +6,11 @@ Those that store tables put them under ``output_dir``, by default a new scratch
 from pyspark.sql import DataFrame, SparkSession
 
 from courtform.jobs.report import publish_report, publish_requested
+from courtform.jobs.study import run_study
 from courtform.operators import consistency
-from courtform.operators.points import build_points
-from courtform.settings import IN_GAME, REPEATABLE
+from courtform.operators.directory import player_names
+from courtform.operators.points import build_points, cohort_points
+from courtform.settings import IN_GAME, REPEATABLE, Settings
 from courtform.sources.scratch import scratch_folder
 from courtform.sources.tables import read_log, read_table
 
@@ -36,6 +38,16 @@ def repeatable_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.report(read_log(spark, data_dir), REPEATABLE)
 
 
+def custom_settings_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The analysis under each of ``weight_sets``, with in-game rest and net free throws."""
+    settings = Settings(scope="game", net_free_throws=True, repeatable=True, tie_places=9)
+    log, weight_sets = read_log(spark, data_dir), read_table(spark, data_dir, "weight_sets")
+    report = run_study(log, output_dir or scratch_folder(spark), settings, weight_sets)
+    return report.drop("weights", "settings")
+
+
 def consistency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players from most to least consistent, with the game in which each was least themselves."""
     return consistency.ranking(read_log(spark, data_dir))
@@ -49,18 +61,19 @@ def consistency_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardised_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score in units of each player's own spread, which puts reserves and starters on a par."""
     log = read_log(spark, data_dir)
-    return consistency.summarise(consistency.standardised_fits(build_points(log), REPEATABLE), log)
+    fits = consistency.standardised_fits(cohort_points(log), REPEATABLE)
+    return consistency.summarise(fits, player_names(log))
 
 
 def consistency_by_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the repeatable score depends on the number of clusters, from 2 to 6."""
-    points = build_points(read_log(spark, data_dir))
+    points = cohort_points(read_log(spark, data_dir))
     return consistency.scores_by_cluster_count(points, range(2, 7), REPEATABLE)
 
 
 def game_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each compared game lies from the baseline, by the cheapest matching of centres."""
-    games = consistency.game_deviations(build_points(read_log(spark, data_dir)))
+    games = consistency.game_deviations(cohort_points(read_log(spark, data_dir)))
     return games.select(*_GAME, *_COMPARISON)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.numeric import sum_bpm
 from courtform.functions.players import lead_player
-from courtform.jobs.export import BatchedExport, export_features
+from courtform.jobs.export import BatchedExport, RangeExport, export_features, export_requested
 from courtform.jobs.ingest import SeasonStore
 from courtform.jobs.report import analyse_files
 from courtform.operators import parsing
@@ -39,6 +39,15 @@ def season_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return store.read_events()
 
 
+def unnumbered_season_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The season files loaded without their event numbers, and given a repeatable order instead."""
+    store = SeasonStore(spark, output_dir or scratch_folder(spark), number_column=None)
+    store.load(_delivered_files(spark, data_dir))
+    return store.read_events()
+
+
 def stream_season_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season and game, what the event table holds after the files were loaded as a stream."""
     output_dir = scratch_folder(spark)
@@ -74,6 +83,44 @@ def feature_export(
     return read_features(spark, folder)
 
 
+def named_player_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, wide: bool = True
+) -> DataFrame:
+    """The full features of the players named in ``player_requests``, as CSV and read back."""
+    log, requests = read_log(spark, data_dir), read_table(spark, data_dir, "player_requests")
+    return export_requested(log, requests, output_dir or scratch_folder(spark), wide=wide)
+
+
+def directory_range_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_ranges: int = 2
+) -> DataFrame:
+    """Per slice of the player directory, what an export of it range by range has written."""
+    export = RangeExport(read_log(spark, data_dir), output_dir or scratch_folder(spark))
+    range_rows = export.directory.count() // n_ranges + 1
+    for range_no in range(n_ranges):
+        export.run(range_no * range_rows, (range_no + 1) * range_rows)
+
+    written = read_features(spark, export.csv_folder).groupBy("player_id")
+    written = written.agg(
+        F.count("*").alias("n_rows"),
+        sum_bpm(F.col("bpm_added")).alias("bpm_total"),
+        F.max("r2p_ratio").alias("max_r2p_ratio"),
+    )
+    owned = export.players().join(written, "player_id", "left").drop("player_id", "slice_no")
+    return (
+        export.directory.join(owned.withColumn("is_first", F.lit(True)), "row_pos", "left")
+        .groupBy("slice_no")
+        .agg(
+            F.min("row_pos").alias("first_row_pos"),
+            F.max("row_pos").alias("last_row_pos"),
+            F.count("is_first").alias("n_players"),
+            F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+            F.coalesce(sum_bpm(F.col("bpm_total")), F.lit(0.0)).alias("bpm_total"),
+            F.max("max_r2p_ratio").alias("max_r2p_ratio"),
+        )
+    )
+
+
 def feature_append_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,12 +1,36 @@
 """The feature exports stated plainly in DuckDB SQL, as definitions to test against."""
 
-from courtform.plans.points_sql import POINTS_IN_FULL
+from courtform.plans.players_sql import DIRECTORY_SLICES, PLAYER_DIRECTORY
+from courtform.plans.points_sql import PERFORMANCE_POINTS_WIDE, POINTS_IN_FULL
 
 FEATURE_EXPORT = f"""
 SELECT player_id, game_id, event_num, player_name, total_rest, total_play, r2p_ratio, bpm_added
 FROM ({POINTS_IN_FULL})
 """
 
+NAMED_PLAYER_EXPORT = f"""
+WITH asked AS (
+    SELECT min(request_id) AS request_id, player_id
+    FROM player_requests JOIN ({PLAYER_DIRECTORY}) USING (player_name)
+    GROUP BY player_id
+)
+SELECT * FROM asked JOIN ({PERFORMANCE_POINTS_WIDE}) USING (player_id)
+"""
+
+DIRECTORY_RANGE_EXPORT = f"""
+WITH listed AS ({DIRECTORY_SLICES}),
+owners AS (SELECT player_id, min(slice_no) AS slice_no FROM listed GROUP BY player_id),
+slices AS (
+    SELECT slice_no, min(row_pos) AS first_row_pos, max(row_pos) AS last_row_pos
+    FROM listed GROUP BY slice_no
+)
+SELECT slice_no, first_row_pos, last_row_pos, count(DISTINCT player_id) AS n_players,
+       count(event_num) AS n_rows, coalesce(round(sum(bpm_added), 5), 0) AS bpm_total,
+       max(r2p_ratio) AS max_r2p_ratio
+FROM slices LEFT JOIN owners USING (slice_no) LEFT JOIN ({FEATURE_EXPORT}) USING (player_id)
+GROUP BY slice_no, first_row_pos, last_row_pos
+"""
+
 FEATURE_APPEND_RESUME = f"""
 SELECT player_id, count(*) AS n_rows, count(DISTINCT game_id) AS n_games,
        round(sum(bpm_added), 5) AS bpm_total, max(r2p_ratio) AS max_r2p_ratio

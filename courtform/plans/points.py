@@ -2,16 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtform.jobs.export import features
 from courtform.operators import scoring, timeline
 from courtform.operators.cohorts import assign_cohorts
 from courtform.operators.directory import with_names
-from courtform.operators.points import (
-    build_points,
-    detailed_points,
-    is_sampled,
-    point_values,
-    split_points,
-)
+from courtform.operators.points import build_points, is_sampled, point_values, split_points
 from courtform.schema import CREDITS, POINT_KEY
 from courtform.settings import IN_GAME
 from courtform.sources.tables import read_log
@@ -59,23 +54,7 @@ def performance_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_points_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full feature table: every point with its floor time, credits and score context."""
-    log = read_log(spark, data_dir)
-    return with_names(detailed_points(log), log).select(
-        *POINT_KEY,
-        "player_name",
-        "game_time",
-        "on_floor",
-        "duration",
-        "rest_duration",
-        "play_duration",
-        "total_rest",
-        "total_play",
-        "r2p_ratio",
-        *CREDITS,
-        "margin",
-        "score_multiplier",
-        "bpm_added",
-    )
+    return features(read_log(spark, data_dir), wide=True)
 
 
 def in_game_points(spark: SparkSession, data_dir: str) -> DataFrame:

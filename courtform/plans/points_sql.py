@@ -70,6 +70,10 @@ _IN_GAME_BPM = _CREDITS.format(
     total="total_points_scored", previous=f"lag(tally, 1, 0) OVER ({_GAME})"
 )
 
+IN_GAME_NET_CREDITS = _CREDITS.format(
+    total="total_points_scored - free_throws", previous=f"lag(tally, 1, 0) OVER ({_GAME})"
+)
+
 NET_FREE_THROW_POINTS = f"""
 SELECT player_id, game_id, event_num, net.pts, net.three_made, net.bpm_added,
        plain.pts AS plain_pts, plain.bpm_added AS plain_bpm_added
@@ -97,15 +101,17 @@ SELECT player_id, game_id, event_num, player_name, game_time, on_floor, duration
 FROM ({POINTS_IN_FULL}) JOIN ({SCORE_MARGIN_CONTEXT}) USING (game_id, event_num)
 """
 
+IN_GAME_TIMELINE = f"""
+SELECT player_id, game_id, event_num, game_time,
+       sum(IF(on_floor, 0, game_duration)) OVER ({_GAME})::BIGINT AS total_rest,
+       sum(IF(on_floor, game_duration, 0)) OVER ({_GAME})::BIGINT AS total_play,
+       {RATIO} AS r2p_ratio
+FROM ({FOLLOWED_EVENTS})
+"""
+
 IN_GAME_POINTS = f"""
-WITH totals AS (
-    SELECT player_id, game_id, event_num, game_time,
-           sum(IF(on_floor, 0, game_duration)) OVER ({_GAME})::BIGINT AS total_rest,
-           sum(IF(on_floor, game_duration, 0)) OVER ({_GAME})::BIGINT AS total_play
-    FROM ({FOLLOWED_EVENTS})
-)
-SELECT totals.*, {RATIO} AS r2p_ratio, bpm_added
-FROM totals JOIN ({_IN_GAME_BPM}) USING (player_id, game_id, event_num)
+SELECT totals.*, bpm_added
+FROM ({IN_GAME_TIMELINE}) totals JOIN ({_IN_GAME_BPM}) USING (player_id, game_id, event_num)
 WHERE bpm_added <> 0
 """
 

@@ -43,6 +43,8 @@ class Settings:
         k: The number of cluster centres that summarise a game or a baseline.
         seed: The seed of the k-means++ start.
         repeatable: Cluster from a farthest-first start alone, which any system can reproduce.
+        tie_places: Decimals at which distances are compared in clustering. Within-game ratios
+            often tie exactly, and rounding should not decide such ties. By default all count.
     """
 
     weights: Weights = Weights()
@@ -54,6 +56,7 @@ class Settings:
     k: int = 3
     seed: int = 1
     repeatable: bool = False
+    tie_places: int | None = None
 
     def __post_init__(self) -> None:
         if self.scope not in ("pooled", "game"):

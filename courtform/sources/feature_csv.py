@@ -1,8 +1,10 @@
 """The feature export: performance points as CSV, for regression work in other tools."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from courtform.schema import ddl
+from courtform.schema import CREDITS, POINT_KEY, ddl
 
 FEATURE_TYPES = {
     "player_id": "bigint",
@@ -15,6 +17,20 @@ FEATURE_TYPES = {
     "bpm_added": "double",
 }
 
+WIDE_TYPES = {
+    **dict.fromkeys(POINT_KEY, "bigint"),
+    "player_name": "string",
+    "game_time": "bigint",
+    "on_floor": "boolean",
+    **dict.fromkeys(("duration", "rest_duration", "play_duration"), "bigint"),
+    "total_rest": "bigint",
+    "total_play": "bigint",
+    "r2p_ratio": "double",
+    **dict.fromkeys((*CREDITS, "margin"), "int"),
+    "score_multiplier": "double",
+    "bpm_added": "double",
+}
+
 # Plain CSV in which a name survives as it is: inner quotes are doubled and nothing is trimmed.
 _DIALECT = {
     "header": True,
@@ -28,18 +44,25 @@ _DIALECT = {
 _FILE_ROWS = 2_000_000
 
 
-def write_features(features: DataFrame, folder: str, single_file: bool = False) -> None:
-    """Write features to a new folder.
+def write_features(
+    features: DataFrame,
+    folder: str,
+    single_file: bool = False,
+    types: Mapping[str, str] = FEATURE_TYPES,
+) -> None:
+    """Write the columns in ``types`` to a new folder.
 
     ``single_file`` sends the finished rows through one task, so it suits small exports only.
     """
-    rows = features.select(*FEATURE_TYPES)
+    rows = features.select(*types)
     writer = (rows.repartition(1) if single_file else rows).write
     writer.options(**_DIALECT, maxRecordsPerFile=0 if single_file else _FILE_ROWS).csv(folder)
 
 
-def read_features(spark: SparkSession, folder: str) -> DataFrame:
+def read_features(
+    spark: SparkSession, folder: str, types: Mapping[str, str] = FEATURE_TYPES
+) -> DataFrame:
     """Read an export back, including the batches that were appended to it."""
-    reader = spark.read.schema(ddl(FEATURE_TYPES))
+    reader = spark.read.schema(ddl(types))
     rows = reader.options(**_DIALECT, multiLine=True, recursiveFileLookup=True).csv(folder)
     return rows.fillna({"player_name": ""})

@@ -15,12 +15,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    # All paths come over as one text, "{a,b}", because each call into the JVM is slow.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    if not len(paths):
-        return []
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

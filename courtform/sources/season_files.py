@@ -11,13 +11,17 @@ from courtform.functions.csv_fields import split_fields
 from courtform.functions.numeric import whole_quotient
 from courtform.operators.skew import attach, spread
 from courtform.schema import CSV_COLUMNS_BY_TYPE, CSV_NAMES
+from courtform.sources import files
 from courtform.sources.tables import file_stream
 
 _TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 _SEASON_IN_NAME = r"([0-9]{4}_[0-9]{2})"
 
-# How Spark names the folder of an empty partition value.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NUMBER_COLUMN = CSV_NAMES["event_num"]
+
+# A delivery may say what its files are, in a table that Spark's listing of the files passes over.
+_MANIFEST = "_manifest"
+_MANIFEST_SCHEMA = "delivery string, file_name string, season string"
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -28,9 +32,12 @@ def _located(text: DataFrame) -> DataFrame:
     )
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: str, number_column: str | None = NUMBER_COLUMN
+) -> DataFrame:
     """The headed lines of all files under ``folder``. Large files are read in parallel."""
-    return head_lines(_located(spark.read.options(**_TEXT_OPTIONS).text(folder)))
+    lines = _located(spark.read.options(**_TEXT_OPTIONS).text(folder))
+    return head_lines(lines, folder, number_column)
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -45,24 +52,37 @@ def folder_fingerprint(spark: SparkSession, folder: str) -> str:
     return listing.agg(digest).first()[0] or "empty"
 
 
-def head_lines(lines: DataFrame) -> DataFrame:
+def head_lines(
+    lines: DataFrame, folder: str, number_column: str | None = NUMBER_COLUMN
+) -> DataFrame:
     """Give the lines of whole files their headers: the first line of each file's first split.
 
-    Folders named ``season=...`` and ``file_name=...`` say what a file is. Without them its own name
-    is taken, and the first ``2021_22`` or the like in that name is its season.
+    A file goes by its own name, and its season is that of a folder ``season=...`` or the first
+    ``2021_22`` or the like in its name. A manifest in ``folder`` overrides both. Events are
+    numbered by the column with the header name ``number_column``, or not at all.
     """
     opening = lines.where("split_start = 0").withColumn("order", F.monotonically_increasing_id())
     own_name = _unescape(F.substring_index("file_id", "/", -1))
+    own_season = F.coalesce(_folder_value("season"), F.regexp_extract(own_name, _SEASON_IN_NAME, 1))
     headers = (
         opening.groupBy("file_id")
         .agg(F.min_by("line_text", "order").alias("header"))
-        .withColumn("file_name", F.coalesce(_folder_value("file_name"), own_name))
-        .withColumn(
-            "season",
-            F.coalesce(_folder_value("season"), F.regexp_extract("file_name", _SEASON_IN_NAME, 1)),
+        .withColumn("delivery", _folder_value("delivery"))
+        .join(_manifest(lines.sparkSession, folder), "delivery", "left")
+        .select(
+            "file_id",
+            "header",
+            F.coalesce("file_name", own_name).alias("file_name"),
+            F.coalesce("season", own_season).alias("season"),
         )
     )
-    return attach(lines.drop("split_start"), _with_layout(headers), ["file_id"])
+    return attach(lines.drop("split_start"), _with_layout(headers, number_column), ["file_id"])
+
+
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    if files.list_names(spark, f"{folder}/{_MANIFEST}"):
+        return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}/files")
+    return spark.createDataFrame([], _MANIFEST_SCHEMA).limit(0)
 
 
 def _unescape(text: Column) -> Column:
@@ -70,18 +90,19 @@ def _unescape(text: Column) -> Column:
 
 
 def _folder_value(name: str) -> Column:
-    folder = F.regexp_substr(_unescape(F.col("file_id")), F.lit(f"(?<=/{name}=)[^/]+(?=/)"))
-    return F.when(folder == _EMPTY_PARTITION, "").otherwise(_unescape(folder))
+    path = _unescape(F.col("file_id"))
+    return _unescape(F.regexp_substr(path, F.lit(f"(?<=/{name}=)[^/]+(?=/)")))
 
 
-def _with_layout(headers: DataFrame) -> DataFrame:
-    """Add ``width`` and, as ``bigint_at`` and so on, where each type's columns stand, or -1."""
+def _with_layout(headers: DataFrame, number_column: str | None) -> DataFrame:
+    """Add ``width`` and, as ``bigint_at`` and so on, where each type's columns stand, if at all."""
 
     def position(name: Column) -> Column:
         return (F.array_position("names", name) - 1).cast("int")
 
+    wanted = CSV_NAMES | {"event_num": number_column}
     positions = {
-        f"{sql_type}_at": F.transform(F.lit([CSV_NAMES[column] for column in columns]), position)
+        f"{sql_type}_at": F.transform(F.lit([wanted[column] for column in columns]), position)
         for sql_type, columns in CSV_COLUMNS_BY_TYPE.items()
     }
     named = headers.withColumn("names", split_fields(F.col("header")))
@@ -95,26 +116,37 @@ def _archive_headers(archive: DataFrame) -> DataFrame:
 
 
 def read_archive(archive: DataFrame) -> DataFrame:
-    """The headed lines of the archive, in which a file's lowest ``line_no`` is its header."""
-    headers = _with_layout(_archive_headers(archive))
-    return attach(archive, headers, ["file_name"]).withColumn("file_id", F.col("file_name"))
+    """The headed lines of the archive, in which a file's lowest ``line_no`` is its header.
+
+    A byte-order mark before the header is dropped, as it is when the file itself is read.
+    """
+    unmarked = F.regexp_replace("header", r"\A\uFEFF", "")
+    headers = _with_layout(_archive_headers(archive).withColumn("header", unmarked), NUMBER_COLUMN)
+    line_text = F.expr("IF(line_no = header_no, header, line_text)")
+    lines = attach(archive, headers, ["file_name"])
+    return lines.withColumns({"file_id": F.col("file_name"), "line_text": line_text})
 
 
 def unpack_archive(archive: DataFrame, folder: str, part_lines: int = 1 << 19) -> None:
     """Restore the archived files under the new ``folder``, to replay their delivery.
 
-    A long file becomes several parts, each with the header, so that no task writes a whole one.
+    Names are data, and may be too long or mean something to a file system. So folders are named by
+    a hash, and a manifest keeps the names. A long file becomes several parts, each with the header,
+    so that no task writes a whole one.
     """
-    part = ["season", "file_name", "part"]
+    delivery = F.sha2(F.to_json(F.struct("file_name", "season")), 224).alias("delivery")
+    part = ["file_name", "season", "part"]
     lines = attach(archive, _archive_headers(archive), ["file_name"])
     lines = spread(lines.withColumn("part", whole_quotient(F.col("line_no"), part_lines)), *part)
     opens_part = F.row_number().over(Window.partitionBy(*part).orderBy("line_no")) == 1
     header = F.when(opens_part & (F.col("line_no") > F.col("header_no")), F.col("header"))
     (
-        lines.withColumn("value", F.concat_ws("\r\n", header, "line_text"))
-        .sortWithinPartitions(*part, "line_no")
-        .select(*part, "value")
-        .write.partitionBy(*part)
+        lines.withColumns({"delivery": delivery, "value": F.concat_ws("\r\n", header, "line_text")})
+        .sortWithinPartitions("delivery", "part", "line_no")
+        .select("delivery", "part", "value")
+        .write.partitionBy("delivery", "part")
         .options(lineSep="\r\n", maxRecordsPerFile=0)
         .text(folder)
     )
+    names = archive.select("file_name", "season").distinct()
+    names.select(delivery, "*").write.parquet(f"{folder}/{_MANIFEST}/files")

@@ -5,7 +5,9 @@ stores too. Readers see marked writes only, so a stopped write is as if it had n
 is ever changed or deleted. A table takes one writer at a time.
 """
 
+import hashlib
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,20 @@ from courtform import limits
 from courtform.sources import files
 
 
+def tag_of(*origins: object) -> str:
+    """A tag that stands for whatever a write was made from."""
+    return hashlib.sha256(repr(origins).encode()).hexdigest()[:32]
+
+
+def insist_on_settings(spark: SparkSession, folder: str, settings: object) -> None:
+    """Note the settings under which ``folder`` is filled, or fail if it was filled under others."""
+    noted = files.list_names(spark, f"{folder}/_settings")
+    if not noted:
+        files.create_marker(spark, f"{folder}/_settings/{tag_of(settings)}")
+    elif noted != [tag_of(settings)]:
+        raise ValueError(f"{folder} was made under other settings than {settings}")
+
+
 class Write(NamedTuple):
     """A finished write. Its marker's name is these fields, joined by dots."""
 
@@ -31,11 +47,23 @@ class StoredTable:
 
     A write may carry a ``tag`` that says what it was made from, such as a micro-batch. It is
     skipped if the latest write has the same tag, which makes repeating it after a stop harmless.
+
+    Args:
+        order: Columns of which each file holds one range, so that a filter on them skips files.
+        split_by: SQL for the name of the subfolder that a row goes to. This needs the ``schema``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        order: Sequence[str] = (),
+        split_by: str | None = None,
+        schema: str | None = None,
+    ):
         self.spark = spark
         self.path = path
+        self._order, self._split_by, self._schema = order, split_by, schema
 
     @property
     def exists(self) -> bool:
@@ -99,7 +127,10 @@ class StoredTable:
         return writes
 
     def _scan(self, writes: list[Write], part: str) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.path}/data/{w.folder}/{part}" for w in writes))
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        if self._schema and part == "rows":
+            reader = reader.schema(f"{self._schema}, write_no int")
+        return reader.parquet(*(f"{self.path}/data/{write.folder}/{part}" for write in writes))
 
     def _keys(self, writes: list[Write]) -> DataFrame | None:
         replacements = [write for write in writes if write.mode == "replace"]
@@ -126,10 +157,13 @@ class StoredTable:
     ) -> None:
         number = max((write.number + 1 for write in self._writes()), default=0)
         folder = uuid.uuid4().hex
-        for part, content in (("keys", keys), ("rows", rows)):
+        if self._order:
+            rows = rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+        subfolders = {"part": F.expr(self._split_by)} if self._split_by else {}
+        for part, content, split in (("keys", keys, {}), ("rows", rows, subfolders)):
             if content is not None:
-                numbered = content.withColumn("write_no", F.lit(number))
-                numbered.write.parquet(f"{self.path}/data/{folder}/{part}")
+                numbered = content.withColumns({"write_no": F.lit(number), **split})
+                numbered.write.parquet(f"{self.path}/data/{folder}/{part}", partitionBy=list(split))
         first = number if supersedes_from is None else supersedes_from
         mode = "append" if keys is None else "replace"
         marker = f"{number:010d}.{first}.{times_folded}.{mode}.{folder}.{tag or 'untagged'}"

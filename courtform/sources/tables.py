@@ -12,6 +12,7 @@ SCHEMAS = {
     "play_by_play": ddl(EVENT_TYPES),
     "event_revisions": ddl(REVISION_TYPES),
     "season_lines": "file_name string, line_no bigint, season string, line_text string",
+    "game_teams": "game_id bigint, home_team_id bigint, away_team_id bigint",
     "player_requests": "request_id bigint, player_name string",
     "game_requests": "request_id bigint, game_id bigint",
     "weight_sets": ddl(

@@ -1,6 +1,7 @@
 """Run a stream's micro-batches into stored tables, exactly once."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,21 +18,25 @@ def start(
     """Call ``handle(batch, tag)`` for each micro-batch, with progress kept under ``output_dir``.
 
     After a stop Spark repeats the unfinished batch under the same tag. A stored table skips a
-    write whose tag it already has, so the repeat does only what was left undone.
+    write whose tag it already has, so the repeat does only what was left undone. Tags name the
+    query too, because batches are numbered from 0 again if the progress is lost.
 
     With ``every``, such as ``"30 seconds"``, the query keeps running. Without, it works through
     what has arrived and ends.
     """
+    query_id = Future()
 
     def run_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            handle(batch, f"batch-{number}")
+            handle(batch, f"{query_id.result()}-batch-{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output_dir}/progress")
         .foreachBatch(run_batch)
         .trigger(**trigger)
         .start()
     )
+    query_id.set_result(query.id)
+    return query

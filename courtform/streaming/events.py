@@ -34,13 +34,13 @@ def _restate_games(
 
     A late event can change everything after it in its game. So each batch joins the table ``seen``,
     and the games that it touches are derived again from there. The history thus lies in Parquet,
-    where a batch skips all other games, rather than in a state store that could never shrink.
+    by ranges of games so that a batch skips the others, and not in a state store that only grows.
     """
-    seen = StoredTable(events.sparkSession, f"{output_dir}/seen")
+    seen = StoredTable(events.sparkSession, f"{output_dir}/seen", order=EVENT_KEY)
     results = StoredTable(events.sparkSession, f"{output_dir}/{table}")
 
     def restate(batch: DataFrame, tag: str) -> None:
-        seen.append(batch.sortWithinPartitions("game_id"), tag)
+        seen.append(batch, tag)
         games = pin(batch.select("game_id").distinct())
         results.replace(games, derive(only_games(seen.read(), games)), tag)
 

@@ -14,12 +14,13 @@ def follow_season_files(
     output_dir: str,
     every: str | None = None,
     files_per_batch: int = 1000,
+    number_column: str = season_files.NUMBER_COLUMN,
 ) -> StreamingQuery:
     """Append each new file to the ``SeasonStore`` at ``output_dir``. Files must land whole."""
     store = SeasonStore(spark, output_dir)
 
     def load(batch: DataFrame, tag: str) -> None:
-        store.add(season_files.head_lines(batch), tag)
+        store.add(season_files.head_lines(batch, csv_folder, number_column), tag)
 
     lines = season_files.stream_folder(spark, csv_folder, files_per_batch)
     return batches.start(lines, output_dir, load, every)

@@ -176,15 +176,19 @@ def fields_of(line: str) -> list[str]:
     return [field.replace("\0", "\r") for field in fields]
 
 
-def judge_lines(archive: list[dict]) -> tuple[list[dict], list[dict]]:
+def header_names(header: dict) -> list[str]:
+    return fields_of(header["line_text"].removeprefix("\ufeff"))
+
+
+def judge_lines(archive: list[dict], numbered: bool = True) -> tuple[list[dict], list[dict]]:
     """The accepted events and the rejected lines of archived season files."""
     events, rejected = [], []
     for lines in grouped(archive, "file_name").values():
         header, *records = sorted(lines, key=lambda line: line["line_no"])
-        names = fields_of(header["line_text"])
+        names = header_names(header)
         for record in records:
             origin = {"file_name": record["file_name"], "season": record["season"]}
-            verdict = _judge(names, fields_of(record["line_text"]))
+            verdict = _judge(names, fields_of(record["line_text"]), numbered)
             if isinstance(verdict, dict):
                 events.append(origin | verdict)
             else:
@@ -192,10 +196,10 @@ def judge_lines(archive: list[dict]) -> tuple[list[dict], list[dict]]:
     return events, rejected
 
 
-def _judge(names: list[str], fields: list[str]) -> dict | str:
+def _judge(names: list[str], fields: list[str], numbered: bool) -> dict | str:
     if len(fields) != len(names):
         return "wrong_width"
-    texts = dict(zip(names, fields))
+    texts = dict(zip(names, fields)) | ({} if numbered else {"EVENT_NUM": "0"})
     try:
         row = {c: _typed(texts.get(name, ""), EVENT_TYPES[c]) for c, name in CSV_NAMES.items()}
     except ValueError:

@@ -26,11 +26,11 @@ TIGHT_LIMITS = {
     "GAME_ROWS": 15,
     "GAME_STRETCHES": 4,
     "CAREER_GAMES": 20,
+    "CAREER_ROWS": 300,
     "ROLLING_GAMES": 7,
     "BROADCAST_BYTES": 0,
     "FILTER_GAMES": 2,
     "FOLD_WRITES": 2,
-    "FIT_POINTS": 60,
 }
 
 

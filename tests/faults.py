@@ -1,4 +1,4 @@
-"""Stop a job at the worst moment: when its data is written but not yet marked as finished."""
+"""Run jobs under unusual conditions: other Spark settings, or a stop at the worst moment."""
 
 from contextlib import contextmanager
 from unittest import mock
@@ -8,6 +8,17 @@ import pytest
 from courtform.sources import files
 
 
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def stop_before_writing(table: str):
     """The job in the block fails just before a write to the stored table ``table`` would count."""

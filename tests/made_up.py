@@ -176,6 +176,10 @@ def _messy_season_lines(rng: random.Random, log: list[dict]) -> list[dict]:
         ("header_only.csv", "2023_24"): plain[:1],
         ("lower_case.csv", "2023_24"): ["game_id,event_num,time,time", "1,2,3,3"],
         ("", "2023_24"): ["", "", "1"],
+        ("a._COPYING_", "b._COPYING_"): season_file([event(906, 1, 5)]),
+        ("n" * 250, "s" * 300): season_file([event(907, 1, 5)]),
+        ("marked.csv", "2023_24"): ["\ufeffGAME_ID,EVENT_NUM,TIME", "908,1,5"] * 2,
+        ("unnumbered.csv", "2023_24"): ["GAME_ID,TIME", "905,5", "909,7", "909,7", "909,3"],
     }
     return [
         {"file_name": name, "line_no": 3 + 2 * number, "season": season, "line_text": line}
@@ -193,6 +197,11 @@ def write_messy_tables(data_dir: Path) -> None:
     deliver(data_dir, "play_by_play", log[1::2])
     deliver(data_dir, "event_revisions", _messy_revisions(rng, log))
     deliver(data_dir, "season_lines", _messy_season_lines(rng, log))
+    schedule = [
+        {"game_id": game_id, "home_team_id": game_id % 2, "away_team_id": game_id % 3 or None}
+        for game_id in [*far_apart, *range(1, 30), 1, 404]
+    ]
+    deliver(data_dir, "game_teams", schedule)
     deliver(
         data_dir,
         "player_requests",

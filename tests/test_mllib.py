@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 
 import pytest
 
@@ -56,3 +57,22 @@ def test_league_line_is_trained_on_one_side_and_measured_on_both(messy):
         assert row["intercept"] + row["slope"] * mean_ratio == pytest.approx(mean_value)
         assert row["n_points"] == len(pairs)
         assert row["rmse"] == pytest.approx(math.sqrt(bf.mean_or_none(errors)))
+        spread = statistics.pvariance([value for _, value in pairs])
+        assert row["r2"] == pytest.approx(1 - bf.mean_or_none(errors) / spread, abs=1e-9)
+
+
+def test_a_planted_line_is_recovered_with_its_known_r_squared(spark):
+    pairs = [(float(x), 1.0 + 2 * x + noise) for x in (-1, 1) for noise in (-1, 1)]
+    points = points_at(spark, pairs * 5).selectExpr("*", "'train' AS split_name")
+    model = mllib.fit_elastic_net(points, penalty=0)
+    line = mllib.measure_line(model, points, "split_name").first()
+    assert (line.slope, line.intercept, line.rmse, line.r2) == pytest.approx((2, 1, 1, 0.8))
+
+
+def test_the_league_curve_reaches_a_planted_optimum(spark):
+    rows = [(1, x, n, 10.0 * x + n % 2, 1.0) for x in range(6) for n in range(400)]
+    schema = "player_id long, game_id long, event_num long, r2p_ratio double, bpm_added double"
+    curve = long_run.league_cost_curve(spark.createDataFrame(rows, schema), ks=[3, 6, 12])
+    least_per_point = {3: 25.25, 6: 0.25, 12: 0}
+    for row in curve.collect():
+        assert row.sq_cost == pytest.approx(least_per_point[row.k] * len(rows), rel=0.1)

@@ -5,11 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from courtform import limits
 from courtform.functions import geometry
 from courtform.functions.huber import huber_line
 from courtform.functions.kmeans import kmeans
-from courtform.operators import long_run, similarity
+from courtform.operators import grouped_kmeans, long_run, similarity
 from courtform.operators.grouped_kmeans import fit_groups
 from tests import brute_force as bf
 from tests.compare import assert_same_rows, rows_of
@@ -58,9 +57,8 @@ def test_a_fit_depends_on_neither_point_order_nor_the_rest_of_the_batch(spark):
     assert apart == together[::7]
 
 
-def test_large_groups_settle_even_from_a_grid_with_fewer_cells_than_centres(spark, monkeypatch):
-    monkeypatch.setattr(limits, "FIT_POINTS", 10)
-    monkeypatch.setattr(limits, "GRID_CELLS", 1)
+def test_groups_settle_even_from_a_grid_with_fewer_cells_than_centres(spark, monkeypatch):
+    monkeypatch.setattr(grouped_kmeans, "GRID_CELLS", {"r2p": 1, "bpm": 1})
     rng = random.Random(4)
     groups = {
         "blobs": [(rng.gauss(x, 0.1), 1.0) for x in (0, 5, 9, 14) for _ in range(30)],

@@ -2,31 +2,22 @@
 
 import re
 from collections import Counter
-from contextlib import contextmanager
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform import limits
-from courtform.operators import consistency, pooling
+from courtform.operators import consistency, pooling, scoring, timeline
 from courtform.operators.events import only_games, sequenced_events
 from courtform.operators.ordering import with_offsets
 from courtform.operators.scoring import career_games
-from courtform.operators.skew import attach
+from courtform.operators.skew import attach, partition_count
 from courtform.sources.scratch import pin
 from courtform.sources.tables import read_log
-
-
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
+from tests.faults import configured
+from tests.made_up import event, frame
 
 
 def executed_plan(result: DataFrame) -> str:
@@ -78,19 +69,56 @@ def test_a_hot_key_is_numbered_across_many_tasks(spark):
     assert all(row.number == row.id // (100 if row.key else 2) for row in numbered.collect())
 
 
-def test_an_oversized_game_is_put_in_order_across_many_tasks(spark):
+@pytest.mark.parametrize(
+    "clock",
+    ["id div 10", "IF(id = 32767, 1000000000000, id div 10)", "7L"],
+    ids=["even", "one wild", "stuck"],
+)
+def test_an_oversized_game_is_put_in_order_across_many_tasks_whatever_its_clock(spark, clock):
     n_events = 2 * limits.GAME_ROWS
-    log = pin(spark.range(n_events).selectExpr("1 game_id", "id event_num", "id div 10 game_time"))
+    log = pin(spark.range(n_events).selectExpr("1 game_id", "id event_num", f"{clock} game_time"))
     seldom = F.when(F.col("event_num") % 1000 == 0, F.col("event_num"))
     events = sequenced_events(log, previous={"last_thousand": seldom})
     rows = events.withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in rows).values()) < n_events / 4
+    clocks = {row.event_num: row.game_time for row in rows}
     for row in rows:
         assert row.position == row.event_num + 1
-        assert row.next_time == (row.position // 10 if row.position < n_events else None)
+        assert row.next_time == clocks.get(row.event_num + 1)
         assert row.last_thousand == ((row.event_num - 1) // 1000 * 1000 if row.event_num else None)
 
 
+def test_a_players_share_of_an_oversized_game_is_pooled_in_parts(spark, tight_limits):
+    log = frame(spark, [event(1, number, number, lead=7, floor=[7]) for number in range(1500)])
+    [career] = pooling.in_blocks(career_games(log)).collect()
+    assert career.n_parts == 1500 // limits.CAREER_ROWS
+    rows = timeline.pooled_timeline(log).collect()
+    assert sorted(row.total_play for row in rows) == [*range(1, 1500), 1499]
+
+
+def test_unless_configured_partitions_follow_the_input_bytes(spark, realistic, monkeypatch):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    log = read_log(session, realistic.data_dir)
+    assert partition_count(log) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(limits, "PARTITION_BYTES", 100)
+    assert partition_count(log.union(log)) >= 2 * partition_count(log) - 1 > 500
+
+
+def test_the_report_scans_the_log_three_times(spark, realistic):
+    with mock.patch.object(scoring, "pin", wraps=pin) as pinned:
+        report = consistency.report(read_log(spark, realistic.data_dir))
+    plans = map(executed_plan, [report, *(call.args[0] for call in pinned.call_args_list)])
+    assert len(re.findall(r"FileScan parquet \[game_id#\d+L,event_num", "".join(plans))) == 3
+
+
+def test_one_old_game_among_many_recent_ones_is_scanned_by_itself(spark, realistic):
+    games = spark.range(10**6, 10**6 + 3000).union(spark.range(5, 6)).toDF("game_id")
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        plan = executed_plan(only_games(read_log(spark, realistic.data_dir), games))
+    assert "LessThanOrEqual(game_id,5)),And(GreaterThanOrEqual(game_id,1000000)" in plan
+
+
 def test_a_few_games_are_picked_in_the_scan(spark, realistic):
     games = spark.range(3).toDF("game_id")
     plan = executed_plan(only_games(read_log(spark, realistic.data_dir), games))

@@ -5,16 +5,21 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from courtform.jobs.export import BatchedExport
+from courtform.jobs.baselines import save_baselines
+from courtform.jobs.export import BatchedExport, RangeExport
+from courtform.jobs.refresh import PointsTable, ReportTable
 from courtform.plans.files import feature_export
+from courtform.settings import IN_GAME, Settings, Weights
 from courtform.sources import files
 from courtform.sources.feature_csv import FEATURE_TYPES, read_features
 from courtform.sources.scratch import scratch_folder, scratch_scope
 from courtform.sources.stored import StoredTable
 from courtform.sources.tables import read_log
 from tests.compare import assert_same_rows
-from tests.faults import stop_before_writing
+from tests.faults import configured, stop_before_writing
+from tests.made_up import event, frame
 
 
 @pytest.fixture
@@ -71,6 +76,45 @@ def test_runs_of_changes_are_folded_without_changing_the_table(spark, table, tig
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_an_ordered_table_keeps_each_key_in_one_file_through_folds(spark, tmp_path, tight_limits):
+    table = StoredTable(spark, f"{tmp_path}/ordered", order=["key"])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.overwrite(words(spark))
+        for word in ("early", "late"):
+            table.append(words(spark, *((key * 37 % 100, word) for key in range(100))))
+    placed = table.read().select("key", F.input_file_name().alias("file")).distinct().collect()
+    assert len(placed) == 100 and len({row.file for row in placed}) == 8
+
+
+@pytest.mark.parametrize(
+    "use",
+    [
+        save_baselines,
+        lambda log, folder, settings: ReportTable(log.sparkSession, folder, settings),
+        lambda log, folder, settings: PointsTable(log.sparkSession, folder, settings),
+        lambda log, path, settings: BatchedExport(log.sparkSession, path).run(log, 1, 0, settings),
+        RangeExport,
+    ],
+    ids=["baselines", "report", "points", "batches", "ranges"],
+)
+def test_a_store_refuses_other_settings_than_it_was_made_with(spark, tmp_path, use):
+    log = frame(spark, [event(1, 1, 0, lead=7, rebound_player_id=7)])
+    use(log, str(tmp_path), IN_GAME)
+    use(log, str(tmp_path), IN_GAME)
+    with pytest.raises(ValueError, match="other settings"):
+        use(log, str(tmp_path), Settings(scope="game", weights=Weights(pts=1.0)))
+
+
+def test_ranges_exported_again_or_overlapping_double_no_player(spark, tmp_path):
+    rows = [event(game, n, 0, lead=n, rebound_player_id=n) for game in (1, 2) for n in range(4)]
+    export = RangeExport(frame(spark, rows), str(tmp_path), IN_GAME)
+    export.run(3, 5)
+    assert [row.player_id for row in read_features(spark, export.csv_folder).collect()] == [2, 2]
+    export.run(3, 5)
+    export.run(0, 99)
+    assert read_features(spark, export.csv_folder).count() == len(rows)
+
+
 def test_a_scratch_scope_removes_its_own_folders_only(spark):
     outside = scratch_folder(spark)
     with scratch_scope():
