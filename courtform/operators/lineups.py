@@ -1,26 +1,30 @@
 """Five-player units: how they fared, how varied their members are, and which ones to try."""
 
-from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.functions import geometry
+from courtform.functions.numeric import BPM_PLACES, array_total
 from courtform.functions.players import UNIT_MEMBERS, is_unit, sides, unit_columns
 from courtform.operators.events import events_with_margin
 from courtform.operators.skew import attach, spread
 from courtform.schema import HOME, LINEUP
 
 UNIT_SIZE = len(UNIT_MEMBERS)
+
+# The phases of rest that a lineup should cover, as shares of the time that was spent on the bench.
+PHASES = tuple(seat / (UNIT_SIZE + 1) for seat in range(1, UNIT_SIZE + 1))
+
 _SEAT_PAIRS = list(combinations(range(UNIT_SIZE), 2))
-_ROSTER = ("first_game_id", "side", "roster", "roster_games")
+_ROSTER = ("team_id", "season")
 _RECORD = ("floor_time", "plus_minus")
 
 
-def unit_totals(log: DataFrame) -> DataFrame:
-    """The appearances, games, floor time and plus/minus of every unit, home or away."""
-    matchups = (
+def matchups(log: DataFrame) -> DataFrame:
+    """Per game and ten lineup slots: their events, floor time and ``swing`` of the home margin."""
+    return (
         events_with_margin(log, *LINEUP)
         .groupBy("game_id", *LINEUP)
         .agg(
@@ -29,8 +33,13 @@ def unit_totals(log: DataFrame) -> DataFrame:
             F.expr("sum(coalesce(margin, 0) - coalesce(previous_margin, 0)) AS swing"),
         )
     )
+
+
+def unit_totals(log: DataFrame) -> DataFrame:
+    """The appearances, games, floor time and plus/minus of every unit, home or away."""
     return (
-        matchups.select("*", sides())
+        matchups(log)
+        .select("*", sides())
         .where(is_unit())
         .groupBy(*unit_columns(F.col("members")))
         .agg(
@@ -66,116 +75,82 @@ def diversity(units: DataFrame, cores: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def rosters(log: DataFrame) -> DataFrame:
-    """Each distinct ``roster``: the players that one side sent onto the floor in one game.
-
-    The log names no teams, so a roster is known by the first game and side that fielded it.
-    """
-    side = F.when(F.col("slot") < len(HOME), "home").otherwise("away")
-    return (
-        log.select("game_id", F.posexplode(F.array(*LINEUP)).alias("slot", "player_id"))
-        .select("game_id", side.alias("side"), "player_id")
-        .dropna()
-        .distinct()
-        .groupBy("game_id", "side")
-        .agg(F.sort_array(F.collect_list("player_id")).alias("roster"))
-        .groupBy("roster")
-        .agg(F.min(F.struct("game_id", "side")).alias("first"), F.count("*").alias("roster_games"))
-        .selectExpr("first.game_id AS first_game_id", "first.side", "roster", "roster_games")
-    )
+def rosters(log: DataFrame, game_teams: DataFrame) -> DataFrame:
+    """Each ``player_id`` whom a ``team_id`` sent onto the floor in a ``season``."""
+    slots = log.select("game_id", "season", F.posexplode(F.array(*LINEUP)).alias("slot", "id"))
+    fielded = slots.selectExpr("game_id", "season", f"slot < {len(HOME)} AS at_home", "id")
+    team_id = "IF(at_home, home_team_id, away_team_id) AS team_id"
+    on_teams = fielded.distinct().join(game_teams.distinct(), "game_id")
+    return on_teams.selectExpr(team_id, "season", "id AS player_id").dropna().distinct()
 
 
-def propose(
-    squads: DataFrame, cores: DataFrame, units: DataFrame, proposals: int = 3, k: int = 3
-) -> DataFrame:
-    """The most diverse lineups of each roster in ``squads``, with their record if they have played.
+def phase_values(cores: DataFrame) -> DataFrame:
+    """What each player adds per game in each ``phase`` of rest, as whole units of the last decimal.
 
-    Players complement each other when their core clusters lie far apart: they add different value
-    at different states of rest. Lineups are therefore ranked by ``diversity``, to nine decimals,
-    and then by their ids. The search is exact. A roster needs five members who have all k core
-    clusters.
+    A ratio r becomes the share r / (1 + r), which lies between 0 and 1 for starters and reserves
+    alike. A core cluster counts by its value per game, times the square of its nearness to the
+    phase on that scale. A phase in which a player does harm is worth nothing.
     """
-    lineups = _search(_by_reach(squads, _full_cores(cores, k), k), proposals)
-    roster = Window.partitionBy("first_game_id", "side")
-    best_first = roster.orderBy(F.rint(F.col("diversity") * 1e9).desc(), "members")
-    best = (
-        lineups.withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= proposals)
-        .select(
-            *_ROSTER, "place", *unit_columns(F.col("members")), "diversity", "closest_pair_distance"
-        )
+
+    def worth(core: Column) -> Column:
+        nearness = 1 - F.abs(core.r2p / (1 + core.r2p) - F.col("share"))
+        return core.bpm * core.n_points / F.col("n_games") * nearness * nearness
+
+    value = F.greatest(array_total(F.transform("clusters", worth)), F.lit(0.0))
+    phases = cores.select("*", F.posexplode(F.lit(list(PHASES))).alias("phase", "share"))
+    return phases.select(
+        "player_id", "phase", F.rint(value * 10**BPM_PLACES).cast("bigint").alias("value")
     )
-    played = attach(best, units.select(*UNIT_MEMBERS, *_RECORD), UNIT_MEMBERS, "left")
-    return played.select(*best.columns, *_RECORD).fillna(0, _RECORD)
 
 
-def _by_reach(squads: DataFrame, cores: DataFrame, k: int) -> DataFrame:
-    """List each roster's ``ids`` by falling ``reach``: the distance from a middling member.
+def propose(squads: DataFrame, cores: DataFrame, units: DataFrame, proposals: int = 3) -> DataFrame:
+    """The lineups of each of the ``rosters`` that cover the phases of rest best, with their record.
+
+    Each member takes one phase, as listed in ``by_phase``, and ``coverage`` is the sum of their
+    ``phase_values``. So five who produce at different times beat five who peak together, and those
+    beat anyone idle. Ties go to the smaller ids. A roster needs five members who have ``cores``.
 
-    ``gaps[j][i]`` is the distance between member j and an earlier member i. A roster is one side
-    of one game, so this table is small.
+    The search is exact, and its size does not depend on the roster's. Whoever is outranked in a
+    phase by ``UNIT_SIZE - 1 + proposals`` others could be replaced there by enough of them, so
+    only the leaders of each phase are combined.
     """
-    seats = squads.withColumn("player_id", F.explode("roster"))
-    pools = (
-        spread(attach(seats, cores, ["player_id"]), "first_game_id", "side")
+    values = attach(squads, phase_values(cores), ["player_id"])
+    in_phase = Window.partitionBy(*_ROSTER, "phase").orderBy(F.desc("value"), "player_id")
+    leaders = (
+        values.withColumn("rank", F.row_number().over(in_phase))
+        .where(F.col("rank") <= UNIT_SIZE - 1 + proposals)
         .groupBy(*_ROSTER)
-        .agg(F.collect_list(F.struct(F.col("core")[k - 1], "core", "player_id")).alias("pool"))
-        .where(F.size("pool") >= UNIT_SIZE)
+        .agg(F.collect_list(F.struct("phase", "player_id", "value")).alias("leaders"))
     )
-    middling = F.get(F.sort_array("pool"), F.shiftright(F.size("pool"), 1)).core
-    reach = geometry.matching_sql("member.core", "middling", k)
-    measured = F.expr(
-        f"transform(pool, member -> struct({reach} AS reach, member.player_id, member.core))"
-    )
-    gap = geometry.matching_sql("earlier.core", "member.core", k)
-    to_earlier = f"transform(slice(pool, 1, j), earlier -> {gap})"
-    return (
-        pools.withColumn("middling", middling)
-        .withColumn("pool", F.sort_array(measured, asc=False))
-        .selectExpr(
+    best_first = Window.partitionBy(*_ROSTER).orderBy("best.shortfall", "members")
+    best = (
+        _assignments(spread(leaders, *_ROSTER))
+        .groupBy(*_ROSTER, F.sort_array("by_phase").alias("members"))
+        .agg(F.expr("min(struct(-value AS shortfall, by_phase)) AS best"))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= proposals)
+        .select(
             *_ROSTER,
-            "pool.player_id AS ids",
-            "pool.reach",
-            f"transform(pool, (member, j) -> {to_earlier}) AS gaps",
+            "place",
+            *unit_columns(F.col("members")),
+            "best.by_phase",
+            (-F.col("best.shortfall") / 10**BPM_PLACES).alias("coverage"),
         )
     )
+    played = best.join(units.select(*UNIT_MEMBERS, *_RECORD), list(UNIT_MEMBERS), "left")
+    return played.select(*best.columns, *_RECORD).fillna(0, _RECORD)
 
 
-def _gaps_sql(seats: Sequence[int | str]) -> list[str]:
-    return [f"gaps[{later}][{earlier}]" for earlier, later in combinations(seats, 2)]
-
-
-def _search(pools: DataFrame, proposals: int) -> DataFrame:
-    """Branch and bound: the lineups that may be among the best, as ``members`` with their scores.
-
-    The first four members, with each other one in turn, set a ``bar``: a total distance that enough
-    lineups reach. Lineups then grow a seat at a time. Two members are never farther apart than
-    their reaches together, which caps what the open seats can add. A partial lineup that cannot
-    reach the bar is not grown.
-    """
-    last = UNIT_SIZE - 1
-    trial = " + ".join(_gaps_sql([*range(last), "extra"]))
-    trials = F.expr(f"transform(sequence({last}, size(ids) - 1), extra -> {trial})")
-    bar = F.coalesce(F.get(F.sort_array(trials, asc=False), proposals - 1), F.lit(0.0))
-    partial = pools.withColumn("bar", bar * (1 - 1e-9) - 1e-7)
-
-    seats = []
-    for still_open in range(UNIT_SIZE, 0, -1):
-        seat = f"seat_{len(seats)}"
-        choices = f"sequence({seats[-1] if seats else -1} + 1, size(ids) - {still_open})"
-        ceiling = [
-            *_gaps_sql(seats),
-            *(f"{still_open} * reach[{taken}]" for taken in seats),
-            *(f"{last} * reach[{seat} + {later}]" for later in range(still_open)),
-        ]
-        partial = partial.selectExpr("*", f"explode({choices}) AS {seat}")
-        partial = partial.where(f"{' + '.join(ceiling)} >= bar")
-        seats.append(seat)
-
-    gaps = _gaps_sql(seats)
-    return partial.selectExpr(
-        *_ROSTER,
-        f"sort_array(array({', '.join(f'ids[{seat}]' for seat in seats)})) AS members",
-        f"({' + '.join(gaps)}) / {len(gaps)} AS diversity",
-        f"least({', '.join(gaps)}) AS closest_pair_distance",
-    )
+def _assignments(leaders: DataFrame) -> DataFrame:
+    """Every way to give each phase a different one of its leaders, with the total ``value``."""
+    options = (f"filter(leaders, one -> one.phase = {n}) AS options_{n}" for n in range(UNIT_SIZE))
+    rows = leaders.selectExpr(*_ROSTER, *options, "array()::array<bigint> AS by_phase", "0L value")
+    for phase in range(UNIT_SIZE):
+        rows = (
+            rows.withColumn("pick", F.explode(f"options_{phase}"))
+            .where("NOT array_contains(by_phase, pick.player_id)")
+            .withColumn("by_phase", F.array_append("by_phase", F.col("pick.player_id")))
+            .withColumn("value", F.col("value") + F.col("pick.value"))
+            .drop("pick")
+        )
+    return rows

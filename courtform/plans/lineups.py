@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtform.operators import lineups
 from courtform.operators.long_run import core_fits
+from courtform.operators.plus_minus import adjusted_ratings
 from courtform.operators.points import build_points
-from courtform.sources.tables import read_log
+from courtform.sources.tables import read_log, read_table
 
 
 def lineup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,12 @@ def lineup_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineup_optimisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per roster, the three lineups whose members' core clusters complement each other best."""
+    """Per team and season, the three lineups whose members add most at different phases of rest."""
     log = read_log(spark, data_dir)
-    cores = core_fits(build_points(log))
-    return lineups.propose(lineups.rosters(log), cores, lineups.unit_totals(log))
+    squads = lineups.rosters(log, read_table(spark, data_dir, "game_teams"))
+    return lineups.propose(squads, core_fits(build_points(log)), lineups.unit_totals(log))
+
+
+def adjusted_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's effect on the margin per 48 minutes, allowing for teammates and opponents."""
+    return adjusted_ratings(read_log(spark, data_dir))

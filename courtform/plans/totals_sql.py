@@ -4,6 +4,8 @@ from courtform.plans.events_sql import DISTINCT_EVENTS, ROLE_LIST, SCORE_MARGIN_
 from courtform.plans.players_sql import PLAYER_GAMES, PLAYER_NAMES
 from courtform.plans.points_sql import (
     EVENT_BPM,
+    FOLLOWED_EVENTS,
+    IN_GAME_POINTS,
     NET_FREE_THROW_POINTS,
     PLAYER_STINTS,
     POINTS_IN_FULL,
@@ -141,6 +143,36 @@ WHERE bpm_added <> 0
 GROUP BY player_id
 """
 
+POSSESSION_BPM = f"""
+WITH handled AS (
+    SELECT game_id, event_num, game_time,
+           coalesce(shot_player_id, free_throw_player_id, turnover_player_id, rebound_player_id) h,
+           nullif(list_contains([{", ".join(HOME)}], h)::INT
+                  - list_contains([{", ".join(AWAY)}], h)::INT, 0) AS side
+    FROM ({DISTINCT_EVENTS})
+),
+held AS (
+    SELECT *, last_value(side IGNORE NULLS) OVER game AS ball
+    FROM handled WINDOW game AS (PARTITION BY game_id ORDER BY game_time, event_num)
+),
+runs AS (
+    SELECT game_id, event_num, IF(ball IS NULL, NULL, [ball,
+           row_number() OVER (PARTITION BY game_id ORDER BY game_time, event_num)
+           - row_number() OVER (PARTITION BY game_id, ball ORDER BY game_time, event_num)]) AS run
+    FROM held
+),
+counted AS (
+    SELECT player_id, game_id, count(DISTINCT run) AS game_possessions,
+           count(DISTINCT run) FILTER (on_floor) AS n_possessions
+    FROM ({FOLLOWED_EVENTS}) JOIN runs USING (game_id, event_num)
+    GROUP BY player_id, game_id
+),
+added AS (SELECT player_id, game_id, sum(bpm_added) AS bpm FROM ({IN_GAME_POINTS}) GROUP BY ALL)
+SELECT counted.*, coalesce(round(bpm, 5), 0) AS bpm_total,
+       200 * bpm_total / nullif(n_possessions, 0) AS bpm_per_100
+FROM counted LEFT JOIN added USING (player_id, game_id)
+"""
+
 WEIGHT_SET_TOTALS = f"""
 WITH finite AS (
     SELECT set_id, set_name, IF(isfinite(COLUMNS('^w_.*')), COLUMNS('^w_.*'), NULL) FROM weight_sets

@@ -1,18 +1,20 @@
 """Lineup scores and proposals, against trying every pair and every lineup."""
 
-import random
-from functools import cache
-from itertools import combinations
+from collections import defaultdict
+from functools import cache, reduce
+from itertools import combinations, permutations
+
+import numpy as np
 
-from courtform.functions.geometry import CENTRE_SET
 from courtform.functions.players import UNIT_MEMBERS
-from courtform.operators.lineups import propose, rosters, unit_totals
+from courtform.operators.lineups import PHASES, propose, unit_totals
 from courtform.plans import lineups
 from courtform.plans.clusters import core_clusters
-from courtform.schema import AWAY, HOME
+from courtform.plans.events_sql import DISTINCT_EVENTS, SCORE_MARGIN_CONTEXT
+from courtform.schema import AWAY, HOME, LINEUP
 from tests import brute_force as bf
-from tests.compare import assert_same_rows, grouped
-from tests.made_up import event, frame, read_rows
+from tests.compare import assert_same_rows, grouped, rows_of
+from tests.made_up import frame, read_rows
 
 
 def full_cores(tables) -> dict[int, list]:
@@ -31,27 +33,39 @@ def scorer(cores: dict[int, list]):
     return score
 
 
-def best_lineups(log: list[dict], cores: dict[int, list], units: list[dict]) -> list[dict]:
-    score, records = scorer(cores), grouped(units, *UNIT_MEMBERS)
-    fielded = [
-        {"at": (game_id, side), "roster": frozenset(r.get(s) for r in rows for s in slots) - {None}}
-        for game_id, rows in grouped(log, "game_id").items()
-        for side, slots in (("home", HOME), ("away", AWAY))
-    ]
-    expected = []
-    for roster, games in grouped(fielded, "roster").items():
-        options = combinations(sorted(roster & cores.keys()), 5)
-        ranked = sorted(options, key=lambda members: -round(score(members)["diversity"], 9))
-        for place, members in enumerate(ranked[:3], start=1):
-            record = records.get(members, [{}])[0]
-            expected.append(
-                dict(zip(("first_game_id", "side"), min(game["at"] for game in games)))
-                | {"roster": sorted(roster), "roster_games": len(games), "place": place}
-                | dict(zip(UNIT_MEMBERS, members))
-                | score(members)
-                | {name: record.get(name, 0) for name in ("floor_time", "plus_minus")}
-            )
-    return expected
+def phase_values(cores: list[dict]) -> list[int]:
+    def worth(core: dict, share: float) -> float:
+        nearness = 1 - abs(core["r2p"] / (1 + core["r2p"]) - share)
+        return core["bpm"] * core["n_points"] / core["n_games"] * nearness**2
+
+    return [round(max(sum(worth(core, share) for core in cores), 0) * 1e5) for share in PHASES]
+
+
+def best_three(values: dict[int, list[int]]) -> list[tuple]:
+    """The best coverage of every possible lineup, over every way to deal out the phases."""
+    ids = np.array(sorted(values))
+    options = np.array(list(combinations(range(len(ids)), 5)))
+    worth = np.array([values[player] for player in ids])[options].transpose(1, 2, 0).copy()
+    totals = (sum(worth[seat] for seat in enumerate(deal)) for deal in permutations(range(5)))
+    coverage = reduce(np.maximum, totals)
+    top = np.argsort(-coverage, kind="stable")[:3]
+    return [(tuple(ids[options[at]].tolist()), int(coverage[at])) for at in top]
+
+
+def ranked(rows: list[dict]) -> list[tuple]:
+    in_order = sorted(rows, key=lambda row: row["place"])
+    return [(tuple(map(row.get, UNIT_MEMBERS)), round(row["coverage"] * 1e5)) for row in in_order]
+
+
+def proposals_for(spark, cores: dict[int, tuple]) -> list[dict]:
+    """For one roster whose players each have one core of ``(r2p, bpm, n_points)`` in ten games."""
+    squad = spark.createDataFrame(
+        [(1, "2021_22", player, 10, [core]) for player, core in cores.items()],
+        "team_id long, season string, player_id long, n_games long,"
+        " clusters array<struct<r2p:double,bpm:double,n_points:long>>",
+    )
+    squads, fits = squad.drop("n_games", "clusters"), squad.drop("team_id", "season")
+    return rows_of(propose(squads, fits, unit_totals(frame(spark, []))).orderBy("place"))
 
 
 def test_diversity_compares_every_pair_of_profiled_members(tables):
@@ -65,19 +79,61 @@ def test_diversity_compares_every_pair_of_profiled_members(tables):
 
 
 def test_proposals_are_the_best_of_all_possible_lineups(tables):
-    log, units = read_rows(tables.data_dir, "play_by_play"), tables.run(lineups.lineup_totals)
-    expected = best_lineups(log, full_cores(tables), units)
-    assert expected
-    assert_same_rows(tables.run(lineups.lineup_optimisation), expected)
-
-
-def test_an_oversized_roster_is_searched_exactly(spark):
-    rng = random.Random(8)
-    cores = {
-        player: sorted((rng.paretovariate(2), rng.random()) for _ in range(3))
-        for player in range(28)
-    }
-    rows = [event(1, player, player, floor=[player]) for player in cores]
-    log = frame(spark, rows)
-    fits = spark.createDataFrame(cores.items(), f"player_id long, clusters {CENTRE_SET}")
-    assert_same_rows(propose(rosters(log), fits, unit_totals(log)), best_lineups(rows, cores, []))
+    players = grouped(tables.run(core_clusters), "player_id")
+    values = {player: phase_values(cores) for player, cores in players.items()}
+    schedule = {row["game_id"]: row for row in read_rows(tables.data_dir, "game_teams")}
+    squads = defaultdict(set)
+    for row in read_rows(tables.data_dir, "play_by_play"):
+        for team, slots in (("home_team_id", HOME), ("away_team_id", AWAY)):
+            if (team_id := schedule.get(row["game_id"], {}).get(team)) is not None:
+                squads[team_id, row["season"]] |= {row[slot] for slot in slots} & values.keys()
+
+    proposed = grouped(tables.run(lineups.lineup_optimisation), "team_id", "season")
+    assert proposed and proposed.keys() == {key for key, ids in squads.items() if len(ids) >= 5}
+    records = grouped(tables.run(lineups.lineup_totals), *UNIT_MEMBERS)
+    for roster, rows in proposed.items():
+        assert ranked(rows) == best_three({player: values[player] for player in squads[roster]})
+        for row in rows:
+            dealt = sum(values[player][phase] for phase, player in enumerate(row["by_phase"]))
+            [record] = records.get(tuple(sorted(row["by_phase"])), [{"floor_time": 0}])
+            assert (dealt, record["floor_time"]) == (ranked([row])[0][1], row["floor_time"])
+
+
+def test_players_who_peak_at_different_rests_beat_a_twin_and_an_idle_reserve(spark):
+    productive = {n: (ratio, 1.0, 50) for n, ratio in enumerate([5.0, 0.2, 1.0, 2.0, 0.5])}
+    [best, *others] = proposals_for(spark, productive | {5: (0.2, 0.99, 50), 6: (900.0, 1.0, 2)})
+    assert (best["by_phase"], best["coverage"]) == ([1, 4, 2, 3, 0], 25.0)
+    assert all(6 not in row["by_phase"] for row in others)
+
+
+def test_a_large_roster_of_equals_gives_its_smallest_ids(spark):
+    rows = proposals_for(spark, dict.fromkeys(range(600), (1.0, 1.0, 10)))
+    assert [members for members, _ in ranked(rows)] == [(0, 1, 2, 3, last) for last in (4, 5, 6)]
+
+
+def test_adjusted_ratings_solve_the_ridge_regression(tables):
+    events = tables.sql(
+        f"""SELECT [{", ".join(LINEUP)}] AS ids,
+                   coalesce(lead(game_time) OVER game - game_time, 0) AS duration,
+                   coalesce(margin, 0)::BIGINT - coalesce(lag(margin) OVER game, 0) AS swing
+        FROM ({DISTINCT_EVENTS}) JOIN ({SCORE_MARGIN_CONTEXT}) USING (game_id, event_num)
+        WINDOW game AS (PARTITION BY game_id ORDER BY game_time, event_num)
+        QUALIFY list_unique(ids) = 10"""
+    )
+    players = sorted({player for row in events for player in row["ids"]})
+    for row in events:
+        sides = dict(zip(row["ids"], [1] * 5 + [-1] * 5))
+        row["signs"] = tuple(sides.get(player, 0) for player in players)
+    meetings = grouped(events, "signs")
+    signs = np.array(list(meetings))
+    seconds, swings = (
+        np.array([sum(row[name] for row in rows) for rows in meetings.values()])
+        for name in ("duration", "swing")
+    )
+    normal = signs.T * seconds / 2880 @ signs + 30 * np.eye(len(players))
+    exact = np.linalg.solve(normal, signs.T @ (swings * (seconds > 0)))
+    expected = [
+        {"player_id": player, "floor_time": int(time), "plus_minus": int(swing), "rating": rating}
+        for player, time, swing, rating in zip(players, seconds @ abs(signs), swings @ signs, exact)
+    ]
+    assert_same_rows(tables.run(lineups.adjusted_plus_minus), expected, tolerance=0.005)
