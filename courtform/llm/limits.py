@@ -1,10 +1,10 @@
 """Size limits that keep every task bounded. They choose a layout and never change a result."""
 
 # Bytes of text that a Python worker takes apart at a time. A longer text is taken whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
-# Bytes of text whose distinct words are tokenised together.
-ENCODE_BYTES = 12 << 20
+# Bytes of distinct words whose token ids a task remembers.
+KNOWN_WORD_BYTES = 4 << 20
 
 # Bytes or words that one pass of array arithmetic covers, so that it stays in the processor cache.
 STEP = 1 << 15

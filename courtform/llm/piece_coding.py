@@ -1,7 +1,8 @@
 """Encode texts to SentencePiece ids with the ``tokenizers`` library, and decode them again.
 
-Most models cut every word by itself. A batch then sends only its distinct words through the
-tokenizer, on several threads, and Arrow lays their ids out for the texts. Nothing is shuffled.
+Most models cut every word by itself. A batch then sends only the words that its task has not met
+through the tokenizer, on several threads, and Arrow lays the ids out for the texts. Nothing is
+shuffled.
 """
 
 import os
@@ -22,9 +23,10 @@ from courtform.llm.arrays import as_bytes, as_lists, offsets_of, text_slices
 from courtform.llm.piece_model import CONTROL, MARKER, PieceModel
 
 _ENCODED = "struct<token_ids:array<int>,round_trip:boolean,parity:boolean>"
+_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32()), "differs": pa.bool_()})
 
 # Bytes of text per call of a tokenizer, whose working memory is hundreds of times that.
-_CALL_BYTES = 1 << 17
+_CALL_BYTES = 1 << 16
 
 # Appended to a model file, this field turns off its character map, its leading marker and its
 # trimming, so that the sentencepiece library takes words that are normalised already.
@@ -55,7 +57,7 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = True, threads: int
         fields, definition = shipped.value
         encoder = Encoder(PieceModel(**fields), Tokenizer.from_str(definition), verify)
         for texts in batches:
-            for rows in text_slices(texts, limits.ENCODE_BYTES):
+            for rows in text_slices(texts, limits.SLICE_BYTES):
                 yield encoder.encode(texts[rows])
 
     encoded = encode_texts(F.make_valid_utf8(F.col("text").cast("string")))
@@ -132,6 +134,7 @@ class Encoder:
         self._model, self._by_word, self._verify = model, model.encodes_by_word, verify
         self._normaliser, self._tokenizer = tokenizer.normalizer, tokenizer
         tokenizer.normalizer = None
+        self._known = pa.RecordBatch.from_pylist([], _WORDS)
         if verify:
             self._decoder = Decoder(model)
             self._rival = sentencepiece.SentencePieceProcessor(
@@ -142,8 +145,8 @@ class Encoder:
         """Per text: ``token_ids``, ``round_trip`` and ``parity``."""
         texts = texts.fill_null("")
         words, offsets = self._words(self._normalise(texts))
-        word_ids = _id_lists(words.dictionary, self._cut)
-        laid_out = word_ids.take(words.indices)
+        entries = self._look_up(words.dictionary)
+        laid_out = entries["ids"].take(words.indices)
         token_ids = as_lists(laid_out.offsets.to_numpy()[offsets], laid_out.values)
 
         round_trip = parity = pa.nulls(len(texts), pa.bool_())
@@ -152,7 +155,7 @@ class Encoder:
             decoded = pa.concat_arrays([self._decoder.decode(token_ids[rows]) for rows in parts])
             round_trip = pc.equal(decoded, texts)
             if self._model.is_lossless:
-                differs = _differs(word_ids, _id_lists(words.dictionary, self._rival.encode))
+                differs = entries["differs"].to_numpy(zero_copy_only=False)
                 wrong = np.flatnonzero(differs[words.indices.to_numpy()])
                 parity = np.diff(np.searchsorted(wrong, offsets)) == 0
             else:
@@ -161,6 +164,21 @@ class Encoder:
             [token_ids, round_trip, parity], ["token_ids", "round_trip", "parity"]
         )
 
+    def _look_up(self, words: pa.Array) -> pa.RecordBatch:
+        """The entries of some distinct words. New ones are remembered while there is room."""
+        places = pc.index_in(words, self._known["word"]).fill_null(-1).to_numpy()
+        is_new = places < 0
+        new = words.filter(is_new)
+        ids, differs = _id_lists(new, self._cut), np.zeros(len(new), bool)
+        if self._verify and self._model.is_lossless:
+            differs = _differs(ids, _id_lists(new, self._rival.encode))
+        places = np.where(is_new, len(self._known) + is_new.cumsum() - 1, places)
+        added = pa.record_batch([new, ids, differs], schema=_WORDS)
+        entries = pa.concat_batches([self._known, added])
+        if entries["word"].nbytes <= limits.KNOWN_WORD_BYTES:
+            self._known = entries
+        return entries.take(places)
+
     def _normalise(self, texts: pa.Array) -> list[bytes]:
         if not self._model.is_lossless:
             return [self._normaliser.normalize_str(text).encode() for text in texts.to_pylist()]

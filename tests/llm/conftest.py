@@ -11,7 +11,7 @@ from courtform.sources.scratch import scratch_scope
 # With limits this small, small tables take the routes that are meant for huge ones.
 TIGHT_LIMITS = {
     "SLICE_BYTES": 3000,
-    "ENCODE_BYTES": 3000,
+    "KNOWN_WORD_BYTES": 60,
     "STEP": 700,
     "BLOCK_RECORDS": 16,
     "LOAD_BYTES": 1,
