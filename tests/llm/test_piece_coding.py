@@ -77,6 +77,20 @@ def test_unigram_models_agree_too(byte_fallback, trims_spaces, extra_piece):
     assert decoded == [library.decode(library.encode(text)) for text in texts]
 
 
+def test_a_character_map_is_rebuilt():
+    rules = sentencepiece.SentencePieceNormalizer(
+        rule_name="nmt_nfkc_cf",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    model = PieceModel.parse(unigram_file(True, True, "ca") + rules.serialized_model_proto())
+    library = sentencepiece.SentencePieceProcessor(model_proto=model.source)
+    texts = [*ODD_TEXTS, "ＡＢＣ\u3000ﬁ ½", "\tCab\n\nab\xa0"]
+    encoded = Encoder(model, model.tokenizer(), verify=True).encode(pa.array(texts))
+    assert model.character_map and encoded.field("token_ids").to_pylist() == library.encode(texts)
+
+
 def test_a_tokenizer_that_strays_from_the_file_is_noticed():
     strayed = replace(MODEL, scores=[-score for score in MODEL.scores]).tokenizer()
     encoded = Encoder(MODEL, strayed, verify=True).encode(pa.array(["a", "a thingumabob", "a"]))
