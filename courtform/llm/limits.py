@@ -3,7 +3,7 @@
 # Bytes of text that a Python worker takes apart at a time. A longer text is taken whole.
 SLICE_BYTES = 2 << 20
 
-# Bytes of distinct words whose token ids a task remembers.
+# Bytes of distinct words whose token ids a worker remembers.
 KNOWN_WORD_BYTES = 4 << 20
 
 # Bytes or words that one pass of array arithmetic covers, so that it stays in the processor cache.

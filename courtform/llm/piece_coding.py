@@ -1,6 +1,6 @@
 """Encode texts to SentencePiece ids with the ``tokenizers`` library, and decode them again.
 
-Most models cut every word by itself. A batch then sends only the words that its task has not met
+Most models cut every word by itself. A batch then sends only the words new to its worker
 through the tokenizer, on several threads, and Arrow lays the ids out for the texts. Nothing is
 shuffled.
 """
@@ -49,16 +49,22 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = True, threads: int
     Args:
         threads: Threads per task. Set ``spark.task.cpus`` to match where cores are scarce.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast((vars(model), model.tokenizer().to_str()))
+    parts = {"model": vars(model), "tokenizer": model.tokenizer().to_str()}
+    shipped = docs.sparkSession.sparkContext.broadcast(parts)
 
     @F.arrow_udf(_ENCODED)
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.update(TOKENIZERS_PARALLELISM=str(threads > 1), RAYON_NUM_THREADS=str(threads))
-        fields, definition = shipped.value
-        encoder = Encoder(PieceModel(**fields), Tokenizer.from_str(definition), verify)
+        # A worker keeps its copy of a broadcast from task to task, and so the encoder put into it.
+        kept = shipped.value
+        if "encoder" not in kept:
+            tokenizer = Tokenizer.from_str(kept["tokenizer"])
+            kept["encoder"] = Encoder(PieceModel(**kept["model"]), tokenizer, verify)
         for texts in batches:
             for rows in text_slices(texts, limits.SLICE_BYTES):
-                yield encoder.encode(texts[rows])
+                yield kept["encoder"].encode(texts[rows])
+                for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                    pool.release_unused()
 
     encoded = encode_texts(F.make_valid_utf8(F.col("text").cast("string")))
     return docs.withColumns(
