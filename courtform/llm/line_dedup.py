@@ -8,7 +8,7 @@ estimate lies near the threshold are counted exactly.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.llm.layout import KEY, key_columns, keyed_rows, store
@@ -60,7 +60,11 @@ def boilerplate(
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 10, site: str = "source", with_counts: bool = True
+    docs: DataFrame,
+    min_sites: int = 10,
+    site: str = "source",
+    with_counts: bool = True,
+    spare_syndicated: bool = False,
 ) -> DataFrame:
     """Take every ``boilerplate`` line out of ``text``, with counts ``n_lines`` and ``n_removed``.
 
@@ -68,17 +72,21 @@ def remove_boilerplate(
     lines stay, and all that stays is unchanged. A document that is itself on ``min_sites`` sites
     is boilerplate throughout, and is left empty.
 
+    With ``spare_syndicated``, such articles survive for near-duplicate removal to keep one of each.
+    A *reprint* is a document with over half of its bytes in widespread lines. Reprints keep the
+    lines that mostly occur in reprints; every other widespread line goes as before.
+
     Every row of ``docs`` is kept, repeated ones and those without an id too, with all its columns;
     columns named like the two counts are replaced. A null text stays null and has no lines. A null
     site does not count as a site, but its documents are cleaned. A text of any length is taken
     whole, and no rows give no rows.
     """
     common = store(boilerplate(docs, min_sites, site).select("line_hash"))
-    removals = (
-        splittable_join(_lines(docs, *key_columns("text")), common, ["line_hash"], "left_semi")
-        .groupBy(*KEY)
-        .agg(F.collect_set("line_no").alias("removed"))
-    )
+    lines = _lines(docs, *key_columns("text"), F.octet_length("text").alias("text_bytes"))
+    going = splittable_join(lines, common, ["line_hash"], "left_semi")
+    if spare_syndicated:
+        going = _without_syndicated(going)
+    removals = going.groupBy(*KEY).agg(F.collect_set("line_no").alias("removed"))
     rows = keyed_rows(docs, "text").join(removals, KEY, "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
 
@@ -91,13 +99,24 @@ def remove_boilerplate(
     return rows.select(row.alias("row")).select("row.*")
 
 
+def _without_syndicated(widespread: DataFrame) -> DataFrame:
+    """The occurrences of widespread lines, less those that make up the body of a reprint."""
+    in_reprint = 2 * F.sum("line_bytes").over(Window.partitionBy(*KEY)) > F.col("text_bytes")
+    marked = store(
+        widespread.distinct().select(*KEY, "line_no", "line_hash", in_reprint.alias("in_reprint"))
+    )
+    mostly = (2 * F.count_if("in_reprint") > F.count("*")).alias("in_reprint")
+    syndicated = marked.groupBy("line_hash").agg(mostly).where("in_reprint")
+    return splittable_join(marked, syndicated, ["line_hash", "in_reprint"], "left_anti")
+
+
 def _lines(docs: DataFrame, *columns: Column) -> DataFrame:
-    """``columns``, ``line_no`` and ``line_hash`` for each line that is not blank."""
+    """``columns``, ``line_no``, ``line_hash`` and ``line_bytes`` of each line that is not blank."""
     texts = docs.select(*columns, "text")
     lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     line_hash = F.xxhash64(F.btrim("line", F.lit(_BLANKS)))
-    hashed = lines.withColumn("line_hash", line_hash).drop("text", "line")
-    return hashed.where(F.col("line_hash") != F.xxhash64(F.lit("")))
+    hashed = lines.withColumns({"line_hash": line_hash, "line_bytes": F.octet_length("line")})
+    return hashed.drop("text", "line").where(F.col("line_hash") != F.xxhash64(F.lit("")))
 
 
 def _site_lines(docs: DataFrame, site: str) -> DataFrame:

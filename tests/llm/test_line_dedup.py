@@ -41,6 +41,24 @@ def test_spread_over_sites_decides_and_not_frequency(spark):
     ]
 
 
+def test_a_syndicated_article_can_be_spared_while_its_footer_goes(spark, capsys):
+    lead, rest = "The harbour reopened on Monday.", "Ferries will run as they did before."
+    own = "A text that one site alone has, and that is longer than all it shares: {}".format
+    rows = [(n, f"{lead}\n{rest}\nSign in", site) for n, site in enumerate("abc")]
+    rows += [(10 + n, f"{own(n)}\nSign in", site) for n, site in enumerate("aabbcc")]
+    rows += [(20, "Hi\nSign in", "a"), (21, f"{lead}\n{rest}\nBy us", None), (22, None, "a")]
+    rows += [(23, f"{own(23)}\n{lead}", "a")] * 3
+    docs = with_clashing_columns(documents(spark, rows))
+    result = line_dedup.remove_boilerplate(docs, min_sites=3, spare_syndicated=True)
+    assert [row.text for row in result.orderBy("doc_id").collect()] == [
+        *[f"{lead}\n{rest}"] * 3,
+        *map(own, range(6)),
+        *["Hi", f"{lead}\n{rest}\nBy us", None],
+        *[own(23)] * 3,
+    ]
+    assert not re.search("Python|Arrow|Pandas", plan_of(result, capsys).split("\n\n")[0])
+
+
 def test_lines_near_a_large_threshold_are_counted_exactly(spark):
     spreads = [500, *range(1990, 2010), 4000]
     lines = (F.when(F.col("id") < spread, f"on {spread} sites") for spread in spreads)
