@@ -23,8 +23,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share. Every row stays, even if its text is left empty."""
-    cleaned = line_dedup.remove_boilerplate(docs, queries.BOILERPLATE_SITES, with_counts=False)
+    """Cut the lines that many sources share. Every row stays, even if its text is left empty.
+
+    An article that many sources reprint keeps its body, so that the next stage can keep one copy.
+    """
+    cleaned = line_dedup.remove_boilerplate(
+        docs, queries.BOILERPLATE_SITES, with_counts=False, spare_syndicated=True
+    )
     return _recounted(cleaned)
 
 
