@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import corpus_pipeline
@@ -5,7 +6,7 @@ from courtform.llm import piece_coding, queries, simhash
 from courtform.llm.piece_model import PieceModel
 from courtform.sources.scratch import pin
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import documents, repetitive_rows, with_clashing_columns
+from tests.llm.corpora import documents, prose, repetitive_rows, with_clashing_columns
 
 
 def stage_by_stage(spark, docs, folder: str) -> list:
@@ -41,6 +42,18 @@ def test_every_stage_takes_effect_on_sample_and_odd_rows(spark, sample):
     assert_same_rows(decoded.select(docs.columns), mixed)
 
 
+def test_one_copy_of_an_article_on_every_source_survives_whole(spark, sample):
+    rng = random.Random(0)
+    article, own = f"{prose(rng, 40, 300)}\n{prose(rng, 40, 300)}", {}
+    for doc_id in range(100, 130):
+        own[doc_id] = prose(rng, 40, 300)
+    texts = dict.fromkeys(range(15), article) | own
+    docs = documents(spark, [(n, f"{text}\nSign in", f"s{n % 15}") for n, text in texts.items()])
+    cleaned = pin(corpus_pipeline.remove_boilerplate(spark, docs, sample.folder))
+    kept = corpus_pipeline.drop_near_duplicates(spark, cleaned, sample.folder).collect()
+    assert {row.doc_id: row.text for row in kept} == {0: article} | own
+
+
 def test_no_rows(spark, tmp_path):
     for name in ("documents", "labels"):
         spark.createDataFrame([], queries.SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
