@@ -63,11 +63,14 @@ def risk(
 def fit(
     positives: Examples, unlabelled: Examples, prior: float, start: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """Minimise the risk plus an L1 ``penalty`` with Adam. Only the bias may become negative."""
+    """Minimise the risk plus an L2 ``penalty`` with Adam. Only the bias may become negative.
+
+    An L1 penalty would keep just one of several features that the known positives have together.
+    """
     weights, is_feature = start, np.arange(len(start)) < len(start) - 1
     mean, square = np.zeros((2, len(weights)))
     for step in range(1, _STEPS + 1):
-        gradient = risk(weights, positives, unlabelled, prior)[1] + penalty * is_feature
+        gradient = risk(weights, positives, unlabelled, prior)[1] + penalty * weights * is_feature
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)

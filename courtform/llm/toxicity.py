@@ -4,6 +4,9 @@ Reports confirm what is toxic, but nobody certifies the rest, so the classifier
 ``pu_learning``. Its *terms* are words and their first few letters, which carry over to inflections
 that no report has shown. A text is cut into passages and is as toxic as the worst of them: length
 neither dilutes abuse nor adds up harmless words.
+
+Most toxic texts are never reported. Those that a first classifier finds among the unlabelled ones
+join the positives of a second, which so gives weight to abuse that few or no reports show.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -30,10 +33,13 @@ STEM_LETTERS = (4, 5, 6, 7)
 _MIN_EVIDENCE = 4.0
 _MIN_PRECISION = 0.3
 
-# The price of a unit of weight, in missed positives; and the bias at which training starts.
-_PENALTY = 0.01
+# The price of half a squared weight, in missed positives; and the bias at which training starts.
+_PENALTY = 0.02
 _START_BIAS = -4.0
 
+# The first classifier's score from which an unlabelled text is a positive for the second.
+_SUSPECT_SCORE = 0.5
+
 _ROLES = ("is_positive", "is_unlabelled")
 _COUNTS = "term string, texts int, positives int, unlabelled int"
 _HITS = "digest bigint, is_positive boolean, is_unlabelled boolean, passage int, term int"
@@ -91,16 +97,9 @@ def train(
         prior = prior or n_toxic / (n_labelled if n_labelled > n_toxic else n_texts)
         sizes = min(n_toxic, max_positives), min(n_texts, max_unlabelled)
         sample = store(_sample(texts, distinct, *sizes))
-        candidates = _candidates(sample, prior, *sizes).limit(max_terms).toArrow()
-        terms = candidates["term"].combine_chunks()
-        hits = sample.mapInArrow(partial(_hit_task, terms=terms), _HITS).toArrow()
-
-    evidence = candidates["evidence"].to_numpy()
-    start = np.append(-_START_BIAS * evidence / (evidence + 10), _START_BIAS)
-    examples = (_training_examples(hits.filter(hits[role]), n) for role, n in zip(_ROLES, sizes))
-    weights = pu_learning.fit(*examples, prior, start, _PENALTY * prior / sizes[0])
-    counts = weights[:-1] > 0
-    return ToxicityModel(terms.filter(counts).to_pylist(), weights[np.append(counts, True)], prior)
+        is_suspect = _scorer(_fit(sample, prior, max_terms))(F.col("text")) >= _SUSPECT_SCORE
+        widened = sample.withColumn("is_positive", F.col("is_positive") | is_suspect)
+        return _fit(store(widened), prior, max_terms)
 
 
 def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -156,12 +155,29 @@ def _sample(
     )
 
 
-def _candidates(sample: DataFrame, prior: float, n_positives: int, n_unlabelled: int) -> DataFrame:
+def _fit(sample: DataFrame, prior: float, max_terms: int) -> ToxicityModel:
+    """Choose terms and weigh them. Only their occurrences leave the cluster, never the texts."""
+    n_texts, *sizes = sample.agg(F.count("*"), *map(F.count_if, _ROLES)).first()
+    candidates = _candidates(sample, prior, n_texts, *sizes).limit(max_terms).toArrow()
+    terms = candidates["term"].combine_chunks()
+    hits = sample.mapInArrow(partial(_hit_task, terms=terms), _HITS).toArrow()
+
+    evidence = candidates["evidence"].to_numpy()
+    start = np.append(-_START_BIAS * evidence / (evidence + 10), _START_BIAS)
+    examples = (_training_examples(hits.filter(hits[role]), n) for role, n in zip(_ROLES, sizes))
+    weights = pu_learning.fit(*examples, prior, start, _PENALTY * prior / sizes[0])
+    counts = weights[:-1] > 0
+    return ToxicityModel(terms.filter(counts).to_pylist(), weights[np.append(counts, True)], prior)
+
+
+def _candidates(
+    sample: DataFrame, prior: float, n_texts: int, n_positives: int, n_unlabelled: int
+) -> DataFrame:
     """The terms that mark the sample's positives, by falling ``evidence``."""
     counted = sample.mapInArrow(_count_task, _COUNTS)
     terms = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
     texts, positives = F.col("texts"), F.col("positives")
-    expected, others = texts * (n_positives / sample.count()), texts - positives
+    expected, others = texts * (n_positives / n_texts), texts - positives
     against = F.when(others > 0, others * F.log(others / (texts - expected))).otherwise(0)
     precision = prior * positives / n_positives * n_unlabelled / F.greatest("unlabelled", F.lit(1))
     return (

@@ -67,6 +67,18 @@ def test_scores_whole_texts_and_unseen_inflections(model):
     assert scores[0] < 0.3 and scores[1] >= 0.7 and scores[2] >= 0.7
 
 
+def test_an_insult_that_only_unreported_texts_have_raises_the_score(spark):
+    rng = random.Random(3)
+    clean = [prose(rng, 60, 300) for _ in range(400)]
+    reported = [abusive(rng, 60) for _ in range(30)]
+    unreported = [f"{abusive(rng, 60)} wazzork" for _ in range(70)]
+    docs = documents(spark, list(enumerate(reported + unreported + clean)))
+    model = toxicity.train(docs, labels_of(spark, [(n, 1) for n in range(30)]), prior=0.2)
+    plain, insulting = model.scores(pa.array([clean[0], f"{clean[0]} wazzork"]))
+    assert insulting > 2 * plain
+    assert model.scores(pa.array(clean)).max() < 0.7
+
+
 def test_odd_rows_keep_their_columns(spark, model, tight, capsys):
     rows = [(1, None), (2, ""), (None, "grob blurgh grob"), (3, "kami"), (3, "kami")]
     docs = with_clashing_columns(documents(spark, rows))
