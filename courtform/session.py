@@ -3,10 +3,13 @@
 from pyspark.sql import SparkSession
 
 # The queries generate more classes than Spark keeps by default, and are built from many Column
-# calls, each of which would record its place in the Python source.
+# calls, each of which would record its place in the Python source. An event compresses to some 15
+# bytes, so Spark's least sizes for a split and a partition would leave most cores idle on a season.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
