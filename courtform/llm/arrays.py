@@ -1,7 +1,7 @@
 """Small Arrow and numpy helpers for the code that runs inside tasks."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +87,18 @@ def whole_groups(
         yield rest
 
 
+def streamed_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each run of rows that agree in ``keys``: their values, and its rows batch by batch."""
+    pieces = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise([*np.flatnonzero(opens_group(batch, keys)), len(batch)])
+    )
+    return groupby(pieces, lambda piece: tuple(piece[key][0].as_py() for key in keys))
+
+
 def merge_spans(
     owners: np.ndarray, starts: np.ndarray, stops: np.ndarray, n_owners: int
 ) -> pa.ListArray:

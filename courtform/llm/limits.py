@@ -19,6 +19,9 @@ CHUNK_BYTES = 6 << 20
 # Bytes of text per shard of a suffix index.
 SHARD_BYTES = 64 << 20
 
+# Bytes of text per shard of an inverted index.
+POSTING_SHARD_BYTES = 32 << 20
+
 # Different stretches of text around one suffix that a task compares. More are counted by window.
 HEAD_STRETCHES = 50_000
 
