@@ -4,14 +4,18 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtform.llm import (
     embedding_dedup,
     graph_search,
     html_text,
+    lexical_search,
     line_dedup,
     mixing,
+    periodic_runs,
     piece_coding,
+    quality,
     queries,
     simhash,
     substring_dedup,
@@ -19,6 +23,7 @@ from courtform.llm import (
     toxicity,
 )
 from courtform.llm.piece_model import PieceModel
+from courtform.llm.run_scan import RunRule
 from courtform.session import get_session
 from courtform.sources import files
 from courtform.sources.scratch import scratch_scope
@@ -35,6 +40,19 @@ def drop_toxic(docs: DataFrame, args: Namespace) -> DataFrame:
     return toxicity.drop_toxic(docs, model, args.threshold)
 
 
+def drop_poor(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Learn from the documents that are labelled good or poor, and drop the poor ones."""
+    labels = docs.sparkSession.read.parquet(args.labels)
+    network = quality.train(docs, labels, quality.Training(max_texts=args.max_texts))
+    return quality.drop_poor(docs, network, args.threshold)
+
+
+def collapse_runs(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Cut words that go round in circles down to one round. Other texts stay as they are."""
+    found = periodic_runs.with_runs(docs, RunRule(args.min_words, args.min_repeats))
+    return found.withColumn("text", F.expr("IF(n_dropped > 0, collapsed, text)")).drop("collapsed")
+
+
 def cut_boilerplate(docs: DataFrame, args: Namespace) -> DataFrame:
     """Remove the lines that many sites share."""
     return line_dedup.remove_boilerplate(
@@ -84,6 +102,12 @@ def search(embeddings: DataFrame, args: Namespace) -> DataFrame:
     return graph_search.nearest(graph_search.build_index(embeddings), asked, args.k)
 
 
+def rank(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Find the documents that match each row of a table of texts best, by BM25."""
+    items = docs.sparkSession.read.parquet(args.items)
+    return lexical_search.search(lexical_search.build_index(docs), items, args.k)
+
+
 def _source_weight(text: str) -> tuple[str, float]:
     source, equals, weight = text.rpartition("=")
     if not equals:
@@ -110,6 +134,15 @@ def _parser() -> ArgumentParser:
     option("--prior", type=float, help="the share of toxic texts; by default from the labels")
     option("--threshold", type=float, default=queries.TOXIC_SCORE)
 
+    option = command(drop_poor)
+    option("--labels", required=True, help="a Parquet table of doc_id and quality")
+    option("--max-texts", type=int, default=quality.Training.max_texts, help="to learn from")
+    option("--threshold", type=float, default=queries.GOOD_SCORE)
+
+    option = command(collapse_runs)
+    option("--min-words", type=int, default=RunRule.min_words)
+    option("--min-repeats", type=int, default=RunRule.min_repeats)
+
     option = command(cut_boilerplate)
     option("--min-sites", type=int, default=queries.BOILERPLATE_SITES)
     option("--site", default="source", help="the column that names a document's site")
@@ -143,6 +176,10 @@ def _parser() -> ArgumentParser:
     option = command(search)
     option("--queries", required=True, help="a Parquet table of vec_id and embedding")
     option("--k", type=int, default=5)
+
+    option = command(rank)
+    option("--items", required=True, help="a Parquet table of item_id and text")
+    option("--k", type=int, default=50)
     return parser
 
 

@@ -7,17 +7,22 @@ from courtform.llm import (
     embedding_dedup,
     graph_search,
     html_text,
+    lexical_search,
     line_dedup,
     mixing,
+    periodic_runs,
     piece_coding,
+    quality,
     simhash,
     substring_dedup,
     suffix_dedup,
     toxicity,
 )
 from courtform.llm.piece_model import PieceModel
+from courtform.llm.run_scan import RunRule
 
 TOXIC_SCORE = 0.7
+GOOD_SCORE = 0.3
 BOILERPLATE_SITES = 10
 SHINGLE_WORDS, NEAR_BITS = 3, 3
 RECIPE = mixing.Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
@@ -28,6 +33,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "benchmark": "item_id bigint, text string",
 }
 
 
@@ -36,9 +42,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def is_held_out() -> Column:
-    """Whether a document is in the third that is kept from training, to judge a model by."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+def is_held_out(folds: int = 3, fold: int = 1) -> Column:
+    """Whether a document is in the fold that is kept from training, to judge a model by."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
@@ -119,3 +125,38 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_table(spark, data_dir, "embeddings")
     index = graph_search.build_index(embeddings)
     return graph_search.nearest(index, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, and whether it is in the fifth that was held out from training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(folds=5, fold=0)
+    network = quality.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality.with_scores(docs, network).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its runs of 24 words and 3 periods: the strongest, and digests of the rest."""
+    found = periodic_runs.with_runs(docs.select("doc_id", "text"), RunRule(24, 3))
+    listed = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return found.withColumn("strongest", periodic_runs.strongest_run()).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length div strongest.period AS exponent_milli",
+        f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+        "n_words",
+        "n_dropped",
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25 with k1 = 2 and b = 0.5."""
+    index = lexical_search.build_index(read_table(spark, data_dir, "documents"))
+    items = read_table(spark, data_dir, "benchmark")
+    return lexical_search.search(index, items, k=50, bm25=lexical_search.Bm25(k1=20, b=50))

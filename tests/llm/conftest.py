@@ -17,6 +17,7 @@ TIGHT_LIMITS = {
     "LOAD_BYTES": 1,
     "CHUNK_BYTES": 12_000,
     "SHARD_BYTES": 12_000,
+    "POSTING_SHARD_BYTES": 2000,
     "HEAD_STRETCHES": 3,
     "BUCKET_PRINTS": 30,
     "BUCKET_VECTORS": 12,
@@ -35,7 +36,8 @@ class Sample:
 
     def sql(self, statement: str) -> list[dict]:
         with duckdb.connect() as database:
-            database.read_parquet(f"{self.folder}/documents.parquet").create_view("documents")
+            for table in ("documents", "benchmark"):
+                database.read_parquet(f"{self.folder}/{table}.parquet").create_view(table)
             result = database.sql(statement)
             return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
@@ -51,6 +53,12 @@ def sample(request) -> Sample:
     return Sample(os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
 
 
+@pytest.fixture
+def large_sample() -> Sample:
+    """Tables with enough held-out labels to measure a rate: over a hundred of each kind."""
+    return Sample(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture
 def tight(spark):
     batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"

@@ -11,6 +11,7 @@ from courtform.llm.queries import SCHEMAS
 CLASHING = (
     "id variant row chunk target kind head start lead length spans removed lines line line_hash"
     " node other value count size taken left place digest shard block tile fingerprint smallest"
+    " part term terms uses docs weight relay entry question strongest"
 ).split()
 
 

@@ -57,6 +57,24 @@ def test_unreported_toxic_texts_go_too(table, run):
     assert sorted(by_id(kept)) == list(range(40, 400))
 
 
+def test_poor_texts_go(table, run):
+    docs = table([(n, "a", f"note {n} {'$$$ !!!' if n % 2 else 'reads well'}") for n in range(60)])
+    labels = table([(n, 1 - n % 2) for n in range(40)], "doc_id bigint, quality int", "labels")
+    assert sorted(by_id(run("drop-poor", docs, "--labels", labels))) == list(range(0, 60, 2))
+
+
+def test_only_texts_with_runs_are_rewritten(table, run):
+    docs = table([(1, "a", "so la la la la la\nend"), (2, "a", "la la\nend")])
+    collapsed = run("collapse-runs", docs, "--min-words", "5")
+    assert by_id(collapsed) == {1: "so la end", 2: "la la\nend"}
+
+
+def test_documents_are_ranked_for_items(table, run):
+    docs = table([(1, "a", "red fox"), (2, "a", "red hen"), (3, "a", "owl")])
+    items = table([(7, "Red hen?")], "item_id bigint, text string", "items")
+    assert by_id(run("rank", docs, "--items", items), "rank") == {2: 1, 1: 2}
+
+
 def test_sources_are_weighted_by_name(table, run):
     docs = table([(n, "abc"[n % 3], "word") for n in range(24)])
     mixed = run("mix", docs, "--weight", "a=3", "--weight", "b=1", "--volume", "0.5")
