@@ -2,7 +2,7 @@
 
 A limit only chooses how work is laid out. Whatever exceeds it takes another route that gives the
 same rows. Some things are taken as small without a check, because the sport bounds them: the
-seconds on a game's clock, the players in a game, and what one player is credited with in one game.
+seconds on a game's clock, the players in a game, and those on a team's roster in a season.
 """
 
 # Bytes of input files per partition of a heavy shuffle.
@@ -12,8 +12,12 @@ PARTITION_BYTES = 16 << 20
 GAME_ROWS = 1 << 14
 GAME_STRETCHES = 8
 
-# Ids that differ in these low bits only form a block, which so holds 2**21 games at most.
-ID_BLOCK_BITS = 21
+# Copies of one row that are numbered and written out at a time.
+RUN_ROWS = 1 << 16
+
+# Points of one game or line that are listed in one row. More stay rows, and are fitted by
+# aggregations.
+LISTED_POINTS = 1 << 14
 
 # Games of one player, and rows of those games, whose rest and play are pooled in one task.
 CAREER_GAMES = 1 << 10
@@ -25,8 +29,8 @@ ROLLING_GAMES = 1 << 8
 # Uncompressed size up to which a lookup table is broadcast. A larger one is shuffled.
 BROADCAST_BYTES = 64 << 20
 
-# Games that are picked by a filter in the file scan. More of them are picked by a join, and the
-# scan is kept to FILTER_RANGES ranges of ids.
+# Games, players or names that are picked by a filter in the file scan. More of them are picked by a
+# join, and the scan is kept to FILTER_RANGES ranges of ids.
 FILTER_GAMES = 2_000
 FILTER_RANGES = 32
 

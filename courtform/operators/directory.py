@@ -11,7 +11,8 @@ from courtform.functions.numeric import whole_quotient
 from courtform.functions.players import lead_player
 from courtform.operators.events import only_games
 from courtform.operators.ordering import with_offsets
-from courtform.operators.skew import Lookup, attach
+from courtform.operators.picking import only_listed
+from courtform.operators.skew import attach
 from courtform.schema import LINEUP, PLAYER_GAME, ROLES
 from courtform.sources.scratch import pin
 
@@ -51,14 +52,18 @@ def with_names(rows: DataFrame, log: DataFrame) -> DataFrame:
     return attach(rows, player_names(log), ["player_id"], "left")
 
 
-def games_of(log: DataFrame, players: Lookup) -> DataFrame:
-    """The log cut down to the games of the given players, each game whole."""
-    return only_games(log, players.join(_named_leads(log), "left_semi"))
+def games_of(log: DataFrame, players: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """The log cut down to the games of the given players, each game whole.
+
+    The games are looked up in the ``entries`` that are ``listed``, or else in the log itself.
+    """
+    listed = _named_leads(log) if listed is None else listed
+    return only_games(log, only_listed(listed, players, "player_id"))
 
 
 def resolve(spelled: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request once per ``player_id`` whose ``spellings`` have its name, or once with null."""
-    return requests.join(spelled, "player_name", "left")
+    return requests.join(only_listed(spelled, requests, "player_name"), "player_name", "left")
 
 
 def look_up(log: DataFrame, requests: DataFrame) -> DataFrame:

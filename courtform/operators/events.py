@@ -4,7 +4,6 @@ A ``log`` may repeat rows and hold them in any order. ``events`` have each event
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,7 +11,9 @@ from pyspark.sql import functions as F
 from courtform import limits
 from courtform.functions import margins
 from courtform.functions.players import players_on_floor, stat_actors
-from courtform.operators.ordering import before, with_offsets
+from courtform.operators.ordering import Recap, before, with_offsets, with_recaps
+from courtform.operators.picking import only_listed
+from courtform.operators.sizes import most_events, noting_most_events
 from courtform.operators.skew import Lookup, attach, partition_count, splittable_join, spread
 from courtform.schema import EVENT_KEY, LINEUP
 from courtform.sources.scratch import pin
@@ -25,6 +26,23 @@ def player_order() -> WindowSpec:
     return Window.partitionBy("game_id", "player_id").orderBy(*_PLAYING_ORDER)
 
 
+def with_player_recaps(rows: DataFrame, **recaps: Recap) -> DataFrame:
+    """Add recaps of each row's predecessors in ``player_order``, however many there are."""
+    is_short = most_events(rows) <= limits.GAME_ROWS
+    return with_recaps(rows, ("game_id", "player_id"), _PLAYING_ORDER, recaps, is_short)
+
+
+def _oversized_games(log: DataFrame) -> DataFrame:
+    return log.groupBy("game_id").count().where(F.col("count") > limits.GAME_ROWS)
+
+
+def measured(log: DataFrame) -> DataFrame:
+    """The log, with a note of ``most_events`` if none of its games is oversized."""
+    if most_events(log) > limits.GAME_ROWS and _oversized_games(log).isEmpty():
+        return noting_most_events(log, limits.GAME_ROWS)
+    return log
+
+
 def distinct_events(log: DataFrame, *columns: str) -> DataFrame:
     """Each event once, with its key, its clock, ``columns`` and its number of ``copies``.
 
@@ -50,7 +68,7 @@ def sequenced_events(
     Usually this is one window per game, and the result stays partitioned by game. An oversized
     game, such as a placeholder id makes, is cut into stretches that are told what came before.
     """
-    previous = previous or {}
+    log, previous = measured(log), previous or {}
     events = distinct_events(log, *columns)
 
     def context(*group: str) -> dict[str, Column]:
@@ -61,13 +79,12 @@ def sequenced_events(
             **{name: F.last(value, True).over(before(window)) for name, value in previous.items()},
         }
 
-    oversized = log.groupBy("game_id").count().where(F.col("count") > limits.GAME_ROWS)
-    if oversized.isEmpty():
+    if most_events(log) <= limits.GAME_ROWS:
         whole = spread(events, "game_id").withColumns(context("game_id"))
         return whole if players is None else whole.join(players, "game_id")
 
     # Ranges of the whole order hold even numbers of rows, however wild or stuck the clock is.
-    oversized = Lookup(oversized, ["game_id"])
+    oversized = Lookup(_oversized_games(log), ["game_id"])
     n_stretches = max(partition_count(log), limits.GAME_STRETCHES)
     ranged = oversized.join(events, "left_semi").repartitionByRange(n_stretches, "game_id", *order)
     cut = pin(ranged.withColumn("stretch", F.spark_partition_id()))
@@ -127,31 +144,8 @@ def tick_order() -> WindowSpec:
 
 
 def only_games(rows: DataFrame, games: DataFrame) -> DataFrame:
-    """Keep the rows whose ``game_id`` occurs in ``games``.
-
-    A short list becomes a filter, which lets the scan skip the row groups of all other games.
-    A long one is joined, and the scan skips what lies in the widest gaps between its ids.
-    """
-    wanted = games.select("game_id").dropna().distinct()
-    listed = wanted.limit(limits.FILTER_GAMES + 1).collect()
-    if len(listed) > limits.FILTER_GAMES:
-        lookup = Lookup(wanted, ["game_id"])
-        return lookup.join(rows.where(_in_ranges(lookup.table)), "left_semi").select(*rows.columns)
-    ids = ", ".join(f"{game.game_id}L" for game in listed)
-    return rows.where(f"game_id IN ({ids})" if listed else "false")
-
-
-def _in_ranges(games: DataFrame) -> str:
-    """A few ranges of ids that hold all ``games``. One old game among recent ones gets its own."""
-    ends = [F.min("game_id").alias("low"), F.max("game_id").alias("high")]
-    span = [F.lit(end) for end in games.agg(*ends).first()]
-    bucket = F.width_bucket("game_id", *span, limits.FILTER_GAMES)
-    filled = sorted((row.low, row.high) for row in games.groupBy(bucket).agg(*ends).collect())
-    gaps = [(high, low) for (_, high), (low, _) in pairwise(filled)]
-    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: limits.FILTER_RANGES - 1]
-    bounds = [filled[0][0], *chain.from_iterable(sorted(widest)), filled[-1][1]]
-    ranges = zip(bounds[::2], bounds[1::2])
-    return " OR ".join(f"game_id >= {low}L AND game_id <= {high}L" for low, high in ranges)
+    """Keep the rows whose ``game_id`` occurs in ``games``, and let the scan skip the others."""
+    return only_listed(rows, games, "game_id")
 
 
 def participants(log: DataFrame) -> DataFrame:

@@ -4,12 +4,15 @@ A plain window sorts each of its partitions in a single task. Here a sequence is
 of consecutive rows, the window runs per block, and only a summary of each block travels on.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courtform import limits
+from courtform.operators.skew import attach, partition_count
 from courtform.sources.scratch import pin
 
 
@@ -50,22 +53,113 @@ def running_sums(
     )
 
 
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``range_no``, which rises with ``order``. The ranges are even, and follow the input size.
+
+    Spark samples their bounds anew each time that it runs a plan, so pin the result before it is
+    read twice.
+    """
+    ranged = rows.repartitionByRange(partition_count(rows), *order)
+    return ranged.withColumn("range_no", F.spark_partition_id())
+
+
 def with_offsets(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, step: Column | int = 1
 ) -> DataFrame:
-    """Add ``name``: the sum of ``step`` over a key's earlier rows, by default a number from 0.
+    """Add ``name``: the sum of ``step`` over a key's earlier rows, by default a number from 0."""
+    step, ranged = F.lit(step), pin(in_ranges(rows, *keys, *order))
+    summed = running_sums(ranged, keys, "range_no", order, {name: step})
+    return summed.withColumn(name, F.col(name) - step).drop("range_no")
+
 
-    Blocks are the ranges of a range partitioning, so they are even whatever the keys are. They are
-    pinned because Spark samples the range bounds anew each time that it runs a plan.
+def number_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 0 in the order of all their other columns, copies included.
+
+    No range can part equal rows, so they are counted first, and numbered as one run. A long run is
+    then written out again in blocks of ``limits.RUN_ROWS``, which are dealt to all tasks.
     """
-    step = F.lit(step)
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id())
-    summed = running_sums(pin(ranged), keys, "range_no", order, {name: step})
-    return summed.withColumn(name, F.col(name) - step).drop("range_no")
+    order = [column for column in rows.columns if column not in keys]
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    first, last, is_long = F.col(name), F.col("last_copy"), F.col("copies") > limits.RUN_ROWS
+    runs = with_offsets(counted, keys, order, name, F.col("copies"))
+    runs = runs.withColumn("last_copy", first + F.col("copies") - 1)
+    blocks = (
+        runs.where(is_long)
+        .withColumn(name, F.explode(F.sequence(first, last, F.lit(limits.RUN_ROWS))))
+        .withColumn("last_copy", F.least(last, first + limits.RUN_ROWS - 1))
+        .repartition(partition_count(rows), *keys, name)
+    )
+    numbers = F.explode(F.sequence(first, last)).alias(name)
+    return runs.where(~is_long).unionByName(blocks).select(*rows.columns, numbers)
 
 
-def with_neighbours(
+class Recap(NamedTuple):
+    """An ``aggregate`` of a ``value`` over earlier rows, and how to ``merge`` two in sequence."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+
+    @classmethod
+    def total(cls, value: Column) -> "Recap":
+        """The sum, or 0."""
+        return cls(value, F.sum, lambda older, newer: F.zeroifnull(older) + F.zeroifnull(newer))
+
+    @classmethod
+    def latest(cls, value: Column) -> "Recap":
+        """The last value that is not null, or null."""
+        return cls(value, partial(F.last, ignorenulls=True), lambda old, new: F.coalesce(new, old))
+
+    @classmethod
+    def least(cls, value: Column) -> "Recap":
+        """The smallest value, or null."""
+        return cls(value, F.min, F.least)
+
+
+def with_recaps(
     rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    recaps: Mapping[str, Recap],
+    is_short: bool = False,
+) -> DataFrame:
+    """Add the named recaps of the rows that come before each row in its key.
+
+    If every key's sequence ``is_short``, that is one window. Otherwise the window runs per range,
+    and the few sequences that reach into a range from the one before are told what they missed.
+    """
+    sequence, missed = list(keys), dict.fromkeys(recaps, F.lit(None))
+    if not is_short:
+        sequence, ranged = [*keys, "range_no"], pin(in_ranges(rows, *keys, *order))
+        rows = attach(ranged, _missed(ranged, keys, order, recaps), sequence, "left")
+        missed = {name: F.col("missed")[name] for name in recaps}
+    earlier = before(Window.partitionBy(*sequence).orderBy(*order))
+    merged = {
+        name: recap.merge(missed[name], recap.aggregate(recap.value).over(earlier))
+        for name, recap in recaps.items()
+    }
+    return rows.withColumns(merged).drop("range_no", "missed")
+
+
+def _missed(
+    ranged: DataFrame, keys: Sequence[str], order: Sequence[str], recaps: Mapping[str, Recap]
+) -> DataFrame:
+    """Per key and range but its first: ``missed``, the recaps of its earlier ranges."""
+    within = Window.partitionBy(*keys, "range_no").orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy("range_no")
+    own = (it.aggregate(it.value).over(so_far(within)).alias(name) for name, it in recaps.items())
+    missed = (it.aggregate(F.col(n)).over(before(across)).alias(n) for n, it in recaps.items())
+    return (
+        ranged.select(*keys, "range_no", *own, F.lead("range_no").over(within).alias("goes_on"))
+        .where("goes_on IS NULL")
+        .withColumns({"missed": F.struct(*missed), "follows": F.lag("range_no").over(across)})
+        .where("follows IS NOT NULL")
+        .select(*keys, "range_no", "missed")
+    )
+
+
+def with_neighbours(
+    ranged: DataFrame,
     key: str,
     order: str,
     previous: Mapping[str, str],
@@ -73,26 +167,19 @@ def with_neighbours(
 ) -> DataFrame:
     """Add values from each row's neighbours within its key; null where there is no neighbour.
 
-    ``order`` is a bigint that is unique within a key. ``previous`` and ``following`` map each new
-    column to the non-null column that it is taken from.
+    The rows are ``in_ranges`` of the key and ``order``, which is unique within a key. ``previous``
+    and ``following`` map each new column to the non-null column that it is taken from.
 
-    Blocks are runs of ``order`` that share their high bits. Only the first and last row of a block
-    miss a neighbour, and only those meet again in a block of blocks, until the bits run out.
+    Only a key's first and last row in a range miss a neighbour, and only those meet again.
     """
-    bits = limits.ID_BLOCK_BITS
     shifts = [(name, F.lag(source)) for name, source in previous.items()]
     shifts += [(name, F.lead(source)) for name, source in following.items()]
-
-    block = F.shiftright(order, bits)
-    window = Window.partitionBy(key, block).orderBy(order)
-    rows = rows.withColumns({name: shift.over(window) for name, shift in shifts})
-
-    at_edge = F.expr(" OR ".join(f"{name} IS NULL" for name, _ in shifts))
-    inner, edges = rows.where(~at_edge), rows.where(at_edge)
-    wider_blocks = [F.shiftright(order, dropped) for dropped in range(2 * bits, 63, bits)]
-    for wider in [*wider_blocks, F.lit(0)]:
-        window = Window.partitionBy(key, at_edge, F.when(at_edge, wider).otherwise(block))
-        edges = edges.withColumns(
-            {name: F.coalesce(name, shift.over(window.orderBy(order))) for name, shift in shifts}
-        )
-    return inner.unionByName(edges)
+    within = Window.partitionBy("range_no", key).orderBy(order)
+    is_inner = F.lag(order).over(within).isNotNull() & F.lead(order).over(within).isNotNull()
+    among_edges = Window.partitionBy(key, "inner_range").orderBy(order)
+    return (
+        ranged.withColumns({name: shift.over(within) for name, shift in shifts})
+        .withColumn("inner_range", F.when(is_inner, F.col("range_no")))
+        .withColumns({name: F.coalesce(name, shift.over(among_edges)) for name, shift in shifts})
+        .drop("inner_range")
+    )

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from courtform.functions.numeric import uniform_draw
 from courtform.operators import directory, scoring, timeline
 from courtform.operators.events import distinct_events, events_with_margin
-from courtform.operators.pooling import LAYOUT, in_blocks
-from courtform.operators.skew import Lookup
+from courtform.operators.picking import only_listed
+from courtform.operators.pooling import LAYOUT
 from courtform.schema import CREDIT_SOURCES, CREDITS, LINEUP, POINT_KEY
 from courtform.settings import DEFAULT, Settings
+from courtform.sources.scratch import pin
 
 COLUMNS = (*POINT_KEY, "game_time", "total_rest", "total_play", "r2p_ratio", "bpm_added")
 _FLOOR_TIME = ("on_floor", "duration", "rest_duration", "play_duration")
@@ -22,10 +23,10 @@ IS_POINT = "bpm_added != 0"
 HAS_CREDIT = f"{' + '.join(CREDITS)} > 0"
 
 
-def _narrowed(log: DataFrame, players: DataFrame | None) -> tuple[DataFrame, Lookup | None]:
+def _narrowed(log: DataFrame, players: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
     if players is None:
         return log, None
-    chosen = Lookup(players.select("player_id").distinct(), ["player_id"])
+    chosen = pin(players.select("player_id"))
     return directory.games_of(log, chosen), chosen
 
 
@@ -49,7 +50,8 @@ def build_points(
         return career_points(*log_and_careers(log, settings, players), settings)
     log, chosen = _narrowed(log, players)
     games = directory.player_games(log)
-    return career_points(log, chosen.join(games, "left_semi") if chosen else games, settings)
+    games = games if chosen is None else only_listed(games, chosen, "player_id")
+    return career_points(log, games, settings)
 
 
 def cohort_points(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -72,7 +74,6 @@ def career_points(
     if settings.scope == "game":
         valued = in_game_credits(log, careers, settings, carried)
         return valued.where(IS_POINT).select(*COLUMNS, *carried)
-    careers = in_blocks(careers)
     events = distinct_events(log, *carried, *CREDIT_SOURCES)
     credited = scoring.credit_events(events, careers, settings)
     return _pooled(credited, log, careers, carried, first_games)
@@ -122,7 +123,6 @@ def detailed_points(
         valued = in_game_credits(log, careers, settings, with_margin=True)
         timed = timeline.with_durations(valued.withColumn("next_start", F.col("game_time")))
         return timed.where(wanted).select(*COLUMNS, *DETAILS)
-    careers = in_blocks(careers)
     events = events_with_margin(log, *LINEUP, *CREDIT_SOURCES)
     credited = timeline.with_durations(scoring.credit_events(events, careers, settings))
     return _pooled(credited, log, careers, DETAILS, wanted=wanted)

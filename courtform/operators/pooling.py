@@ -8,11 +8,15 @@ the log, and put a whole career into one task. Yet the totals are wanted at few
 - Each game is packed into one row, its *clock*: arrays of the *ticks* at which time passed, in
   *spells* of the same lineup. Only that row is repeated for the game's players.
 - Spark groups clocks and marks by player, and numpy sorts the marks in among the ticks.
-- A long career is cut into blocks of games, each a group of its own. Windows over per-second
-  totals work out the time that passed in the other blocks, and lend it to each as one more clock.
+- Careers are cut into *blocks* of games that one task can hold; most are a single block. The blocks
+  of a career learn from each other's ``ledgers`` what had passed before each of their seconds.
 - A block whose games have too many rows deals its marks into parts, which all get its clocks.
+
+The plan is the same for careers of any length, and nothing is measured to choose it.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,38 +28,38 @@ from courtform import limits
 from courtform.functions.numeric import whole_quotient
 from courtform.functions.players import players_on_floor
 from courtform.functions.shipping import ship_with_tasks
+from courtform.operators import ledgers
 from courtform.operators.events import tick_order, ticks
-from courtform.operators.ordering import running_sums, with_offsets
-from courtform.operators.skew import Lookup, partition_count
-from courtform.sources.scratch import pin
+from courtform.operators.ordering import so_far
+from courtform.operators.skew import partition_count
 
 LAYOUT = ("career_block", "n_parts")
 
 _GROUP = ("player_id", "career_block")
-_BEFORE_ALL = -(2**63)
 
 
-def in_blocks(careers: DataFrame) -> DataFrame:
-    """Add the ``LAYOUT`` to ``career_games``: each game's block, and that block's number of parts.
+def in_blocks(ranged: DataFrame) -> DataFrame:
+    """Add the ``LAYOUT`` to players' games that are ``in_ranges`` of player and game.
 
-    ``career_block`` is null for a career that one task can hold.
+    A block is a player's games in one range, or as many of them as a task can pool. Blocks rise
+    with their games. ``keeps_ledger`` is false only where the block is surely the whole career.
     """
-    lengths = careers.groupBy("player_id").agg(
-        F.count("*").alias("n_games"), F.sum("n_rows").alias("n_rows")
+    whole_range = Window.partitionBy("range_no")
+    career = Window.partitionBy("range_no", "player_id")
+    block = Window.partitionBy("range_no", "player_id", "block_no")
+    load = F.greatest("n_rows", F.lit(math.ceil(limits.CAREER_ROWS / limits.CAREER_GAMES)))
+    earlier_load = F.sum(load).over(so_far(career.orderBy("game_id"))) - load
+    player = F.col("player_id")
+    at_edge = player.isin(F.min(player).over(whole_range), F.max(player).over(whole_range))
+    n_parts = F.greatest(whole_quotient(F.sum("n_rows").over(block), limits.CAREER_ROWS), F.lit(1))
+    return (
+        ranged.repartitionById(partition_count(ranged), "range_no")
+        .withColumn("block_no", whole_quotient(earlier_load, limits.CAREER_ROWS))
+        .withColumn("keeps_ledger", at_edge | (F.max("block_no").over(career) > 0))
+        .withColumn("career_block", F.expr("shiftleft(BIGINT(range_no), 32) + block_no"))
+        .withColumn("n_parts", n_parts)
+        .drop("block_no")
     )
-    is_long = (F.col("n_games") > limits.CAREER_GAMES) | (F.col("n_rows") > limits.CAREER_ROWS)
-    veterans = lengths.where(is_long).select("player_id")
-    in_one_task = {"career_block": F.lit(None).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
-    if veterans.isEmpty():
-        return careers.withColumns(in_one_task)
-
-    veterans = Lookup(veterans, ["player_id"])
-    numbered = with_offsets(veterans.join(careers), ["player_id"], ["game_id"], "career_block")
-    block_rows = F.sum("n_rows").over(Window.partitionBy(*_GROUP))
-    long = numbered.withColumn(
-        "career_block", whole_quotient(F.col("career_block"), limits.CAREER_GAMES)
-    ).withColumn("n_parts", F.ceil(block_rows / limits.CAREER_ROWS))
-    return pin(long.unionByName(veterans.join(careers, "left_anti").withColumns(in_one_task)))
 
 
 def with_totals(
@@ -63,21 +67,20 @@ def with_totals(
 ) -> DataFrame:
     """Add ``total_rest`` and ``total_play``, up to and including the event of each mark.
 
-    ``careers`` comes from ``in_blocks``. A mark has ``player_id``, the ``LAYOUT``, ``game_id``,
+    ``careers`` are ``career_games``. A mark has ``player_id``, the ``LAYOUT``, ``game_id``,
     ``event_num`` and ``game_time``; its other columns are passed through.
 
     With ``first_games``, only the marks of that many games per player are sure to be returned, and
     most others are dropped before they are summed. The clocks of all games still count.
     """
-    games = _game_clocks(log)
-    long_careers = careers.where("career_block IS NOT NULL")
-    if long_careers.isEmpty():
-        clocks = _player_clocks(games, careers).withColumn("part", F.col("n_parts") - 1)
-    else:
-        games = pin(games)
-        lent = _time_in_other_blocks(_player_clocks(games, long_careers))
-        clocks = _player_clocks(games, careers).unionByName(lent)
-        clocks = clocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    timed = ticks(log)
+    kept = ledgers.keep(timed, careers.where("keeps_ledger"), LAYOUT)
+    balances = ledgers.opening_balances(kept, "career_block")
+    clocks = (
+        _player_clocks(_game_clocks(timed), careers)
+        .unionByName(balances.drop(*ledgers.SIDES), allowMissingColumns=True)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    )
     marks = marks.withColumn("part", F.pmod(F.xxhash64("game_id", "event_num"), "n_parts"))
 
     # Both sides descend from the log. Naming their columns anew keeps Spark from mixing them up.
@@ -136,41 +139,6 @@ def _player_clocks(games: DataFrame, careers: DataFrame) -> DataFrame:
     )
 
 
-def _time_in_other_blocks(clocks: DataFrame) -> DataFrame:
-    """A clock per block, with the rest and play that other blocks add between its own seconds."""
-    per_tick = F.flatten(F.zip_with("on_floor", "spell_ticks", F.array_repeat))
-    seconds = (
-        clocks.withColumn("on_floor", per_tick)
-        .select(*_GROUP, "n_parts", F.inline(F.arrays_zip("game_time", "on_floor", "duration")))
-        .groupBy(*_GROUP, "n_parts", "game_time")
-        .agg(
-            F.expr("sum(IF(on_floor, 0, duration)) AS own_rest"),
-            F.expr("sum(IF(on_floor, duration, 0)) AS own_play"),
-        )
-    )
-    own = {"rest": F.col("own_rest"), "play": F.col("own_play")}
-    pooled = running_sums(pin(seconds), ["player_id"], "game_time", ["career_block"], own)
-
-    block = Window.partitionBy(*_GROUP).orderBy("game_time")
-    elsewhere = {name: F.col(name) - own[name] - F.lag(name, default=0).over(block) for name in own}
-    n_ticks = F.size("ticks")
-    return (
-        pooled.withColumns(elsewhere)
-        .groupBy(*_GROUP, "n_parts")
-        .agg(F.collect_list(F.struct("game_time", "rest", "play")).alias("ticks"))
-        .select(
-            *_GROUP,
-            "n_parts",
-            F.lit(_BEFORE_ALL).alias("game_id"),
-            F.lit([False, True]).alias("on_floor"),
-            F.array(n_ticks, n_ticks).alias("spell_ticks"),
-            F.concat("ticks.game_time", "ticks.game_time").alias("game_time"),
-            F.array_repeat(F.lit(_BEFORE_ALL), 2 * n_ticks).alias("event_num"),
-            F.concat("ticks.rest", "ticks.play").alias("duration"),
-        )
-    )
-
-
 def _ranks(values: np.ndarray) -> np.ndarray:
     """Small whole numbers that sort as ``values`` do."""
     if int(values.max()) - int(values.min()) < len(values):
@@ -179,14 +147,19 @@ def _ranks(values: np.ndarray) -> np.ndarray:
 
 
 def _sum_to_marks(marks: pa.Table, clocks: pa.Table) -> pa.Table:
+    """``clocks`` has a row for each game, and one for each opening balance if there are any."""
+
     def flat(column: str) -> np.ndarray:
         return pc.list_flatten(clocks[column]).to_numpy()
 
-    n_ticks = pc.list_value_length(clocks["duration"]).to_numpy()
-    games = _ranks(np.append(clocks["game_id"], marks["game_id"]))
+    def filled(values: pa.ChunkedArray) -> np.ndarray:
+        return values.drop_null().to_numpy()
+
+    n_ticks, times = filled(pc.list_value_length(clocks["duration"])), flat("game_time")
+    games = _ranks(np.append(filled(clocks["game_id"]), marks["game_id"]))
     place = (
-        _ranks(np.append(flat("game_time"), marks["game_time"])),
-        np.append(games[: len(clocks)].repeat(n_ticks), games[len(clocks) :]),
+        _ranks(np.append(times, marks["game_time"])),
+        np.append(games[: len(n_ticks)].repeat(n_ticks), games[len(n_ticks) :]),
         _ranks(np.append(flat("event_num"), marks["event_num"])),
     )
     keys = np.ravel_multi_index(place, [ranks.max() + 1 for ranks in place])
@@ -196,7 +169,14 @@ def _sum_to_marks(marks: pa.Table, clocks: pa.Table) -> pa.Table:
     ticks_passed = tick_keys[order].searchsorted(mark_keys, side="right")
     duration = flat("duration")[order]
     on_floor = flat("on_floor").repeat(flat("spell_ticks"))[order]
-    for name, counts in (("total_rest", ~on_floor), ("total_play", on_floor)):
+    seconds = filled(clocks["second"])
+    by_second = seconds.argsort()
+    for side, counts in (("rest", ~on_floor), ("play", on_floor)):
         running = np.append(0, (duration * counts).cumsum())
-        marks = marks.append_column(name, pa.array(running[ticks_passed]))
+        totals = running[ticks_passed]
+        if len(seconds):
+            own = running[times[order].searchsorted(seconds)]
+            elsewhere = (filled(clocks[f"{side}_before"]) - own)[by_second]
+            totals += elsewhere[seconds[by_second].searchsorted(marks["game_time"])]
+        marks = marks.append_column(f"total_{side}", pa.array(totals))
     return marks

@@ -7,14 +7,16 @@ first event is measured against the tally with which the player's previous game
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from courtform.functions.credits import box_plus_minus, credit_flags, plausible_points
 from courtform.functions.players import distinct_ids, lead_player
-from courtform.operators.events import distinct_events, player_order
-from courtform.operators.ordering import before, so_far, with_neighbours
-from courtform.operators.skew import Lookup
+from courtform.operators.events import distinct_events, measured, with_player_recaps
+from courtform.operators.ordering import Recap, in_ranges, with_neighbours
+from courtform.operators.picking import only_listed
+from courtform.operators.pooling import LAYOUT, in_blocks
+from courtform.operators.sizes import most_events, noting_most_events
 from courtform.schema import CREDIT_SOURCES, EVENT_KEY, PLAYER_GAME, POINT_KEY, ROLES
 from courtform.settings import DEFAULT, Settings
 from courtform.sources.scratch import pin
@@ -26,8 +28,9 @@ def mentions(events: DataFrame, roles: Iterable[str] = ROLES.values()) -> DataFr
     return named.where("player_id IS NOT NULL").withColumns(credit_flags())
 
 
-def _net_tally() -> Column:
-    return F.col("tally") - F.sum("ftm").over(so_far(player_order()))
+def _with_net_tally(rows: DataFrame) -> DataFrame:
+    counted = with_player_recaps(rows, earlier_ftm=Recap.total(F.col("ftm")))
+    return counted.withColumn("net_tally", F.expr("tally - ftm - earlier_ftm")).drop("earlier_ftm")
 
 
 def _latest(column: str) -> Column:
@@ -36,9 +39,9 @@ def _latest(column: str) -> Column:
 
 
 def _closing_net_tallies(log: DataFrame) -> DataFrame:
-    scores = mentions(log.where("shot_made OR free_throw_made"), (ROLES["fga"], ROLES["fta"]))
-    scores = scores.select(*POINT_KEY, "game_time", "tally", "ftm").distinct()
-    scores = scores.withColumn("net_tally", _net_tally())
+    made = measured(log).where("shot_made OR free_throw_made")
+    scores = mentions(made, (ROLES["fga"], ROLES["fta"]))
+    scores = _with_net_tally(scores.select(*POINT_KEY, "game_time", "tally", "ftm").distinct())
     return scores.groupBy(*PLAYER_GAME).agg(_latest("net_tally").alias("net_tally"))
 
 
@@ -74,26 +77,29 @@ def _game_summaries(log: DataFrame) -> DataFrame:
 
 
 def career_games(
-    log: DataFrame, net_free_throws: bool = False, players: Lookup | None = None
+    log: DataFrame, net_free_throws: bool = False, players: DataFrame | None = None
 ) -> DataFrame:
     """One row per player and game, with all that crosses from one of their games to the next.
 
     ``first_event`` opens the game, ``carried_tally`` (and on request ``carried_net_tally``) closed
     the player's previous game, and ``next_start`` is the clock at which their next game opens.
     With these at hand, no window over events has to span more than one game. ``spellings`` lists
-    the player's names in the game, and ``n_rows`` counts the game's rows.
+    the player's names in the game, and ``n_rows`` counts the game's rows. The games are
+    ``pooling.in_blocks``, and carry a note of their ``most_events``.
     """
     games, tallies = _game_summaries(log), ["tally"]
     if players is not None:
-        games = players.join(games, "left_semi")
+        games = only_listed(games, players, "player_id")
     if net_free_throws:
         games = games.join(_closing_net_tallies(log), list(PLAYER_GAME), "left")
         tallies.append("net_tally")
     carried = {f"carried_{tally}": tally for tally in tallies}
     following = {"next_start": "first_time"}
-    linked = with_neighbours(games.fillna(0, tallies), "player_id", "game_id", carried, following)
-    kept = [*PLAYER_GAME, "spellings", "n_rows", "first_event", *following, *carried]
-    return pin(linked.select(*kept))
+    blocks = in_blocks(in_ranges(games.fillna(0, tallies), *PLAYER_GAME))
+    linked, measure = with_neighbours(blocks, *PLAYER_GAME, carried, following), Observation()
+    kept = ["spellings", "n_rows", "first_event", *following, *carried, *LAYOUT, "keeps_ledger"]
+    careers = linked.select(*PLAYER_GAME, *kept).observe(measure, F.max("n_rows").alias("most"))
+    return noting_most_events(pin(careers), measure.get["most"] or 0)
 
 
 def career_spellings(careers: DataFrame) -> DataFrame:
@@ -109,17 +115,17 @@ def with_value(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """
     tally = "net_tally" if settings.net_free_throws else "tally"
     if settings.net_free_throws:
-        rows = rows.withColumn(tally, _net_tally())
+        rows = _with_net_tally(rows)
 
-    earlier = before(player_order())
-    previous = F.coalesce(F.last(tally, ignorenulls=True).over(earlier), F.lit(0))
-    rise = F.coalesce(F.col(tally) - previous, F.lit(0)) + F.col("ftm")
+    rise = F.expr(f"coalesce({tally} - coalesce(previous_tally, 0), 0) + ftm")
     if settings.scope == "pooled":
         # Nothing is carried into a player's first game, so its first event scores no points.
         rise -= F.expr(f"IF(event_num = first_event, carried_{tally}, 0)")
 
     return (
-        rows.withColumn("pts", rise)
+        with_player_recaps(rows, previous_tally=Recap.latest(F.col(tally)))
+        .withColumn("pts", rise)
+        .drop("previous_tally")
         .withColumn("pts", plausible_points(F.col("pts")))
         .withColumn("three_made", F.expr("IF(fga = 1 AND pts = 3, 1, 0)"))
         .withColumn("bpm_added", box_plus_minus(settings.weights.by_credit()))
@@ -130,7 +136,8 @@ def credit_events(
     events: DataFrame, careers: DataFrame, settings: Settings = DEFAULT
 ) -> DataFrame:
     """One row per event and player of ``careers`` whom it credits, with credits and BPM added."""
-    return with_value(mentions(events).join(careers, ["game_id", "player_id"]), settings)
+    credited = mentions(events).join(careers, ["game_id", "player_id"])
+    return with_value(noting_most_events(credited, most_events(careers)), settings)
 
 
 def event_credits(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -69,14 +70,21 @@ class Lookup:
         self.keys = list(keys)
         measure, row_bytes = Observation(), sum(map(_bytes_of, table.schema), F.lit(8))
         size = F.sum(F.when(F.expr(where), row_bytes)).alias("size")
-        self.pinned = pin(table.observe(measure, size))
+        self.pinned = pin(table.observe(measure, size, F.sum(row_bytes).alias("whole_size")))
         self.table = self.pinned.where(where)
-        self.size = measure.get["size"] or 0
+        sizes = measure.get
+        self.size, self._whole_size = sizes["size"] or 0, sizes["whole_size"] or 0
 
     @property
     def is_empty(self) -> bool:
         return self.size == 0
 
+    def whole(self, *columns: str) -> "Lookup":
+        """The lookup of these columns of all pinned rows, whether or not they satisfy ``where``."""
+        whole = copy(self)
+        whole.table, whole.size = self.pinned.select(*self.keys, *columns), self._whole_size
+        return whole
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table onto ``rows``: broadcast if it is small enough, else split hot keys."""
         if self.size <= limits.BROADCAST_BYTES:

@@ -12,8 +12,14 @@ from courtform.functions.numeric import sum_bpm
 from courtform.functions.players import is_credited, is_on_floor, players_on_floor
 from courtform.operators import pooling
 from courtform.operators.directory import player_games
-from courtform.operators.events import events_with_margin, player_order, sequenced_events, ticks
-from courtform.operators.ordering import so_far
+from courtform.operators.events import (
+    events_with_margin,
+    player_order,
+    sequenced_events,
+    ticks,
+    with_player_recaps,
+)
+from courtform.operators.ordering import Recap, so_far
 from courtform.operators.scoring import career_games, with_value
 from courtform.schema import CREDIT_SOURCES, LINEUP, PLAYER_GAME, POINT_KEY
 from courtform.settings import DEFAULT, Settings
@@ -50,7 +56,7 @@ def with_pooled_rest(
 
 def pooled_timeline(log: DataFrame) -> DataFrame:
     """One row per player and event of their games, with the pooled totals and their ratio."""
-    careers = pooling.in_blocks(career_games(log))
+    careers = career_games(log)
     marks = with_durations(sequenced_events(log, *LINEUP, players=careers)).select(
         *POINT_KEY, *pooling.LAYOUT, "game_time", "on_floor", "duration"
     )
@@ -87,9 +93,11 @@ def with_game_rest(turns: DataFrame) -> DataFrame:
     event_end = F.coalesce("next_time", "game_time")
     crossing = F.expr("(INT(was_on_floor) - INT(on_floor)) * game_time")
     running_stint = F.when(F.col("on_floor"), event_end).otherwise(0)
-    play = F.sum(crossing).over(so_far(player_order())) + running_stint
-    rest = event_end - F.min("game_time").over(so_far(player_order())) - play
-    return _with_ratio(turns.withColumns({"total_rest": rest, "total_play": play}))
+    recaps = {"crossed": Recap.total(crossing), "opened": Recap.least(F.col("game_time"))}
+    play = F.col("crossed") + crossing + running_stint
+    rest = event_end - F.coalesce("opened", "game_time") - play
+    totals = {"total_rest": rest, "total_play": play}
+    return _with_ratio(with_player_recaps(turns, **recaps).withColumns(totals).drop(*recaps))
 
 
 def game_totals(log: DataFrame) -> DataFrame:

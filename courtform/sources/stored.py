@@ -157,6 +157,9 @@ class StoredTable:
     ) -> None:
         number = max((write.number + 1 for write in self._writes()), default=0)
         folder = uuid.uuid4().hex
+        # A note on a column speaks of these rows alone, not of those that other writes add.
+        for field in rows.schema:
+            rows = rows.withMetadata(field.name, {}) if field.metadata else rows
         if self._order:
             rows = rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
         subfolders = {"part": F.expr(self._split_by)} if self._split_by else {}

@@ -27,6 +27,7 @@ TIGHT_LIMITS = {
     "GAME_STRETCHES": 4,
     "CAREER_GAMES": 20,
     "CAREER_ROWS": 300,
+    "RUN_ROWS": 5,
     "ROLLING_GAMES": 7,
     "BROADCAST_BYTES": 0,
     "FILTER_GAMES": 2,

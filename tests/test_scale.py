@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform import limits
-from courtform.operators import consistency, pooling, scoring, timeline
+from courtform.operators import consistency, scoring, timeline
 from courtform.operators.events import only_games, sequenced_events
-from courtform.operators.ordering import with_offsets
+from courtform.operators.ordering import number_rows, with_offsets
 from courtform.operators.scoring import career_games
 from courtform.operators.skew import attach, partition_count
 from courtform.sources.scratch import pin
@@ -37,11 +37,12 @@ def test_report_plan_is_parallel_pruned_and_fits_each_model_once(spark, realisti
     assert re.search(r"WindowGroupLimit .* 61, Partial", plan)
 
 
-def test_no_block_of_a_long_career_exceeds_the_limit(spark, realistic, tight_limits):
-    careers = pooling.in_blocks(career_games(read_log(spark, realistic.data_dir)))
-    blocks = careers.groupBy("player_id", "career_block").count()
-    largest, last_block = blocks.agg(F.max("count"), F.max("career_block")).first()
-    assert largest == limits.CAREER_GAMES and last_block >= 4
+def test_no_block_of_a_long_career_exceeds_the_limit(spark, realistic, monkeypatch):
+    monkeypatch.setattr(limits, "CAREER_GAMES", 16)
+    careers = career_games(read_log(spark, realistic.data_dir))
+    blocks = careers.groupBy("player_id", "career_block").count().collect()
+    assert max(block["count"] for block in blocks) == limits.CAREER_GAMES
+    assert max(Counter(block.player_id for block in blocks).values()) > 4
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -69,6 +70,22 @@ def test_a_hot_key_is_numbered_across_many_tasks(spark):
     assert all(row.number == row.id // (100 if row.key else 2) for row in numbered.collect())
 
 
+def test_ranges_follow_the_size_of_the_input(spark, monkeypatch):
+    rows = pin(with_hot_key(spark, 4000))
+    monkeypatch.setattr(limits, "PARTITION_BYTES", 1500)
+    assert len(with_offsets(rows, ["key"], ["id"], "n").inputFiles()) == partition_count(rows) > 16
+
+
+def test_a_row_that_is_a_third_of_the_input_is_numbered_across_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(limits, "RUN_ROWS", 64)
+    lines = spark.range(30_000).selectExpr("1 AS game", "IF(id % 3 = 0, 100, id % 5000) AS line")
+    numbered = number_rows(lines, ["game"], "number").withColumn("task", F.spark_partition_id())
+    rows = numbered.collect()
+    in_order = sorted(row.line for row in lines.collect())
+    assert sorted((row.number, row.line) for row in rows) == list(enumerate(in_order))
+    assert max(Counter(row.task for row in rows if row.line == 100).values()) < 10_000 / 4
+
+
 @pytest.mark.parametrize(
     "clock",
     ["id div 10", "IF(id = 32767, 1000000000000, id div 10)", "7L"],
@@ -90,7 +107,7 @@ def test_an_oversized_game_is_put_in_order_across_many_tasks_whatever_its_clock(
 
 def test_a_players_share_of_an_oversized_game_is_pooled_in_parts(spark, tight_limits):
     log = frame(spark, [event(1, number, number, lead=7, floor=[7]) for number in range(1500)])
-    [career] = pooling.in_blocks(career_games(log)).collect()
+    [career] = career_games(log).collect()
     assert career.n_parts == 1500 // limits.CAREER_ROWS
     rows = timeline.pooled_timeline(log).collect()
     assert sorted(row.total_play for row in rows) == [*range(1, 1500), 1499]
