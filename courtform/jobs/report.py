@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courtform.jobs.ingest import SeasonStore
+from courtform.jobs.player_index import PlayerIndex
 from courtform.operators import consistency, directory, parsing
-from courtform.operators.events import only_games
 from courtform.operators.points import build_points
-from courtform.operators.scoring import career_games, career_spellings
-from courtform.operators.skew import Lookup
+from courtform.operators.scoring import career_games
+from courtform.operators.skew import Lookup, partition_count
 from courtform.settings import DEFAULT, Settings
 from courtform.sources.scratch import scratch_scope
 from courtform.sources.season_files import NUMBER_COLUMN
@@ -50,16 +50,25 @@ def publish_report(log: DataFrame, output_dir: str, settings: Settings = DEFAULT
 
 @scratch_scope()
 def publish_requested(
-    log: DataFrame, requests: DataFrame, output_dir: str, settings: Settings = DEFAULT
+    log: DataFrame,
+    requests: DataFrame,
+    output_dir: str,
+    settings: Settings = DEFAULT,
+    index: PlayerIndex | None = None,
 ) -> DataFrame:
     """As ``publish_report``, with one row per request and player who has its ``player_name``.
 
-    One summary of the log resolves the names, picks the games and links the careers.
+    Names are resolved to players and those to games before anything is summarised, and only these
+    games are read in full. An ``index`` of the log answers both questions without touching the log.
     """
-    careers = career_games(log, settings.net_free_throws)
-    found = find_players(career_spellings(careers), requests, output_dir)
-    careers = careers.join(found, "player_id", "left_semi")
-    scores = consistency.career_scores(only_games(log, careers), careers, settings)
+    spellings = index.names.read() if index else directory.spellings(log)
+    found = find_players(spellings, requests, output_dir)
+    log = directory.games_of(log, found, index and index.games.read())
+    if partition_count(log) > partition_count(found):
+        # Shuffles are sized by the files that they start from, which should be these games alone.
+        log = pin(log.drop("play_text"))
+    careers = career_games(log, settings.net_free_throws, found)
+    scores = consistency.career_scores(log, careers, settings)
     answers = found.join(scores, "player_id").select("request_id", *consistency.REPORT_COLUMNS)
     return publish(answers, f"{output_dir}/report")
 
