@@ -1,11 +1,14 @@
 """Load season CSV files into a typed event table, and set their faulty lines aside."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtform.operators import parsing
+from courtform.functions.field_types import read_as
+from courtform.operators import inference, parsing
 from courtform.schema import ddl
 from courtform.sources import season_files
 from courtform.sources.scratch import scratch_scope
+from courtform.sources.season_files import Delivery
 from courtform.sources.stored import StoredTable, tag_of
 
 _SCHEMA = ddl(parsing.CHECKED_TYPES)
@@ -21,6 +24,9 @@ class SeasonStore:
     Args:
         number_column: The header name of the event numbers. With None, files need no such column,
             and the events are numbered by ``parsing.with_event_numbers`` into the table ``events``.
+        keep_unknown: Also load the columns that the event schema does not know, and give them to
+            the events at their inferred types. Their fields are stored as text and their profiles
+            in the table ``columns``, so a later file can widen a type without any rewriting.
     """
 
     def __init__(
@@ -28,12 +34,14 @@ class SeasonStore:
         spark: SparkSession,
         output_dir: str,
         number_column: str | None = season_files.NUMBER_COLUMN,
+        keep_unknown: bool = False,
     ):
         self.spark = spark
         self.lines = StoredTable(spark, f"{output_dir}/lines", split_by=_VERDICT, schema=_SCHEMA)
         self._number_column = number_column
         is_numbered = number_column is not None
         self._renumbered = None if is_numbered else StoredTable(spark, f"{output_dir}/events")
+        self._profiles = StoredTable(spark, f"{output_dir}/columns") if keep_unknown else None
 
     def read_events(self) -> DataFrame:
         """The accepted events; none before the first file has arrived."""
@@ -49,24 +57,47 @@ class SeasonStore:
     def load(self, csv_folder: str) -> str:
         """Make the store hold exactly the files under ``csv_folder``, and give a tag for them.
 
-        Nothing is done if the files and the number column are those of the last load.
+        Nothing is done if the files and the store's options are those of the last load.
         """
-        tag = tag_of(season_files.folder_fingerprint(self.spark, csv_folder), self._number_column)
+        options = (self._number_column, *(["with unknown columns"] if self._profiles else []))
+        tag = tag_of(season_files.folder_fingerprint(self.spark, csv_folder), *options)
         if not self.lines.is_at(tag):
-            lines = season_files.read_folder(self.spark, csv_folder, self._number_column)
-            self.lines.overwrite(parsing.check_lines(lines, numbered=not self._renumbered), tag)
+            delivery = season_files.read_folder(self.spark, csv_folder, self._number_column)
+            if self._profiles:
+                self._profiles.overwrite(inference.file_profiles(delivery), tag)
+            self.lines.overwrite(self._check(delivery), tag)
         if self._renumbered and not self._renumbered.is_at(tag):
             self._renumbered.overwrite(parsing.with_event_numbers(self._accepted()), tag)
         return tag
 
-    def add(self, lines: DataFrame, tag: str = "") -> None:
-        """Add the headed lines of whole, numbered files, in place of what they gave before."""
+    def add(self, delivery: Delivery, tag: str = "") -> None:
+        """Add whole, numbered files, in place of what they gave before."""
         if self._renumbered:
             raise ValueError("a new file may renumber any game: load the whole folder again")
-        self.lines.replace(lines.select("file_id").distinct(), parsing.check_lines(lines), tag)
+        file_ids = delivery.files.select("file_id")
+        if self._profiles:
+            self._profiles.replace(file_ids, inference.file_profiles(delivery), tag)
+        self.lines.replace(file_ids, self._check(delivery), tag)
+
+    def _check(self, delivery: Delivery) -> DataFrame:
+        return parsing.check_lines(delivery.lines, not self._renumbered, bool(self._profiles))
 
     def _checked(self) -> DataFrame:
         return self.lines.read() if self.lines.exists else self.spark.createDataFrame([], _SCHEMA)
 
     def _accepted(self) -> DataFrame:
-        return parsing.accepted(self._checked()).drop("file_id")
+        events = parsing.accepted(self._checked()).drop("file_id")
+        own = events.drop("unknown").columns
+        further = (
+            read_as(F.col("unknown")[column.name], column.sql_type).alias(label)
+            for label, column in inference.labelled(self._unknown_columns(), own).items()
+        )
+        return events.select(*own, *further)
+
+    def _unknown_columns(self) -> list[inference.StackedColumn]:
+        """As with the known columns, a name that a header has twice means the first."""
+        if not (self._profiles and self._profiles.exists):
+            return []
+        is_known = F.col("column_name").isin(season_files.known_names(self._number_column))
+        unknown = self._profiles.read().where(~is_known).where("occurrence = 0")
+        return inference.stacked_columns(unknown)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.functions.csv_fields import parse_fields, pick_fields, split_fields
-from courtform.operators.ordering import with_offsets
+from courtform.operators.ordering import number_rows
 from courtform.operators.skew import splittable_join
 from courtform.schema import CSV_COLUMNS_BY_TYPE, CSV_NAMES, EVENT_KEY, EVENT_TYPES
 from courtform.sources.scratch import pin
@@ -16,17 +16,19 @@ CHECKED_TYPES = {
     "file_id": "string",
     "file_name": "string",
     **EVENT_TYPES,
+    "unknown": "map<string,string>",
     "reason": "string",
     "is_header": "boolean",
     "line_text": "string",
 }
 
 
-def check_lines(lines: DataFrame, numbered: bool = True) -> DataFrame:
+def check_lines(lines: DataFrame, numbered: bool = True, keep_unknown: bool = False) -> DataFrame:
     """Type headed lines into event columns, of which ``event_num`` is required if ``numbered``.
 
     ``reason`` is null for a sound line. Other lines keep their ``line_text``, and ``is_header``
-    marks those that equal their file's header.
+    marks those that equal their file's header. With ``keep_unknown``, ``unknown`` maps the names of
+    the header's other columns to their fields.
     """
     # Working on a list per type keeps the generated code small enough for the JVM to compile.
     texts, parsed, values, n_unreadable = {}, {}, {}, F.lit(0)
@@ -37,6 +39,9 @@ def check_lines(lines: DataFrame, numbered: bool = True) -> DataFrame:
         values |= {column: F.expr(f"{value_list}[{index}]") for index, column in enumerate(columns)}
         n_unreadable += F.size(F.array_remove(text_list, "")) - F.size(F.array_compact(value_list))
 
+    unknown = F.map_from_arrays("unknown_names", pick_fields(F.col("fields"), F.col("unknown_at")))
+    texts["unknown"] = F.when(F.lit(keep_unknown), unknown)
+
     required = ["game_id", "game_time", *(["event_num"] if numbered else [])]
     faults = (
         ~F.col("fits_header"),
@@ -56,8 +61,8 @@ def check_lines(lines: DataFrame, numbered: bool = True) -> DataFrame:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
-    """The events of the sound lines, repeats kept, each with its file."""
-    return checked.where("reason IS NULL").select("file_id", "file_name", *EVENT_TYPES)
+    """The events of the sound lines, repeats kept, each with its file and ``unknown`` fields."""
+    return checked.where("reason IS NULL").select("file_id", "file_name", *EVENT_TYPES, "unknown")
 
 
 def with_event_numbers(events: DataFrame) -> DataFrame:
@@ -66,9 +71,16 @@ def with_event_numbers(events: DataFrame) -> DataFrame:
     That order is repeatable, though within one second it need not be the true one. Equal rows all
     stay, since two real events can look alike.
     """
-    rest = [column for column in events.columns if column not in (*EVENT_KEY, "game_time")]
-    numbered = with_offsets(events, ["game_id"], ["game_time", *rest], "earlier")
-    return numbered.withColumn("event_num", F.col("earlier") + 1).drop("earlier")
+    # Columns from a file may have any name, so they travel inside a struct, which sorts as they do.
+    rest = events.drop(*EVENT_KEY, "game_time").columns
+    packed = events.select("game_id", "game_time", F.struct(*map(_quoted, rest)).alias("rest"))
+    numbered = number_rows(packed, ["game_id"], "earlier")
+    unpacked = numbered.selectExpr("game_id", "earlier + 1 AS event_num", "game_time", "rest.*")
+    return unpacked.select(*map(_quoted, events.columns))
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def rejected(checked: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.numeric import sum_bpm
 from courtform.functions.players import lead_player
+from courtform.jobs.explore import open_seasons
 from courtform.jobs.export import BatchedExport, RangeExport, export_features, export_requested
 from courtform.jobs.ingest import SeasonStore
 from courtform.jobs.report import analyse_files
@@ -48,6 +49,11 @@ def unnumbered_season_ingest(
     return store.read_events()
 
 
+def inferred_season_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types inferred for each season file, whose stack becomes the view ``season_files``."""
+    return open_seasons(spark, _delivered_files(spark, data_dir)).types
+
+
 def stream_season_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season and game, what the event table holds after the files were loaded as a stream."""
     output_dir = scratch_folder(spark)

@@ -4,12 +4,14 @@ Both give *headed lines*: ``file_id``, ``file_name``, ``season``, ``line_text``
 ``header`` with the layout that follows from it. The header line is among the lines.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtform.functions.csv_fields import split_fields
 from courtform.functions.numeric import whole_quotient
-from courtform.operators.skew import attach, spread
+from courtform.operators.skew import Lookup, attach, spread
 from courtform.schema import CSV_COLUMNS_BY_TYPE, CSV_NAMES
 from courtform.sources import files
 from courtform.sources.tables import file_stream
@@ -24,6 +26,21 @@ _MANIFEST = "_manifest"
 _MANIFEST_SCHEMA = "delivery string, file_name string, season string"
 
 
+class Delivery(NamedTuple):
+    """Whole files: their headed ``lines``, and a row for each of the ``files`` with its layout.
+
+    Both have a ``file_no``, which is short and means nothing beyond this delivery.
+    """
+
+    files: DataFrame
+    lines: DataFrame
+
+
+def known_names(number_column: str | None = NUMBER_COLUMN) -> list[str]:
+    """The header names of the columns that make an event."""
+    return [name for name in (CSV_NAMES | {"event_num": number_column}).values() if name]
+
+
 def _located(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_id"),
@@ -34,8 +51,8 @@ def _located(text: DataFrame) -> DataFrame:
 
 def read_folder(
     spark: SparkSession, folder: str, number_column: str | None = NUMBER_COLUMN
-) -> DataFrame:
-    """The headed lines of all files under ``folder``. Large files are read in parallel."""
+) -> Delivery:
+    """All files under ``folder``. Large files are read in parallel."""
     lines = _located(spark.read.options(**_TEXT_OPTIONS).text(folder))
     return head_lines(lines, folder, number_column)
 
@@ -54,7 +71,7 @@ def folder_fingerprint(spark: SparkSession, folder: str) -> str:
 
 def head_lines(
     lines: DataFrame, folder: str, number_column: str | None = NUMBER_COLUMN
-) -> DataFrame:
+) -> Delivery:
     """Give the lines of whole files their headers: the first line of each file's first split.
 
     A file goes by its own name, and its season is that of a folder ``season=...`` or the first
@@ -71,12 +88,14 @@ def head_lines(
         .join(_manifest(lines.sparkSession, folder), "delivery", "left")
         .select(
             "file_id",
+            F.monotonically_increasing_id().alias("file_no"),
             "header",
             F.coalesce("file_name", own_name).alias("file_name"),
             F.coalesce("season", own_season).alias("season"),
         )
     )
-    return attach(lines.drop("split_start"), _with_layout(headers, number_column), ["file_id"])
+    layouts = Lookup(_with_layout(headers, number_column), ["file_id"])
+    return Delivery(layouts.table, layouts.join(lines.drop("split_start")))
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,18 +114,29 @@ def _folder_value(name: str) -> Column:
 
 
 def _with_layout(headers: DataFrame, number_column: str | None) -> DataFrame:
-    """Add ``width`` and, as ``bigint_at`` and so on, where each type's columns stand, if at all."""
+    """Add the header's ``names``, its ``width`` and the ``unknown_names`` among them.
+
+    A column without a name is called ``_c`` and its place. ``bigint_at`` and so on say where each
+    type's columns stand, if at all, and ``unknown_at`` where the unknown ones do.
+    """
 
     def position(name: Column) -> Column:
         return (F.array_position("names", name) - 1).cast("int")
 
+    def or_place(name: Column, place: Column) -> Column:
+        return F.when(name == "", F.concat(F.lit("_c"), place)).otherwise(name)
+
     wanted = CSV_NAMES | {"event_num": number_column}
     positions = {
         f"{sql_type}_at": F.transform(F.lit([wanted[column] for column in columns]), position)
         for sql_type, columns in CSV_COLUMNS_BY_TYPE.items()
     }
-    named = headers.withColumn("names", split_fields(F.col("header")))
-    return named.withColumns(positions | {"width": F.size("names")}).drop("names")
+    return (
+        headers.withColumn("names", F.transform(split_fields(F.col("header")), or_place))
+        .withColumn("unknown_names", F.array_except("names", F.lit(known_names(number_column))))
+        .withColumns({"unknown_at": F.transform("unknown_names", position), **positions})
+        .withColumn("width", F.size("names"))
+    )
 
 
 def _archive_headers(archive: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ def follow_season_files(
     every: str | None = None,
     files_per_batch: int = 1000,
     number_column: str = season_files.NUMBER_COLUMN,
+    keep_unknown: bool = False,
 ) -> StreamingQuery:
     """Append each new file to the ``SeasonStore`` at ``output_dir``. Files must land whole."""
-    store = SeasonStore(spark, output_dir)
+    store = SeasonStore(spark, output_dir, number_column, keep_unknown)
 
     def load(batch: DataFrame, tag: str) -> None:
         store.add(season_files.head_lines(batch, csv_folder, number_column), tag)
