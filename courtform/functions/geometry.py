@@ -71,15 +71,19 @@ def _squared_distance_sql(r2p: str, bpm: str) -> str:
     return f"(r2p - {r2p}) * (r2p - {r2p}) + (bpm - {bpm}) * (bpm - {bpm})"
 
 
-def nearest_centre(axes: str, k: int) -> dict[str, Column]:
+def nearest_centre(axes: str, k: int, places: int | None = None) -> dict[str, Column]:
     """The ``cluster_no`` and ``sq_distance`` of the centre nearest to the row's point.
 
-    ``axes`` holds up to k centres ``by_axis``. A tie goes to the first.
+    ``axes`` holds up to k centres ``by_axis``. A tie goes to the first. With ``places``,
+    distances are rounded to so many decimals.
     """
-    distances = ", ".join(
+    squares = (
         _squared_distance_sql(f"get({axes}.r2p, {index})", f"get({axes}.bpm, {index})")
         for index in range(k)
     )
+    if places is not None:
+        squares = (f"pow(rint(sqrt({square}) * 1e{places}) / 1e{places}, 2)" for square in squares)
+    distances = ", ".join(squares)
     least = f"least({distances}, NULL)"
     return {
         "cluster_no": F.expr(f"INT(array_position(array({distances}), {least}) - 1)"),

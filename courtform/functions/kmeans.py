@@ -14,7 +14,7 @@ from courtform.functions.point_sets import as_matrices, point_set_udf
 CLUSTERS = "array<struct<r2p:double,bpm:double,n_points:bigint,n_members:bigint,sq_cost:double>>"
 
 # Lloyd's algorithm always ends. This only reports a cycle that rounding might cause.
-_MAX_STEPS = 10_000
+MAX_STEPS = 10_000
 
 
 def kmeans(
@@ -50,6 +50,11 @@ def kmeans(
     return point_set_udf(fit_kmeans, CLUSTERS)(points, F.lit(k))
 
 
+def start_draws(seed: int, k: int, restarts: int = 1) -> np.ndarray:
+    """Per k-means++ start, the uniform numbers that pick its centres."""
+    return np.random.RandomState(seed).random_sample((restarts, k))
+
+
 def _best_fit(x, y, weight, k, seed, restarts, places):
     def fit(draws):
         start = _start(x, y, weight, k, draws, places)
@@ -58,7 +63,7 @@ def _best_fit(x, y, weight, k, seed, restarts, places):
     if seed is None:
         clusters = fit(None)
         return _sorted_by(clusters, clusters.round(9))
-    starts = [None, *np.random.RandomState(seed).random_sample((restarts, k))]
+    starts = [None, *start_draws(seed, k, restarts)]
     fits = np.stack([fit(draws) for draws in starts])
     return fits[fits[..., 4].sum(axis=2).argmin(axis=0), np.arange(len(x))]
 
@@ -124,7 +129,7 @@ def _lloyd(x, y, weight, centres, tidy, places):
     """
     k = centres.shape[1]
     moving, mx, my, mw, before = np.arange(len(x)), x, y, weight, -1
-    for _ in range(_MAX_STEPS):
+    for _ in range(MAX_STEPS):
         current = _sorted_by(centres[moving], centres[moving]) if tidy else centres[moving]
         labels, gap = _assign(mx, my, current, places)
         slots = _slots(labels, k)
@@ -142,7 +147,7 @@ def _lloyd(x, y, weight, centres, tidy, places):
         if not len(moving):
             break
     else:
-        raise RuntimeError(f"k-means did not settle within {_MAX_STEPS} steps")
+        raise RuntimeError(f"k-means did not settle within {MAX_STEPS} steps")
     labels, gap = _assign(x, y, centres, places)
     totals = (_sums(_slots(labels, k), k, each) for each in (weight, weight > 0, weight * gap))
     return np.dstack([centres, *totals])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courtform import limits
 from courtform.functions.numeric import whole_quotient
+from courtform.operators.game_points import merged_set
 from courtform.operators.ordering import with_offsets
 from courtform.operators.skew import spread
 from courtform.schema import PLAYER_GAME
@@ -28,12 +29,6 @@ def cohort(game_pos: Column, settings: Settings = DEFAULT) -> Column:
     )
 
 
-def game_sets(points: DataFrame, *extra: str) -> DataFrame:
-    """One row per player and game, whose ``points`` lists its ``(r2p, bpm, *extra)``."""
-    entry = F.struct(F.col("r2p_ratio").alias("r2p"), F.col("bpm_added").alias("bpm"), *extra)
-    return points.groupBy(*PLAYER_GAME).agg(F.collect_list(entry).alias("points"))
-
-
 def number_games(games: DataFrame) -> DataFrame:
     """Add ``game_pos`` to a table with one row per player and game, however long a career is."""
     numbered = with_offsets(games, ["player_id"], ["game_id"], "game_pos")
@@ -66,11 +61,11 @@ def pool_baselines(games: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         "player_id",
         F.when(stands_alone, F.col("game_pos")).otherwise(BASELINE_POS).alias("game_pos"),
         F.when(stands_alone, F.col("game_id")).alias("game_id"),
-    ).agg(F.flatten(F.collect_list("points")).alias("points"))
+    ).agg(*(merged.alias(name) for name, merged in merged_set().items()))
 
 
 def with_trailing_points(games: DataFrame, span: int) -> DataFrame:
-    """The numbered game sets that follow ``span`` others, with their points as ``trailing``.
+    """The numbered game sets that follow ``span`` others, with their union as ``trailing``.
 
     A career is cut into blocks of games. Each block is lent the ``span`` games before it, so the
     sliding window never has to leave its block.
@@ -80,9 +75,10 @@ def with_trailing_points(games: DataFrame, span: int) -> DataFrame:
     last_block = whole_quotient(game_pos + span, limits.ROLLING_GAMES)
     lent = games.withColumn("block", F.explode(F.sequence(own_block, last_block)))
     before = Window.partitionBy("player_id", "block").orderBy(game_pos).rowsBetween(-span, -1)
+    trailing = F.struct(*(merged.alias(name) for name, merged in merged_set(before).items()))
     return (
         spread(lent, "player_id", "block")
-        .withColumn("trailing", F.flatten(F.collect_list("points").over(before)))
+        .withColumn("trailing", trailing)
         .where((F.col("block") == own_block) & (game_pos >= span))
         .drop("block")
     )

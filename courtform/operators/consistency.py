@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.functions import geometry
+from courtform.functions.geometry import AXES
 from courtform.functions.numeric import array_deviation, array_total, snap_to_zero, uniform_draw
 from courtform.operators import cohorts, profiles
 from courtform.operators.directory import player_names, shown_names
+from courtform.operators.game_points import LISTS, GamePoints
 from courtform.operators.ordering import with_offsets
 from courtform.operators.points import career_points, cohort_points, log_and_careers
 from courtform.operators.scoring import career_spellings
@@ -43,7 +45,7 @@ def _with_own_baseline(fits: DataFrame, *within: str) -> DataFrame:
     """Hand each game its player's baseline. The window holds one cohort's fits at most."""
     baseline = F.first(F.when(_is_baseline(), F.col("clusters")), ignorenulls=True)
     shared = baseline.over(Window.partitionBy("player_id", *within))
-    return fits.drop("points").withColumn("baseline_clusters", F.when(~_is_baseline(), shared))
+    return fits.drop(*LISTS).withColumn("baseline_clusters", F.when(~_is_baseline(), shared))
 
 
 def _mean(deviations: Column) -> Column:
@@ -176,43 +178,46 @@ def standardised_fits(points: DataFrame, settings: Settings = DEFAULT) -> DataFr
     An axis that is constant in the baseline is left as it is.
     """
 
-    def baseline_deviation(axis: str) -> Column:
-        deviation = array_deviation(F.col("points")[axis])
+    def of_rows(members: DataFrame) -> DataFrame:
+        return members.groupBy("set_no").agg(geometry.point(*map(F.stddev_pop, AXES)))
+
+    def baseline_unit(axis: str) -> Column:
+        deviation = F.col("spread")[axis]
         own = F.when(_is_baseline(), F.when(deviation > 1e-9, deviation).otherwise(1.0))
         return F.max(own).over(Window.partitionBy("player_id"))
 
-    def rescale(entry: Column) -> Column:
-        return geometry.point(entry.r2p / F.col("r2p_unit"), entry.bpm / F.col("bpm_unit"))
-
-    sets = (
-        profiles.cohort_sets(points, settings)
-        .withColumns({f"{axis}_unit": baseline_deviation(axis) for axis in geometry.AXES})
-        .withColumn("points", F.transform("points", rescale))
-    )
-    return _with_deviation(_with_own_baseline(profiles.with_clusters(sets, settings)), settings.k)
+    games = GamePoints(points)
+    of_list = geometry.point(*(array_deviation(F.col("points")[axis]) for axis in AXES))
+    sets = games.with_summary(profiles.cohort_sets(games, settings), "spread", of_list, of_rows)
+    sets = sets.withColumns({unit: baseline_unit(axis) for axis, unit in profiles.UNITS.items()})
+    fits = profiles.with_clusters(games, sets.drop("spread"), settings)
+    return _with_deviation(_with_own_baseline(fits), settings.k)
 
 
 def scores_by_cluster_count(
     points: DataFrame, ks: Iterable[int], settings: Settings = DEFAULT
 ) -> DataFrame:
     """Each player's score for every number of clusters in ``ks``, from one pass over the points."""
-    sets = profiles.cohort_sets(points, settings).withColumn("k", F.explode(F.lit(list(ks))))
-    fits = sets.withColumn("clusters", profiles.clusters_of("points", settings, F.col("k")))
+    games = GamePoints(points)
+    sets = profiles.cohort_sets(games, settings).withColumn("k", F.explode(F.lit(list(ks))))
+    fits = profiles.with_clusters(games, sets, settings)
     compared = _with_deviation(_with_own_baseline(fits, "k"), "k")
     return compared.groupBy("player_id", "k").agg(*_scores())
 
 
 def rolling_deviations(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Compare every game of a career with a baseline of the games just before it."""
-    games = cohorts.number_games(cohorts.game_sets(points))
-    fits = cohorts.with_trailing_points(games, settings.baseline_games).select(
-        "player_id",
-        "game_id",
-        "game_pos",
-        F.size("trailing").cast("bigint").alias("baseline_points"),
-        F.size("points").cast("bigint").alias("game_points"),
-        profiles.clusters_of("trailing", settings).alias("baseline_clusters"),
-        profiles.clusters_of("points", settings).alias("clusters"),
+    games, game = GamePoints(points), ["player_id", "game_id", "game_pos"]
+    sets = cohorts.with_trailing_points(cohorts.number_games(games.sets), settings.baseline_games)
+    baselines = profiles.with_clusters(games, sets, settings).selectExpr(
+        *game, "fit_points AS game_points", "clusters AS game_clusters", "trailing.*"
+    )
+    fits = profiles.with_clusters(games, baselines, settings).selectExpr(
+        *game,
+        "fit_points AS baseline_points",
+        "game_points",
+        "clusters AS baseline_clusters",
+        "game_clusters AS clusters",
     )
     return _with_deviation(fits, settings.k)
 
@@ -225,7 +230,7 @@ def deviations_from(
     ``baselines`` has ``baseline_points`` and ``baseline_clusters`` by player. A player who has no
     baseline keeps their games, with an empty ``baseline_set``.
     """
-    fits = profiles.with_clusters(cohorts.game_sets(points), settings).drop("points")
+    fits = profiles.game_fits(points, settings).drop(*LISTS)
     return _with_deviation(baselines.join(fits, "left"), settings.k).select(
         "player_id",
         "game_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtform.functions import geometry
 from courtform.functions.geometry import AXES
 from courtform.functions.numeric import array_total
-from courtform.operators import cohorts, profiles
+from courtform.operators import profiles
 from courtform.operators.grouped_kmeans import (
     as_weighted,
     fit_groups,
@@ -50,7 +50,7 @@ def core_fits(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     Every game is clustered by itself. The centres that are outliers for the player are dropped,
     and the rest are clustered again, each weighted by its number of points.
     """
-    games = profiles.with_clusters(cohorts.game_sets(points), settings)
+    games = profiles.game_fits(points, settings)
     centres = pin(
         profiles.cluster_rows(games).select(
             "player_id", "cluster_no", *AXES, F.col("n_points").alias("weight")

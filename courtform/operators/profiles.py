@@ -1,66 +1,88 @@
 """Summarise each baseline and each game by its cluster centres, and describe those clusters.
 
-A table of *fits* has one row per model: ``player_id``, ``game_pos``, ``game_id``, the ``points``
-that were clustered, their number ``fit_points``, and the ``clusters``. A fit never holds more than
-a baseline's worth of one player's games, so it stays small however much data there is.
+A table of *fits* has one row per model: ``player_id``, ``game_pos``, ``game_id``, the set of
+``game_points`` that was clustered, and its ``clusters``. Nearly all sets are fitted within their
+rows. One that holds an oversized game is fitted by ``large_kmeans``, with the same result.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.functions import geometry
+from courtform.functions.geometry import AXES
 from courtform.functions.kmeans import kmeans
-from courtform.operators import cohorts
+from courtform.operators import cohorts, large_kmeans
+from courtform.operators.game_points import LISTS, GamePoints
 from courtform.settings import DEFAULT, Settings
 
+UNITS = {axis: f"{axis}_unit" for axis in AXES}
 
-def clusters_of(points: str, settings: Settings, k: Column | None = None) -> Column:
-    """Cluster an array column of points as ``settings`` say, optionally with a k per row."""
-    seed = None if settings.repeatable else settings.seed
-    return kmeans(points, settings.k if k is None else k, seed, places=settings.tie_places)
 
+def with_clusters(games: GamePoints, sets: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Add ``clusters`` to sets of these ``games``, as ``settings`` say.
 
-def with_clusters(sets: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Add ``clusters`` and ``fit_points`` to rows that have ``points``."""
-    return sets.withColumns(
-        {"clusters": clusters_of("points", settings), "fit_points": F.size("points").cast("bigint")}
-    )
+    A set may have its own ``k``, and ``UNITS`` in which to measure its axes.
+    """
+    k = F.col("k") if "k" in sets.columns else F.lit(settings.k)
+    units = {axis: unit for axis, unit in UNITS.items() if unit in sets.columns}
+    seed, places = None if settings.repeatable else settings.seed, settings.tie_places
+
+    def rescale(entry: Column) -> Column:
+        return geometry.point(*(entry[axis] / F.col(units[axis]) for axis in AXES))
+
+    def of_rows(points: DataFrame) -> DataFrame:
+        rescaled = {axis: F.col(axis) / F.col(unit) for axis, unit in units.items()}
+        return large_kmeans.fit_sets(points.withColumns({"k": k, **rescaled}), seed, places)
+
+    of_list = kmeans(F.transform("points", rescale) if units else "points", k, seed, places=places)
+    carried = (column for column in ("k", *units.values()) if column in sets.columns)
+    return games.with_summary(sets, "clusters", of_list, of_rows, *carried)
 
 
-def cohort_sets(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """The points of each player's baseline and of each of their compared games."""
-    games = cohorts.cohort_games(cohorts.game_sets(points), settings)
-    return cohorts.pool_baselines(games, settings)
+def cohort_sets(games: GamePoints, settings: Settings = DEFAULT) -> DataFrame:
+    """The set of each player's baseline and of each of their compared games."""
+    return cohorts.pool_baselines(cohorts.cohort_games(games.sets, settings), settings)
+
+
+def game_fits(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """A fit for every game of every player, without a ``game_pos``."""
+    games = GamePoints(points)
+    return with_clusters(games, games.sets, settings)
 
 
 def cohort_fits(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """A fit for each player's baseline and for each of their compared games."""
-    return with_clusters(cohort_sets(points, settings), settings)
+    games = GamePoints(points)
+    return with_clusters(games, cohort_sets(games, settings), settings)
 
 
 def baseline_fits(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """A fit for each player's baseline."""
-    games = cohorts.first_games(cohorts.game_sets(points), settings.baseline_games)
-    return with_clusters(cohorts.pool_baselines(games, settings), settings)
+    games = GamePoints(points)
+    first = cohorts.first_games(games.sets, settings.baseline_games)
+    return with_clusters(games, cohorts.pool_baselines(first, settings), settings)
 
 
 def comparison_fits(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """A fit for each compared game of each player."""
-    games = cohorts.cohort_games(cohorts.game_sets(points), settings)
-    return with_clusters(games.where("cohort = 'comparison'"), settings)
+    games = GamePoints(points)
+    compared = cohorts.cohort_games(games.sets, settings).where("cohort = 'comparison'")
+    return with_clusters(games, compared, settings)
 
 
 def career_fits(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """A fit for each player's baseline and for every one of their games."""
-    games = cohorts.number_games(cohorts.game_sets(points))
-    early = games.where(F.col("game_pos") < settings.baseline_games)
-    return with_clusters(games.unionByName(cohorts.pool_baselines(early, settings)), settings)
+    games = GamePoints(points)
+    every = cohorts.number_games(games.sets)
+    early = every.where(F.col("game_pos") < settings.baseline_games)
+    sets = every.unionByName(cohorts.pool_baselines(early, settings))
+    return with_clusters(games, sets, settings)
 
 
 def cluster_rows(fits: DataFrame) -> DataFrame:
     """One row per fit and cluster, with ``cluster_no`` and the cluster's fields as columns."""
     listed = fits.select("*", F.posexplode("clusters").alias("cluster_no", "cluster"))
-    return listed.select("*", "cluster.*").drop("points", "clusters", "cluster")
+    return listed.select("*", "cluster.*").drop(*LISTS, "clusters", "cluster")
 
 
 def label_points(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -72,12 +94,13 @@ def label_points(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     def with_game(entry: Column) -> Column:
         return entry.withField("game_id", F.col("game_id")).withField("game_pos", F.col("game_pos"))
 
-    games = cohorts.cohort_games(cohorts.game_sets(points, "event_num"), settings)
-    games = games.withColumn("points", F.transform("points", with_game))
-    fits = with_clusters(cohorts.pool_baselines(games, settings), settings)
+    games = GamePoints(points, "event_num")
+    sets = cohorts.cohort_games(games.sets, settings)
+    sets = sets.withColumns({name: F.transform(name, with_game) for name in LISTS})
+    fits = with_clusters(games, cohorts.pool_baselines(sets, settings), settings)
 
     centre = F.col("clusters")[F.col("cluster_no")]
-    return _members(fits.select("player_id", "clusters", "points"), settings.k).select(
+    return _members(games, fits.select("player_id", "clusters", *LISTS), settings.k).select(
         "player_id",
         "game_id",
         "event_num",
@@ -91,19 +114,17 @@ def label_points(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def _members(fits: DataFrame, k: int) -> DataFrame:
+def _members(games: GamePoints, fits: DataFrame, k: int) -> DataFrame:
     """One row per fit and point, with the point's fields and its nearest ``cluster_no``."""
-    return (
-        fits.withColumn("axes", geometry.by_axis("clusters"))
-        .select("*", F.inline("points"))
-        .withColumns(geometry.nearest_centre("axes", k))
-    )
+    members = games.members(fits.withColumn("axes", geometry.by_axis("clusters")))
+    return members.withColumns(geometry.nearest_centre("axes", k))
 
 
-def silhouettes(fits: DataFrame, k: int = DEFAULT.k) -> DataFrame:
-    """How well the up to k clusters of each fit are separated, from -1 to 1; null for one."""
+def silhouettes(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """How well the clusters of each of the ``cohort_fits`` are separated, -1 to 1; null for one."""
+    games, k = GamePoints(points), settings.k
     return (
-        _members(fits, k)
+        _members(games, with_clusters(games, cohort_sets(games, settings), settings), k)
         .groupBy("player_id", "game_pos", "fit_points", F.size("clusters").alias("n_clusters"))
         .agg(F.avg(geometry.silhouette_score("cluster_no", "clusters", k)).alias("silhouette"))
     )
