@@ -1,5 +1,7 @@
 """Run jobs under unusual conditions: other Spark settings, or a stop at the worst moment."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest import mock
 
@@ -8,6 +10,12 @@ import pytest
 from courtform.sources import files
 
 
+def side_by_side(jobs: Iterable[Callable]) -> list:
+    """The results of jobs on tiny tables, which mostly wait for planning."""
+    with ThreadPoolExecutor(6) as pool:
+        return list(pool.map(lambda job: job(), jobs))
+
+
 @contextmanager
 def configured(spark, settings: dict[str, str]):
     for name, value in settings.items():
