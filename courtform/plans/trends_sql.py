@@ -27,6 +27,20 @@ WHERE bpm_added <> 0 AND margin IS NOT NULL
 GROUP BY player_id, game_id
 """
 
+# The lines that get a band, and its extent. The limits come from random draws, which SQL lacks.
+BANDED_LINES = f"""
+WITH pairs AS (
+    SELECT 'rest' AS trend, player_id, -1 AS game_id, r2p_ratio AS x FROM ({PERFORMANCE_POINTS})
+    UNION ALL
+    SELECT 'margin', player_id, game_id, margin
+    FROM ({EVENT_BPM}) JOIN ({SCORE_MARGIN_CONTEXT}) USING (game_id, event_num) WHERE bpm_added <> 0
+    UNION ALL
+    SELECT 'robust', player_id, game_id, r2p_ratio FROM ({OUTLIER_TRIM})
+)
+SELECT trend, player_id, game_id, count(x) AS n_points, min(x) AS x_min, max(x) AS x_max
+FROM pairs GROUP BY ALL HAVING x_min < x_max
+"""
+
 LEAGUE_ELASTIC_NET = f"""
 WITH points AS (SELECT r2p_ratio AS x, bpm_added AS y FROM ({PERFORMANCE_POINTS})),
 penalties (penalty_no, penalty) AS (VALUES (1, 3e-1), (2, 3e-2), (3, 3e-3), (4, 0e0)),
