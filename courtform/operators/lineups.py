@@ -6,17 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.functions import geometry
+from courtform.functions.dispersion import PLACES, most_diverse
 from courtform.functions.numeric import BPM_PLACES, array_total
 from courtform.functions.players import UNIT_MEMBERS, is_unit, sides, unit_columns
 from courtform.operators.events import events_with_margin
 from courtform.operators.skew import attach, spread
-from courtform.schema import HOME, LINEUP
+from courtform.operators.teams import fielded
+from courtform.schema import LINEUP
 
 UNIT_SIZE = len(UNIT_MEMBERS)
 
 # The phases of rest that a lineup should cover, as shares of the time that was spent on the bench.
 PHASES = tuple(seat / (UNIT_SIZE + 1) for seat in range(1, UNIT_SIZE + 1))
 
+# The search of a roster gets a task for every so many members, up to a number of tasks.
+_PART_MEMBERS, _MAX_PARTS = 32, 64
+
 _SEAT_PAIRS = list(combinations(range(UNIT_SIZE), 2))
 _ROSTER = ("team_id", "season")
 _RECORD = ("floor_time", "plus_minus")
@@ -77,11 +82,39 @@ def diversity(units: DataFrame, cores: DataFrame, k: int = 3) -> DataFrame:
 
 def rosters(log: DataFrame, game_teams: DataFrame) -> DataFrame:
     """Each ``player_id`` whom a ``team_id`` sent onto the floor in a ``season``."""
-    slots = log.select("game_id", "season", F.posexplode(F.array(*LINEUP)).alias("slot", "id"))
-    fielded = slots.selectExpr("game_id", "season", f"slot < {len(HOME)} AS at_home", "id")
+    on_teams = fielded(log, "season").join(game_teams.distinct(), "game_id")
     team_id = "IF(at_home, home_team_id, away_team_id) AS team_id"
-    on_teams = fielded.distinct().join(game_teams.distinct(), "game_id")
-    return on_teams.selectExpr(team_id, "season", "id AS player_id").dropna().distinct()
+    return on_teams.selectExpr(team_id, "season", "player_id").dropna().distinct()
+
+
+def most_varied(squads: DataFrame, cores: DataFrame, proposals: int = 3, k: int = 3) -> DataFrame:
+    """The lineups of each of the ``rosters`` with the greatest ``diversity``, by ``place``.
+
+    Any five members who have all k ``cores`` are a candidate, whether or not they have played
+    together. The search is exact. That of a long roster is shared among tasks.
+    """
+    member = F.when(F.col("core").isNotNull(), F.struct("player_id", "core"))
+    n_parts = F.least(F.ceil(F.col("n_profiled") / _PART_MEMBERS), F.lit(_MAX_PARTS))
+    listed = (
+        attach(squads, _full_cores(cores, k), ["player_id"], "left")
+        .groupBy(*_ROSTER)
+        .agg(F.count("*").alias("n_roster"), F.sort_array(F.collect_list(member)).alias("profiled"))
+        .withColumn("n_profiled", F.size("profiled").cast("bigint"))
+        .where(F.col("n_profiled") >= UNIT_SIZE)
+        .withColumn("n_parts", n_parts)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    )
+    best = most_diverse(*map(F.col, ("profiled", "part", "n_parts")), UNIT_SIZE, proposals)
+    best_first = Window.partitionBy(*_ROSTER).orderBy(-F.round("diversity", PLACES), "members")
+    figures = ("n_roster", "n_profiled", "diversity")
+    return (
+        spread(listed, *_ROSTER, "part")
+        .withColumn("best", best)
+        .select("*", F.inline("best"))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= proposals)
+        .select(*_ROSTER, "place", *unit_columns(F.col("members")), *figures)
+    )
 
 
 def phase_values(cores: DataFrame) -> DataFrame:

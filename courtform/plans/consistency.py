@@ -5,9 +5,10 @@ Those that store tables put them under ``output_dir``, by default a new scratch
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtform.jobs.player_index import PlayerIndex
 from courtform.jobs.report import publish_report, publish_requested
 from courtform.jobs.study import run_study
-from courtform.operators import consistency
+from courtform.operators import consistency, teams
 from courtform.operators.directory import player_names
 from courtform.operators.points import build_points, cohort_points
 from courtform.settings import IN_GAME, REPEATABLE, Settings
@@ -26,11 +27,15 @@ def consistency_report(
 
 
 def consistency_by_name(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_dir: str | None = None
 ) -> DataFrame:
-    """The consistency score of the players named in ``player_requests``."""
+    """The consistency score of the players named in ``player_requests``.
+
+    ``index_dir`` may hold a ``PlayerIndex`` of the log.
+    """
+    index = PlayerIndex(spark, index_dir) if index_dir else None
     log, requests = read_log(spark, data_dir), read_table(spark, data_dir, "player_requests")
-    return publish_requested(log, requests, output_dir or scratch_folder(spark))
+    return publish_requested(log, requests, output_dir or scratch_folder(spark), index=index)
 
 
 def repeatable_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +99,10 @@ def rolling_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consistency through a whole career: every game against the 30 games before it."""
     games = consistency.rolling_deviations(build_points(read_log(spark, data_dir)))
     return games.select(*_GAME, "baseline_points", "game_points", *_COMPARISON)
+
+
+def team_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's results in a season, beside how far its players strayed from their usual game."""
+    log = read_log(spark, data_dir)
+    deviations = consistency.rolling_deviations(build_points(log))
+    return teams.season_records(log, read_table(spark, data_dir, "game_teams"), deviations)

@@ -21,6 +21,13 @@ def lineup_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineup_optimisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and season, the three lineups whose members' core clusters differ most."""
+    log = read_log(spark, data_dir)
+    squads = lineups.rosters(log, read_table(spark, data_dir, "game_teams"))
+    return lineups.most_varied(squads, core_fits(build_points(log)))
+
+
+def lineup_phase_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and season, the three lineups whose members add most at different phases of rest."""
     log = read_log(spark, data_dir)
     squads = lineups.rosters(log, read_table(spark, data_dir, "game_teams"))

@@ -6,6 +6,7 @@ import statistics
 import pytest
 
 from courtform.plans import clusters, consistency
+from courtform.plans.consistency_sql import TEAM_APPEARANCES
 from courtform.plans.players_sql import PLAYER_DIRECTORY
 from courtform.plans.points_sql import IN_GAME_POINTS
 from tests import brute_force as bf
@@ -164,3 +165,35 @@ def test_rolling_baseline_is_the_thirty_games_before_each_game(tables):
         bf.assert_compares(row, baseline, game)
         assert (row["baseline_points"], row["game_points"]) == (len(baseline), len(game))
         assert row["game_id"] == game[0]["game_id"]
+
+
+def team_record(games: list[dict]) -> dict:
+    margins = [game["margin"] for game in games if game["margin"] is not None]
+    rated = [(game["deviation"], game["margin"]) for game in games]
+    rated = [pair for pair in rated if None not in pair]
+    varies = rated and all(len({round(value, 9) for value in axis}) > 1 for axis in zip(*rated))
+    return {
+        "n_games": len(games),
+        "n_wins": sum(margin > 0 for margin in margins),
+        "n_losses": sum(margin < 0 for margin in margins),
+        "n_rated": len(rated),
+        "mean_deviation": bf.mean_or_none(deviation for deviation, _ in rated),
+        "win_deviation": bf.mean_or_none(deviation for deviation, margin in rated if margin > 0),
+        "loss_deviation": bf.mean_or_none(deviation for deviation, margin in rated if margin < 0),
+        "margin_correlation": statistics.correlation(*zip(*rated)) if varies else None,
+    }
+
+
+def test_teams_average_the_rolling_deviations_of_those_they_fielded(tables):
+    rolling = tables.run(consistency.rolling_baseline_deviation)
+    deviations = {(row["player_id"], row["game_id"]): row["deviation"] for row in rolling}
+    games = tables.sql(TEAM_APPEARANCES)
+    for game in games:
+        own = (deviations.get((player, game["game_id"])) for player in game["players"])
+        game["deviation"] = bf.mean_or_none(own)
+    expected = [
+        {"team_id": team, "season": season} | team_record(own)
+        for (team, season), own in grouped(games, "team_id", "season").items()
+    ]
+    assert any(row["margin_correlation"] for row in expected)
+    assert_same_rows(tables.run(consistency.team_consistency), expected)

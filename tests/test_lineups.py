@@ -6,8 +6,9 @@ from itertools import combinations, permutations
 
 import numpy as np
 
+from courtform.functions.geometry import CENTRE_SET
 from courtform.functions.players import UNIT_MEMBERS
-from courtform.operators.lineups import PHASES, propose, unit_totals
+from courtform.operators.lineups import PHASES, most_varied, propose, unit_totals
 from courtform.plans import lineups
 from courtform.plans.clusters import core_clusters
 from courtform.plans.events_sql import DISTINCT_EVENTS, SCORE_MARGIN_CONTEXT
@@ -78,17 +79,62 @@ def test_diversity_compares_every_pair_of_profiled_members(tables):
     assert_same_rows(tables.run(lineups.lineup_diversity), expected)
 
 
-def test_proposals_are_the_best_of_all_possible_lineups(tables):
-    players = grouped(tables.run(core_clusters), "player_id")
-    values = {player: phase_values(cores) for player, cores in players.items()}
+def rosters_of(tables) -> dict[tuple, set[int]]:
     schedule = {row["game_id"]: row for row in read_rows(tables.data_dir, "game_teams")}
     squads = defaultdict(set)
     for row in read_rows(tables.data_dir, "play_by_play"):
         for team, slots in (("home_team_id", HOME), ("away_team_id", AWAY)):
             if (team_id := schedule.get(row["game_id"], {}).get(team)) is not None:
-                squads[team_id, row["season"]] |= {row[slot] for slot in slots} & values.keys()
+                squads[team_id, row["season"]] |= {row[slot] for slot in slots} - {None}
+    return squads
+
+
+def most_varied_three(roster: tuple, members: set[int], cores: dict[int, list]) -> list[dict]:
+    ids = sorted(members & cores.keys())
+    apart = np.array([[bf.matching(cores[one], cores[other]) for other in ids] for one in ids])
+    if len(ids) < 5:
+        return []
+    options = np.array(list(combinations(range(len(ids)), 5)))
+    diversity = sum(apart[one, other] for one, other in combinations(options.T, 2)) / 10
+    return [
+        dict(zip(("team_id", "season", *UNIT_MEMBERS), [*roster, *(ids[n] for n in options[at])]))
+        | {"place": place, "n_roster": len(members), "n_profiled": len(ids)}
+        | {"diversity": diversity[at]}
+        for place, at in enumerate(np.argsort(-diversity.round(9), kind="stable")[:3], start=1)
+    ]
 
-    proposed = grouped(tables.run(lineups.lineup_optimisation), "team_id", "season")
+
+def test_most_varied_lineups_are_the_best_of_all_possible_ones(tables):
+    cores, squads = full_cores(tables), rosters_of(tables).items()
+    expected = [row for squad in squads for row in most_varied_three(*squad, cores)]
+    assert expected
+    assert_same_rows(tables.run(lineups.lineup_optimisation), expected)
+
+
+def test_long_short_and_tied_rosters_are_searched_exactly(spark):
+    rng = np.random.default_rng(0)
+    centres = [*rng.lognormal(0, 1, (45, 3, 2)), *rng.integers(0, 2, (35, 3, 2)).astype(float)]
+    cores = {player: list(map(tuple, own.tolist())) for player, own in enumerate(centres)}
+    cores |= dict.fromkeys(range(100, 700), cores[0])
+    squads = {1: range(36), 2: range(45, 85), 3: range(4), 4: range(5), 5: range(100, 700)}
+    found = most_varied(
+        spark.createDataFrame(
+            [(team, "2021_22", player) for team, ids in squads.items() for player in ids],
+            "team_id long, season string, player_id long",
+        ),
+        spark.createDataFrame(list(cores.items()), f"player_id long, clusters {CENTRE_SET}"),
+    )
+    expected = [most_varied_three((n, "2021_22"), set(squads[n]), cores) for n in (1, 2, 3, 4)]
+    equals = most_varied_three((5, "2021_22"), set(range(100, 110)), cores)
+    equals = [row | {"n_roster": 600, "n_profiled": 600} for row in equals]
+    assert_same_rows(found, sum(expected, equals))
+
+
+def test_proposals_are_the_best_of_all_possible_lineups(tables):
+    players = grouped(tables.run(core_clusters), "player_id")
+    values = {player: phase_values(cores) for player, cores in players.items()}
+    squads = {roster: members & values.keys() for roster, members in rosters_of(tables).items()}
+    proposed = grouped(tables.run(lineups.lineup_phase_cover), "team_id", "season")
     assert proposed and proposed.keys() == {key for key, ids in squads.items() if len(ids) >= 5}
     records = grouped(tables.run(lineups.lineup_totals), *UNIT_MEMBERS)
     for roster, rows in proposed.items():
