@@ -5,11 +5,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from courtform.jobs.explore import open_seasons
 from courtform.jobs.export import BatchedExport, RangeExport, export_features, export_requested
 from courtform.jobs.ingest import SeasonStore
-from courtform.jobs.report import analyse_files, requests_for
+from courtform.jobs.player_index import PlayerIndex
+from courtform.jobs.report import analyse_files, publish_requested, requests_for
 from courtform.jobs.study import EXTRAS, run_study
 from courtform.plans import catalogue
 from courtform.session import get_session
@@ -33,6 +35,13 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings(Weights(**dict(args.weight)), **{name: getattr(args, name) for name in given})
 
 
+def _show_or_save(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=40)
+
+
 def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score players' consistency from a folder of season CSV files."""
     report = analyse_files(
@@ -50,14 +59,37 @@ def study(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load season CSV files into an event table and a quarantine."""
+    options = {"number_column": args.number_column, "keep_unknown": args.keep_unknown}
     if not args.every:
-        SeasonStore(spark, args.output_dir, args.number_column).load(args.csv_folder)
+        SeasonStore(spark, args.output_dir, **options).load(args.csv_folder)
     elif args.number_column is None:
         raise SystemExit("files without event numbers are loaded all at once, not as they land")
     else:
-        follow_season_files(
-            spark, args.csv_folder, args.output_dir, args.every, number_column=args.number_column
-        ).awaitTermination()
+        stream = follow_season_files(spark, args.csv_folder, args.output_dir, args.every, **options)
+        stream.awaitTermination()
+
+
+def explore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the inferred types of any CSV files, or ask SQL of their stack, season_files."""
+    opened = open_seasons(spark, args.csv_folder)
+    types = opened.types.orderBy("column_name", "file_name")
+    _show_or_save(spark.sql(args.sql) if args.sql else types, args.save)
+
+
+def index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Index an event table from name to player to games, or bring some games up to date."""
+    log, stored = read_log(spark, args.data_dir), PlayerIndex(spark, args.index_dir)
+    if args.game:
+        stored.refresh(log, spark.createDataFrame(zip(args.game), "game_id bigint"))
+    else:
+        stored.build(log)
+
+
+def score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the consistency of some players, from their games of an event table alone."""
+    log, requests = read_log(spark, args.data_dir), requests_for(spark, args.player)
+    stored = PlayerIndex(spark, args.index) if args.index else None
+    publish_requested(log, requests, args.output_dir, _settings(args), stored).show(truncate=40)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,11 +110,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them."""
-    result = catalogue()[args.name](spark, args.data_dir)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=40)
+    _show_or_save(catalogue()[args.name](spark, args.data_dir), args.save)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,6 +157,18 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = command(ingest, "csv_folder", "output_dir", parents=[numbering])
     loading.add_argument("--every", help="keep watching for new files, for example '1 minute'")
+    loading.add_argument("--keep-unknown", action="store_true", help="with further columns, typed")
+
+    exploring = command(explore, "csv_folder")
+    exploring.add_argument("--sql", help="a statement on the view season_files")
+    exploring.add_argument("--save", metavar="FOLDER", help="a new folder for the result")
+
+    indexing = command(index, "data_dir", "index_dir")
+    indexing.add_argument("--game", type=int, action="append", help="a game that has changed")
+
+    naming = command(score, "data_dir", "output_dir", parents=[comparing])
+    naming.add_argument("--player", action="append", required=True, help="a name to score")
+    naming.add_argument("--index", metavar="INDEX_DIR", help="where the table is indexed")
 
     exporting = command(export, "data_dir", "output_dir", parents=[valuing])
     exporting.add_argument("--wide", action="store_true", help="with floor time, credits and score")
