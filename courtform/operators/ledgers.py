@@ -9,22 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtform.functions.players import is_on_floor
 from courtform.operators.ordering import running_sums
 
 SIDES = ("rest", "play")
 
 
-def keep(ticks: DataFrame, careers: DataFrame, block: Sequence[str] = ()) -> DataFrame:
-    """The ``rest`` and ``play`` per ``second`` of each player of ``career_games``, by ``block``.
+def keep(clocks: DataFrame, block: Sequence[str] = ()) -> DataFrame:
+    """The ``rest`` and ``play`` per ``second`` of ``pooling.player_clocks``, by ``block``.
 
-    Time is booked in the second in which it begins. A game's last tick lasts until the clock at
-    which the player's next game opens, if that is later.
+    Time is booked in the second in which it begins.
     """
-    duration = F.expr("greatest(coalesce(next_time, next_start) - game_time, 0)")
-    play = F.when(is_on_floor(), duration).otherwise(0)
-    booked = {"second": F.col("game_time"), "rest": duration - play, "play": play}
-    return merge(ticks.join(careers, "game_id").withColumns(booked), block)
+    on_floor = F.flatten(F.zip_with("on_floor", "spell_ticks", F.array_repeat)).alias("on_floor")
+    ticks = F.inline(F.arrays_zip(F.col("game_time").alias("second"), on_floor, "duration"))
+    booked = "IF(on_floor, 0, duration) AS rest", "IF(on_floor, duration, 0) AS play"
+    return merge(clocks.select("player_id", *block, ticks).selectExpr("*", *booked), block)
 
 
 def merge(ledgers: DataFrame, block: Sequence[str] = ()) -> DataFrame:

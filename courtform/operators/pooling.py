@@ -32,6 +32,7 @@ from courtform.operators import ledgers
 from courtform.operators.events import tick_order, ticks
 from courtform.operators.ordering import so_far
 from courtform.operators.skew import partition_count
+from courtform.sources.scratch import pin
 
 LAYOUT = ("career_block", "n_parts")
 
@@ -73,11 +74,11 @@ def with_totals(
     With ``first_games``, only the marks of that many games per player are sure to be returned, and
     most others are dropped before they are summed. The clocks of all games still count.
     """
-    timed = ticks(log)
-    kept = ledgers.keep(timed, careers.where("keeps_ledger"), LAYOUT)
+    games = pin(game_clocks(log))
+    kept = ledgers.keep(player_clocks(games, careers.where("keeps_ledger")), LAYOUT)
     balances = ledgers.opening_balances(kept, "career_block")
     clocks = (
-        _player_clocks(_game_clocks(timed), careers)
+        player_clocks(games, careers)
         .unionByName(balances.drop(*ledgers.SIDES), allowMissingColumns=True)
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     )
@@ -98,7 +99,7 @@ def with_totals(
     return summed.drop(*LAYOUT, "part", "game_no")
 
 
-def _game_clocks(log: DataFrame) -> DataFrame:
+def game_clocks(log: DataFrame) -> DataFrame:
     """Per game: its ticks in order, and of each spell the ``lineups`` and ``spell_ticks``."""
     lineup = players_on_floor()
     spell = F.struct(F.row_number().over(tick_order()).alias("last_tick"), lineup.alias("lineup"))
@@ -124,7 +125,7 @@ def _game_clocks(log: DataFrame) -> DataFrame:
     )
 
 
-def _player_clocks(games: DataFrame, careers: DataFrame) -> DataFrame:
+def player_clocks(games: DataFrame, careers: DataFrame) -> DataFrame:
     """Each player's clocks: ``on_floor`` per spell, and the last tick lasting to the next game."""
     return games.join(careers, "game_id").selectExpr(
         *_GROUP,

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from courtform.jobs import report
 from courtform.jobs.player_index import PlayerIndex
-from courtform.operators import consistency, directory, ledgers
-from courtform.operators.events import ticks
+from courtform.operators import consistency, directory, ledgers, pooling
 from courtform.operators.ordering import Recap, with_recaps
 from courtform.operators.scoring import career_games
 from courtform.plans.consistency import consistency_by_name
@@ -31,9 +30,8 @@ TWO_GAMES = [
 
 def test_ledgers_of_games_merge_into_the_career_and_give_opening_balances(spark):
     log = frame(spark, TWO_GAMES)
-    careers = career_games(log)
-    by_game = ledgers.keep(ticks(log), careers, ["game_id"])
-    whole = sorted(ledgers.keep(ticks(log), careers).collect())
+    clocks = pooling.player_clocks(pooling.game_clocks(log), career_games(log))
+    by_game, whole = ledgers.keep(clocks, ["game_id"]), sorted(ledgers.keep(clocks).collect())
     assert whole == [(7, 0, 10, 10), (7, 10, 5, 2), (7, 12, 0, 0), (7, 15, 0, 0)]
     assert sorted(ledgers.merge(by_game).collect()) == whole
     balances = ledgers.opening_balances(by_game, "game_id")

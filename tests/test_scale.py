@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform import limits
-from courtform.operators import consistency, scoring, timeline
+from courtform.operators import consistency, pooling, scoring, timeline
 from courtform.operators.events import only_games, sequenced_events
 from courtform.operators.ordering import number_rows, with_offsets
 from courtform.operators.scoring import career_games
@@ -123,7 +123,8 @@ def test_unless_configured_partitions_follow_the_input_bytes(spark, realistic, m
 
 
 def test_the_report_scans_the_log_three_times(spark, realistic):
-    with mock.patch.object(scoring, "pin", wraps=pin) as pinned:
+    pinned = mock.Mock(wraps=pin)
+    with mock.patch.object(scoring, "pin", pinned), mock.patch.object(pooling, "pin", pinned):
         report = consistency.report(read_log(spark, realistic.data_dir))
     plans = map(executed_plan, [report, *(call.args[0] for call in pinned.call_args_list)])
     assert len(re.findall(r"FileScan parquet \[game_id#\d+L,event_num", "".join(plans))) == 3
