@@ -2,8 +2,9 @@
 
 Prose has many characters per tag and few links, and menus have the reverse. Every node gets a
 link-adjusted density, and the node whose children's densities add up to the most is the heart of
-the article. The least density on the path from the body to that node is the threshold by which the
-other parts of the page are judged.
+the article. The least density on the path from the body to that node is the threshold. The article
+reaches up the path as far as the density stays above it, and other parts of the page are judged by
+it.
 """
 
 import math
@@ -14,14 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.llm.arrays import as_bytes
-from courtform.llm.html_tree import HEADINGS, Box, parse
+from courtform.llm.html_tree import HEADINGS, Box, Mark, parse, words_of
 
-# What continues an article if it stands beside its heart.
+# What continues an article if it stands beside it.
 _PROSE_TAGS = HEADINGS | {"", "p", "blockquote", "pre", "ul", "ol", "dl", "table", "figure"}
 
 # A subtree elsewhere belongs to the article if its density sum is this share of the heart's.
 _RIVAL_SHARE = 0.5
 
+# What a density sum counts for in the choice of the heart, under a name that hints at furniture.
+_HINTED_SHARE = 0.25
+
+# A post opens with a box of no more characters than this, such as a name and a date.
+_BYLINE_CHARS = 60
+
 # A node is a list of links if this share of its text is linked.
 _LINKED_SHARE = 0.7
 
@@ -46,7 +53,8 @@ def main_text(html: str) -> str:
     """The article's blocks in page order, one per line, with single spaces and decoded references.
 
     What a page itself marks as a menu, header, footer, sidebar, notice, advert, form or comment is
-    never chosen, however dense it is. A line break ends a block.
+    not chosen. A class or an id that merely hints at such things is overruled by density. A line
+    break ends a block.
     """
     page = Page(parse(html))
     return "\n".join(text for root in page.article() for text in page.blocks(root))
@@ -66,7 +74,10 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, linked
 
 
 class Page:
-    """The ``density`` and the ``density_sum`` of every box, and the choice that follows."""
+    """The ``density`` and the ``density_sum`` of every box, and the choice that follows.
+
+    ``heart`` is the box with the greatest sum, and ``extent`` the subtree that has grown from it.
+    """
 
     def __init__(self, boxes: list[Box]):
         self.boxes = boxes
@@ -74,7 +85,8 @@ class Page:
         self._chars = self._totals([len(box.text) for box in boxes])
         self._link_chars = self._totals([box.link_chars for box in boxes])
         self._links = self._totals([box.links for box in boxes])
-        self._is_furniture = self._furniture()
+        self._headings = self._totals([box.tag in HEADINGS for box in boxes])
+        self._paragraphs = self._totals([box.tag == "p" for box in boxes])
 
         elements = self._totals([bool(box.tag) for box in boxes])
         tags = [n - bool(box.tag) + links for n, box, links in zip(elements, boxes, self._links)]
@@ -82,43 +94,45 @@ class Page:
         counts = zip(self._chars, tags, self._link_chars, self._links)
         self.density = [composite_density(*each, linked) for each in counts]
 
+        self._marks = self._inherited_marks()
         self.density_sum = [0.0] * len(boxes)
         for node, box in enumerate(boxes[1:], 1):
-            if not self._is_furniture[node]:
-                self.density_sum[box.parent] += self.density[node]
+            if self._marks[node] < Mark.NAMED:
+                share = _HINTED_SHARE if self._marks[node] else 1
+                self.density_sum[box.parent] += share * self.density[node]
         self.heart = self._densest(0)
-        self.threshold = min(self.density[node] for node in self._path(self.heart))
+        path = self._path(self.heart)
+        self._on_path = set(path)
+        self.threshold = min(self.density[node] for node in path)
+        self._id_words = {word for node in path for word in words_of(boxes[node].ident)}
+        articles = (node for node in path if boxes[node].tag == "article")
+        self._anchors_end = max((node + self._size[node] for node in articles), default=0)
+        self.extent = self._grown(self.heart, 0)
 
     def article(self) -> Iterator[int]:
         """The subtrees that make up the article, in page order.
 
-        If the heart lies in an ``article`` element, that element says how far the article goes.
-        Otherwise the walk from the body passes nodes that reach the threshold, and picks up those
-        that continue the heart or hold a subtree that rivals it.
+        Beside the extent, they are what continues it and, in nodes that reach the threshold,
+        subtrees that rival the heart.
         """
-        path = self._path(self.heart)
-        for node in path:
-            if self.boxes[node].tag == "article":
-                yield node
-                return
-        around, node = set(path[1:]), 0
+        around, node = set(self._path(self.extent)[1:]), 0
         while node < len(self.boxes):
             if node in around:
                 node += 1
                 continue
-            if node == self.heart or self._continues_heart(node):
+            if node == self.extent or self._continues_extent(node):
                 yield node
-            elif self.density[node] >= self.threshold:
+            elif self.density[node] >= self.threshold and not self._is_left_out(node):
                 rival = self._densest(node)
                 if self.density_sum[rival] > _RIVAL_SHARE * self.density_sum[self.heart]:
-                    yield rival
+                    yield self._grown(rival, node)
             node += self._size[node]
 
     def blocks(self, root: int) -> Iterator[str]:
         """The texts of a subtree, without the furniture and the lists of links inside it."""
         node = root
         while node < root + self._size[root]:
-            if self._is_furniture[node] or self._is_link_list(node):
+            if self._is_left_out(node):
                 node += self._size[node]
                 continue
             if self.boxes[node].text:
@@ -130,17 +144,11 @@ class Page:
             values[self.boxes[node].parent] += values[node]
         return values
 
-    def _furniture(self) -> list[bool]:
-        """What is marked as furniture or lies in it, but for a wrapper around the article."""
-        titles = self._totals([box.tag == "h1" for box in self.boxes])
-        mains = self._totals([box.tag == "main" for box in self.boxes])
-        flags = [False]
-        for node, box in enumerate(self.boxes[1:], 1):
-            share = self._chars[node] / max(self._chars[0], 1)
-            is_titled = titles[node] and (box.tag == "article" or share > 0.5)
-            is_wrapper = mains[node] or is_titled or (box.tag == "form" and share > 0.9)
-            flags.append(flags[box.parent] or (box.is_furniture and not is_wrapper))
-        return flags
+    def _children(self, parent: int) -> Iterator[int]:
+        node = parent + 1
+        while node < parent + self._size[parent]:
+            yield node
+            node += self._size[node]
 
     def _densest(self, root: int) -> int:
         return max(range(root, root + self._size[root]), key=self.density_sum.__getitem__)
@@ -151,13 +159,86 @@ class Page:
             path.append(self.boxes[path[-1]].parent)
         return path
 
-    def _continues_heart(self, node: int) -> bool:
-        box, heart = self.boxes[node], self.boxes[self.heart]
-        is_twin = (box.tag, box.names) == (heart.tag, heart.names)
-        is_twin &= bool(box.names) or box.tag != "div"
-        is_dense = self.density[node] >= self.threshold
-        return box.parent == heart.parent and (box.tag in _PROSE_TAGS or (is_twin and is_dense))
+    def _inherited_marks(self) -> list[Mark]:
+        """The surest mark of each box or around it. A wrapper of the article has none.
+
+        If names rule out every paragraph of the page, they can only have been hints.
+        """
+        titles = self._totals([box.tag == "h1" for box in self.boxes])
+        mains = self._totals([box.tag == "main" for box in self.boxes])
+        marks = [Mark.NONE]
+        for node, box in enumerate(self.boxes[1:], 1):
+            own = box.mark
+            if own:
+                share = self._chars[node] / max(self._chars[0], 1)
+                is_titled = titles[node] and (box.tag == "article" or share > 0.5)
+                if mains[node] or is_titled or (box.tag == "form" and share > 0.9):
+                    own = Mark.NONE
+            marks.append(max(own, marks[box.parent]))
+        if min((m for m, box in zip(marks, self.boxes) if box.tag == "p"), default=0) == Mark.NAMED:
+            return [Mark.HINTED if mark == Mark.NAMED else mark for mark in marks]
+        return marks
+
+    def _grown(self, node: int, top: int) -> int:
+        """Climb towards ``top`` while the parent is above the threshold and holds no menu."""
+        while node != top and self.density[parent := self.boxes[node].parent] > self.threshold:
+            unmarked = (n for n in self._children(parent) if self._marks[n] < Mark.NAMED)
+            if parent == 0 or any(map(self._is_link_list, unmarked)):
+                break
+            node = parent
+        return node
+
+    def _continues_extent(self, node: int) -> bool:
+        """Beside the extent: loose prose, its title, a section, or paragraphs in a box like it."""
+        box, extent = self.boxes[node], self.boxes[self.extent]
+        is_part = box.tag in (extent.tag, "section") and self._paragraphs[node] > 0
+        is_title = node + self._size[node] == self.extent and self._headings[node] > 0
+        is_title &= self.boxes[min(self.extent + 1, len(self.boxes) - 1)].tag not in HEADINGS
+        return box.parent == extent.parent and (box.tag in _PROSE_TAGS or is_part or is_title)
+
+    def _is_left_out(self, node: int) -> bool:
+        if self._marks[node] >= Mark.NAMED or self._is_link_list(node):
+            return True
+        box = self.boxes[node]
+        if node in self._on_path or not box.tag:
+            return False
+        if box.mark and self._marks[node] and not self._is_section(node):
+            return True
+        follows_heart = node >= self.heart + self._size[self.heart] and box.parent in self._on_path
+        return follows_heart and self._is_discussion(node)
 
     def _is_link_list(self, node: int) -> bool:
         is_linked = self._link_chars[node] > _LINKED_SHARE * self._chars[node]
         return is_linked and self._links[node] > 1 and self.density[node] <= self.threshold
+
+    def _is_section(self, node: int) -> bool:
+        """Whether a box reads like a part of an article: titled prose with no furniture in it."""
+        is_titled = self._headings[node] > 0 or self.boxes[node].tag == "section"
+        is_plain = not any(self.boxes[child].mark for child in self._children(node))
+        return is_titled and is_plain and self._paragraphs[node] > 0 and not self._has_posts(node)
+
+    def _has_posts(self, node: int) -> bool:
+        """Whether most of a box's text is in untitled posts, each a byline and what follows it."""
+        while (only := next(self._children(node), 0)) and self._size[only] == self._size[node] - 1:
+            node = only
+        posts = [
+            child
+            for child in self._children(node)
+            if self.boxes[child].tag in ("div", "article") and not self._headings[child]
+            if self._size[child] > 2 and self._size[child + 1] < self._size[child] - 1
+            if self._chars[child + 1] <= _BYLINE_CHARS
+        ]
+        return len(posts) > 1 and 2 * sum(self._chars[post] for post in posts) > self._chars[node]
+
+    def _is_discussion(self, node: int) -> bool:
+        """Whether a box after the heart is a row of posts, or an untitled widget.
+
+        Scripts fill a widget by its id, which has nothing in common with the article's ids. Within
+        an ``article`` element, an id is only an anchor.
+        """
+        box = self.boxes[node]
+        if box.tag != "div":
+            return False
+        is_foreign = box.ident != "" and self._id_words.isdisjoint(words_of(box.ident))
+        is_widget = is_foreign and not self._headings[node] and node >= self._anchors_end
+        return is_widget or self._has_posts(node)

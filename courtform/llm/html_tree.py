@@ -8,6 +8,7 @@ nothing recurses, however deep a page is nested.
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 
 # Kinds of elements, from the HTML standard.
@@ -23,6 +24,7 @@ _NOT_PROSE = frozenset(
     " template textarea title video".split()
 )
 _FRAME = frozenset(["html", "head", "body"])
+_SECTIONS = ("article", "main", "section")
 
 # The open boxes that a start tag ends, beside a paragraph.
 _ENDS = {
@@ -54,14 +56,24 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Mark(IntEnum):
+    """How surely a page marks an element as furniture, such as a menu, an advert or comments.
+
+    A name says what a thing is by its last word. ``post-comments`` are comments, while
+    ``comments-open`` and ``social-history`` only hint at furniture.
+    """
+
+    NONE, HINTED, NAMED, DECLARED = range(4)
+
+
 @dataclass(slots=True)
 class Box:
     """A node of the page. The counts are its own, without those of its children."""
 
     tag: str
     parent: int
-    names: str = ""
-    is_furniture: bool = False
+    ident: str = ""
+    mark: Mark = Mark.NONE
     text: str = ""
     link_chars: int = 0
     links: int = 0
@@ -81,8 +93,10 @@ class _BoxParser(HTMLParser):
         super().__init__()
         self.boxes = [Box("body", -1)]
         self._current = 0
-        # Per open element: its tag, the box that was current before it, and whether it hides text.
-        self._stack: list[tuple[str, int, bool]] = []
+        # The innermost open element that is not inline, whether it is shown or not.
+        self._inner = ""
+        # Per open element: its tag, what was current and inner before it, and if it hides text.
+        self._stack: list[tuple[str, int, str, bool]] = []
         self._open = Counter()
         self._hiding = 0
         self._pieces: list[str] = []
@@ -93,24 +107,26 @@ class _BoxParser(HTMLParser):
             if tag in ("br", "hr") and not self._hiding:
                 self.end_text()
             return
-        names, is_furniture, is_hidden = _markings(dict(attrs)) if attrs else ("", False, False)
+        ident, mark, is_hidden = _markings(dict(attrs)) if attrs else ("", Mark.NONE, False)
+        while tag in _BLOCKS and (self._inner == "p" or self._inner in _ENDS.get(tag, ())):
+            self.handle_endtag(self._inner)
         is_box = tag in _BLOCKS and not self._hiding
         if is_box:
             self.end_text()
-            while (inner := self.boxes[self._current].tag) == "p" or inner in _ENDS.get(tag, ()):
-                self.handle_endtag(inner)
         elif tag == "a":
             self.handle_endtag("a")
             self._links += 1
 
-        hides = is_hidden or tag in _NOT_PROSE or (is_furniture and not is_box and self._is_loose())
-        self._stack.append((tag, self._current, hides))
+        hides = is_hidden or tag in _NOT_PROSE or (mark > 0 and not is_box and self._is_loose())
+        self._stack.append((tag, self._current, self._inner, hides))
+        if tag in _BLOCKS or tag in _NOT_PROSE:
+            self._inner = tag
         self._open[tag] += 1
         self._hiding += hides
         if is_box:
-            is_page_header = tag == "header" and not self._open["article"]
-            is_furniture |= is_page_header or tag in _FURNITURE_TAGS
-            self.boxes.append(Box(tag, self._current, names, is_furniture))
+            is_page_header = tag == "header" and not any(map(self._open.get, _SECTIONS))
+            mark = Mark.DECLARED if is_page_header or tag in _FURNITURE_TAGS else mark
+            self.boxes.append(Box(tag, self._current, ident, mark))
             self._current = len(self.boxes) - 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -120,7 +136,7 @@ class _BoxParser(HTMLParser):
             self.end_text()
         closed = None
         while self._open[tag] and closed != tag:
-            closed, outer, hid = self._stack.pop()
+            closed, outer, self._inner, hid = self._stack.pop()
             self._open[closed] -= 1
             self._hiding -= hid
             if outer != self._current:
@@ -141,7 +157,7 @@ class _BoxParser(HTMLParser):
         """Close the run of text that is being read, if there is one."""
         if text := " ".join("".join(self._pieces).split()):
             link_chars = min(self._link_chars, len(text))
-            self.boxes.append(Box("", self._current, "", False, text, link_chars, self._links))
+            self.boxes.append(Box("", self._current, "", Mark.NONE, text, link_chars, self._links))
         self._pieces.clear()
         self._link_chars = self._links = 0
 
@@ -151,11 +167,16 @@ class _BoxParser(HTMLParser):
         return tag not in ("p", "pre", "li") and tag not in HEADINGS and not self._open["code"]
 
 
-def _markings(attributes: dict) -> tuple[str, bool, bool]:
-    """An element's classes, whether it is marked as furniture, and whether it is not shown."""
+def words_of(name: str) -> list[str]:
+    """The words of a class or an id, in lower case."""
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _markings(attributes: dict) -> tuple[str, Mark, bool]:
+    """An element's id, its mark, and whether it is not shown."""
     names, ident, style = (attributes.get(name) or "" for name in ("class", "id", "style"))
-    is_furniture = attributes.get("role") in _FURNITURE_ROLES
-    if names or ident:
-        words = _NAME_WORD.findall(_DESCRIBES_PAGE.sub("", f"{names} {ident}"))
-        is_furniture |= not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
-    return names, is_furniture, "hidden" in attributes or bool(_HIDING_STYLE.search(style))
+    mark = Mark.DECLARED if attributes.get("role") in _FURNITURE_ROLES else Mark.NONE
+    for words in map(words_of, _DESCRIBES_PAGE.sub("", f"{names} {ident}").split()):
+        if not _FURNITURE_WORDS.isdisjoint(words):
+            mark = max(mark, Mark.NAMED if words[-1] in _FURNITURE_WORDS else Mark.HINTED)
+    return ident, mark, "hidden" in attributes or bool(_HIDING_STYLE.search(style))

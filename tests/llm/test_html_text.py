@@ -3,6 +3,8 @@
 import html
 import math
 import re
+from functools import reduce
+from operator import add
 
 import pytest
 from hypothesis import given, settings
@@ -60,6 +62,90 @@ def test_marked_furniture_is_left_out_however_long(wrapper):
     assert main_text(source) == TEXT
 
 
+BODY = STORY.removeprefix("<h1>Flood</h1>")
+POST = f'<article class="post comments-open"><h2>Flood</h2>{BODY}</article>'
+END = "By noon the road was open again."
+LONGER, PREFACED = f"{TEXT}\n{END}", f"{END}\n{TEXT}"
+CHATTER = f"<p>{'I read this and I do not believe a word of it. ' * 4}</p>"
+TEMPLATES = {
+    "hint on the article": (POST, TEXT),
+    "hint on a wrapper": (f'<div class="content-sidebar-wrap">{POST}</div>', TEXT),
+    "name on a wrapper": (f'<div class="content-sidebar">{POST}</div>', TEXT),
+    "hinted body": (f'<h1>Flood</h1><div class="article-body share-enabled">{BODY}</div>', TEXT),
+    "hint on a section": (
+        f'<article>{STORY}<section id="social-history"><p>{END}</p></section></article>',
+        LONGER,
+    ),
+    "hint on an advert": (f'<div>{STORY}<div class="ad-slot">{CHATTER}</div></div>', TEXT),
+    "hidden, unclosed": (f"<div><h1>Flood</h1><p hidden>x{BODY.replace('</p>', '')}</div>", TEXT),
+    "nested article": (f"<article><p>{END}</p><article>{STORY}</article></article>", PREFACED),
+    "second article": (f"<article>{STORY}</article><article><p>{END}</p></article>", LONGER),
+    "header in main": (f"<main><header><h1>Flood</h1></header><div>{BODY}</div></main>", TEXT),
+    "closing part": (f'<div class="a">{STORY}</div><div class="b"><p>{END}</div>', LONGER),
+    "nested sections": (
+        f"<div><section><div>{STORY}</div></section><section><div><p>{END}</div></section></div>",
+        LONGER,
+    ),
+    "anchor": (f'<article><div>{STORY}</div><div id="end"><p>{END}</div></article>', LONGER),
+    "widget": (f'<div>{STORY}</div><div id="disqus_thread">{CHATTER * 2}</div>', TEXT),
+    "posts": (f"<div>{STORY}</div><div>{f'<div><div>Ann</div>{CHATTER}</div>' * 3}</div>", TEXT),
+}
+
+
+@pytest.mark.parametrize("frame", ["{}", f"{LINKS}{{}}<footer>Legal"], ids=["bare", "menu"])
+@pytest.mark.parametrize("template", TEMPLATES)
+def test_the_whole_article_and_nothing_else_in_many_templates(template, frame):
+    source, expected = TEMPLATES[template]
+    assert main_text(frame.format(source)) == expected
+
+
+def by_recursion(boxes: list) -> tuple[int, float, int]:
+    """The heart, the threshold and the extent of a page without markings."""
+
+    def children(node: int) -> list[int]:
+        return [child for child, box in enumerate(boxes) if box.parent == node]
+
+    def total(node: int, count) -> int:
+        return count(boxes[node]) + sum(total(child, count) for child in children(node))
+
+    def counts(node: int) -> tuple:
+        links = total(node, lambda box: box.links)
+        tags = sum(total(child, lambda box: box.tag != "") for child in children(node)) + links
+        return total(node, lambda b: len(b.text)), tags, total(node, lambda b: b.link_chars), links
+
+    def density(node: int) -> float:
+        return composite_density(*counts(node), max(counts(0)[2], 1) / max(counts(0)[0], 1))
+
+    def least_above(node: int) -> float:
+        return min(density(node), least_above(boxes[node].parent)) if node else density(0)
+
+    def is_menu(node: int) -> bool:
+        chars, _, link_chars, links = counts(node)
+        return link_chars > 0.7 * chars and links > 1 and density(node) <= threshold
+
+    def extent(node: int) -> int:
+        parent = boxes[node].parent
+        grows = parent > 0 and density(parent) > threshold
+        return extent(parent) if grows and not any(map(is_menu, children(parent))) else node
+
+    heart = max(range(len(boxes)), key=lambda node: reduce(add, map(density, children(node)), 0))
+    threshold = least_above(heart)
+    return heart, threshold, extent(heart)
+
+
+@settings(max_examples=150, deadline=None, database=None)
+@given(
+    st.recursive(
+        st.sampled_from([STORY, BODY, LINKS, CHATTER, END, "<h2>More</h2>"]),
+        lambda parts: st.lists(parts, max_size=3).map(lambda own: f"<div>{''.join(own)}</div>"),
+        max_leaves=6,
+    )
+)
+def test_the_choice_equals_that_of_a_plain_recursion(source):
+    page = Page(parse(source))
+    assert (page.heart, page.threshold, page.extent) == by_recursion(page.boxes)
+
+
 def test_a_marked_wrapper_around_the_article_is_not_furniture():
     source = f'<form><div class="sidebar-left">{LINKS}<div>{STORY}</div></div></form>'
     assert main_text(source) == TEXT
@@ -76,6 +162,7 @@ def test_a_marked_wrapper_around_the_article_is_not_furniture():
         ("<article><ul><li>one<li>two</ul><table><tr><td>a<td>b<tr><td>c", "one\ntwo\na\nb\nc"),
         ("<article><header><h1>Title</h2></header><p>Body</div></span></p>", "Title\nBody"),
         ("<p>a<![odd[ b ]]>c &#" + "9" * 5000 + "; &#0000000000065;", "ac � A"),
+        ("<ul><li hidden>x<li>one<li>two</ul>", "one\ntwo"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:20],
