@@ -2,28 +2,30 @@
 
 Exact copies collapse first. Each distinct vector then enters one bucket in every table of a
 multi-index, by a substring of its code. Pairs in a bucket whose whole codes are close are reranked
-by their true cosine, in the first table in which they meet.
+by their true cosine, in the first table in which they meet. Vectors are fetched for those alone.
 
 A large bucket is cut into blocks, and each *tile* of two blocks is a unit of work. A tile gives one
 row per member, with its count of links and a member that it is connected to, never the pairs.
 """
 
 import math
+import pickle
 from collections.abc import Iterable, Iterator
-from functools import partial
+from dataclasses import astuple
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtform.llm import limits
 from courtform.llm.arrays import as_lists, opens_group, whole_groups
 from courtform.llm.components import roots, smallest_in_component
 from courtform.llm.layout import store, task_count
-from courtform.llm.quantiser import Quantiser
-from courtform.llm.vectors import has_direction, normalised, unit_rows
+from courtform.llm.quantiser import Aim, Quantiser
+from courtform.llm.vectors import has_direction, unit_rows
 from courtform.operators.skew import splittable_join
 
 _BUCKET = ["size", "table_no", "label", "substring"]
@@ -45,7 +47,8 @@ def near_duplicate_vectors(
         embeddings: ``vec_id``, ``embedding`` and ``label``. Further columns are ignored.
         recall: The share of the pairs at exactly ``min_cosine`` for which the tables are planned.
             Nearer pairs are found more surely, and no pair below it is ever linked.
-        sample_rows: How many vectors the codes are learned from. All are encoded and compared.
+        sample_rows: How many vectors of each length the codes for that length are learned from.
+            All vectors are encoded and compared, each as a whole.
 
     Returns a row per row: ``vec_id``, ``n_links`` to other rows, ``component_id``, the smallest id
     that it can reach, and ``kept``, whether that is its own.
@@ -68,7 +71,7 @@ def near_duplicate_vectors(
         rows.where("digest IS NOT NULL")
         .groupBy("digest", "label", "embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("value"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"node": F.monotonically_increasing_id(), "size": F.size("embedding")})
     )
     found = store(_neighbours(distinct, min_cosine, recall, sample_rows, seed))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -89,51 +92,67 @@ def _neighbours(
 ) -> DataFrame:
     """Per tile and linked ``node``: its ``n_links`` there, and an ``other`` node it can reach."""
     schema = "node bigint, other bigint, n_links bigint"
-    sizes = distinct.groupBy("label", F.size("embedding").alias("size")).count()
-    n_vectors, most, size = sizes.selectExpr(
-        "sum(count)", "max(count)", "max_by(size, struct(count, size))"
-    ).first()
-    if not n_vectors:
+    lengths = distinct.groupBy("label", "size").count().groupBy("size")
+    lengths = lengths.agg(F.sum("count").alias("n_vectors"), F.max("count").alias("most")).collect()
+    if not lengths:
         return distinct.sparkSession.createDataFrame([], schema)
 
-    # Buckets outnumber the vectors that can meet, so unrelated ones seldom do at any scale.
-    angle, table_bits = math.acos(min_cosine), min(most.bit_length() + 2, 31)
-    quantiser = Quantiser.fit(_sample(distinct, size, sample_rows), angle, table_bits, recall, seed)
-    encode = F.arrow_udf(lambda vectors: _encode(vectors, quantiser), "array<int>")
-    coded = store(
-        distinct.select("node", "label", "embedding", "copies", encode("embedding").alias("code"))
-    )
-    rerank = partial(_rerank_task, min_cosine=min_cosine, radius=quantiser.radius(angle))
-    return (
-        _tiles(coded)
-        .join(coded.drop("label"), "node")
-        .repartition(task_count(distinct.sparkSession, n_vectors, _TASK_VECTORS), *_TILE)
-        .sortWithinPartitions(*_TILE)
-        .mapInArrow(rerank, schema)
-    )
+    aim = Aim(math.acos(min_cosine), recall, seed)
+    quantisers = _quantisers(distinct, {row.size: row.most for row in lengths}, aim, sample_rows)
+    coded = reduce(DataFrame.union, (store(_coded(distinct, some)) for some in quantisers))
+    n_tasks = task_count(coded.sparkSession, sum(row.n_vectors for row in lengths), _TASK_VECTORS)
+
+    def by_tile(entries: DataFrame) -> DataFrame:
+        return entries.repartition(n_tasks, *_TILE).sortWithinPartitions(*_TILE)
+
+    entries = _tiles(coded).join(coded.select("node", "code", "radius"), "node")
+    survivors = by_tile(entries).mapInArrow(_screen_task, entries.schema)
+    with_vectors = survivors.join(distinct.select("node", "copies", "embedding"), "node")
+    return by_tile(with_vectors).mapInArrow(partial(_rerank_task, min_cosine=min_cosine), schema)
+
+
+def _quantisers(
+    distinct: DataFrame, most_rivals: dict[int, int], aim: Aim, sample_rows: int
+) -> Iterator[dict[int, Quantiser]]:
+    """A quantiser per length, from the vectors with the least hashes; ``LOAD_BYTES`` at a time."""
+
+    def fit(key: tuple, sample: pa.Table) -> pa.Table:
+        size, rows = key[0].as_py(), unit_rows(sample.sort_by("place")["embedding"])
+        fitted = Quantiser.fit(rows, most_rivals[size], aim)
+        return pa.table({"size": [size], "parts": [pickle.dumps(astuple(fitted))]})
+
+    place = F.row_number().over(Window.partitionBy("size").orderBy("digest")).alias("place")
+    samples = distinct.select("size", "embedding", place).where(F.col("place") <= sample_rows)
+    some, held = {}, 0
+    fits = samples.groupBy("size").applyInArrow(fit, "size bigint, parts binary")
+    for size, parts in fits.toLocalIterator():
+        if held >= limits.LOAD_BYTES:
+            yield some
+            some, held = {}, 0
+        some[size], held = Quantiser(*pickle.loads(parts)), held + len(parts)
+    yield some
 
 
-def _sample(distinct: DataFrame, size: int, sample_rows: int) -> np.ndarray:
-    """The vectors of the commonest length that have the least hashes, as unit rows."""
-    drawn = distinct.where(F.size("embedding") == size).orderBy("digest").limit(sample_rows)
-    values = drawn.select("embedding").toArrow()["embedding"].combine_chunks().flatten()
-    return normalised(values.to_numpy().astype(np.float64).reshape(-1, size))
+def _coded(distinct: DataFrame, quantisers: dict[int, Quantiser]) -> DataFrame:
+    """The vectors of these lengths as their ``code``, with the ``radius`` to search around it."""
 
+    @F.arrow_udf("struct<code:array<int>,radius:bigint>")
+    def encode(vectors: pa.Array) -> pa.Array:
+        sizes, parts = vectors.value_lengths().to_numpy(), []
+        for size in np.unique(sizes):
+            codes = quantisers[size].encode(unit_rows(vectors.filter(sizes == size)))
+            lists = as_lists(np.arange(len(codes) + 1) * codes.shape[1], codes.ravel())
+            radii = np.full(len(codes), quantisers[size].radius)
+            parts.append(pa.StructArray.from_arrays([lists, radii], ["code", "radius"]))
+        return pa.concat_arrays(parts).take(sizes.argsort(kind="stable").argsort())
 
-def _encode(vectors: pa.Array, quantiser: Quantiser) -> pa.Array:
-    sizes = vectors.value_lengths().to_numpy()
-    n_tables = quantiser.planes.shape[1] // quantiser.table_bits
-    codes = np.empty((len(vectors), n_tables), np.int32)
-    for size in np.unique(sizes):
-        codes[sizes == size] = quantiser.encode(unit_rows(vectors.filter(sizes == size)))
-    return as_lists(np.arange(len(codes) + 1) * n_tables, codes.ravel())
+    rows = distinct.where(F.col("size").isin(*quantisers)).withColumn("coded", encode("embedding"))
+    return rows.select("node", "label", "size", "coded.*")
 
 
 def _tiles(coded: DataFrame) -> DataFrame:
     """Each ``node`` with its ``block``, once per tile that it is in. A lone member has no tile."""
-    entries = coded.selectExpr(
-        "node", "label", "size(embedding) AS size", "posexplode(code) AS (table_no, substring)"
-    )
+    entries = coded.selectExpr("node", "label", "size", "posexplode(code) AS (table_no, substring)")
     shared = entries.groupBy(*_BUCKET).count().where("count > 1")
     n_blocks = F.ceil(F.col("count") / limits.BUCKET_VECTORS)
     return (
@@ -150,38 +169,46 @@ def _tiles(coded: DataFrame) -> DataFrame:
     )
 
 
-def _rerank_task(batches: Iterable[pa.RecordBatch], min_cosine: float, radius: float) -> Iterator:
+def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Some tiles of one table and one length at a time, with their pairs of close codes."""
     for rows in whole_groups(batches, _TILE, _SWEEP_ROWS):
         cuts = np.flatnonzero(opens_group(rows, ["size", "table_no"])).tolist()
         for start, stop in pairwise([*cuts, len(rows)]):
-            tiles = rows[start:stop]
-            one, other = _linked_pairs(tiles, min_cosine, radius)
+            one, other = _close_pairs(rows[start:stop])
             if len(one):
-                yield _summary(tiles, one, other)
+                yield rows[start:stop], one, other
+
+
+def _screen_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries that have a candidate in their tile. Only those need their vectors."""
+    for tiles, one, other in _candidates(batches):
+        yield tiles.take(np.union1d(one, other))
+
+
+def _rerank_task(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
+    for tiles, one, other in _candidates(batches):
+        unit = unit_rows(tiles["embedding"])
+        if (links := (unit @ unit.T)[one, other] >= min_cosine).any():
+            yield _summary(tiles, one[links], other[links])
 
 
-def _linked_pairs(tiles: pa.RecordBatch, min_cosine: float, radius: float) -> tuple:
-    """The pairs of rows that link, among tiles of one table and of vectors of one length."""
+def _close_pairs(tiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows of a tile that lie within the radius, and meet in no earlier table."""
     tile, block = opens_group(tiles, _TILE).cumsum(), tiles["block"].to_numpy()
     left, right = (np.flatnonzero(block == tiles[side].to_numpy()) for side in _TILE[-2:])
     once = (left[:, None] < right) | (block[left, None] != block[right])
-    is_candidate = once & (tile[left, None] == tile[right])
+    one, other = np.nonzero(once & (tile[left, None] == tile[right]))
+    one, other, distance = left[one], right[other], np.zeros(len(one), np.int32)
 
     own_table = tiles["table_no"][0].as_py()
     codes = tiles["code"].flatten().to_numpy().reshape(len(tiles), -1)
-    distance = np.zeros(is_candidate.shape, np.int32)
-    for table_no, substrings in enumerate(codes.T):
-        differing = np.bitwise_count(substrings[left, None] ^ substrings[right])
+    for table_no, substrings in enumerate(np.ascontiguousarray(codes.T)):
+        differing = np.bitwise_count(substrings[one] ^ substrings[other])
         distance += differing
         if table_no < own_table:
-            is_candidate &= differing > 0
-    is_candidate &= distance <= radius
-
-    if is_candidate.any():
-        unit = unit_rows(tiles["embedding"])
-        is_candidate &= unit[left] @ unit[right].T >= min_cosine
-    one, other = np.nonzero(is_candidate)
-    return left[one], right[other]
+            one, other, distance = (part[differing > 0] for part in (one, other, distance))
+    is_close = distance <= tiles["radius"][0].as_py()
+    return one[is_close], other[is_close]
 
 
 def _summary(tiles: pa.RecordBatch, one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:

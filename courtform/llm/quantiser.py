@@ -1,72 +1,112 @@
 """Binary codes for vectors by iterative quantisation (Gong and Lazebnik, 2011).
 
-Vectors are centred, projected on their principal axes and rotated so that they lie as close as they
-can to the corners of a cube; the signs are the code. The rotation spreads the variance evenly over
-the bits and keeps vectors away from the planes at which a bit flips.
+Vectors are centred, and rotated so that they lie as close as they can to the corners of a cube; the
+signs are the code. Centring balances every bit. The rotation spreads the variance evenly over the
+bits and keeps vectors away from the planes at which a bit flips. It sees all of a vector's axes.
 
 A code is cut into substrings, one for each table of a multi-index (Norouzi, Punjani and Fleet,
 2012). If the tables need more bits than one rotation gives, more are learned from other starts.
+Seen from the centre, the angles between vectors that share a direction are wider, and their bits
+flip more often. So the tables are planned from the sample, and then tried on pairs made from it.
 """
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-_MAX_AXES = 64
-_ITERATIONS = 30
+from courtform.llm.vectors import normalised
 
-# Centring on the mean of one tight cluster would set its members against each other, so the centre
-# stays this close to the origin. Angles then grow by half at most.
-_MAX_CENTRE = 1 / 3
+_ITERATIONS = 20
+_TRIAL_PAIRS = 4096
+
+# Table entries and chance meetings per vector that are not worth saving by shorter substrings.
+_CHEAP = 64
+
+
+class Aim(NamedTuple):
+    """To retrieve the share ``recall`` of the pairs that lie at ``angle`` from each other."""
+
+    angle: float
+    recall: float
+    seed: int = 1
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """The ``centre`` and the ``planes`` of a code whose substrings have ``table_bits`` each."""
+    """The ``centre``, and the ``planes`` by axis, table and bit of the table's substring.
+
+    The codes of the pairs that are aimed at all but never differ in more bits than ``radius``.
+    """
 
     centre: np.ndarray
     planes: np.ndarray
-    table_bits: int
+    radius: int
 
     @classmethod
-    def fit(
-        cls, sample: np.ndarray, angle: float, table_bits: int, recall: float, seed: int
-    ) -> "Quantiser":
-        """Learn from unit rows, with tables enough to meet ``recall`` of the pairs at ``angle``."""
-        centre = sample.mean(axis=0)
-        centre *= _MAX_CENTRE / max(np.linalg.norm(centre), _MAX_CENTRE)
-        miss = 1 - (1 - _flip_chance(angle, centre)) ** table_bits
-        n_bits = table_bits * math.ceil(math.log(1 - recall) / math.log(max(miss, 1e-9)))
-
-        centred = sample - centre
-        axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_MAX_AXES:]
-        projected, random = centred @ axes, np.random.default_rng(seed)
-        rotations = [_rotation(projected, random) for _ in range(0, n_bits, axes.shape[1])]
-        return cls(centre, (axes @ np.hstack(rotations))[:, :n_bits], table_bits)
+    def fit(cls, sample: np.ndarray, n_rivals: int, aim: Aim) -> "Quantiser":
+        """Learn from unit rows, for groups of up to ``n_rivals`` vectors that can meet.
+
+        If nearly all vectors are near each other, no bit can keep pairs together. The substrings
+        are then empty, and one table holds them all.
+        """
+        random, centre = np.random.default_rng(aim.seed), sample.mean(axis=0)
+        centred, n_axes = sample - centre, len(centre)
+        half_chord = math.sin(aim.angle / 2)
+        reach = np.maximum(np.linalg.norm(centred, axis=1), half_chord * math.sqrt(2) + 1e-12)
+        flips = 2 * np.arcsin(half_chord / reach) / math.pi
+        n_tables, table_bits = _plan(flips, n_rivals, aim.recall)
+
+        n_bits = n_tables * table_bits
+        widths = (min(n_axes, n_bits - done) for done in range(0, n_bits, n_axes))
+        rotations = [_rotation(centred, width, random) for width in widths]
+        planes = np.hstack([np.zeros((n_axes, 0)), *rotations])
+        planes = planes.reshape(n_axes, n_tables, table_bits)
+
+        one, other = (_bits(rows - centre, planes) for rows in _trial_pairs(sample, aim, random))
+        flipped, allowed = one != other, (1 - aim.recall) * _TRIAL_PAIRS
+        while flipped.any(axis=2).all(axis=1).sum() > allowed + 2 * math.sqrt(allowed):
+            flipped, planes = flipped[:, :, 1:], planes[:, :, 1:]
+        most = max(flipped.sum(axis=(1, 2)).max(), flips.max() * planes[0].size)
+        return cls(centre, planes.copy(), math.ceil(most + 3 * math.sqrt(most)))
 
     def encode(self, rows: np.ndarray) -> np.ndarray:
-        """The substrings of each unit row. A row of another length is padded or cut to fit."""
-        width = len(self.centre)
-        rows = np.pad(rows[:, :width], [(0, 0), (0, max(width - rows.shape[1], 0))])
-        bits = ((rows - self.centre) @ self.planes > 0).reshape(len(rows), -1, self.table_bits)
-        return bits @ (1 << np.arange(self.table_bits, dtype=np.int32))
+        """The substrings of each unit row."""
+        place_values = 1 << np.arange(self.planes.shape[2], dtype=np.int32)
+        return _bits(rows - self.centre, self.planes) @ place_values
+
+
+def _bits(centred: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    return np.tensordot(centred, planes, 1) > 0
+
 
-    def radius(self, angle: float) -> float:
-        """A Hamming distance that the codes of vectors at ``angle`` all but never exceed."""
-        expected = self.planes.shape[1] * _flip_chance(angle, self.centre)
-        return expected + 6 * math.sqrt(expected)
+def _plan(flips: np.ndarray, n_rivals: int, recall: float) -> tuple[int, int]:
+    """The cheapest number of tables and of bits in each, for pairs whose bits flip this often."""
+    best = (max(n_rivals, _CHEAP), 0, 1)
+    for bits in range(1, min(n_rivals.bit_length() + 2, 31) + 1):
+        misses, cost_per_table = 1 - (1 - flips) ** bits, 1 + n_rivals / 2**bits
+        affordable = range(1, int(best[0] / cost_per_table) + 1)
+        at = bisect_left(affordable, recall, key=lambda n_tables: 1 - (misses**n_tables).mean())
+        if at < len(affordable):
+            best = (max(affordable[at] * cost_per_table, _CHEAP), bits, affordable[at])
+    return best[2], best[1]
 
 
-def _flip_chance(angle: float, centre: np.ndarray) -> float:
-    return min(angle / math.pi / (1 - np.linalg.norm(centre)), 0.5)
+def _trial_pairs(sample: np.ndarray, aim: Aim, random: np.random.Generator) -> tuple:
+    """Rows of the sample, and partners at the aim's angle in directions in which the rows vary."""
+    rows, towards, away = sample[random.integers(len(sample), size=(3, _TRIAL_PAIRS))]
+    aside = towards - away + 1e-6 * random.normal(size=rows.shape)
+    aside = normalised(aside - (aside * rows).sum(axis=1, keepdims=True) * rows)
+    return rows, math.cos(aim.angle) * rows + math.sin(aim.angle) * aside
 
 
-def _rotation(projected: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _rotation(centred: np.ndarray, n_planes: int, random: np.random.Generator) -> np.ndarray:
     """Alternate between the nearest corners and the rotation that fits them best (Procrustes)."""
-    n_axes = projected.shape[1]
-    rotation = np.linalg.qr(random.normal(size=(n_axes, n_axes))).Q
+    centred = centred.astype(np.float32)
+    rotation = np.linalg.qr(random.standard_normal((centred.shape[1], n_planes), np.float32)).Q
     for _ in range(_ITERATIONS):
-        left, _, right = np.linalg.svd(projected.T @ np.sign(projected @ rotation))
+        left, _, right = np.linalg.svd(centred.T @ np.sign(centred @ rotation), full_matrices=False)
         rotation = left @ right
     return rotation
