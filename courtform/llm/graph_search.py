@@ -1,20 +1,23 @@
 """Approximate nearest neighbours by cosine, from a ``pruned_graph`` for each shard of the vectors.
 
-Shards are drawn by a hash of the id, so they are even however the vectors cluster. Queries go to
-every shard in blocks of bounded size, and Spark keeps each query's best answers, before the shuffle
-as well as after it.
+Shards are drawn by a hash of the id, so they are even however the vectors cluster. Each shard is
+opened once and all queries stream past it. Spark keeps each query's best answers, before the
+shuffle as well as after it.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtform.llm import pruned_graph
+from courtform.llm import pruned_graph, shards
 from courtform.llm.arrays import as_lists, offsets_of, opens_run
 from courtform.llm.layout import store
 from courtform.llm.pruned_graph import GraphShape
@@ -51,13 +54,11 @@ def build_index(
     def build(rows: pa.Table) -> pa.Table:
         return pa.concat_tables(_build_shard(part, shape) for part in _by_size(rows).values())
 
-    shards = vectors.withColumn("shard", _dealt(n_shards)).repartitionById(n_shards, "shard")
-    return GraphIndex(store(shards.groupBy("shard").applyInArrow(build, schema)), n_shards)
+    dealt = vectors.withColumn("shard", _dealt(n_shards)).repartitionById(n_shards, "shard")
+    return GraphIndex(store(dealt.groupBy("shard").applyInArrow(build, schema)), n_shards)
 
 
-def nearest(
-    index: GraphIndex, queries: DataFrame, k: int = 5, beam: int = 128, block_rows: int = 16_384
-) -> DataFrame:
+def nearest(index: GraphIndex, queries: DataFrame, k: int = 5, beam: int = 128) -> DataFrame:
     """The ``k`` nearest vectors found for each ``vec_id`` and ``embedding`` of ``queries``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine of the original
@@ -70,28 +71,12 @@ def nearest(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries = store(_usable(queries).distinct())
-    n_blocks = max(math.ceil(queries.count() / block_rows), 1)
-
-    def tiles(rows: DataFrame, repeated_over: str, count: int):
-        copies = rows.withColumn(repeated_over, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        copies = copies.withColumn("tile", F.col("block") * index.n_shards + F.col("shard"))
-        return copies.repartitionById(n_blocks * index.n_shards, "tile").groupBy("tile")
-
-    def search(nodes: pa.Table, asked: pa.Table) -> pa.Table:
-        graphs = _by_size(nodes)
-        answers = [
-            _search_shard(graphs[size].sort_by("node"), part, k, max(beam, k + 1))
-            for size, part in _by_size(asked).items()
-            if size in graphs
-        ]
-        return pa.concat_tables(answers) if answers else pa.table({})
-
-    blocks = tiles(queries.withColumn("block", _dealt(n_blocks)), "shard", index.n_shards)
-    answers = tiles(index.nodes, "block", n_blocks).cogroup(blocks).applyInArrow(search, _ANSWERS)
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = answers.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    asked, n_shards = _usable(queries).distinct(), index.n_shards
+    every = queries.sparkSession.range(n_shards).toDF("shard")
+    open_shard = partial(_ShardSearcher, k=k, beam=max(beam, k + 1))
+    answers = shards.ask_every_shard(index.nodes, every, n_shards, asked, open_shard, _ANSWERS)
+    ranked = shards.best_answers(answers, "query_id", [F.desc("score"), "vec_id"], k, n_shards)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -114,7 +99,7 @@ def _build_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
     unit, firsts, node_of, copies = np.unique(
         unit_rows(rows["embedding"]), True, True, True, axis=0
     )
-    edges, is_entry = pruned_graph.build(unit.astype(np.float32), shape)
+    edges, is_entry = pruned_graph.build(unit, shape)
     vec_ids = rows["vec_id"].to_numpy()[np.argsort(node_of, kind="stable")]
     return pa.table(
         {
@@ -128,19 +113,45 @@ def _build_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
     )
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.Table:
-    unit, asked = unit_rows(nodes["embedding"]), unit_rows(queries["embedding"])
-    edges = pc.list_flatten(nodes["edges"]).to_numpy().reshape(len(nodes), -1)
-    entries = np.flatnonzero(nodes["is_entry"].to_numpy())
-    single = (unit.astype(np.float32), edges, entries, asked.astype(np.float32))
-    beams = pruned_graph.search(*single, beam)
+class _Graph(NamedTuple):
+    """A shard's vectors of one length, ready to be searched."""
+
+    unit: np.ndarray
+    edges: np.ndarray
+    entries: np.ndarray
+    vec_ids: pa.ListArray
+
+    @classmethod
+    def of(cls, nodes: pa.Table) -> "_Graph":
+        nodes = nodes.sort_by("node")
+        edges = pc.list_flatten(nodes["edges"]).to_numpy().reshape(len(nodes), -1)
+        entries = np.flatnonzero(nodes["is_entry"].to_numpy())
+        return cls(unit_rows(nodes["embedding"]), edges, entries, nodes["vec_ids"].combine_chunks())
+
+
+class _ShardSearcher:
+    """Unpacks a shard once, and then answers any number of queries from it."""
+
+    def __init__(self, nodes: pa.RecordBatch, k: int, beam: int):
+        self._graphs = {size: _Graph.of(part) for size, part in _by_size(pa.table(nodes)).items()}
+        self._k, self._beam = k, beam
+
+    def __call__(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for size, part in _by_size(pa.table(queries)).items():
+            if size in self._graphs:
+                yield from _search(self._graphs[size], part, self._k, self._beam).to_batches()
+
+
+def _search(graph: _Graph, queries: pa.Table, k: int, beam: int) -> pa.Table:
+    unit, asked = graph.unit, unit_rows(queries["embedding"])
+    beams = pruned_graph.search(unit, graph.edges, graph.entries, asked, beam)
     scores = np.column_stack([(unit[found] * asked).sum(axis=1) for found in beams.T])
     scores[beams < 0] = -np.inf
 
     # The query's own id may take up one node, or one place among a node's ids.
     bar = np.partition(scores, -k - 1)[:, -k - 1, None]
     query_no, place = np.nonzero((scores >= bar) & (beams >= 0))
-    ids = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1).take(beams[query_no, place])
+    ids = pc.list_slice(graph.vec_ids, 0, k + 1).take(beams[query_no, place])
     hit = ids.value_parent_indices().to_numpy()
     answers = pa.table(
         {

@@ -1,7 +1,8 @@
 """One shard's search graph: directed, with robustly pruned edges (Subramanya et al., 2019).
 
-Nodes are unit rows in single precision, and distances are squared. An edge list is padded with -1.
-Many searches advance in step, so that each operation of numpy serves all of them.
+Nodes are unit rows, and distances are squared. They are worked out in double precision, in which
+alone near copies can be told apart. An edge list is padded with -1. Many searches advance in step,
+so that each operation of numpy serves all of them.
 """
 
 from dataclasses import dataclass
@@ -13,8 +14,8 @@ from courtform.llm.arrays import opens_run
 _N_ENTRIES = 16
 _SEARCHES = 256
 
-# A place in a beam is one sortable number: the bits of the distance, the node, and whether the
-# node has been expanded.
+# A place in a beam is one sortable number: the leading bits of the distance, the node, and whether
+# the node has been expanded.
 _EMPTY = np.iinfo(np.int64).max
 
 
@@ -71,7 +72,7 @@ def robust_prune(
     gap = _distances(vectors, unit[nodes])
     similarity = vectors @ vectors.transpose(0, 2, 1).copy()
     is_free = candidates >= 0
-    cover = np.full(gap.shape, np.inf, np.float32)
+    cover = np.full(gap.shape, np.inf)
     chosen = np.full((len(nodes), shape.degree), -1, np.int32)
     for slot in range(shape.degree):
         is_free &= shape.alpha**2 * cover > gap
@@ -87,7 +88,7 @@ def _distances(vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 
 def _places(distances: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    return distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
+    return distances.astype(np.float32).view(np.int32).astype(np.int64) << 32 | nodes << 1
 
 
 def _nodes(places: np.ndarray) -> np.ndarray:

@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -6,10 +7,10 @@ import pytest
 from courtform.llm import graph_search, pruned_graph, queries
 from courtform.llm.embedding_dedup import near_duplicate_vectors
 from courtform.llm.pruned_graph import GraphShape
-from courtform.llm.quantiser import Quantiser
+from courtform.llm.quantiser import Aim, Quantiser
 from courtform.llm.vectors import normalised
 from tests.compare import assert_same_rows, grouped, rows_of
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import plan_of, with_clashing_columns
 from tests.llm.reachability import groups_of
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
@@ -73,10 +74,44 @@ def recall(found: list[dict], true: list[dict]) -> float:
 def test_rotation_brings_vectors_nearer_to_their_codes_and_balances_the_bits():
     rng = np.random.default_rng(0)
     sample = normalised(rng.normal(size=(2000, 16)) * np.linspace(0.1, 3, 16) + 0.3)
-    quantiser = Quantiser.fit(sample, angle=0.2, table_bits=16, recall=0.9, seed=1)
+    quantiser = Quantiser.fit(sample, n_rivals=10_000, aim=Aim(angle=0.2, recall=0.9))
+    planes = quantiser.planes.reshape(16, -1)
     centred, by_chance = sample - quantiser.centre, np.linalg.qr(rng.normal(size=(16, 16))).Q
-    assert np.abs(centred @ quantiser.planes).mean() > np.abs(centred @ by_chance).mean()
-    assert np.abs((centred @ quantiser.planes > 0).mean(axis=0) - 0.5).max() < 0.06
+    assert np.abs(centred @ planes).mean() > np.abs(centred @ by_chance).mean()
+    assert np.abs((centred @ planes > 0).mean(axis=0) - 0.5).max() < 0.06
+
+
+def test_vectors_that_share_a_direction_get_balanced_bits_and_small_buckets():
+    rng, angle = np.random.default_rng(5), math.acos(0.98)
+    unit = normalised(math.sqrt(3) + rng.normal(size=(80_000, 384)))
+    assert (unit[:100] @ unit[100:200].T).mean() == pytest.approx(0.75, abs=0.01)
+    quantiser = Quantiser.fit(unit[:2048], len(unit), Aim(angle, 0.999))
+    codes = np.vstack([quantiser.encode(part) for part in np.split(unit, 20)])
+    shares = [(codes >> bit & 1).mean(axis=0) for bit in range(quantiser.planes.shape[2])]
+    assert np.abs(np.array(shares) - 0.5).max() < 0.06
+    assert max(np.unique_counts(table).counts.max() for table in codes.T) < 16
+
+    partners = normalised(np.array([around(rng, row, 1, angle)[0] for row in unit[-2000:]]))
+    differing = np.bitwise_count(quantiser.encode(partners) ^ codes[-2000:])
+    is_found = (differing.min(axis=1) == 0) & (differing.sum(axis=1) <= quantiser.radius)
+    assert is_found.mean() >= 0.99
+
+
+def test_a_minority_of_longer_vectors_is_coded_whole(spark):
+    rng, rows = np.random.default_rng(6), []
+    for pair in range(500):
+        tail = 10 * rng.normal(size=64)
+        rows += [(2 * pair + n, [*rng.normal(size=64).tolist(), *tail.tolist()], 1) for n in (0, 1)]
+    rows += [(1000 + n, short, 1) for n, short in enumerate(rng.normal(size=(4000, 64)).tolist())]
+    expected = sum(row["n_links"] for row in links_by_brute_force(rows[:1000]))
+    found = near_duplicate_vectors(embeddings(spark, rows)).where("n_links = 1").count()
+    assert expected > 900 and 0.99 * expected <= found <= expected
+
+
+def test_links_within_a_table_that_is_one_tight_cluster(spark, tight):
+    rng = np.random.default_rng(7)
+    rows = [(n, vector, 1) for n, vector in enumerate(around(rng, np.ones(32), 90, 0.14))]
+    assert_same_rows(near_duplicate_vectors(embeddings(spark, rows)), links_by_brute_force(rows))
 
 
 def test_links_match_brute_force_on_odd_rows_and_a_crowded_cluster(spark, tight):
@@ -145,10 +180,25 @@ def test_nearest_matches_brute_force_on_odd_rows_and_ties(spark, tight):
     table = embeddings(spark, [*rows, rows[3], (None, scattered[1], 1)])
     index = graph_search.build_index(table, shard_rows=25)
     assert index.nodes.selectExpr("sum(size(vec_ids))").first()[0] == len(rows) - len(UNUSABLE)
-    found = graph_search.nearest(index, table, block_rows=150)
+    found = graph_search.nearest(index, table)
     assert_same_rows(found, nearest_by_brute_force(rows, {row[0] for row in rows}))
 
 
+def test_near_copies_are_told_apart_and_the_index_is_read_once(spark, capsys):
+    rng = np.random.default_rng(8)
+    vectors = (rng.normal(size=64) + 1e-4 * rng.normal(size=(5000, 64))).astype(np.float32)
+    table = embeddings(spark, [(n, vector, None) for n, vector in enumerate(vectors.tolist())])
+    found = graph_search.nearest(graph_search.build_index(table), table.where("vec_id % 50 = 0"))
+    unit = normalised(vectors.astype(float))
+    true = [
+        {"query_id": query, "vec_id": other}
+        for query in range(0, 5000, 50)
+        for other in np.argsort(-unit @ unit[query])[1:6]
+    ]
+    assert len(re.findall(r"FileScan parquet \[shard\S*embedding", plan_of(found, capsys))) == 1
+    assert recall(rows_of(found), true) >= 0.95
+
+
 def test_nearest_without_rows(spark):
     nothing, one = embeddings(spark, []), embeddings(spark, [(0, [1.0], 1)])
     assert graph_search.nearest(graph_search.build_index(nothing), one).collect() == []
