@@ -33,6 +33,9 @@ _POSTINGS = (
 )
 _HITS = "item_id bigint, doc_id bigint, score bigint"
 
+# The step between the numbers of one task's shards: a prime above all partition numbers.
+_SHARD_STRIDE = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -148,13 +151,13 @@ def _count_terms(docs: pa.RecordBatch) -> _Counts:
 
 def _index_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard never spans tasks, so a task that is run again replaces its shards as a whole."""
-    shard, slices, size = TaskContext.get().partitionId() << 32, [], 0
+    shard, slices, size = TaskContext.get().partitionId(), [], 0
     for docs in sliced(batches, limits.SLICE_BYTES):
         slices.append(_count_terms(docs))
         size += docs.nbytes
         if size >= limits.POSTING_SHARD_BYTES:
             yield from _postings(shard, slices)
-            shard, slices, size = shard + 1, [], 0
+            shard, slices, size = shard + _SHARD_STRIDE, [], 0
     if slices:
         yield from _postings(shard, slices)
 

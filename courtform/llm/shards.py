@@ -30,7 +30,8 @@ def ask_every_shard(
     """The answers of all shards to all ``questions``.
 
     Args:
-        entries: The rows of the index, each with its ``shard``.
+        entries: The rows of the index, each with its ``shard``. Consecutive numbers are dealt to
+            different tasks.
         shards: Each ``shard`` once; there are ``n_shards``.
         open_shard: Takes a shard's entries, and gives the function that answers a batch of
             questions with rows of the ``schema``.
@@ -49,14 +50,14 @@ def ask_every_shard(
         entries.select("shard", F.struct(*entries.drop("shard").columns).alias("entry"))
         .unionByName(asked, allowMissingColumns=True)
         .withColumn("is_question", F.col("entry").isNull())
-        .repartition(n_tasks, "shard")
+        .repartitionById(n_tasks, F.pmod("shard", F.lit(n_tasks)).cast("int"))
         .sortWithinPartitions("shard", "is_question")
         .mapInArrow(partial(_answer_task, open_shard=open_shard), schema)
     )
 
 
 def best_answers(
-    answers: DataFrame, key: str, order: Sequence[Column], k: int, n_shards: int
+    answers: DataFrame, key: str, order: Sequence[Column | str], k: int, n_shards: int
 ) -> DataFrame:
     """The first ``k`` answers by ``order`` for each ``key``, with their ``rank`` from 1.
 
