@@ -76,7 +76,8 @@ def test_every_start_and_tie_rule_gives_the_fit_of_the_list(spark):
     def check(seed: int | None, places: int | None) -> None:
         rows = listed.select("set_no", "k", F.inline("points"))
         clusters = kmeans("points", F.col("k"), seed, places=places).alias("clusters")
-        assert_same_rows(large_kmeans.fit_sets(rows, seed, places), listed.select("set_no", clusters))
+        fitted = large_kmeans.fit_sets(rows, seed, places)
+        assert_same_rows(fitted, listed.select("set_no", clusters))
 
     side_by_side(partial(check, *case) for case in [(None, None), (None, 9), (1, None), (5, None)])
 
