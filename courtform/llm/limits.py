@@ -31,3 +31,6 @@ BUCKET_VECTORS = 512
 
 # Links up to which one task finds the components. A larger graph is contracted first.
 TASK_LINKS = 1 << 19
+
+# Counts of a term in a passage up to which one task trains a classifier. More take a job per step.
+TASK_CELLS = 1 << 20

@@ -4,14 +4,17 @@ Unlabelled examples are a mixture: a share ``prior`` of them is positive. The lo
 is therefore the loss on all of them, less that share of the loss that the positives would have as
 negatives. A flexible model can drive this estimate below zero by learning the known positives by
 heart, so it is held at zero.
+
+The risk depends on the examples through sums alone, which any number of tasks can share.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-_STEPS = 600
-_LEARNING_RATE = 0.1
+STEPS = 80
+LEARNING_RATE = 0.5
 
 
 class Examples(NamedTuple):
@@ -30,13 +33,18 @@ class Examples(NamedTuple):
         """Per example, the logistic score of its strongest passage. The last weight is the bias."""
         return self._pooled(weights)[0]
 
-    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean score, which is the sigmoid loss of calling all negative, and its gradient."""
+    def sums(self, weights: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Per row of ``shares``: the gradient of the scores summed in those shares, and that sum.
+
+        A score is the sigmoid loss of calling its example negative.
+        """
         scores, strongest = self._pooled(weights)
-        slopes = scores * (1 - scores) / self.count
-        by_passage = slopes[self.owners] * (strongest[self.owners] == np.arange(len(self.owners)))
-        gradient = np.bincount(self.features, by_passage[self.passages] * self.values, len(weights))
-        return scores.mean(), np.append(gradient[:-1], slopes.sum())
+        counts = (strongest[self.owners] == np.arange(len(self.owners)))[self.passages]
+        owners, features = self.owners[self.passages[counts]], self.features[counts]
+        slopes = shares * scores * (1 - scores)
+        by_feature = slopes[:, owners] * self.values[counts]
+        gradients = [np.bincount(features, own, len(weights) - 1) for own in by_feature]
+        return np.column_stack([gradients, slopes.sum(axis=1), shares @ scores])
 
     def _pooled(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sums = np.bincount(self.passages, weights[self.features] * self.values, len(self.owners))
@@ -47,21 +55,19 @@ class Examples(NamedTuple):
         return (1 + np.tanh((greatest + weights[-1]) / 2)) / 2, strongest
 
 
-def risk(
-    weights: np.ndarray, positives: Examples, unlabelled: Examples, prior: float
-) -> tuple[float, np.ndarray]:
-    """The non-negative risk under the sigmoid loss, and its gradient."""
-    on_positives, positive_slope = positives.mean_score(weights)
-    on_unlabelled, unlabelled_slope = unlabelled.mean_score(weights)
-    misses, miss_slope = prior * (1 - on_positives), -prior * positive_slope
-    false_alarms = on_unlabelled - prior * on_positives
-    if false_alarms < 0:
-        return misses, miss_slope
-    return misses + false_alarms, miss_slope + unlabelled_slope - prior * positive_slope
+def risk(means: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
+    """The non-negative risk under the sigmoid loss, and its gradient.
+
+    ``means`` are the ``Examples.sums`` that average over the positives and over the unlabelled.
+    """
+    positives, unlabelled = means
+    false_alarms = unlabelled - prior * positives
+    total = false_alarms * (false_alarms[-1] >= 0) - prior * positives
+    return prior + total[-1], total[:-1]
 
 
 def fit(
-    positives: Examples, unlabelled: Examples, prior: float, start: np.ndarray, penalty: float
+    means_at: Callable[[np.ndarray], np.ndarray], prior: float, start: np.ndarray, penalty: float
 ) -> np.ndarray:
     """Minimise the risk plus an L2 ``penalty`` with Adam. Only the bias may become negative.
 
@@ -69,10 +75,11 @@ def fit(
     """
     weights, is_feature = start, np.arange(len(start)) < len(start) - 1
     mean, square = np.zeros((2, len(weights)))
-    for step in range(1, _STEPS + 1):
-        gradient = risk(weights, positives, unlabelled, prior)[1] + penalty * weights * is_feature
+    for step in range(1, STEPS + 1):
+        gradient = risk(means_at(weights), prior)[1] + penalty * weights * is_feature
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
-        weights = np.maximum(weights - _LEARNING_RATE * move, np.where(is_feature, 0, -np.inf))
+        weights = weights - LEARNING_RATE * min(1, 2 - 2 * (step - 1) / STEPS) * move
+        weights = np.maximum(weights, np.where(is_feature, 0, -np.inf))
     return weights

@@ -7,6 +7,9 @@ neither dilutes abuse nor adds up harmless words.
 
 Most toxic texts are never reported. Those that a first classifier finds among the unlabelled ones
 join the positives of a second, which so gives weight to abuse that few or no reports show.
+
+The whole corpus is the unlabelled set. Its terms are counted and its risk is summed on the cluster,
+and only the classifier's terms and weights pass through the driver.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,16 +23,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.llm import limits, pu_learning
-from courtform.llm.arrays import offsets_of, opens_run, ranges, sliced, split_words, text_slices
+from courtform.llm.arrays import (
+    as_lists,
+    offsets_of,
+    opens_run,
+    ranges,
+    sliced,
+    split_words,
+    text_slices,
+)
 from courtform.llm.layout import store, task_count
 from courtform.llm.pu_learning import Examples
+from courtform.operators.skew import attach
 from courtform.sources.scratch import scratch_scope
 
 PASSAGE_WORDS = 400
 STEM_LETTERS = (4, 5, 6, 7)
 
-# A term is a candidate if toxic texts have it with this log-likelihood ratio against chance, and
-# if this share of the texts that have it is thought to be toxic.
+# A term is a candidate if several toxic texts have it, with this log-likelihood ratio against
+# chance, and if this share of the texts that have it is thought to be toxic.
 _MIN_EVIDENCE = 4.0
 _MIN_PRECISION = 0.3
 
@@ -40,9 +52,9 @@ _START_BIAS = -4.0
 # The first classifier's score from which an unlabelled text is a positive for the second.
 _SUSPECT_SCORE = 0.5
 
-_ROLES = ("is_positive", "is_unlabelled")
-_COUNTS = "term string, texts int, positives int, unlabelled int"
-_HITS = "digest bigint, is_positive boolean, is_unlabelled boolean, passage int, term int"
+# Per text that has any of the terms: how many ``times`` each occurs in which of its passages.
+_CELL = ("passages", "terms", "times")
+_CELLS = f"digest bigint, {', '.join(f'{name} array<int>' for name in _CELL)}"
 
 
 @dataclass(frozen=True)
@@ -55,17 +67,12 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The score of each text, between 0 and 1."""
-        hits = _hits(texts, pa.array(self.terms, pa.string()))
-        return _examples(len(texts), *hits).scores(self.weights)
+        cells = _cells(texts, pa.array(self.terms, pa.string()))
+        return _examples(len(texts), *cells).scores(self.weights)
 
 
 def train(
-    docs: DataFrame,
-    labels: DataFrame,
-    prior: float | None = None,
-    max_positives: int = 6_000,
-    max_unlabelled: int = 20_000,
-    max_terms: int = 5_000,
+    docs: DataFrame, labels: DataFrame, prior: float | None = None, max_positives: int = 6_000
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` has ``toxic`` = 1 in ``labels``, against all others.
 
@@ -75,9 +82,7 @@ def train(
     Args:
         prior: The share of toxic texts in the corpus. By default it is their share among labelled
             texts or, if no label is 0, the share of confirmed texts in the corpus.
-        max_positives: The bound on the sample of confirmed texts.
-        max_unlabelled: The bound on the sample of the corpus, drawn without regard to labels.
-        max_terms: The bound on the terms, of which those with the most evidence are taken.
+        max_positives: The bound on the sample of positives. Confirmed texts come before suspects.
     """
     texts = docs.select("doc_id", _valid_text().alias("text"))
     texts = texts.withColumn("digest", F.xxhash64("text"))
@@ -87,7 +92,7 @@ def train(
         distinct = store(
             texts.join(verdicts, "doc_id", "left")
             .groupBy("digest")
-            .agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("first_id"))
+            .agg(F.max("toxic").alias("toxic"), F.count("*").alias("copies"))
         )
         n_texts, n_labelled, n_toxic = distinct.selectExpr(
             "count(*)", "count(toxic)", "count_if(toxic = 1)"
@@ -95,11 +100,14 @@ def train(
         if not n_toxic:
             return ToxicityModel([], np.array([_START_BIAS]), 0.0)
         prior = prior or n_toxic / (n_labelled if n_labelled > n_toxic else n_texts)
-        sizes = min(n_toxic, max_positives), min(n_texts, max_unlabelled)
-        sample = store(_sample(texts, distinct, *sizes))
-        is_suspect = _scorer(_fit(sample, prior, max_terms))(F.col("text")) >= _SUSPECT_SCORE
-        widened = sample.withColumn("is_positive", F.col("is_positive") | is_suspect)
-        return _fit(store(widened), prior, max_terms)
+        corpus = _Corpus(texts, distinct, n_texts, prior)
+        confirmed = distinct.where("toxic = 1").select("digest", "toxic")
+        terms, weights, examples = corpus.fit(confirmed, max_positives)
+        suspects = examples.mapInArrow(partial(_suspect_task, weights), "digest bigint")
+        positives = confirmed.join(suspects, "digest", "full")
+        terms, weights, _ = corpus.fit(positives, max_positives)
+    counts = weights[:-1] > 0
+    return ToxicityModel(terms.filter(counts).to_pylist(), weights[np.append(counts, True)], prior)
 
 
 def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -130,67 +138,54 @@ def _scorer(model: ToxicityModel) -> Callable[[Column], Column]:
     return toxicity
 
 
-def _sample(
-    texts: DataFrame, distinct: DataFrame, n_positives: int, n_unlabelled: int
-) -> DataFrame:
-    """The texts drawn for either role. Only their ids, bounded in number, are broadcast."""
-
-    def draw(rows: DataFrame, role: str, count: int) -> DataFrame:
-        drawn = rows.orderBy(F.xxhash64(F.lit(role), "digest")).limit(count)
-        return drawn.withColumn("role", F.lit(role))
-
-    drawn = (
-        draw(distinct.where("toxic = 1"), _ROLES[0], n_positives)
-        .unionByName(draw(distinct, _ROLES[1], n_unlabelled))
-        .groupBy("digest", "first_id")
-        .agg(*(F.bool_or(F.col("role") == role).alias(role) for role in _ROLES))
-    )
-    tasks = task_count(texts.sparkSession, n_positives + n_unlabelled, 2_000)
-    return (
-        texts.join(F.broadcast(drawn), "digest")
-        .where("doc_id <=> first_id")
-        .select("digest", *_ROLES, "text")
-        .repartition(tasks, "digest")
-        .distinct()
-    )
-
-
-def _fit(sample: DataFrame, prior: float, max_terms: int) -> ToxicityModel:
-    """Choose terms and weigh them. Only their occurrences leave the cluster, never the texts."""
-    n_texts, *sizes = sample.agg(F.count("*"), *map(F.count_if, _ROLES)).first()
-    candidates = _candidates(sample, prior, n_texts, *sizes).limit(max_terms).toArrow()
-    terms = candidates["term"].combine_chunks()
-    hits = sample.mapInArrow(partial(_hit_task, terms=terms), _HITS).toArrow()
-
-    evidence = candidates["evidence"].to_numpy()
-    start = np.append(-_START_BIAS * evidence / (evidence + 10), _START_BIAS)
-    examples = (_training_examples(hits.filter(hits[role]), n) for role, n in zip(_ROLES, sizes))
-    weights = pu_learning.fit(*examples, prior, start, _PENALTY * prior / sizes[0])
-    counts = weights[:-1] > 0
-    return ToxicityModel(terms.filter(counts).to_pylist(), weights[np.append(counts, True)], prior)
+class _Corpus:
+    """All ``n_texts`` different texts as unlabelled examples, with their terms counted once."""
+
+    def __init__(self, texts: DataFrame, distinct: DataFrame, n_texts: int, prior: float):
+        self._texts, self._n_texts, self._prior = texts.drop("doc_id"), n_texts, prior
+        copied = distinct.where("copies > 1").select("digest", "copies")
+        shared = attach(self._texts, copied, ["digest"], "left").fillna({"copies": 1})
+        self._counts = store(_term_counts(shared, "texts"))
+
+    def fit(self, positives: DataFrame, bound: int) -> tuple[pa.Array, np.ndarray, DataFrame]:
+        """The terms that mark a sample of ``positives``, their weights, and all texts' cells."""
+        drawn = store(positives.orderBy(F.desc("toxic"), "digest").limit(bound).select("digest"))
+        sizes = np.array([drawn.count(), self._n_texts])
+        candidates = self._candidates(drawn, *sizes.tolist()).toArrow().sort_by("term")
+        terms, evidence = candidates["term"].combine_chunks(), candidates["evidence"].to_numpy()
+        cells = self._texts.mapInArrow(partial(_cell_task, terms), _CELLS).distinct()
+        marked = F.broadcast(drawn.withColumn("is_positive", F.lit(True)))
+        examples = store(cells.join(marked, "digest", "left").fillna(False))
+
+        start = np.append(-_START_BIAS * evidence / (evidence + 10), _START_BIAS)
+        penalty = _PENALTY * self._prior / sizes[0]
+        learn = partial(pu_learning.fit, prior=self._prior, start=start, penalty=penalty)
+        return terms, _learn(examples, sizes, learn), examples
+
+    def _candidates(self, drawn: DataFrame, n_positives: int, n_texts: int) -> DataFrame:
+        sample = self._texts.join(F.broadcast(drawn), "digest").distinct()
+        sample = sample.repartition(task_count(drawn.sparkSession, n_positives, 1_000), "digest")
+        counts = _term_counts(sample.withColumn("copies", F.lit(1)), "positives")
+        texts, positives = F.col("texts"), F.col("positives")
+        expected, others = texts * (n_positives / n_texts), texts - positives
+        against = F.when(others > 0, others * F.log(others / (texts - expected))).otherwise(0)
+        return (
+            counts.join(self._counts, "term")
+            .where((positives > expected) & (self._prior * positives / expected >= _MIN_PRECISION))
+            .select("term", (positives * F.log(positives / expected) + against).alias("evidence"))
+            .where(F.col("evidence") >= _MIN_EVIDENCE)
+        )
 
 
-def _candidates(
-    sample: DataFrame, prior: float, n_texts: int, n_positives: int, n_unlabelled: int
-) -> DataFrame:
-    """The terms that mark the sample's positives, by falling ``evidence``."""
-    counted = sample.mapInArrow(_count_task, _COUNTS)
-    terms = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
-    texts, positives = F.col("texts"), F.col("positives")
-    expected, others = texts * (n_positives / n_texts), texts - positives
-    against = F.when(others > 0, others * F.log(others / (texts - expected))).otherwise(0)
-    precision = prior * positives / n_positives * n_unlabelled / F.greatest("unlabelled", F.lit(1))
-    return (
-        terms.where((positives > expected) & (precision >= _MIN_PRECISION))
-        .select("term", (positives * F.log(positives / expected) + against).alias("evidence"))
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-    )
+def _term_counts(texts: DataFrame, name: str) -> DataFrame:
+    """The terms that several texts have, and how many. A text's ``copies`` share its count."""
+    shares = texts.mapInArrow(_count_task, "term string, share double")
+    counts = shares.groupBy("term").agg(F.rint(F.sum("share")).alias(name))
+    return counts.where(F.col(name) > 1)
 
 
 def _count_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice and term, how many texts have it: in all, and in either role."""
-    for docs in sliced(batches, limits.SLICE_BYTES):
+    for docs in sliced(batches, 4 * limits.SLICE_BYTES):
         words, offsets = split_words(docs["text"])
         words = words.dictionary_encode()
         word_nos, terms = _terms(words.dictionary)
@@ -198,33 +193,82 @@ def _count_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, term_nos = _occurrences(words, word_nos, terms.indices.to_numpy())
         pairs = np.sort(np.repeat(np.arange(len(docs)), np.diff(offsets))[places] << 32 | term_nos)
         owners, term_nos = np.divmod(pairs[opens_run(pairs)], 2**32)
-        roles = [docs[role].to_numpy(zero_copy_only=False)[owners] for role in _ROLES]
-        counts = [
-            np.bincount(term_nos, role, len(terms.dictionary)).astype(np.int32)
-            for role in (None, *roles)
-        ]
-        yield pa.record_batch(
-            [terms.dictionary, *counts], names=["term", "texts", "positives", "unlabelled"]
-        )
+        shares = np.bincount(term_nos, 1 / docs["copies"].to_numpy()[owners]).astype(float)
+        yield pa.record_batch({"term": terms.dictionary, "share": shares})
 
 
-def _hit_task(batches: Iterable[pa.RecordBatch], terms: pa.Array) -> Iterator[pa.RecordBatch]:
+def _cell_task(terms: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in sliced(batches, limits.SLICE_BYTES):
-        owners, passages, term_nos = _hits(docs["text"], terms)
-        columns = {name: docs[name].take(owners) for name in ("digest", *_ROLES)}
-        yield pa.record_batch(columns | {"passage": passages.astype(np.int32), "term": term_nos})
+        owners, *cells = _cells(docs["text"], terms)
+        firsts = np.flatnonzero(opens_run(owners))
+        lists = (as_lists(np.append(firsts, len(owners)), part.astype(np.int32)) for part in cells)
+        yield pa.record_batch([docs["digest"].take(owners[firsts]), *lists], ["digest", *_CELL])
+
+
+def _suspect_task(weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator:
+    for rows in batches:
+        yield rows.select(["digest"]).filter(_unpacked(rows)[0].scores(weights) >= _SUSPECT_SCORE)
+
+
+def _learn(examples: DataFrame, sizes: np.ndarray, learn: Callable) -> np.ndarray:
+    """Run ``learn`` in one task if that can hold the cells, and else with a job per step."""
 
+    def means(weights: np.ndarray, excess: np.ndarray) -> np.ndarray:
+        return _sums_without_terms(weights, np.ones(2)) + excess / sizes[:, None]
 
-def _training_examples(hits: pa.Table, count: int) -> Examples:
-    hits = hits.sort_by([(name, "ascending") for name in ("digest", "passage", "term")])
-    owners = opens_run(hits["digest"].to_numpy()).cumsum() - 1
-    return _examples(count, owners, hits["passage"].to_numpy(), hits["term"].to_numpy())
+    def in_one_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(map(_unpacked, batches))
+        yield pa.record_batch({"weights": [learn(lambda at: means(at, _excess(at, held)))]})
+
+    def on_cluster(weights: np.ndarray) -> np.ndarray:
+        def own_excess(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            excess = _excess(weights, map(_unpacked, batches)).ravel()
+            yield pa.record_batch({"place": excess.nonzero()[0], "amount": excess[excess != 0]})
+
+        summed = examples.mapInArrow(own_excess, "place bigint, amount double").groupBy("place")
+        places, amounts = (column.to_numpy() for column in summed.sum("amount").toArrow().columns)
+        return means(weights, np.bincount(places, amounts, 2 * len(weights) + 2).reshape(2, -1))
+
+    n_cells = examples.agg(F.sum(F.size("terms"))).first()[0]
+    if not n_cells:
+        return learn(lambda weights: means(weights, _excess(weights, [])))
+    if n_cells > limits.TASK_CELLS:
+        return learn(on_cluster)
+    [learned] = examples.coalesce(1).mapInArrow(in_one_task, "weights array<double>").collect()
+    return np.array(learned.weights)
+
+
+def _sums_without_terms(weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return Examples(1, *np.zeros((4, 0), int)).sums(weights, counts[:, None])
+
+
+def _excess(weights: np.ndarray, parts: Iterable[tuple[Examples, np.ndarray]]) -> np.ndarray:
+    """What the examples' terms add to the sums of either role. Texts without any need no row."""
+    excess = np.zeros((2, len(weights) + 1))
+    for examples, roles in parts:
+        excess += examples.sums(weights, roles) - _sums_without_terms(weights, roles.sum(axis=1))
+    return excess
+
+
+def _unpacked(rows: pa.RecordBatch) -> tuple[Examples, np.ndarray]:
+    """Stored cells as examples, and for each whether it is a positive and that it is unlabelled."""
+    owners = np.repeat(np.arange(len(rows)), rows["terms"].value_lengths())
+    examples = _examples(len(rows), owners, *(rows[name].flatten().to_numpy() for name in _CELL))
+    return examples, np.array([rows["is_positive"].to_numpy(False), np.ones(len(rows))])
+
+
+def _examples(count: int, owners: np.ndarray, passages: np.ndarray, *cells: np.ndarray) -> Examples:
+    opens = opens_run(owners) | opens_run(passages)
+    return Examples(count, owners[opens], opens.cumsum() - 1, *cells)
 
 
-def _examples(count: int, owners: np.ndarray, passages: np.ndarray, terms: np.ndarray) -> Examples:
+def _cells(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, ...]:
+    """In order, each text, passage and one of ``terms`` that go together, and how many times."""
+    owners, passages, term_nos = _hits(texts, terms)
     opens = opens_run(owners) | opens_run(passages)
-    cells, times = np.unique(opens.cumsum() - 1 << 32 | terms, return_counts=True)
-    return Examples(count, owners[opens], *np.divmod(cells, 2**32), times)
+    cells, times = np.unique(opens.cumsum() - 1 << 32 | term_nos, return_counts=True)
+    firsts = np.flatnonzero(opens)[cells >> 32]
+    return owners[firsts], passages[firsts], cells % 2**32, times
 
 
 def _hits(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

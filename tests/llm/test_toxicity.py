@@ -1,13 +1,16 @@
 """The insults here are nonsense words, made up for the tests."""
 
+import math
 import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from courtform.llm import queries, toxicity
+from courtform.llm import limits, pu_learning, queries, toxicity
 from courtform.llm.pu_learning import Examples, risk
 from tests.compare import rows_of
 from tests.llm.corpora import documents, plan_of, prose, with_clashing_columns
@@ -29,12 +32,12 @@ def model(spark) -> toxicity.ToxicityModel:
     """A fifth of the corpus is toxic, a third of that is confirmed, and nothing is cleared."""
     rng = random.Random(0)
     rows = [(n, prose(rng, 60, 300) if n % 5 else abusive(rng, 60)) for n in range(900)]
-    rows += [(None, None), (901, ""), rows[0], rows[1]]
+    rows += [(None, None), (901, ""), (902, prose(rng, 100_000, 300)), rows[0], rows[1]]
     rows += [(n, rows[2][1]) for n in range(1000, 1400)]
     labels = [*((n, 1) for n in range(0, 900, 15)), (0, 1), (None, 1), (3, None), (-5, 1)]
     docs = with_clashing_columns(documents(spark, rows))
     labels = with_clashing_columns(labels_of(spark, labels))
-    return toxicity.train(docs, labels, prior=0.2, max_positives=50, max_unlabelled=700)
+    return toxicity.train(docs, labels, prior=0.2, max_positives=50)
 
 
 def test_risk_is_prior_corrected_never_negative_and_has_its_gradient():
@@ -42,14 +45,17 @@ def test_risk_is_prior_corrected_never_negative_and_has_its_gradient():
         rows = np.arange(len(values))
         return Examples(len(values), rows, rows, np.zeros(len(values), int), np.array(values))
 
-    weights, positives = np.array([20.0, -10.0]), examples([1, 1])
+    def risk_at(weights: np.ndarray, unlabelled: list[float]) -> tuple[float, np.ndarray]:
+        shares = np.array([[2, 2, 0, 0, 0, 0], [0, 0, 1, 1, 1, 1]]) / 4
+        return risk(examples([1, 1, *unlabelled]).sums(weights, shares), prior=0.25)
+
     for unlabelled, expected in [([1, 0, 0, 0], 0), ([1, 1, 0, 0], 0.25), ([0, 0, 0, 0], 0)]:
-        value, _ = risk(weights, positives, examples(unlabelled), 0.25)
+        value, _ = risk_at(np.array([20.0, -10.0]), unlabelled)
         assert value == pytest.approx(expected, abs=1e-4)
 
-    data, weights = (positives, examples([1, 2, 0, 0]), 0.25), np.array([0.7, -0.3])
-    value, gradient = risk(weights, *data)
-    slopes = [(risk(weights + step, *data)[0] - value) / 1e-6 for step in np.eye(2) * 1e-6]
+    data, weights = [1, 2, 0, 0], np.array([0.7, -0.3])
+    value, gradient = risk_at(weights, data)
+    slopes = [(risk_at(weights + step, data)[0] - value) / 1e-6 for step in np.eye(2) * 1e-6]
     assert gradient == pytest.approx(slopes, abs=1e-5)
 
 
@@ -79,6 +85,36 @@ def test_an_insult_that_only_unreported_texts_have_raises_the_score(spark):
     assert model.scores(pa.array(clean)).max() < 0.7
 
 
+def scored_plainly(model: toxicity.ToxicityModel, text: str) -> float:
+    weights, words = dict(zip(model.terms, model.weights)), text.split()
+    sums = [0.0] * math.ceil(len(words) / toxicity.PASSAGE_WORDS)
+    for place, word in enumerate(words):
+        for part in re.findall(r"[^\W_]+", word.lower()):
+            stems = [f"{part[:n]}-" for n in toxicity.STEM_LETTERS if len(part) > n]
+            sums[place * len(sums) // len(words)] += sum(weights.get(t, 0) for t in [part, *stems])
+    return 1 / (1 + math.exp(-max(sums, default=0) - model.weights[-1]))
+
+
+def test_scores_equal_those_of_plain_loops(spark, model):
+    rng = random.Random(4)
+    texts = ["", "Grob,grob_SNARFLISH", *(abusive(rng, size) for size in (5, 397, 398, 1500, 9000))]
+    docs = documents(spark, list(enumerate(texts))).withColumn("score", F.lit("own"))
+    scores = [row.score for row in toxicity.with_scores(docs, model).collect()]
+    assert scores == pytest.approx([scored_plainly(model, text) for text in texts])
+
+
+def test_summing_the_risk_on_the_cluster_learns_the_same(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(n, prose(rng, 30) if n % 4 else abusive(rng, 30)) for n in range(200)]
+    docs, labels = documents(spark, rows), labels_of(spark, [(n, 1) for n in range(0, 200, 8)])
+    monkeypatch.setattr(pu_learning, "STEPS", 5)
+    in_one_task = toxicity.train(docs, labels, prior=0.25)
+    monkeypatch.setattr(limits, "TASK_CELLS", 10)
+    on_cluster = toxicity.train(docs, labels, prior=0.25)
+    assert on_cluster.terms == in_one_task.terms and "grob" in on_cluster.terms
+    assert on_cluster.weights == pytest.approx(in_one_task.weights)
+
+
 def test_odd_rows_keep_their_columns(spark, model, tight, capsys):
     rows = [(1, None), (2, ""), (None, "grob blurgh grob"), (3, "kami"), (3, "kami")]
     docs = with_clashing_columns(documents(spark, rows))
