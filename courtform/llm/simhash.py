@@ -19,11 +19,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtform.llm import limits
-from courtform.llm.arrays import as_bytes, as_lists, opens_group, sliced, split_words, whole_groups
+from courtform.llm.arrays import (
+    as_bytes,
+    as_lists,
+    opens_group,
+    ranges,
+    sliced,
+    split_words,
+    whole_groups,
+)
 from courtform.llm.components import roots, smallest_in_component
 from courtform.llm.layout import KEY, key_columns, keyed_rows, one_per_key, store
 from courtform.operators.skew import splittable_join
@@ -32,7 +40,7 @@ SEED = 42
 N_PIVOTS = 32
 
 _SHINGLE_STEP = 1 << 18
-_SWEEP_ROWS = 128
+_SWEEP_ROWS = 1024
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -84,7 +92,7 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
     prints = store(fingerprints(docs, shingle_words))
     first = F.min(F.struct(*KEY, "doc_id")).alias("value")
     distinct = store(prints.groupBy(F.col("fingerprint").alias("node")).agg(first))
-    groups = smallest_in_component(distinct, near_links(distinct.select("node"), max_distance))
+    groups = smallest_in_component(distinct, near_links(distinct, max_distance))
     groups = groups.selectExpr("node AS fingerprint", "smallest")
     return splittable_join(prints, groups, ["fingerprint"])
 
@@ -96,11 +104,12 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """
     # A bucket holds the fingerprints that have the same ``bits`` outside the mask ``free``.
     bucket = ["free", "bits"]
-    members, masks, settled = prints.withColumn("free", F.lit(-1).cast("bigint")), [-1], []
+    table = store(prints.select("node", pivot_distances("node").alias("distances")))
+    members, masks, settled = table.withColumn("free", F.lit(-1).cast("bigint")), [-1], []
     while masks:
         narrower = {mask: _without_each_part(mask, max_distance + 1) for mask in masks}
         choices = F.from_json(F.lit(json.dumps(narrower)), "map<string,array<bigint>>")
-        members = members.select("node", F.explode(choices[F.expr("string(free)")]).alias("free"))
+        members = members.withColumn("free", F.explode(choices[F.expr("string(free)")]))
         members = members.withColumn("bits", F.expr("node & ~free"))
         can_be_cut = F.bit_count("free") > max_distance
         sizes = members.where(can_be_cut).groupBy(*bucket).count()
@@ -124,27 +133,39 @@ def _without_each_part(mask: int, n_parts: int) -> list[int]:
     return [mask - sum(bits[start:stop]) for start, stop in pairwise(cuts)]
 
 
-def pivot_table(prints: np.ndarray) -> np.ndarray:
-    """The distance of each fingerprint, as a column, from each pivot, as a row."""
-    pivots = [xxhash.xxh64_intdigest(b"pivot", number) for number in range(N_PIVOTS)]
-    return np.bitwise_count(np.array(pivots, np.uint64)[:, None] ^ prints).astype(np.int8)
+def pivot_distances(fingerprint: str) -> Column:
+    """A fingerprint's row of the pivot table: its distance from each pivot, in a byte."""
+    pivots = np.array([xxhash.xxh64_intdigest(b"pivot", n) for n in range(N_PIVOTS)], np.uint64)
+    distances = (f"char(bit_count({fingerprint} ^ {pivot}L))" for pivot in pivots.view(np.int64))
+    return F.expr(f"binary(concat({', '.join(distances)}))")
 
 
 def _link_task(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for rows in whole_groups(batches, ["free", "bits"], _SWEEP_ROWS):
         nodes = rows["node"].to_numpy()
-        prints, bucket = nodes.view(np.uint64), opens_group(rows, ["free", "bits"]).cumsum()
-        at_least = np.zeros((len(rows), len(rows)), np.int8)
-        for distances in pivot_table(prints):
-            np.maximum(at_least, distances[:, None] - distances, out=at_least)
-        survives = (np.maximum(at_least, at_least.T) <= max_distance) & (bucket[:, None] == bucket)
-        one, other = np.nonzero(np.triu(survives, 1))
-        is_near = np.bitwise_count(prints[one] ^ prints[other]) <= max_distance
+        table = np.frombuffer(b"".join(as_bytes(rows["distances"])), np.int8).reshape(-1, N_PIVOTS)
+        one, other = _survivors(table, opens_group(rows, ["free", "bits"]).cumsum(), max_distance)
+        is_near = np.bitwise_count((nodes[one] ^ nodes[other]).view(np.uint64)) <= max_distance
         leaders = nodes[roots(len(nodes), one[is_near], other[is_near])]
         if is_near.any():
             yield pa.record_batch({"node": nodes, "other": leaders}).filter(nodes != leaders)
 
 
+def _survivors(table: np.ndarray, buckets: np.ndarray, max_distance: int) -> tuple:
+    """The pairs in a bucket whose rows of the pivot table nowhere differ by over ``max_distance``.
+
+    Sorted by the first pivot, a row's candidates are the next few. Each further pivot sifts them.
+    """
+    keys = buckets * 128 + table[:, 0]
+    order, after = keys.argsort(), np.arange(1, len(keys) + 1)
+    counts = keys[order].searchsorted(keys[order] + max_distance, side="right") - after
+    one, other = order.repeat(counts), order[ranges(after, counts)]
+    for distances in table.T[1:]:
+        is_close = np.abs(distances[one] - distances[other]) <= max_distance
+        one, other = one[is_close], other[is_close]
+    return one, other
+
+
 def _fingerprint_task(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator:
     for docs in sliced(batches, limits.SLICE_BYTES):
         prints = _simhash(docs["text"], shingle_words)

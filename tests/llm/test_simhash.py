@@ -69,9 +69,11 @@ def test_crowded_buckets_are_cut_without_losing_a_link(spark, tight):
     assert groups_of(linked | linked.T) == near_groups(prints.tolist())
 
 
-def test_pivots_bound_the_distance_from_below_and_discard_far_pairs():
+def test_pivots_bound_the_distance_from_below_and_discard_far_pairs(spark):
     prints = np.random.default_rng(5).integers(0, 2**64, 60, dtype=np.uint64)
-    table = simhash.pivot_table(prints)
+    nodes = spark.createDataFrame(zip(prints.view(np.int64).tolist()), "node bigint")
+    rows = nodes.select(simhash.pivot_distances("node")).collect()
+    table = np.array([list(distances) for (distances,) in rows]).T
     for one, other in combinations(range(len(prints)), 2):
         bound = np.abs(table[:, one] - table[:, other]).max()
         assert 3 < bound <= np.bitwise_count(prints[one] ^ prints[other])
