@@ -17,7 +17,9 @@ from courtform.sources.scratch import scratch_folder, scratch_scope
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the documents and labels in ``sf_dir``.
 
-    Null and empty texts stay, and so does everything if no label confirms a toxic text.
+    Null and empty texts stay, and so does everything if no label confirms a toxic text. A text of
+    any length is judged by its worst passage. Repeated rows go or stay together, the rows that stay
+    keep all their columns whatever their names, and no rows give no rows.
     """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_SCORE)
 
@@ -26,6 +28,9 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Cut the lines that many sources share. Every row stays, even if its text is left empty.
 
     An article that many sources reprint keeps its body, so that the next stage can keep one copy.
+    A null text stays null, a null source is no source, and a text of any length is read whole.
+    Repeated rows are cut alike. ``n_chars`` is counted anew, further columns pass through whatever
+    their names, and no rows give no rows.
     """
     cleaned = line_dedup.remove_boilerplate(
         docs, queries.BOILERPLATE_SITES, with_counts=False, spare_syndicated=True
@@ -34,21 +39,33 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first row of each SimHash group. Texts without words form a group too."""
+    """Keep the first row of each SimHash group. Null texts and others without words form one too.
+
+    A text of any length is hashed whole. The smallest id is first and a null id last, and of
+    repeated rows one stays. It keeps all its columns whatever their names. No rows give no rows.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.NEAR_BITS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row as often as the mix takes it: not at all if it has no words, and twice at most."""
+    """Each row as often as the mix takes it: not at all if it has no words, and twice at most.
+
+    A null source is a source of its own, and repeated rows each count. However long a text is, it
+    is shortened only where a source's budget ends in it. ``n_chars`` is counted anew, further
+    columns pass through whatever their names, and no rows give no rows.
+    """
     return _recounted(mixing.mix(docs, queries.RECIPE))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its checked token ids, of which a null or empty text has none."""
+    """Replace each row's text by its checked token ids, of which a null or empty text has none.
+
+    A text of any length is encoded whole, and repeated rows each get their ids. Further columns
+    pass through, unless they are named like a result and so are replaced. No rows give no rows.
+    """
     return piece_coding.encode(docs, PieceModel.load(queries.PIECE_MODEL)).drop("text")
 
 
-# Each stage takes null values, repeated rows, further columns and no rows as its operator does.
 STAGES = [
     ("toxicity", drop_toxic),
     ("line_dedup", remove_boilerplate),

@@ -1,4 +1,5 @@
 import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -83,3 +84,24 @@ def test_query_matches_its_sql_and_runs_no_python(spark, sample, capsys):
     result = queries.texts_without_boilerplate(spark, sample.folder)
     assert_same_rows(result, sample.sql(queries_sql.TEXTS_WITHOUT_BOILERPLATE))
     assert not re.search("Python|Arrow|Pandas|RDD", plan_of(result, capsys))
+
+
+def test_query_matches_a_plain_count_of_sites(spark, sample):
+    docs, sites, blanks = sample.rows("documents"), defaultdict(set), " \t\v\f\r"
+    for doc in docs:
+        doc["lines"] = [] if doc["text"] is None else doc["text"].split("\n")
+        for content in {line.strip(blanks) for line in doc["lines"]} - {""}:
+            sites[content] |= {doc["source"]} - {None}
+    expected = []
+    for doc in docs:
+        kept = [line for line in doc["lines"] if len(sites[line.strip(blanks)]) < 10]
+        counts = {"n_lines": len(doc["lines"]), "n_removed": len(doc["lines"]) - len(kept)}
+        text = doc["text"] and "\n".join(kept)
+        expected.append({"doc_id": doc["doc_id"], "source": doc["source"], "text": text} | counts)
+    assert_same_rows(queries.texts_without_boilerplate(spark, sample.folder), expected)
+
+
+def test_columns_named_like_the_counts_are_replaced(spark):
+    docs = documents(spark, [(1, "a\nb")]).selectExpr("*", "'own' n_lines", "'own' n_removed")
+    cleaned = line_dedup.remove_boilerplate(docs)
+    assert cleaned.columns == docs.columns and cleaned.first()[-2:] == (2, 0)

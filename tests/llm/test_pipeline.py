@@ -21,6 +21,8 @@ def test_every_stage_takes_effect_on_sample_and_odd_rows(spark, sample):
     docs = queries.read_table(spark, sample.folder, "documents")
     odd = [(doc_id and doc_id - 10**6, text, None) for doc_id, text in repetitive_rows(0)]
     everything = with_clashing_columns(docs.union(documents(spark, odd)))
+    results = ("score", "n_lines", "n_removed", "token_ids")
+    everything = everything.selectExpr("*", *(f"'own' AS {name}" for name in results))
     tables = stage_by_stage(spark, everything, sample.folder)
     raw, harmless, cleaned, unique, mixed = (rows_of(t.select(docs.columns)) for t in tables[:-1])
 

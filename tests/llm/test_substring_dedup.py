@@ -1,5 +1,6 @@
 import math
 import re
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from courtform.llm import queries, queries_sql
 from courtform.llm.recompression import anchors
 from courtform.llm.substring_dedup import remove_repeated_passages
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, repetitive_rows, with_clashing_columns
 
 NAMES = np.random.default_rng(0).integers(0, 2**64, 5000, dtype=np.uint64)
@@ -72,6 +73,12 @@ def test_no_windows(spark, rows):
     assert_same_rows(remove_repeated_passages(documents(spark, rows)), by_brute_force(rows, 13))
 
 
-def test_query_matches_its_sql(spark, sample):
-    expected = sample.sql(queries_sql.REPEATED_PASSAGES)
-    assert_same_rows(queries.repeated_passages(spark, sample.folder), expected)
+def test_query_matches_its_sql_and_brute_force(spark, sample):
+    result = rows_of(queries.repeated_passages(spark, sample.folder))
+    assert_same_rows(result, sample.sql(queries_sql.REPEATED_PASSAGES))
+    rows = [(row["doc_id"], row["text"]) for row in sample.rows("documents")]
+    expected = by_brute_force(rows, 13)
+    for row in expected:
+        del row["spans"]
+        row["kept_sha256"] = sha256(row.pop("text").encode()).hexdigest()
+    assert_same_rows(result, expected)
