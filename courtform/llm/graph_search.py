@@ -99,7 +99,7 @@ def _build_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
     unit, firsts, node_of, copies = np.unique(
         unit_rows(rows["embedding"]), True, True, True, axis=0
     )
-    edges, is_entry = pruned_graph.build(unit, shape)
+    edges, is_entry = pruned_graph.build(unit.astype(np.float32), shape)
     vec_ids = rows["vec_id"].to_numpy()[np.argsort(node_of, kind="stable")]
     return pa.table(
         {
@@ -144,7 +144,8 @@ class _ShardSearcher:
 
 def _search(graph: _Graph, queries: pa.Table, k: int, beam: int) -> pa.Table:
     unit, asked = graph.unit, unit_rows(queries["embedding"])
-    beams = pruned_graph.search(unit, graph.edges, graph.entries, asked, beam)
+    single = (unit.astype(np.float32), graph.edges, graph.entries, asked.astype(np.float32))
+    beams = pruned_graph.search(*single, beam)
     scores = np.column_stack([(unit[found] * asked).sum(axis=1) for found in beams.T])
     scores[beams < 0] = -np.inf
 

@@ -1,8 +1,8 @@
 """One shard's search graph: directed, with robustly pruned edges (Subramanya et al., 2019).
 
-Nodes are unit rows, and distances are squared. They are worked out in double precision, in which
-alone near copies can be told apart. An edge list is padded with -1. Many searches advance in step,
-so that each operation of numpy serves all of them.
+Nodes are unit rows in single precision, and distances are squared. They are taken from the
+differences of rows: ``2 - 2 cos`` would round to nothing between near copies. An edge list is
+padded with -1. Many searches advance in step, so that each operation of numpy serves all of them.
 """
 
 from dataclasses import dataclass
@@ -14,8 +14,8 @@ from courtform.llm.arrays import opens_run
 _N_ENTRIES = 16
 _SEARCHES = 256
 
-# A place in a beam is one sortable number: the leading bits of the distance, the node, and whether
-# the node has been expanded.
+# A place in a beam is one sortable number: the bits of the distance, the node, and whether the
+# node has been expanded.
 _EMPTY = np.iinfo(np.int64).max
 
 
@@ -68,27 +68,27 @@ def robust_prune(
     The strict rule, alpha = 1, has the first pick. Otherwise a dense cluster, whose members hardly
     cover each other under the relaxed rule, would use up all edges and leave no way out of it.
     """
-    rows, vectors = np.arange(len(nodes)), unit[candidates]
-    gap = _distances(vectors, unit[nodes])
-    similarity = vectors @ vectors.transpose(0, 2, 1).copy()
+    rows, offsets = np.arange(len(nodes)), unit[candidates]
+    offsets -= unit[nodes, None]
+    gap, products = _squares(offsets), offsets @ offsets.transpose(0, 2, 1).copy()
     is_free = candidates >= 0
-    cover = np.full(gap.shape, np.inf)
+    cover = np.full(gap.shape, np.inf, np.float32)
     chosen = np.full((len(nodes), shape.degree), -1, np.int32)
     for slot in range(shape.degree):
         is_free &= shape.alpha**2 * cover > gap
-        pick = np.where(is_free, gap + 8 * (cover <= gap), np.inf).argmin(axis=1)
+        pick = np.where(is_free, gap + 8.0 * (cover <= gap), np.inf).argmin(axis=1)
         chosen[:, slot] = np.where(is_free[rows, pick], candidates[rows, pick], -1)
         is_free[rows, pick] = False
-        np.minimum(cover, 2 - 2 * similarity[rows, pick], out=cover)
+        np.minimum(cover, gap + gap[rows, pick, None] - 2 * products[rows, pick], out=cover)
     return chosen
 
 
-def _distances(vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.abs(2 - 2 * (vectors @ targets[:, :, None])[:, :, 0])
+def _squares(offsets: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", offsets, offsets)
 
 
 def _places(distances: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    return distances.astype(np.float32).view(np.int32).astype(np.int64) << 32 | nodes << 1
+    return distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
 
 
 def _nodes(places: np.ndarray) -> np.ndarray:
@@ -101,7 +101,7 @@ def _walk(
     """Greedy beam search: the nodes of each final beam, and all that were expanded on the way."""
     seen = np.zeros((len(queries), len(unit) + 1), bool)
     seen[:, [*entries, -1]] = True
-    beams = _places(np.abs(2 - 2 * queries @ unit[entries].T), entries)
+    beams = _places(np.column_stack([_squares(queries - row) for row in unit[entries]]), entries)
     beams = np.sort(np.pad(beams, [(0, 0), (0, width)], constant_values=_EMPTY))[:, :width].copy()
 
     active, expanded = np.arange(len(queries)), []
@@ -116,9 +116,10 @@ def _walk(
         searches, slots = np.nonzero(~seen[active[:, None], ends])
         ends, owners = ends[searches, slots], active[searches]
         seen[owners, ends] = True
-        cosines = np.einsum("ij,ij->i", unit.take(ends, 0), queries.take(owners, 0))
+        offsets = unit.take(ends, 0)
+        offsets -= queries.take(owners, 0)
         found = np.full((len(active), edges.shape[1]), _EMPTY)
-        found[searches, slots] = _places(np.abs(2 - 2 * cosines), ends)
+        found[searches, slots] = _places(_squares(offsets), ends)
 
         merged = np.sort(np.hstack([beams[active], found]))[:, :width]
         beams[active] = merged
