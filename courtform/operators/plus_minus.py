@@ -8,14 +8,14 @@ every vector is a table and every product a join. Only a few sums per step are c
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from courtform.functions.players import distinct_ids
 from courtform.operators.lineups import matchups
-from courtform.operators.skew import splittable_join
+from courtform.operators.skew import attach
 from courtform.schema import AWAY, HOME, LINEUP
-from courtform.sources.scratch import pin
+from courtform.sources.scratch import pin, scratch_folder, scratch_scope
 
 GAME_SECONDS = 48 * 60
 MAX_STEPS = 1000
@@ -61,16 +61,20 @@ def _solve(records: DataFrame, seats: DataFrame, penalty: float, tolerance: floa
     diagonal = F.col("floor_time") / GAME_SECONDS + penalty
     residual, direction, product = map(F.col, ("residual", "direction", "product"))
     state = pin(records.withColumns({"rating": F.lit(0.0), "direction": residual / diagonal}))
+    terms = (residual * residual, residual * product, product * product)
+    totals = (
+        F.sum(direction * product).alias("curvature"),
+        F.array(*map(F.sum, terms)).alias("plain"),
+        F.array(*(F.sum(term / diagonal) for term in terms)).alias("scaled"),
+    )
 
     for _ in range(MAX_STEPS):
-        state = state.join(_interplay(seats, state), "player_id")
-        state = pin(state.withColumn("product", F.col("interplay") + penalty * direction))
-        terms = (residual * residual, residual * product, product * product)
-        sums = state.agg(
-            F.sum(direction * product).alias("curvature"),
-            F.array(*map(F.sum, terms)).alias("plain"),
-            F.array(*(F.sum(term / diagonal) for term in terms)).alias("scaled"),
-        ).first()
+        folder, measure = scratch_folder(state.sparkSession), Observation()
+        with scratch_scope():
+            state = state.join(_interplay(seats, state), "player_id")
+            state = state.withColumn("product", F.col("interplay") + penalty * direction)
+            state = pin(state.observe(measure, *totals), folder)
+        sums = Row(**measure.get)
         if not sums.curvature:
             return state.select(*_RECORD, "rating")
 
@@ -88,11 +92,9 @@ def _solve(records: DataFrame, seats: DataFrame, penalty: float, tolerance: floa
 
 def _interplay(seats: DataFrame, state: DataFrame) -> DataFrame:
     """Per player, the plus/minus that they would have if ``direction`` were everyone's rating."""
-    rated = splittable_join(seats, state.select("player_id", "direction"), ["player_id"])
-    swings = rated.groupBy("meeting").agg(
-        F.expr(f"sum(sign * direction * seconds) / {GAME_SECONDS} AS expected")
-    )
-    shared = seats.join(swings, "meeting").groupBy("player_id")
+    rated = attach(seats, state.select("player_id", "direction"), ["player_id"])
+    swing = F.expr("sum(sign * direction * seconds)").over(Window.partitionBy("meeting"))
+    shared = rated.withColumn("expected", swing / GAME_SECONDS).groupBy("player_id")
     return shared.agg(F.expr("sum(sign * expected) AS interplay"))
 
 
