@@ -191,7 +191,8 @@ def _messy_season_lines(rng: random.Random, log: list[dict]) -> list[dict]:
 def write_messy_tables(data_dir: Path) -> None:
     rng = random.Random(5)
     far_apart = [-(2**62), -1, 0, 2**21 - 1, 2**21, 2**42, 2**42 + 2**22, 2**63 - 1]
-    log = messy_log(rng, [*far_apart, *range(1, 50), *range(2**30, 2**30 + 40 * 2**19, 2**19)])
+    late = range(2**30, 2**30 + 40 * 2**19, 2**19)
+    log = messy_log(rng, [*far_apart, *range(1, 50), *late])
     names = ["Ada Star", "ada star", "ADA STAR", "Zoë Twin", "Zoë Twin", "", None, "No Id"]
     deliver(data_dir, "play_by_play", log[::2])
     deliver(data_dir, "play_by_play", log[1::2])
@@ -199,7 +200,7 @@ def write_messy_tables(data_dir: Path) -> None:
     deliver(data_dir, "season_lines", _messy_season_lines(rng, log))
     schedule = [
         {"game_id": game_id, "home_team_id": game_id % 2, "away_team_id": game_id % 3 or None}
-        for game_id in [*far_apart, *range(1, 30), 1, 404]
+        for game_id in [*far_apart, *range(1, 30), *late[5:], 1, 404]
     ]
     deliver(data_dir, "game_teams", schedule)
     deliver(
