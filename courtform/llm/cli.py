@@ -62,7 +62,7 @@ def cut_boilerplate(docs: DataFrame, args: Namespace) -> DataFrame:
 
 def cut_repeats(docs: DataFrame, args: Namespace) -> DataFrame:
     """Remove every occurrence of the long byte strings that occur twice."""
-    return suffix_dedup.remove_repeats(docs, args.min_bytes)
+    return suffix_dedup.remove_repeats(docs, args.min_bytes, passage_bytes=args.passage_bytes)
 
 
 def cut_passages(docs: DataFrame, args: Namespace) -> DataFrame:
@@ -148,7 +148,10 @@ def _parser() -> ArgumentParser:
     option("--site", default="source", help="the column that names a document's site")
     option("--spare-syndicated", action="store_true", help="keep the body of reprinted articles")
 
-    command(cut_repeats)("--min-bytes", type=int, default=400)
+    option = command(cut_repeats)
+    option("--min-bytes", type=int, default=400)
+    option("--passage-bytes", type=int, help="a shorter length at which sharing is only reported")
+
     command(cut_passages)("--words", type=int, default=13)
 
     option = command(drop_copies)

@@ -54,14 +54,20 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what is left without the 400-byte strings that occur twice in the corpus."""
-    cut = suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400)
+    """Per document, what is left without the 400-byte strings that occur twice in the corpus.
+
+    A borrowed passage of fifty words is often shorter than that, and stays. ``shares_passage`` is 1
+    for the documents that have even 200 bytes in common with another.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    cut = suffix_dedup.remove_repeats(docs, min_bytes=400, passage_bytes=200)
     return cut.selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "int(shares_passage) AS shares_passage",
     )
 
 

@@ -9,6 +9,7 @@ prefixes tell exactly which windows are equal.
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +34,31 @@ from courtform.operators.skew import splittable_join
 from courtform.sources.scratch import scratch_folder, scratch_scope
 
 _PLACE = [*KEY, "start"]
-_SPANS = "id bigint, variant bigint, start int, stop int"
+_SHAPE = ["head", "start", "lead", "n_starts", "confined", "crowded"]
+
+# Per stretch: any span that is to be removed, and whether another document has a short window too.
+_FINDINGS = "id bigint, variant bigint, start int, stop int, is_shared boolean"
 _STRETCHES = (
-    "id bigint, variant bigint, head binary, start int, lead int, crowded boolean, stretch binary"
+    "id bigint, variant bigint, head binary, start int, lead int, n_starts int,"
+    " confined boolean, crowded boolean, stretch binary"
 )
 _RESULT = (
-    "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,stop:bigint>>, kept binary"
+    "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,stop:bigint>>, kept binary,"
+    " shares_passage boolean"
 )
 _COMPARED_ROWS = 4096
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, batches: int = 4) -> DataFrame:
+class _Lengths(NamedTuple):
+    """The bytes of a ``short`` window, which is reported, and of a ``long`` one, which is cut."""
+
+    short: int
+    long: int
+
+
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, batches: int = 4, passage_bytes: int | None = None
+) -> DataFrame:
     """Cut out each byte that lies in a string of ``min_bytes`` which also starts somewhere else.
 
     All occurrences go, within a document too, and strings never cross documents. The documents
@@ -51,6 +66,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, batches: int = 4) -> D
 
     Returns a row per row of ``docs``: ``doc_id``, ``n_bytes``, the removed ``spans`` as maximal
     runs of UTF-8 byte offsets, and the ``kept`` bytes, which may end inside a character.
+    ``shares_passage`` says whether another document has one of its strings of ``passage_bytes``,
+    by default ``min_bytes``. A smaller length points out borrowings that are too short to be cut.
 
     A null text is empty, and a text of any length is taken whole. Rows equal in ``doc_id`` (null
     included) and ``text`` are one document, and each gets its result; other rows are separate
@@ -62,18 +79,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, batches: int = 4) -> D
     shares = [batch_no / batches for batch_no in range(batches)]
     size, bounds = docs.agg(text_bytes(), F.percentile_approx("doc_id", shares, 100)).first()
     shards = task_count(spark, size, limits.SHARD_BYTES)
+    lengths = _Lengths(passage_bytes or min_bytes, min_bytes)
     folder = scratch_folder(spark)
     with scratch_scope():
-        index = SuffixIndex(spark, scratch_folder(spark), shards, min_bytes)
+        index = SuffixIndex(spark, scratch_folder(spark), shards, *lengths)
         for low, high in pairwise([None, *sorted(set(bounds or []))[1:], None]):
             index.add(docs.where(_in_range(F.col("doc_id"), low, high)))
         ties = store(index.ties(), folder)
-    return _cut(docs, ties, min_bytes)
+    return _cut(docs, ties, lengths)
 
 
 def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     """``remove_repeats`` for documents that were added to ``index`` as they came, all of them."""
-    return _cut(docs, store(index.ties()), index.min_bytes)
+    return _cut(docs, store(index.ties()), _Lengths(index.min_bytes, index.max_bytes))
 
 
 def _in_range(value: Column, low: int | None, high: int | None) -> Column:
@@ -82,59 +100,79 @@ def _in_range(value: Column, low: int | None, high: int | None) -> Column:
     return below | value.isNull() if low is None else below & (value >= low)
 
 
-def _cut(docs: DataFrame, ties: DataFrame, min_bytes: int) -> DataFrame:
+def _cut(docs: DataFrame, ties: DataFrame, lengths: _Lengths) -> DataFrame:
     texts = keyed_bytes(docs)
     folder = scratch_folder(docs.sparkSession)
+    span = F.when(F.col("stop") - F.col("start") >= lengths.long, F.struct("start", "stop"))
+    verdicts = F.collect_list(span).alias("spans"), F.bool_or("is_shared").alias("is_shared")
     with scratch_scope():
-        spans = _repeated_spans(texts, ties, min_bytes).groupBy(*KEY)
-        spans = store(spans.agg(F.collect_list(F.struct("start", "stop")).alias("spans")), folder)
-    return texts.join(spans, KEY, "left").drop(*KEY).mapInArrow(_cut_task, _RESULT)
+        found = store(_findings(texts, ties, lengths).groupBy(*KEY).agg(*verdicts), folder)
+    return texts.join(found, KEY, "left").drop(*KEY).mapInArrow(_cut_task, _RESULT)
 
 
-def _repeated_spans(texts: DataFrame, ties: DataFrame, min_bytes: int) -> DataFrame:
-    """Overlapping spans that together cover exactly the repeated windows."""
-    first = F.min(F.struct(*_PLACE, "lead", "length")).alias("first")
-    grouped = ties.groupBy("head", "digest").agg(first, (F.count("*") == 1).alias("alone"))
-    distinct = store(grouped.select("head", "first.*", "alone"))
-    copied = ties.join(distinct.where("alone"), _PLACE, "left_anti")
+def _findings(texts: DataFrame, ties: DataFrame, lengths: _Lengths) -> DataFrame:
+    """Rows whose spans, where they can hold a long window, cover exactly the repeated ones.
+
+    A stretch is *confined* if no other document has it, and ``alone`` if it occurs just once.
+    """
+    runs, ties = ties.where("n_starts = 0"), ties.where("n_starts > 0")
+    grouped = ties.groupBy("head", "digest").agg(
+        F.min(F.struct(*_PLACE, "lead", "length", "n_starts")).alias("first"),
+        F.expr("min(id) = max(id) AND min(variant) = max(variant) AS confined"),
+        (F.count("*") == 1).alias("alone"),
+    )
+    distinct = store(grouped.select("head", "digest", "first.*", "confined", "alone"))
+    confined = distinct.where("confined").select(*KEY, "digest", "alone")
+    copied = ties.join(confined, [*KEY, "digest"], "left").where("alone IS NOT TRUE")
 
     heads = distinct.groupBy("head").agg(
-        F.bool_or("alone").alias("in_doubt"),
+        (F.bool_or("confined") & (F.count("*") > 1)).alias("in_doubt"),
         (F.count("*") > limits.HEAD_STRETCHES).alias("crowded"),
     )
     wanted = (
         splittable_join(distinct, heads.where("in_doubt"), ["head"])
         .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("head", "start", "lead", "crowded", "length")).alias("wanted"))
+        .agg(F.collect_list(F.struct(*_SHAPE, "length")).alias("wanted"))
     )
     stretches = store(one_per_key(texts.join(wanted, KEY)).mapInArrow(_fetch_task, _STRETCHES))
     n_stretches, n_crowded = stretches.agg(F.count("*"), F.count_if("crowded")).first()
-    tasks = task_count(texts.sparkSession, n_stretches * min_bytes, limits.SHARD_BYTES)
-    spans = [
-        copied.selectExpr(*_PLACE, "start + length AS stop"),
+    tasks = task_count(texts.sparkSession, n_stretches * lengths.long, limits.SHARD_BYTES)
+    findings = [
+        runs.selectExpr(*_PLACE, "start + length AS stop", "false AS is_shared"),
+        copied.selectExpr(*_PLACE, "start + length AS stop", "alone IS NULL AS is_shared"),
         stretches.where("NOT crowded")
         .repartition(tasks, "head")
         .sortWithinPartitions("head")
-        .mapInArrow(partial(_compare_task, min_bytes=min_bytes), _SPANS),
+        .mapInArrow(partial(_compare_task, lengths=lengths), _FINDINGS),
     ]
     if n_crowded:
-        spans.append(_count_windows(stretches.where("crowded"), min_bytes))
-    return reduce(DataFrame.unionByName, spans)
-
-
-def _count_windows(stretches: DataFrame, min_bytes: int) -> DataFrame:
-    """The repeated part of each stretch, for heads with too many of them for one task."""
-    shifts = F.sequence(F.lit(0), F.length("stretch") - min_bytes)
-    digest = F.unhex(F.sha2(F.substring("stretch", F.col("shift") + 1, min_bytes), 224))
-    windows = stretches.withColumn("shift", F.explode(shifts))
-    windows = windows.select(*_PLACE, "shift", digest.alias("digest"))
-    shared = windows.groupBy("digest").count().where("count > 1")
-    return (
-        splittable_join(windows, shared, ["digest"], "left_semi")
+        findings += _count_windows(stretches.where("crowded"), lengths)
+    return reduce(DataFrame.unionByName, findings)
+
+
+def _count_windows(stretches: DataFrame, lengths: _Lengths) -> list[DataFrame]:
+    """The findings for heads with too many stretches for one task."""
+
+    def matched(width: int, criterion: str) -> DataFrame:
+        shifts = F.expr(f"sequence(0, least(n_starts - 1, length(stretch) - {width}))")
+        digest = F.unhex(F.sha2(F.substring("stretch", F.col("shift") + 1, width), 224))
+        windows = (
+            stretches.where(F.length("stretch") >= width)
+            .withColumn("shift", F.explode(shifts))
+            .select(*_PLACE, "confined", "shift", digest.alias("digest"))
+        )
+        matches = windows.groupBy("digest").agg(F.expr(criterion).alias("holds")).where("holds")
+        return splittable_join(windows, matches, ["digest"], "left_semi")
+
+    elsewhere = "min(id) < max(id) OR min(variant) < max(variant) OR NOT bool_and(confined)"
+    ends = "start + first AS start", f"start + last + {lengths.long} AS stop"
+    return [
+        matched(lengths.long, "count(*) > 1")
         .groupBy(*_PLACE)
         .agg(F.min("shift").alias("first"), F.max("shift").alias("last"))
-        .selectExpr(*KEY, "start + first AS start", f"start + last + {min_bytes} AS stop")
-    )
+        .selectExpr(*KEY, *ends, "false AS is_shared"),
+        matched(lengths.short, elsewhere).selectExpr(*_PLACE, "start AS stop", "true AS is_shared"),
+    ]
 
 
 def _fetch_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,45 +183,64 @@ def _fetch_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = zip(as_bytes(docs["text"])[doc], starts, lengths)
         stretch = pa.array([text[at : at + length] for text, at, length in cuts], pa.binary())
         columns = {name: docs[name].take(doc) for name in KEY}
-        columns |= {name: wanted[name] for name in ("head", "start", "lead", "crowded")}
+        columns |= {name: wanted[name] for name in _SHAPE}
         yield pa.record_batch(columns | {"stretch": stretch})
 
 
-def _compare_task(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The repeated part of each stretch. Its windows all overlap, so that is a single span."""
+def _compare_task(batches: Iterable[pa.RecordBatch], lengths: _Lengths) -> Iterator[pa.RecordBatch]:
+    """The findings of each stretch. Its repeated windows all overlap, so they are a single span."""
     for rows in whole_groups(batches, ["head"], _COMPARED_ROWS):
-        lead = rows["lead"].to_numpy()
-        nearest, farthest = _matching_leads(rows["stretch"], lead, min_bytes)
-        suffix = rows["start"].to_numpy() + lead
-        spans = {"start": suffix - farthest, "stop": suffix - nearest + min_bytes}
-        yield pa.record_batch({name: rows[name] for name in KEY} | spans).filter(farthest >= 0)
-
-
-def _matching_leads(stretches: pa.Array, leads: np.ndarray, min_bytes: int) -> np.ndarray:
-    """How far before its suffix the last and the first repeated window of a stretch start, or -1.
-
-    Two windows that start ``lead`` bytes before their suffixes are equal if the suffixes share an
-    interval of depth ``min_bytes - lead`` in the forward order, and of depth ``lead`` backward.
-    """
-    lengths, margin = byte_lengths(stretches), bytes(min_bytes)
-    data = np.frombuffer(b"".join([margin, *as_bytes(stretches), margin]), np.uint8)
-    views, before = sliding_window_view(data, min_bytes), offsets_of(lengths)[:-1] + leads
-    forward_rank, forward_common = _sort_suffixes(views[before + min_bytes])
-    backward_rank, backward_common = _sort_suffixes(views[before, ::-1])
-
-    nearest, farthest = found = np.full((2, len(leads)), -1, np.int32)
-    least_leads = leads + min_bytes - lengths
-    for lead in range(leads.max() + 1):
-        owners = np.flatnonzero((least_leads <= lead) & (lead <= leads))
-        forward = np.cumsum(forward_common < min_bytes - lead)[forward_rank[owners]]
-        backward = np.cumsum(backward_common < lead)[backward_rank[owners]]
-        windows = forward << 32 | backward
-        order = np.argsort(windows)
-        first = opens_run(windows[order])
-        repeated = owners[order[~(first & np.roll(first, -1))]]
-        nearest[repeated[nearest[repeated] < 0]] = lead
-        farthest[repeated] = lead
-    return found
+        tied, leads = _TiedSuffixes(rows, lengths), rows["lead"].to_numpy()
+        nearest, farthest = np.full((2, len(rows)), -1, np.int32)
+        for lead, owners, opens in tied.equal_windows(lengths.long):
+            repeated = owners[~(opens & np.roll(opens, -1))]
+            nearest[repeated[nearest[repeated] < 0]] = lead
+            farthest[repeated] = lead
+
+        is_shared = ~rows["confined"].to_numpy(zero_copy_only=False)
+        keys = np.column_stack([rows[name].to_numpy() for name in KEY])
+        documents = np.where(is_shared, -1, np.unique(keys, axis=0, return_inverse=True)[1])
+        for _, owners, opens in tied.equal_windows(lengths.short):
+            groups, is_mixed = opens.cumsum() - 1, np.zeros(len(owners), bool)
+            is_mixed[groups[opens_run(documents[owners]) & ~opens]] = True
+            is_shared[owners[is_mixed[groups]]] = True
+
+        suffix, has_span = rows["start"].to_numpy() + leads, farthest >= 0
+        span = {"start": suffix - farthest, "stop": (suffix - nearest + lengths.long) * has_span}
+        found = {name: rows[name] for name in KEY} | span | {"is_shared": is_shared}
+        yield pa.record_batch(found).filter(has_span | is_shared)
+
+
+class _TiedSuffixes:
+    """The suffixes of some stretches, sorted to their full depth both forward and backward."""
+
+    def __init__(self, rows: pa.RecordBatch, lengths: _Lengths):
+        self._leads, self._n_starts = rows["lead"].to_numpy(), rows["n_starts"].to_numpy()
+        self._sizes, margin = byte_lengths(rows["stretch"]), bytes(lengths.long)
+        data = np.frombuffer(b"".join([margin, *as_bytes(rows["stretch"]), margin]), np.uint8)
+        views = sliding_window_view(data, lengths.long)
+        before = offsets_of(self._sizes)[:-1] + self._leads
+        self._orders = [
+            _sort_suffixes(views[before + lengths.long]),
+            _sort_suffixes(views[before, : -lengths.short - 1 : -1]),
+        ]
+
+    def equal_windows(self, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per ``lead``: the stretches with such a window, by its content, and where that changes.
+
+        Two windows that start ``lead`` bytes before their suffixes are equal if the suffixes share
+        an interval of depth ``width - lead`` in the forward order, and of depth ``lead`` backward.
+        """
+        least_leads = self._leads - np.minimum(self._n_starts - 1, self._sizes - width)
+        for lead in range(self._leads.max() + 1):
+            owners = np.flatnonzero((least_leads <= lead) & (lead <= self._leads))
+            forward, backward = (
+                np.cumsum(common < depth)[ranks[owners]]
+                for (ranks, common), depth in zip(self._orders, (width - lead, lead))
+            )
+            windows = forward << 32 | backward
+            order = np.argsort(windows)
+            yield lead, owners[order], opens_run(windows[order])
 
 
 def _sort_suffixes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -211,5 +268,6 @@ def _cut_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_bytes": np.diff(offsets),
                 "spans": spans,
                 "kept": pa.array(kept, pa.binary()),
+                "shares_passage": docs["is_shared"].fill_null(False),
             }
         )

@@ -8,7 +8,9 @@ times.
 The arrays are sparse (Grabowski and Raniszewski, 2015). Of the suffixes that start in a *window* of
 ``min_bytes``, only the minimiser is kept: the one whose *head*, its first 32 bytes, has the least
 hash. Equal windows choose the same suffix, so no long match is missed, and about one suffix in
-``min_bytes / 2`` is stored. The windows that chose a suffix make up its *stretch*.
+``min_bytes / 2`` is stored. The windows that chose a suffix make up its *stretch*. A longer window
+goes by the choice of its first ``min_bytes``, so one index serves all lengths up to ``max_bytes``.
+In a run of a short pattern every period chooses a suffix, and the first one stands for them all.
 
 An array is sorted by head and holds each head once. Suffixes that share one are set aside as
 *ties*, starting in the task that reads them, so a passage in a third of the corpus makes no shard
@@ -18,6 +20,7 @@ larger.
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +30,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtform.llm import limits
-from courtform.llm.arrays import as_bytes, byte_lengths, offsets_of, opens_run, sliced
+from courtform.llm.arrays import as_bytes, offsets_of, opens_run, sliced
 from courtform.llm.blocks import BLOCKS, OPEN, SETTLED, in_loads, of_kind, pack, unpack
-from courtform.llm.layout import key_columns, store
+from courtform.llm.layout import KEY, key_columns, store
 from courtform.sources import files
 
 HEAD_BYTES = 32
 
-# A stretch has ``length`` bytes from ``start``, and its suffix begins ``lead`` bytes into it.
+# The fewest stretches of one shape in a row that are tested for being a run.
+_RUN_STRETCHES = 4
+
+# A stretch has ``length`` bytes from ``start``, its windows begin at the first ``n_starts`` of
+# them, and its suffix begins ``lead`` bytes into it. A record without starts covers a whole run.
 _SUFFIX = np.dtype(
     [
         ("head", f"S{HEAD_BYTES}"),
@@ -44,9 +51,23 @@ _SUFFIX = np.dtype(
         ("start", "i4"),
         ("lead", "i4"),
         ("length", "i4"),
+        ("n_starts", "i4"),
     ]
 )
-_TIES = "head binary, digest binary, id bigint, variant bigint, start int, lead int, length int"
+_TIES = (
+    "head binary, digest binary, id bigint, variant bigint,"
+    " start int, lead int, length int, n_starts int"
+)
+
+
+class _Piece(NamedTuple):
+    """The part of a document from ``base`` on in which ``n_starts`` of its windows lie."""
+
+    id: int
+    variant: int
+    base: int
+    n_starts: int
+    data: bytes
 
 
 def keyed_bytes(docs: DataFrame) -> DataFrame:
@@ -62,10 +83,19 @@ class SuffixIndex:
     text that the index will come to cover.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int, min_bytes: int = 400):
-        if shards < 1 or min_bytes < 1:
-            raise ValueError("shards and min_bytes must be positive")
-        layout = f"{min_bytes}-bytes-{shards}-shards"
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        shards: int,
+        min_bytes: int = 400,
+        max_bytes: int | None = None,
+    ):
+        self.max_bytes = max_bytes or min_bytes
+        if shards < 1 or not 1 <= min_bytes <= self.max_bytes:
+            raise ValueError("shards and min_bytes must be positive, and max_bytes no smaller")
+        lengths = "-to-".join(map(str, sorted({min_bytes, self.max_bytes})))
+        layout = f"{lengths}-bytes-{shards}-shards"
         if others := set(files.list_names(spark, folder)) - {layout}:
             raise ValueError(f"{folder} holds {min(others)}, not an index of {layout}")
         self.spark, self.shards, self.min_bytes = spark, shards, min_bytes
@@ -87,7 +117,7 @@ class SuffixIndex:
         """Index a batch of ``doc_id`` and ``text``. If that fails, the index stays as it was."""
         levels, batch_no = self.levels, self.n_batches + 1
         new_rank = min(set(range(len(levels) + 1)) - set(levels))
-        sample = partial(_sample_task, min_bytes=self.min_bytes, shards=self.shards)
+        sample = partial(_sample_task, self.min_bytes, self.max_bytes, self.shards)
         absorb = partial(_absorb_task, ranks=list(levels), new_rank=new_rank, shards=self.shards)
         blocks = (
             keyed_bytes(docs)
@@ -100,7 +130,7 @@ class SuffixIndex:
         files.rename(self.spark, draft, f"{self._folder}/batch-{batch_no}")
 
     def ties(self) -> DataFrame:
-        """Each suffix that shares its ``head`` with another, with the ``digest`` of its stretch."""
+        """Each suffix that shares its ``head``, with its stretch's ``digest``; and each run."""
         blocks = self._blocks(range(1, self.n_batches + 1)).where(F.col("kind") == SETTLED)
         return blocks.mapInArrow(_tie_rows, _TIES).distinct()
 
@@ -111,9 +141,13 @@ class SuffixIndex:
         return self.spark.read.schema(BLOCKS).parquet(*paths, recursiveFileLookup=True)
 
 
-def _sample_task(batches: Iterable[pa.RecordBatch], min_bytes: int, shards: int) -> Iterator:
-    for docs in sliced(batches, limits.SLICE_BYTES):
-        array, ties = _sort_out_ties(_sample(docs, min_bytes))
+def _sample_task(
+    min_bytes: int, max_bytes: int, shards: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for pieces in _in_pieces(batches, min_bytes, max_bytes):
+        records = _sample(pieces, min_bytes, max_bytes)
+        array, ties = _sort_out_ties(records.compress(records["n_starts"] > 0))
+        ties = np.append(ties, records.compress(records["n_starts"] == 0))
         yield _to_shards(array, OPEN, shards)
         yield pack(ties, ties["variant"] % shards, SETTLED)
 
@@ -165,33 +199,76 @@ def _to_shards(suffixes: np.ndarray, kind: int, shards: int) -> pa.RecordBatch:
     return pack(suffixes, hashes.astype(np.int64) * shards >> 32, kind)
 
 
-def _sample(docs: pa.RecordBatch, min_bytes: int) -> np.ndarray:
-    """The suffixes that the documents' windows choose, each with its stretch."""
-    data, offsets = b"".join(as_bytes(docs["text"])), offsets_of(byte_lengths(docs["text"]))
-    if len(data) < min_bytes:
-        return np.empty(0, _SUFFIX)
-    head_bytes = min(HEAD_BYTES, min_bytes)
-    changes, chosen = _minimisers(np.frombuffer(data, np.uint8), head_bytes, min_bytes)
-
-    windows_end = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
-    cuts = np.unique(np.concatenate([changes, offsets, windows_end]))
-    doc = np.searchsorted(offsets, cuts[:-1], side="right") - 1
-    within = cuts[:-1] < windows_end[doc]
-    doc, starts, stops = doc[within], cuts[:-1][within], cuts[1:][within] + min_bytes - 1
+def _in_pieces(
+    batches: Iterable[pa.RecordBatch], min_bytes: int, max_bytes: int
+) -> Iterator[list[_Piece]]:
+    """About a slice of text at a time. Where a long document is cut depends on it alone."""
+    pieces, size, step = [], 0, limits.SLICE_BYTES // 4
+    for docs in sliced(batches, limits.SLICE_BYTES):
+        for *key, text in zip(*(docs[name].to_pylist() for name in KEY), as_bytes(docs["text"])):
+            n_starts = len(text) - min_bytes + 1
+            for base in range(0, n_starts, step):
+                data = text[base : base + step + max_bytes - 1]
+                pieces.append(_Piece(*key, base, min(step, n_starts - base), data))
+                size += len(data)
+                if size >= limits.SLICE_BYTES:
+                    yield pieces
+                    pieces, size = [], 0
+    if pieces:
+        yield pieces
+
+
+def _sample(pieces: list[_Piece], min_bytes: int, max_bytes: int) -> np.ndarray:
+    """The suffixes that the pieces' windows choose, each with its stretch, and their runs."""
+    ids, variants, bases, n_starts, texts = zip(*pieces)
+    data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
+    head_bytes, symbols = min(HEAD_BYTES, min_bytes), np.frombuffer(data, np.uint8)
+    changes, chosen = _minimisers(symbols, head_bytes, min_bytes)
+
+    windows_end = offsets[:-1] + n_starts
+    cuts = np.sort(np.concatenate([changes, offsets, windows_end]))
+    piece = np.searchsorted(offsets[:-1], cuts[:-1], side="right") - 1
+    within = (cuts[:-1] < windows_end[piece]) & (cuts[:-1] < cuts[1:])
+    piece, starts, counts = piece[within], cuts[:-1][within], np.diff(cuts)[within]
+    stops = np.minimum(starts + counts + max_bytes - 1, offsets[piece + 1])
+    stays = _fold_runs(symbols, starts, stops, counts)
+    piece, starts, stops, counts = (part[stays] for part in (piece, starts, stops, counts))
     chosen = chosen[np.searchsorted(changes, starts, side="right") - 1]
 
-    suffixes = np.empty(len(doc), _SUFFIX)
+    suffixes = np.empty(len(piece), _SUFFIX)
     suffixes["head"] = [data[at : at + head_bytes] for at in chosen.tolist()]
-    stretches = map(slice, starts.tolist(), stops.tolist())
-    suffixes["digest"] = [xxhash.xxh3_128_digest(data[stretch]) for stretch in stretches]
-    suffixes["id"] = docs["id"].to_numpy()[doc]
-    suffixes["variant"] = docs["variant"].to_numpy()[doc]
-    suffixes["start"] = starts - offsets[doc]
+    stretches = zip(map(slice, starts.tolist(), stops.tolist()), counts.tolist())
+    suffixes["digest"] = [xxhash.xxh3_128_digest(data[own], count) for own, count in stretches]
+    suffixes["id"], suffixes["variant"] = np.array([ids, variants])[:, piece]
+    suffixes["start"] = starts + (bases - offsets[:-1])[piece]
     suffixes["lead"] = chosen - starts
     suffixes["length"] = stops - starts
+    suffixes["n_starts"] = counts
     return suffixes
 
 
+def _fold_runs(
+    data: np.ndarray, starts: np.ndarray, stops: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """Which stretches stay. Of a row of equal ones those are the first, and the second as the run.
+
+    That one's entries in the three arrays are changed to cover the whole row, without starts.
+    """
+    opens = opens_run(counts) | opens_run(stops - starts)
+    opens[1:] |= starts[1:] != (starts + counts)[:-1]
+    firsts, stays = np.flatnonzero(opens), np.ones(len(starts), bool)
+    rows = np.column_stack((firsts, np.append(firsts[1:], len(starts))))
+    # The stretch that opens a row may begin before the run does.
+    for first, end in (rows[rows[:, 1] - rows[:, 0] >= _RUN_STRETCHES] + [1, 0]).tolist():
+        start, stop, period = starts[first], stops[end - 1], counts[first]
+        differs = np.append(data[start + period : stop] != data[start : stop - period], True)
+        end = first + stops[first:end].searchsorted(start + period + differs.argmax(), side="right")
+        if end - first > 1:
+            starts[first + 1], stops[first + 1], counts[first + 1] = start, stops[end - 1], 0
+            stays[first + 2 : end] = False
+    return stays
+
+
 def _minimisers(data: np.ndarray, head_bytes: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows that choose another suffix than the window before, and the suffixes chosen."""
     windows, suffixes = [], []

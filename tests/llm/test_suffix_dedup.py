@@ -12,11 +12,13 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, prose, repetitive_rows, with_clashing_columns
 
 
-def by_brute_force(rows: list[tuple], width: int) -> list[dict]:
-    def windows(data: bytes) -> list[int]:
+def by_brute_force(rows: list[tuple], width: int, passage: int | None = None) -> list[dict]:
+    def windows(data: bytes, width: int = width) -> list[int]:
         return [hash(data[at : at + width]) for at in range(len(data) - width + 1)]
 
     counts = Counter(key for _, text in set(rows) for key in windows((text or "").encode()))
+    passages = {row: set(windows((row[1] or "").encode(), passage or width)) for row in rows}
+    holders = Counter(key for own in passages.values() for key in own)
     results = []
     for doc_id, text in rows:
         data = (text or "").encode()
@@ -28,6 +30,7 @@ def by_brute_force(rows: list[tuple], width: int) -> list[dict]:
         spans = [{"start": run[0], "stop": run[-1] + 1} for run in runs]
         kept = bytes(byte for byte, gone in zip(data, goes) if not gone)
         results.append({"doc_id": doc_id, "n_bytes": len(data), "spans": spans, "kept": kept})
+        results[-1]["shares_passage"] = any(holders[key] > 1 for key in passages[doc_id, text])
     return results
 
 
@@ -40,7 +43,8 @@ def test_matches_brute_force_on_odd_rows(spark, min_bytes, vocabulary, batches):
 
 def test_crowded_heads_and_small_pieces_give_the_same(spark, tight):
     rows = repetitive_rows(7)
-    assert_same_rows(remove_repeats(documents(spark, rows), 90, 2), by_brute_force(rows, 90))
+    expected = by_brute_force(rows, 90, 50)
+    assert_same_rows(remove_repeats(documents(spark, rows), 90, 2, 50), expected)
 
 
 def test_a_repeat_needs_the_full_length_and_stays_in_its_document(spark):
@@ -52,6 +56,29 @@ def test_a_repeat_needs_the_full_length_and_stays_in_its_document(spark):
     assert kept == ["<>", "()", *texts[2:]]
 
 
+def test_runs_of_any_period_and_borrowings_too_short_to_cut(spark):
+    rng = random.Random(3)
+    texts = []
+    for period in (1, 2, 3, 7, 20, 45, 130):
+        for length in (70, 119, 125, 150, 700):
+            pattern = (texts[-1][40:] if length == 119 else rng.randbytes(period).hex())[:period]
+            texts.append(rng.randbytes(20).hex() + (pattern * 700)[:length] + "!" * (length % 2))
+    rows = [*enumerate(texts), (4, texts[4])]
+    expected = by_brute_force(rows, 120, 60)
+    assert len({(row["spans"] != [], row["shares_passage"]) for row in expected}) == 4
+    assert_same_rows(remove_repeats(documents(spark, rows), 120, 1, 60), expected)
+
+
+def test_a_run_of_twenty_megabytes_makes_few_records(spark, tmp_path):
+    text = "concat('<', repeat('a', INT(id) + 20000000), '>') AS text"
+    docs = spark.range(1).selectExpr("id AS doc_id", text)
+    index = SuffixIndex(spark, str(tmp_path), shards=2, min_bytes=200, max_bytes=400)
+    index.add(docs)
+    assert index.ties().count() < 1000
+    [row] = remove_indexed_repeats(docs, index).collect()
+    assert (row.kept, row.shares_passage) == (b"<>", False)
+
+
 def test_levels_merge_like_a_binary_counter_and_survive_reopening(spark, tmp_path):
     rng = random.Random(2)
     passage = prose(rng, 80)
@@ -81,7 +108,8 @@ def test_query_matches_brute_force(spark, sample):
             "n_removed": row["n_bytes"] - len(row["kept"]),
             "n_spans": len(row["spans"]),
             "kept_sha256": hashlib.sha256(row["kept"]).hexdigest(),
+            "shares_passage": int(row["shares_passage"]),
         }
-        for row in by_brute_force(rows, 400)
+        for row in by_brute_force(rows, 400, 200)
     ]
     assert_same_rows(queries.repeated_bytes(spark, sample.folder), expected)
