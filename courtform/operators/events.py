@@ -21,13 +21,8 @@ from courtform.sources.scratch import pin
 _PLAYING_ORDER = ("game_time", "event_num")
 
 
-def player_order() -> WindowSpec:
-    """One player's rows of one game, in the order in which they happened."""
-    return Window.partitionBy("game_id", "player_id").orderBy(*_PLAYING_ORDER)
-
-
 def with_player_recaps(rows: DataFrame, **recaps: Recap) -> DataFrame:
-    """Add recaps of each row's predecessors in ``player_order``, however many there are."""
+    """Add recaps of the player's earlier rows in the same game, however many there are."""
     is_short = most_events(rows) <= limits.GAME_ROWS
     return with_recaps(rows, ("game_id", "player_id"), _PLAYING_ORDER, recaps, is_short)
 

@@ -4,7 +4,7 @@ An event lasts until the next one. Its duration is play for the players in its l
 the game's other players. The rest-to-play ratio is the total rest over the total play so far.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.functions.credits import credit_flags
@@ -14,12 +14,11 @@ from courtform.operators import pooling
 from courtform.operators.directory import player_games
 from courtform.operators.events import (
     events_with_margin,
-    player_order,
     sequenced_events,
     ticks,
     with_player_recaps,
 )
-from courtform.operators.ordering import Recap, so_far
+from courtform.operators.ordering import Recap
 from courtform.operators.scoring import career_games, with_value
 from courtform.schema import CREDIT_SOURCES, LINEUP, PLAYER_GAME, POINT_KEY
 from courtform.settings import DEFAULT, Settings
@@ -121,30 +120,31 @@ def game_totals(log: DataFrame) -> DataFrame:
 
 
 def stints(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Each player's alternating spells on the floor and on the bench, game by game."""
-    stint_no = F.count_if("opens_stint").over(so_far(player_order()))
-    spells = (
-        with_value(turning_points(log, career_games(log, settings.net_free_throws)), settings)
-        .withColumn("stint_no", stint_no.cast("int"))
-        .groupBy(*PLAYER_GAME, "stint_no", "on_floor")
+    """Each player's alternating spells on the floor and on the bench, game by game.
+
+    The event that opens a stint also ``closes`` the one before, and is counted under both. So a
+    stint is a plain aggregate, and needs no window over the others of its game.
+    """
+    opens, clock = F.col("opens_stint"), F.col("game_time")
+    turns = with_player_recaps(
+        with_value(turning_points(log, career_games(log, settings.net_free_throws)), settings),
+        earlier_stints=Recap.total(opens.cast("int")),
+        previous_start=Recap.latest(F.when(opens, clock)),
+    )
+    is_change, is_own = opens & (F.col("earlier_stints") > 0), ~F.col("closes")
+    roles = F.when(is_change, F.lit([False, True])).otherwise(F.lit([False]))
+    comes_on = is_own & opens & F.col("on_floor")
+    value = F.when(is_own & is_credited(), F.col("bpm_added")).otherwise(0)
+    return (
+        turns.withColumn("closes", F.explode(roles))
+        .withColumn("stint_no", F.expr("INT(earlier_stints + INT(opens_stint) - INT(closes))"))
+        .groupBy(*PLAYER_GAME, "stint_no")
         .agg(
-            F.min("game_time").alias("start_time"),
-            F.min("position").alias("start_position"),
-            F.max("game_time").alias("last_time"),
-            F.max("position").alias("last_position"),
-            sum_bpm(F.when(is_credited(), F.col("bpm_added")).otherwise(0)).alias("bpm_total"),
+            F.bool_or(is_own & F.col("on_floor")).alias("on_floor"),
+            F.min(clock).alias("start_time"),
+            F.max(clock).alias("end_time"),
+            (F.max(F.col("position") + is_own.cast("int")) - F.min("position")).alias("n_events"),
+            F.max(F.when(comes_on, clock - F.col("previous_start"))).alias("rest_before"),
+            sum_bpm(value).alias("bpm_total"),
         )
     )
-    in_turn = Window.partitionBy(*PLAYER_GAME).orderBy("stint_no")
-    end_position = F.coalesce(F.lead("start_position").over(in_turn), F.col("last_position") + 1)
-    previous_length = F.col("start_time") - F.lag("start_time").over(in_turn)
-    return spells.select(
-        *PLAYER_GAME,
-        "stint_no",
-        "on_floor",
-        "start_time",
-        F.coalesce(F.lead("start_time").over(in_turn), "last_time").alias("end_time"),
-        (end_position - F.col("start_position")).alias("n_events"),
-        F.when(F.col("on_floor"), previous_length).alias("rest_before"),
-        "bpm_total",
-    )

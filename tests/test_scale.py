@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform import limits
-from courtform.operators import consistency, pooling, scoring, timeline
+from courtform.jobs import report
+from courtform.operators import box_scores, consistency, pooling, scoring, timeline
 from courtform.operators.events import only_games, sequenced_events
 from courtform.operators.ordering import number_rows, with_offsets
 from courtform.operators.scoring import career_games
 from courtform.operators.skew import attach, partition_count
+from courtform.plans.consistency import consistency_by_name
 from courtform.sources.scratch import pin
 from courtform.sources.tables import read_log
+from tests.compare import assert_same_rows
 from tests.faults import configured
-from tests.made_up import event, frame
+from tests.made_up import event, frame, made_shot
 
 
 def executed_plan(result: DataFrame) -> str:
@@ -25,6 +28,11 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def windows_are_cut_into_ranges(result: DataFrame) -> bool:
+    windows = re.findall(r"windowspecdefinition\((.*?) ASC", executed_plan(result))
+    return bool(windows) and all("range_no" in keys for keys in windows)
+
+
 def with_hot_key(spark, n_rows: int) -> DataFrame:
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 100)
     return spark.range(0, n_rows, numPartitions=8).withColumn("key", key)
@@ -113,6 +121,34 @@ def test_a_players_share_of_an_oversized_game_is_pooled_in_parts(spark, tight_li
     assert sorted(row.total_play for row in rows) == [*range(1, 1500), 1499]
 
 
+def test_a_players_stints_in_an_oversized_game_share_no_window(spark, tight_limits):
+    # Three seconds on the floor and two on the bench, over and over.
+    rows = [event(1, n, n, lead=7, floor=[7 if n % 5 < 3 else 8]) for n in range(1000)]
+    stints = timeline.stints(frame(spark, rows))
+    assert windows_are_cut_into_ranges(stints)
+    played = [(2 * n + 1, True, 5 * n, 5 * n + 3, 3, 2 if n else None) for n in range(200)]
+    rested = [(2 * n + 2, False, 5 * n + 3, min(5 * n + 5, 999), 2, None) for n in range(200)]
+    found = stints.drop("player_id", "game_id", "bpm_total").collect()
+    assert sorted(map(tuple, found)) == sorted(played + rested)
+
+
+def test_a_players_scores_in_an_oversized_game_share_no_window(spark, tight_limits):
+    rows = [event(1, n, n, period_no=1 + n // 100, **made_shot(7, 2 * n + 3)) for n in range(600)]
+    by_period = box_scores.points_by_period(frame(spark, rows))
+    assert windows_are_cut_into_ranges(by_period)
+    assert by_period.collect() == [(7, 1, 201, 200, 200, 200, 400, 1201)]
+
+
+def test_a_request_on_a_large_log_sets_its_games_aside_first(spark, realistic, monkeypatch):
+    expected = realistic.run(consistency_by_name)
+    monkeypatch.setattr(limits, "PARTITION_BYTES", 1)
+    log_bytes = partition_count(read_log(spark, realistic.data_dir))
+    monkeypatch.setattr(limits, "PARTITION_BYTES", log_bytes // 12)
+    with mock.patch.object(report, "pin", wraps=pin) as set_aside:
+        assert_same_rows(consistency_by_name(spark, realistic.data_dir), expected)
+    set_aside.assert_called_once()
+
+
 def test_unless_configured_partitions_follow_the_input_bytes(spark, realistic, monkeypatch):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
@@ -125,8 +161,8 @@ def test_unless_configured_partitions_follow_the_input_bytes(spark, realistic, m
 def test_the_report_scans_the_log_three_times(spark, realistic):
     pinned = mock.Mock(wraps=pin)
     with mock.patch.object(scoring, "pin", pinned), mock.patch.object(pooling, "pin", pinned):
-        report = consistency.report(read_log(spark, realistic.data_dir))
-    plans = map(executed_plan, [report, *(call.args[0] for call in pinned.call_args_list)])
+        scores = consistency.report(read_log(spark, realistic.data_dir))
+    plans = map(executed_plan, [scores, *(call.args[0] for call in pinned.call_args_list)])
     assert len(re.findall(r"FileScan parquet \[game_id#\d+L,event_num", "".join(plans))) == 3
 
 
