@@ -16,6 +16,9 @@ LOAD_BYTES = 16 << 20
 # Bytes of text per chunk of documents that is recompressed together.
 CHUNK_BYTES = 6 << 20
 
+# Partitions to which one task sends packed blocks. More are reached in several shuffles.
+FAN_OUT = 1 << 13
+
 # Bytes of text per shard of a suffix index.
 SHARD_BYTES = 64 << 20
 

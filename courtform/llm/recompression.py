@@ -9,13 +9,16 @@ Each symbol knows its *reach*: the words that decide that it is formed. A symbol
 in a window is therefore found in every occurrence of that window.
 """
 
+from collections.abc import Sequence
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 
 from courtform.llm import limits
-from courtform.llm.arrays import offsets_of, opens_run
+from courtform.llm.arrays import as_bytes, offsets_of, opens_run
 
 _FAR = 2**40
 
@@ -29,33 +32,54 @@ class Symbols(NamedTuple):
     reach_stop: np.ndarray
 
 
+def word_names(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The two halves of each distinct word's 128-bit name, and which word stands where."""
+    words = words.dictionary_encode()
+    digests = b"".join(map(xxhash.xxh3_128_digest, as_bytes(words.dictionary)))
+    return np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy(), words.indices.to_numpy()
+
+
 def pair_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The 64-bit names of ordered pairs of names."""
     mixed = (left ^ left >> 29) * np.uint64(0x9E3779B97F4A7C15) + right
     return (mixed ^ mixed >> 32) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def recompress(symbols: Symbols, pass_no: int) -> Symbols:
-    """Replace runs, and then left-right pairs, by their names.
+def lift(
+    names: Sequence[np.ndarray], opens: np.ndarray, passes: Sequence[int]
+) -> tuple[Sequence[np.ndarray], np.ndarray]:
+    """The names after some passes, and the place of the first given symbol in each new one.
 
-    A run takes the side of the symbol that it repeats. Whether two neighbours end up in one symbol
-    then depends on those two alone, and a pass widens the reach by just one symbol on either side.
+    ``names`` come in one or more parts of 64 bits. No run or pair reaches back from a symbol that
+    ``opens`` a sequence. A run takes the side of the symbol that it repeats, so whether two
+    neighbours end up in one symbol depends on those two alone.
     """
-    run_starts = np.flatnonzero(opens_run(symbols.names))
-    lengths = np.diff(run_starts, append=len(symbols.names)).astype(np.uint64)
-    names = symbols.names[run_starts]
-    is_left = (names >> (63 - pass_no % 32) & 1).astype(bool)
-    runs = np.flatnonzero(lengths > 1)
-    names[runs] = pair_names(names[runs], lengths[runs])
-
-    joined = is_left[:-1] & ~is_left[1:]
-    pairs = np.flatnonzero(joined)
-    names[pairs] = pair_names(names[pairs], names[pairs + 1])
-
-    stays = np.flatnonzero(np.append(True, ~joined))
-    cuts = np.append(run_starts[stays], len(symbols.names))
+    firsts = np.arange(len(opens))
+    for pass_no in passes:
+        run_starts = np.flatnonzero(opens_run(names[0]) | opens)
+        lengths = np.diff(run_starts, append=len(opens)).astype(np.uint64)
+        names, opens = [part[run_starts] for part in names], opens[run_starts]
+        is_left = (names[0] >> (63 - pass_no % 32) & 1).astype(bool)
+        runs = np.flatnonzero(lengths > 1)
+        pairs = np.flatnonzero(is_left[:-1] & ~is_left[1:] & ~opens[1:])
+        for part in names:
+            part[runs] = pair_names(part[runs], lengths[runs])
+            part[pairs] = pair_names(part[pairs], part[pairs + 1])
+
+        stays = np.ones(len(opens), bool)
+        stays[pairs + 1] = False
+        stays = np.flatnonzero(stays)
+        names, opens = [part[stays] for part in names], opens[stays]
+        firsts = firsts[run_starts[stays]]
+    return names, firsts
+
+
+def recompress(symbols: Symbols, pass_no: int) -> Symbols:
+    """One pass of ``lift``, which widens the reach by just one symbol on either side."""
+    [names], firsts = lift([symbols.names], np.zeros(len(symbols.names), bool), [pass_no])
+    cuts = np.append(firsts, len(symbols.names))
     return Symbols(
-        names[stays],
+        names,
         symbols.offsets[cuts],
         np.append(-_FAR, symbols.reach_start)[cuts[:-1]],
         np.append(symbols.reach_stop, _FAR)[cuts[1:]],

@@ -1,30 +1,30 @@
 """Remove the passages that an earlier document has too, found by ``recompression``.
 
-Spark deals the documents into *chunks* of a few megabytes and takes them through three steps.
-
-1. Reveal: each chunk is recompressed, and the anchors of its windows are shuffled by name. A window
-   whose anchor occurs nowhere else cannot repeat, which clears most of the corpus.
-2. Verify: the other windows are named in full, with 96 bits, and shuffled by that name. All that
-   are not in the earliest document with their name are repeats.
-3. Cut: the findings go back to the chunks, which drop the words.
-
-Both shuffles sift equal names in the sending task first and keep sifting in the receiving one, so a
-passage in a third of the corpus sends one record per chunk and takes no more room than any other.
+Spark deals the documents into *chunks* of a few megabytes and takes them through four steps.
+
+1. Settle: rounds of recompression find the ``long_repeats``. Every window inside a symbol that an
+   earlier document has is a repeat, and takes no further part. That leaves the ends of repeats,
+   where symbols depend on the context, and repeats too short for a high-level symbol.
+2. Reveal: the anchors of the other windows, which are low-level symbols, are shuffled by name. A
+   window whose anchor occurs nowhere else cannot repeat, which clears most of the corpus.
+3. Verify: the remaining windows are named in full, with 96 bits, and shuffled by that name. All
+   that are not in the earliest document with their name are repeats.
+4. Cut: the findings go back to the chunks, which drop the words.
+
+A window's earliest occurrence is never settled, so the later steps miss nothing. All names meet in
+a ``sieve``, where a passage in a third of the corpus takes no more room than any other.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.llm import limits
 from courtform.llm.arrays import (
-    as_bytes,
     as_lists,
     byte_lengths,
     merge_spans,
@@ -34,9 +34,14 @@ from courtform.llm.arrays import (
     ranges,
     split_words,
 )
-from courtform.llm.blocks import BLOCKS, OPEN, SETTLED, in_loads, of_kind, pack, unpack
-from courtform.llm.layout import LAST_ID, store, task_count, text_bytes
-from courtform.llm.recompression import anchors, pair_names
+from courtform.llm.blocks import BLOCKS, SETTLED, of_kind, unpack
+from courtform.llm.layout import KEY, LAST_ID, key_columns, task_count, text_bytes
+from courtform.llm.long_repeats import SYMBOL, shared_symbols
+from courtform.llm.recompression import anchors, pair_names, word_names
+from courtform.llm.sieve import Routes, Sieve
+
+# The kind of the blocks that hold shared symbols.
+_SYMBOLS = 0
 
 # A window is known by its chunk and by its ``start`` among the words of that chunk.
 _SUSPECTS = np.dtype([("chunk", "i4"), ("start", "i4"), ("n_windows", "i4")])
@@ -51,8 +56,6 @@ _RESULT = (
     " spans array<struct<start:bigint,stop:bigint>>, text string"
 )
 
-Sift = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-
 
 def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     """Drop each word in a window of ``width`` words that a document with a smaller id has too.
@@ -69,49 +72,64 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     """
     if width < 2:
         raise ValueError("a window has at least two words")
-    n_chunks = task_count(docs.sparkSession, docs.agg(text_bytes()).first()[0], limits.CHUNK_BYTES)
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).cast("int").alias("chunk")
-    dealt = docs.select(chunk, F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-
-    def chunks():
+    size = docs.agg(text_bytes()).first()[0]
+    routes = Routes.between(task_count(docs.sparkSession, size, limits.CHUNK_BYTES))
+    dealt = in_chunks(docs, routes.size)
+    symbols = shared_symbols(dealt, routes).withColumn("kind", F.lit(_SYMBOLS))
+    by_anchor = Sieve(routes, _sift_anchors, _ANCHOR, _SUSPECTS)
+    by_window = Sieve(routes, _sift_windows, _WINDOW, _VERDICT)
+
+    def chunks_with(*findings: DataFrame):
         # Columns are named anew each time, as both sides of a cogroup descend from them.
-        return dealt.repartitionById(n_chunks, "chunk").toDF(*dealt.columns).groupBy("chunk")
+        chunks = dealt.repartitionById(routes.size, "chunk").toDF(*dealt.columns)
+        blocks = routes.shuffled(reduce(DataFrame.unionByName, findings, symbols))
+        return chunks.groupBy("chunk").cogroup(blocks.groupBy("target"))
 
-    def sifted(blocks: DataFrame, sift: Sift, dtype: np.dtype) -> DataFrame:
-        task = partial(_sift_task, sift=sift, dtype=dtype)
-        return blocks.repartitionById(n_chunks, "target").mapInArrow(task, BLOCKS)
+    def reveal(rows: pa.Table, blocks: pa.Table) -> pa.Table:
+        chunk = _Chunk(rows, blocks, width)
+        return by_anchor.send(chunk.anchors(), chunk.number)
 
-    def chunks_with(findings: DataFrame):
-        return chunks().cogroup(findings.repartitionById(n_chunks, "target").groupBy("target"))
+    def verify(rows: pa.Table, blocks: pa.Table) -> pa.Table:
+        chunk, suspects = _Chunk(rows, blocks, width), unpack(of_kind(blocks, SETTLED), _SUSPECTS)
+        return by_window.send(chunk.windows(suspects), chunk.number)
 
-    def reveal(rows: pa.Table) -> pa.Table:
-        return _send(_Chunk(rows, width).anchors(), _sift_anchors, n_chunks)
+    def cut(rows: pa.Table, blocks: pa.Table) -> pa.Table:
+        return _Chunk(rows, blocks, width).without(unpack(of_kind(blocks, SETTLED), _VERDICT))
 
-    def verify(rows: pa.Table, findings: pa.Table) -> pa.Table:
-        windows = _Chunk(rows, width).windows(unpack(findings, _SUSPECTS))
-        return _send(windows, _sift_windows, n_chunks)
+    suspects = by_anchor.findings(chunks_with().applyInArrow(reveal, BLOCKS))
+    verdicts = by_window.findings(chunks_with(suspects).applyInArrow(verify, BLOCKS))
+    return chunks_with(verdicts).applyInArrow(cut, _RESULT)
 
-    def cut(rows: pa.Table, findings: pa.Table) -> pa.Table:
-        return _Chunk(rows, width).without(unpack(findings, _VERDICT))
 
-    shared = store(sifted(chunks().applyInArrow(reveal, BLOCKS), _sift_anchors, _ANCHOR))
-    verdicts = sifted(chunks_with(shared).applyInArrow(verify, BLOCKS), _sift_windows, _WINDOW)
-    return chunks_with(verdicts).applyInArrow(cut, _RESULT)
+def in_chunks(docs: DataFrame, n_chunks: int) -> DataFrame:
+    """Each document's ``chunk``, ``KEY``, ``doc_id`` and ``text``."""
+    chunk = F.pmod(F.xxhash64(*KEY), F.lit(n_chunks)).cast("int")
+    typed = F.col("doc_id").cast("bigint"), F.col("text").cast("string")
+    return docs.select(*key_columns("text"), *typed).withColumn("chunk", chunk)
 
 
 class _Chunk:
     """The words of a chunk's documents, in an order that does not depend on how they arrived."""
 
-    def __init__(self, rows: pa.Table, width: int):
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    def __init__(self, rows: pa.Table, blocks: pa.Table, width: int):
+        rows = rows.sort_by([(name, "ascending") for name in KEY])
         self.number, self.width = rows["chunk"][0].as_py(), width
-        self.doc_ids = rows["doc_id"]
+        self.doc_ids, self.ids = rows["doc_id"], rows["id"].to_numpy()
         self.words, self.offsets = split_words(rows["text"].combine_chunks())
 
+        long = unpack(of_kind(blocks, _SYMBOLS), SYMBOL)
+        long = long.compress(long["is_repeat"] & (long["stop"] - long["start"] >= width))
+        keys = _joined(self.ids, rows["variant"].to_numpy())
+        owners = pc.index_in(_joined(long["id"], long["variant"]), keys).to_numpy()
+        n_windows = long["stop"] - long["start"] - width + 1
+        self.is_settled = np.zeros(len(self.words), bool)
+        self.is_settled[ranges(self.offsets[owners] + long["start"], n_windows)] = True
+
     def anchors(self) -> np.ndarray:
-        """One record for each run of consecutive windows that have the same anchor."""
-        (names, _), word_nos = self._word_names()
+        """One record for each run of consecutive unsettled windows that have the same anchor."""
+        (names, _), word_nos = word_names(self.words)
         starts = ranges(self.offsets[:-1], np.maximum(np.diff(self.offsets) - self.width + 1, 0))
+        starts = starts[~self.is_settled[starts]]
         names = anchors(names[word_nos], byte_lengths(self.words), self.width)[starts]
         firsts = np.flatnonzero(opens_run(names) | opens_run(starts - np.arange(len(starts))))
         records = np.empty(len(firsts), _ANCHOR)
@@ -124,22 +142,22 @@ class _Chunk:
         in_doubt = np.zeros(len(self.words), bool)
         in_doubt[ranges(shared["start"], shared["n_windows"])] = True
         starts = np.flatnonzero(in_doubt)
-        halves, word_nos = self._word_names()
+        halves, word_nos = word_names(self.words)
         records = np.empty(len(starts), _WINDOW)
         records["name"], records["rest"] = (
             reduce(pair_names, (words[at:][starts] for at in range(self.width))) >> dropped_bits
             for words, dropped_bits in zip(halves.take(word_nos, axis=1), (0, 32))
         )
-        records["id"] = self.doc_ids.fill_null(LAST_ID).to_numpy()[self._owners(starts)]
+        records["id"] = self.ids[self._owners(starts)]
         records["chunk"], records["start"] = self.number, starts
         return records
 
     def without(self, verdicts: np.ndarray) -> pa.Table:
-        """The documents without the windows that ``verdicts`` call repeats."""
+        """The documents without the settled windows and those that ``verdicts`` call repeats."""
         starts, likes = verdicts["start"], verdicts["like"]
         is_repeat = np.zeros(len(self.words), bool)
         is_repeat[starts[starts == likes]] = True
-        starts = starts[is_repeat[likes]]
+        starts = np.append(starts[is_repeat[likes]], np.flatnonzero(self.is_settled))
         owners = self._owners(starts)
         starts = starts - self.offsets[owners]
         spans = merge_spans(owners, starts, starts + self.width, len(self.doc_ids))
@@ -154,16 +172,15 @@ class _Chunk:
             }
         )
 
-    def _word_names(self) -> tuple[np.ndarray, np.ndarray]:
-        """The two halves of each distinct word's 128-bit name, and which word stands where."""
-        words = self.words.dictionary_encode()
-        digests = b"".join(map(xxhash.xxh3_128_digest, as_bytes(words.dictionary)))
-        return np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy(), words.indices.to_numpy()
-
     def _owners(self, starts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, starts, side="right") - 1
 
 
+def _joined(left: np.ndarray, right: np.ndarray) -> pa.Array:
+    """Pairs of 64-bit numbers, as values that Arrow can hash."""
+    return pa.array(np.column_stack([left, right]).view("S16").ravel(), pa.binary(16))
+
+
 def _sift_anchors(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One record per name, and the windows of all the records whose name is shared."""
     order = np.argsort(records["name"])
@@ -176,8 +193,7 @@ def _sift_anchors(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _sift_windows(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The records that are the earliest of their name so far, and verdicts on all the others."""
-    names = np.column_stack([records["name"], records["rest"]]).view("S16").ravel()
-    groups = pa.array(names, pa.binary(16)).dictionary_encode().indices.to_numpy()
+    groups = _joined(records["name"], records["rest"]).dictionary_encode().indices.to_numpy()
     earliest = np.full(len(records), LAST_ID)
     np.minimum.at(earliest, groups, records["id"].copy())
     is_repeat = records["id"] > earliest[groups]
@@ -194,18 +210,3 @@ def _sift_windows(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     verdicts["chunk"], verdicts["start"] = records["chunk"][settled], records["start"][settled]
     verdicts["like"] = likes[settled]
     return records.compress(~settled), verdicts
-
-
-def _send(records: np.ndarray, sift: Sift, n_targets: int) -> pa.Table:
-    records, findings = sift(records)
-    targets = (records["name"] >> 16) % n_targets
-    blocks = [pack(records, targets, OPEN), pack(findings, findings["chunk"], SETTLED)]
-    return pa.Table.from_batches(blocks)
-
-
-def _sift_task(batches: Iterable[pa.RecordBatch], sift: Sift, dtype: np.dtype) -> Iterator:
-    records = np.empty(0, dtype)
-    for blocks in in_loads(batches):
-        records, findings = sift(np.append(records, unpack(of_kind(blocks, OPEN), dtype)))
-        yield from of_kind(blocks, SETTLED).to_batches()
-        yield pack(findings, findings["chunk"], SETTLED)

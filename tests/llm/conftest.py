@@ -16,6 +16,7 @@ TIGHT_LIMITS = {
     "BLOCK_RECORDS": 16,
     "LOAD_BYTES": 1,
     "CHUNK_BYTES": 12_000,
+    "FAN_OUT": 4,
     "SHARD_BYTES": 12_000,
     "POSTING_SHARD_BYTES": 2000,
     "HEAD_STRETCHES": 3,

@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from hashlib import sha256
 from itertools import groupby
@@ -8,11 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from courtform.llm import queries, queries_sql
-from courtform.llm.recompression import anchors
-from courtform.llm.substring_dedup import remove_repeated_passages
+from courtform.llm import limits, queries, queries_sql
+from courtform.llm.blocks import unpack
+from courtform.llm.long_repeats import SYMBOL, shared_symbols
+from courtform.llm.recompression import anchors, lift
+from courtform.llm.sieve import Routes
+from courtform.llm.substring_dedup import in_chunks, remove_repeated_passages
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import documents, repetitive_rows, with_clashing_columns
+from tests.llm.corpora import documents, prose, repetitive_rows, with_clashing_columns
 
 NAMES = np.random.default_rng(0).integers(0, 2**64, 5000, dtype=np.uint64)
 
@@ -61,6 +65,53 @@ def test_anchors_are_few_and_span_several_words():
     assert (found >> 56).mean() > 3.5
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 9)), max_size=80), st.integers(0, 12))
+def test_equal_symbols_stand_for_equal_words_of_one_sequence(items, n_passes):
+    words, draws = np.array(items, int).reshape(-1, 2).T
+    [names], firsts = lift([NAMES[words]], draws == 0, range(n_passes))
+    assert set(np.flatnonzero(draws == 0)) <= set(firsts)
+    meanings = set(zip(names, map(tuple, np.split(words, firsts[1:]))))
+    assert len(meanings) == len(set(names))
+
+
+def test_a_long_repeat_is_settled_by_a_few_high_level_symbols(spark):
+    rng = random.Random(0)
+    passage = prose(rng, 30_000, 5000)
+    texts = {n: f"{prose(rng, 40 + n, 5000)} {passage} {prose(rng, 40, 5000)}" for n in (1, 2)}
+    routes = Routes(fan_out=2, hops=2)
+    dealt = in_chunks(documents(spark, list(texts.items())), routes.size)
+    symbols = unpack(shared_symbols(dealt, routes).toArrow(), SYMBOL)
+    repeats = symbols[symbols["is_repeat"]]
+    assert set(repeats["id"]) == {2}
+
+    first, second = (text.split() for text in texts.values())
+    spans = set(repeats[["start", "stop"]].tolist())
+    assert all(second[start:stop] == first[start - 1 : stop - 1] for start, stop in spans)
+    covered = {at for start, stop in spans if stop - start > 1000 for at in range(start, stop)}
+    assert len(covered) > 0.75 * 30_000
+
+
+@pytest.mark.parametrize(("least", "hops"), [(1, 1), (6, 1), (7, 2), (36, 2), (200, 3)])
+def test_every_partition_reaches_all_others_through_a_few(least, hops, monkeypatch):
+    monkeypatch.setattr(limits, "FAN_OUT", 6)
+    routes = Routes.between(least)
+    assert routes.hops == hops and least <= routes.size < 2 * least
+    places, addresses = np.indices((routes.size, routes.size)).reshape(2, -1)
+    for hop in range(hops):
+        senders, places = places, routes.step(places, addresses, hop)
+        assert len(set(zip(senders, places))) <= limits.FAN_OUT * routes.size
+        assert set(np.bincount(places)) == {routes.size}
+    assert (places == addresses).all()
+
+
+def test_the_text_is_shuffled_once(spark, sample):
+    result = queries.repeated_passages(spark, sample.folder)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange \S*chunk#", plan)) == 1
+
+
 @pytest.mark.parametrize(("width", "vocabulary"), [(13, 5000), (13, 2), (2, 300)])
 def test_matches_brute_force_on_odd_rows(spark, tight, width, vocabulary):
     rows = repetitive_rows(width, vocabulary)
