@@ -148,8 +148,14 @@ class Encoder:
             )
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
-        """Per text: ``token_ids``, ``round_trip`` and ``parity``."""
-        texts = texts.fill_null("")
+        """Per text: ``token_ids``, ``round_trip`` and ``parity``.
+
+        Equal texts are encoded and checked once. A mix has a document's epochs side by side.
+        """
+        distinct = texts.fill_null("").dictionary_encode()
+        return self._encode(distinct.dictionary).take(distinct.indices)
+
+    def _encode(self, texts: pa.Array) -> pa.StructArray:
         words, offsets = self._words(self._normalise(texts))
         entries = self._look_up(words.dictionary)
         laid_out = entries["ids"].take(words.indices)

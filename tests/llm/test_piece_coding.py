@@ -1,6 +1,7 @@
 import random
 import struct
 from dataclasses import replace
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -50,6 +51,14 @@ def test_any_text_encodes_as_the_sentencepiece_library_does(texts):
         assert row["round_trip"] == ("▁" not in text)
 
 
+def test_equal_texts_of_a_batch_are_encoded_once():
+    texts = ["one text", "one text", None, "another", "", "one text"]
+    with mock.patch.object(ENCODER, "_encode", wraps=ENCODER._encode) as encode:
+        rows = ENCODER.encode(pa.array(texts)).to_pylist()
+    assert encode.call_args.args[0].to_pylist() == ["one text", "", "another"]
+    assert [row["token_ids"] for row in rows] == [LIBRARY.encode(text or "") for text in texts]
+
+
 def test_the_rebuilt_tokenizer_works_by_itself():
     encodings = MODEL.tokenizer().encode_batch(ODD_TEXTS)
     assert [encoding.ids for encoding in encodings] == LIBRARY.encode(ODD_TEXTS)
