@@ -35,7 +35,7 @@ from courtform.llm.arrays import (
     split_words,
 )
 from courtform.llm.blocks import BLOCKS, SETTLED, of_kind, unpack
-from courtform.llm.layout import KEY, LAST_ID, key_columns, task_count, text_bytes
+from courtform.llm.layout import KEY, LAST_ID, key_columns, store, task_count, text_bytes
 from courtform.llm.long_repeats import SYMBOL, shared_symbols
 from courtform.llm.recompression import anchors, pair_names, word_names
 from courtform.llm.sieve import Routes, Sieve
@@ -96,7 +96,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     def cut(rows: pa.Table, blocks: pa.Table) -> pa.Table:
         return _Chunk(rows, blocks, width).without(unpack(of_kind(blocks, SETTLED), _VERDICT))
 
-    suspects = by_anchor.findings(chunks_with().applyInArrow(reveal, BLOCKS))
+    # Storing costs a second shuffle of the text, but anchors and windows never fill disks together.
+    suspects = store(by_anchor.findings(chunks_with().applyInArrow(reveal, BLOCKS)))
     verdicts = by_window.findings(chunks_with(suspects).applyInArrow(verify, BLOCKS))
     return chunks_with(verdicts).applyInArrow(cut, _RESULT)
 

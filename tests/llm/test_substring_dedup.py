@@ -105,7 +105,7 @@ def test_every_partition_reaches_all_others_through_a_few(least, hops, monkeypat
     assert (places == addresses).all()
 
 
-def test_the_text_is_shuffled_once(spark, sample):
+def test_verifying_and_cutting_share_one_shuffle_of_the_text(spark, sample):
     result = queries.repeated_passages(spark, sample.folder)
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
