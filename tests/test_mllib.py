@@ -6,6 +6,7 @@ import statistics
 
 import pytest
 
+from courtform import limits
 from courtform.operators import long_run, mllib, profiles, trends
 from courtform.plans.clusters import kmeans_fit
 from courtform.plans.points import train_test_split
@@ -76,3 +77,12 @@ def test_the_league_curve_reaches_a_planted_optimum(spark):
     least_per_point = {3: 25.25, 6: 0.25, 12: 0}
     for row in curve.collect():
         assert row.sq_cost == pytest.approx(least_per_point[row.k] * len(rows), rel=0.1)
+
+
+def test_kmeans_deals_a_large_partition_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(limits, "TASK_ROWS", 100)
+    points = points_at(spark, [(10.0 * (n % 3), n / 1e6) for n in range(1200)]).coalesce(1)
+    summary = mllib.fit_kmeans(points).summary
+    tasks = summary.predictions.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(task["count"] for task in tasks.collect()) <= 100
+    assert summary.clusterSizes == [400, 400, 400]
