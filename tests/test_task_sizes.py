@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from courtform.operators import timeline
+from courtform.operators import consistency, timeline
 from courtform.plans.points_sql import PLAYER_TIMELINE
 from courtform.sources.tables import read_log
 from tests.compare import assert_same_rows, run_sql
@@ -59,3 +59,10 @@ def test_a_timeline_keeps_event_numbers_that_lie_far_apart(spark):
     events = [(2**63 - 1, -5), (-(2**63), 0), (0, 2**40)]
     rows = timeline.pooled_timeline(frame(spark, [event(1, *at, lead=7) for at in events]))
     assert sorted(rows.select("event_num", "game_time").collect()) == sorted(events)
+
+
+def test_a_report_shuffles_lineups_and_credits_once_and_clocks_compressed(log):
+    sent = shuffles(lambda: consistency.report(log))
+    assert sum("home_player_id_1" in columns for columns in sent) == 1
+    assert sum(bool({"assist_player_id", "ast"} & columns) for columns in sent) == 1
+    assert not [columns for columns in sent if {"on_floor", "game_time"} <= columns]
