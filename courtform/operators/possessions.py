@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtform.functions.numeric import sum_bpm
-from courtform.functions.players import distinct_ids, side_of
+from courtform.functions.players import players_on_floor, side_of
 from courtform.operators.directory import player_games
-from courtform.operators.events import distinct_events, sequenced_events
+from courtform.operators.events import (
+    distinct_events,
+    has_ordinary_games,
+    measured,
+    sequenced_events,
+)
+from courtform.operators.ordering import Recap, with_recaps
 from courtform.operators.scoring import credit_events
 from courtform.schema import CREDIT_SOURCES, LINEUP, PLAYER_GAME, ROLES
 from courtform.settings import IN_GAME
@@ -26,8 +32,10 @@ def with_possessions(log: DataFrame) -> DataFrame:
     plays = log.withColumn("handler", F.coalesce(*_HANDLERS)).withColumn("side", side)
     events = sequenced_events(plays, "side", *LINEUP, previous={"last_side": F.col("side")})
     opens = F.expr("IF(side != coalesce(last_side, 0), event_num, NULL) AS opens")
-    marked = pin(events.select("game_id", "event_num", "game_time", *LINEUP, opens))
-    runs = sequenced_events(marked, "opens", *LINEUP, previous={"opened": F.col("opens")})
+    marked = events.select("game_id", "event_num", "game_time", *LINEUP, opens)
+    opened = {"opened": Recap.latest(F.col("opens"))}
+    order = ("game_time", "event_num")
+    runs = with_recaps(marked, ["game_id"], order, opened, has_ordinary_games(marked))
     return runs.withColumn("possession", F.coalesce("opens", "opened"))
 
 
@@ -36,12 +44,16 @@ def value_per_possession(log: DataFrame) -> DataFrame:
 
     Sides take turns, so 100 possessions of each are 200 in all.
     """
+    log = measured(log)
     lineups = with_possessions(log).where("possession IS NOT NULL")
-    lineups = pin(lineups.select("game_id", "possession", *LINEUP).distinct())
-    counted = F.count_distinct("possession")
-    in_game = lineups.groupBy("game_id").agg(counted.alias("game_possessions"))
-    seats = lineups.withColumn("player_id", F.explode(distinct_ids(LINEUP)))
-    on_floor = seats.groupBy(*PLAYER_GAME).agg(counted.alias("n_possessions"))
+    fielded = F.flatten(F.collect_set(F.sort_array(players_on_floor())))
+    # A seat without a player is added to every possession, and so counts those of the game.
+    seated = F.array_union(fielded, F.array(F.lit(None).cast("bigint")))
+    runs = lineups.groupBy("game_id", "possession").agg(seated.alias("seated"))
+    seats = runs.withColumn("player_id", F.explode("seated"))
+    on_floor = pin(seats.groupBy(*PLAYER_GAME).agg(F.count("*").alias("n_possessions")))
+    in_game = on_floor.where("player_id IS NULL")
+    in_game = in_game.selectExpr("game_id", "n_possessions AS game_possessions")
 
     games = player_games(log)
     credited = credit_events(distinct_events(log, *CREDIT_SOURCES), games, IN_GAME)

@@ -6,8 +6,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from courtform.operators import consistency, timeline
+from courtform.operators import consistency, possessions, timeline
 from courtform.plans.points_sql import PLAYER_TIMELINE
+from courtform.plans.totals_sql import POSSESSION_BPM
 from courtform.sources.tables import read_log
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import configured
@@ -66,3 +67,9 @@ def test_a_report_shuffles_lineups_and_credits_once_and_clocks_compressed(log):
     assert sum("home_player_id_1" in columns for columns in sent) == 1
     assert sum(bool({"assist_player_id", "ast"} & columns) for columns in sent) == 1
     assert not [columns for columns in sent if {"on_floor", "game_time"} <= columns]
+
+
+def test_possessions_are_found_and_counted_after_one_shuffle(log, data_dir):
+    sent = shuffles(lambda: possessions.value_per_possession(log))
+    assert sum(bool({"home_player_id_1", "possession"} & columns) for columns in sent) == 1
+    assert_same_rows(possessions.value_per_possession(log), run_sql(POSSESSION_BPM, data_dir))
