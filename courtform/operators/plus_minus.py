@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtform.functions.players import distinct_ids
 from courtform.operators.lineups import matchups
-from courtform.operators.skew import attach
+from courtform.operators.skew import Lookup
 from courtform.schema import AWAY, HOME, LINEUP
 from courtform.sources.scratch import pin, scratch_folder, scratch_scope
 
@@ -41,18 +41,21 @@ def adjusted_ratings(log: DataFrame, penalty: float = 30, tolerance: float = 0.0
         .agg(F.sum("floor_time").alias("seconds"), F.sum("swing").alias("swing"))
         .withColumn("meeting", F.monotonically_increasing_id())
     )
-    seats = meetings.select("*", F.posexplode("players").alias("seat", "player_id")).selectExpr(
-        "meeting", "player_id", "seconds", "swing", f"IF(seat < {len(HOME)}, 1, -1) AS sign"
-    )
-    records = seats.groupBy("player_id").agg(
+    records = _seats(meetings).groupBy("player_id").agg(
         F.sum("seconds").alias("floor_time"),
         F.expr("sum(sign * swing) AS plus_minus"),
         F.expr("double(sum(IF(seconds > 0, sign * swing, 0))) AS residual"),
     )
-    return _solve(records, seats, penalty, tolerance)
+    return _solve(records, meetings, penalty, tolerance)
+
+
+def _seats(meetings: DataFrame) -> DataFrame:
+    """One row per meeting and ``player_id``, with ``sign``: 1 at home and -1 away."""
+    seats = meetings.select("*", F.posexplode("players").alias("seat", "player_id"))
+    return seats.withColumn("sign", F.expr(f"IF(seat < {len(HOME)}, 1, -1)"))
 
 
-def _solve(records: DataFrame, seats: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _solve(records: DataFrame, meetings: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """Conjugate gradients, preconditioned by the diagonal: a player's games plus the penalty.
 
     No eigenvalue of the equations is below the penalty, so the error is at most the length of the
@@ -71,7 +74,7 @@ def _solve(records: DataFrame, seats: DataFrame, penalty: float, tolerance: floa
     for _ in range(MAX_STEPS):
         folder, measure = scratch_folder(state.sparkSession), Observation()
         with scratch_scope():
-            state = state.join(_interplay(seats, state), "player_id")
+            state = state.join(_interplay(meetings, state), "player_id")
             state = state.withColumn("product", F.col("interplay") + penalty * direction)
             state = pin(state.observe(measure, *totals), folder)
         sums = Row(**measure.get)
@@ -90,12 +93,22 @@ def _solve(records: DataFrame, seats: DataFrame, penalty: float, tolerance: floa
     raise RuntimeError(f"the ratings did not settle within {MAX_STEPS} steps")
 
 
-def _interplay(seats: DataFrame, state: DataFrame) -> DataFrame:
-    """Per player, the plus/minus that they would have if ``direction`` were everyone's rating."""
-    rated = attach(seats, state.select("player_id", "direction"), ["player_id"])
-    swing = F.expr("sum(sign * direction * seconds)").over(Window.partitionBy("meeting"))
-    shared = rated.withColumn("expected", swing / GAME_SECONDS).groupBy("player_id")
-    return shared.agg(F.expr("sum(sign * expected) AS interplay"))
+def _interplay(meetings: DataFrame, state: DataFrame) -> DataFrame:
+    """Per player, the plus/minus that they would have if ``direction`` were everyone's rating.
+
+    While the directions can be broadcast, each seat looks up its own and no meeting is shuffled.
+    """
+    directions = Lookup(state.select("player_id", "direction"), ["player_id"])
+    if directions.is_broadcast:
+        for seat in range(len(LINEUP)):
+            seated = meetings.withColumn("player_id", F.col("players")[seat])
+            meetings = directions.join(seated, "left").withColumnRenamed("direction", LINEUP[seat])
+        swing = F.expr(f"({' + '.join(HOME)} - {' - '.join(AWAY)}) * seconds")
+        rated = _seats(meetings.select("players", (swing / GAME_SECONDS).alias("expected")))
+    else:
+        swing = F.expr("sum(sign * direction * seconds)").over(Window.partitionBy("meeting"))
+        rated = directions.join(_seats(meetings)).withColumn("expected", swing / GAME_SECONDS)
+    return rated.groupBy("player_id").agg(F.expr("sum(sign * expected) AS interplay"))
 
 
 def _after_step(sums: list[float], step: float) -> float:

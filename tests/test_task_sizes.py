@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from courtform.operators import consistency, possessions, timeline
+from courtform.operators import consistency, plus_minus, possessions, timeline
 from courtform.plans.points_sql import PLAYER_TIMELINE
 from courtform.plans.totals_sql import POSSESSION_BPM
 from courtform.sources.tables import read_log
@@ -73,3 +73,9 @@ def test_possessions_are_found_and_counted_after_one_shuffle(log, data_dir):
     sent = shuffles(lambda: possessions.value_per_possession(log))
     assert sum(bool({"home_player_id_1", "possession"} & columns) for columns in sent) == 1
     assert_same_rows(possessions.value_per_possession(log), run_sql(POSSESSION_BPM, data_dir))
+
+
+def test_the_steps_of_the_adjusted_ratings_shuffle_no_meetings(spark):
+    rows = [event(1, n, 60 * n, floor=range(n, n + 10), scoremargin=str(n * n)) for n in range(4)]
+    sent = shuffles(lambda: plus_minus.adjusted_ratings(frame(spark, rows)))
+    assert sent and not [columns for columns in sent if "meeting" in columns]
