@@ -35,29 +35,30 @@ def number_games(games: DataFrame) -> DataFrame:
     return numbered.withColumn("game_pos", F.col("game_pos").cast("int"))
 
 
-def first_games(games: DataFrame, count: int) -> DataFrame:
+def first_games(games: DataFrame, count: int, *within: str) -> DataFrame:
     """Each player's first ``count`` games, with ``game_pos``.
 
     Spark applies a limit on a row number before the shuffle too, so a long career sends no more
     games from a task than a short one.
     """
-    game_pos = F.row_number().over(Window.partitionBy("player_id").orderBy("game_id"))
+    game_pos = F.row_number().over(Window.partitionBy(*within, "player_id").orderBy("game_id"))
     first = games.withColumn("game_pos", game_pos).where(F.col("game_pos") <= count)
     return first.withColumn("game_pos", F.col("game_pos") - 1)
 
 
-def cohort_games(games: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def cohort_games(games: DataFrame, settings: Settings = DEFAULT, *within: str) -> DataFrame:
     """The baseline and comparison games, with ``game_pos`` and ``cohort``."""
-    first = first_games(games, settings.compared_positions.stop)
+    first = first_games(games, settings.compared_positions.stop, *within)
     return first.withColumn("cohort", cohort(F.col("game_pos"), settings)).where(
         "cohort != 'unused'"
     )
 
 
-def pool_baselines(games: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def pool_baselines(games: DataFrame, settings: Settings = DEFAULT, *within: str) -> DataFrame:
     """Turn numbered game sets into fits: baseline games merge into one row without a game id."""
     stands_alone = F.col("game_pos") >= settings.baseline_games
     return games.groupBy(
+        *within,
         "player_id",
         F.when(stands_alone, F.col("game_pos")).otherwise(BASELINE_POS).alias("game_pos"),
         F.when(stands_alone, F.col("game_id")).alias("game_id"),

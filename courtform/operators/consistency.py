@@ -61,12 +61,15 @@ def _scores() -> list[Column]:
     ]
 
 
-def compare_fits(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def compare_fits(points: DataFrame, settings: Settings = DEFAULT, *within: str) -> DataFrame:
     """The baseline and game fits, with ``baseline_set``, ``game_set`` and ``deviation``.
 
     Baseline rows stay, without a deviation, so a player who has no compared game keeps a row.
+    ``within`` may name columns in which all points of a player agree. Points that are partitioned
+    by those are not shuffled.
     """
-    return _with_deviation(_with_own_baseline(profiles.cohort_fits(points, settings)), settings.k)
+    fits = profiles.cohort_fits(points, settings, *within)
+    return _with_deviation(_with_own_baseline(fits, *within), settings.k)
 
 
 def game_deviations(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -6,7 +6,7 @@ rows of their own, and ``fit_points`` counts both. So no row ever lists an overs
 sets are numbered, merged and filtered in one way.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -31,20 +31,24 @@ def merged_set(over: WindowSpec | None = None) -> dict[str, Column]:
 
 
 class GamePoints:
-    """Performance points as ``sets``, one per player and game, of ``(r2p, bpm, *extra)``."""
+    """Performance points as ``sets``, one per player and game, of ``(r2p, bpm, *extra)``.
 
-    def __init__(self, points: DataFrame, *extra: str):
-        points = points.selectExpr(*PLAYER_GAME, "r2p_ratio AS r2p", "bpm_added AS bpm", *extra)
+    The sets keep the columns ``within``, in which all points of a player must agree.
+    """
+
+    def __init__(self, points: DataFrame, *extra: str, within: Sequence[str] = ()):
+        self.within, keys = within, [*within, *PLAYER_GAME]
+        points = points.selectExpr(*keys, "r2p_ratio AS r2p", "bpm_added AS bpm", *extra)
         listed, self._apart = split_by_size(points, PLAYER_GAME)
         count = F.count("*").alias("fit_points")
-        self.sets = listed.groupBy(*PLAYER_GAME).agg(
+        self.sets = listed.groupBy(*keys).agg(
             F.collect_list(F.struct(*AXES, *extra)).alias("points"),
             F.expr("array()::array<struct<apart_game:bigint>> AS apart"),
             count,
         )
         if self._apart is not None:
             named = F.expr("array(struct(game_id AS apart_game)) AS apart")
-            stubs = self._apart.groupBy(*PLAYER_GAME).agg(F.array().alias("points"), named, count)
+            stubs = self._apart.groupBy(*keys).agg(F.array().alias("points"), named, count)
             self.sets = self.sets.unionByName(stubs)
 
     def members(self, sets: DataFrame) -> DataFrame:

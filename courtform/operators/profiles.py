@@ -41,7 +41,8 @@ def with_clusters(games: GamePoints, sets: DataFrame, settings: Settings = DEFAU
 
 def cohort_sets(games: GamePoints, settings: Settings = DEFAULT) -> DataFrame:
     """The set of each player's baseline and of each of their compared games."""
-    return cohorts.pool_baselines(cohorts.cohort_games(games.sets, settings), settings)
+    chosen = cohorts.cohort_games(games.sets, settings, *games.within)
+    return cohorts.pool_baselines(chosen, settings, *games.within)
 
 
 def game_fits(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -50,9 +51,9 @@ def game_fits(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return with_clusters(games, games.sets, settings)
 
 
-def cohort_fits(points: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def cohort_fits(points: DataFrame, settings: Settings = DEFAULT, *within: str) -> DataFrame:
     """A fit for each player's baseline and for each of their compared games."""
-    games = GamePoints(points)
+    games = GamePoints(points, within=within)
     return with_clusters(games, cohort_sets(games, settings), settings)
 
 

@@ -6,10 +6,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from courtform.jobs.study import run_study
 from courtform.operators import consistency, plus_minus, possessions, timeline
 from courtform.plans.points_sql import PLAYER_TIMELINE
 from courtform.plans.totals_sql import POSSESSION_BPM
-from courtform.sources.tables import read_log
+from courtform.settings import IN_GAME
+from courtform.sources.tables import read_log, read_table
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import configured
 from tests.made_up import event, frame, write_messy_tables
@@ -79,3 +81,10 @@ def test_the_steps_of_the_adjusted_ratings_shuffle_no_meetings(spark):
     rows = [event(1, n, 60 * n, floor=range(n, n + 10), scoremargin=str(n * n)) for n in range(4)]
     sent = shuffles(lambda: plus_minus.adjusted_ratings(frame(spark, rows)))
     assert sent and not [columns for columns in sent if "meeting" in columns]
+
+
+def test_a_study_shuffles_its_points_once_for_all_sets_of_weights(spark, log, data_dir, tmp_path):
+    weight_sets = read_table(spark, data_dir, "weight_sets")
+    sent = shuffles(lambda: run_study(log, str(tmp_path), IN_GAME, weight_sets))
+    [points] = [columns for columns in sent if {"r2p_ratio", "points"} & columns]
+    assert points == {"person", "game_id", "r2p_ratio", "pattern"}
