@@ -6,6 +6,7 @@ is ever changed or deleted. A table takes one writer at a time.
 """
 
 import hashlib
+import math
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -147,6 +148,12 @@ class StoredTable:
         keys = None if keys is None else keys.drop("write_no").distinct()
         self._store(self._rows(run), keys, run[-1].tag, run[0].number, run[-1].times_folded + 1)
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        """Sort in ranges that a task can hold. Spark would size them by their compressed bytes."""
+        n_ranges = math.ceil(rows.count() / limits.TASK_ROWS)
+        counted = [n_ranges] if n_ranges > 1 else []
+        return rows.repartitionByRange(*counted, *self._order).sortWithinPartitions(*self._order)
+
     def _store(
         self,
         rows: DataFrame,
@@ -161,7 +168,7 @@ class StoredTable:
         for field in rows.schema:
             rows = rows.withMetadata(field.name, {}) if field.metadata else rows
         if self._order:
-            rows = rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
+            rows = self._in_order(rows)
         subfolders = {"part": F.expr(self._split_by)} if self._split_by else {}
         for part, content, split in (("keys", keys, {}), ("rows", rows, subfolders)):
             if content is not None:

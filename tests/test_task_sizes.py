@@ -3,12 +3,15 @@
 from collections.abc import Callable
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from courtform import limits
 from courtform.jobs.study import run_study
 from courtform.operators import consistency, plus_minus, possessions, timeline
-from courtform.plans.points_sql import PLAYER_TIMELINE
+from courtform.plans import live
+from courtform.plans.points_sql import IN_GAME_POINTS, PLAYER_TIMELINE
 from courtform.plans.totals_sql import POSSESSION_BPM
 from courtform.settings import IN_GAME
 from courtform.sources.tables import read_log, read_table
@@ -88,3 +91,14 @@ def test_a_study_shuffles_its_points_once_for_all_sets_of_weights(spark, log, da
     sent = shuffles(lambda: run_study(log, str(tmp_path), IN_GAME, weight_sets))
     [points] = [columns for columns in sent if {"r2p_ratio", "points"} & columns]
     assert points == {"person", "game_id", "r2p_ratio", "pattern"}
+
+
+def largest_file(folder) -> int:
+    return max(pq.read_metadata(path).num_rows for path in folder.glob("data/*/rows/*.parquet"))
+
+
+def test_a_large_batch_of_events_is_sorted_in_small_ranges(spark, log, data_dir, tmp_path):
+    with mock.patch.object(limits, "TASK_ROWS", log.count() // 20):
+        points = live.stream_in_game_points(spark, data_dir, str(tmp_path))
+        assert largest_file(tmp_path / "seen") < 2 * limits.TASK_ROWS
+    assert_same_rows(points, run_sql(IN_GAME_POINTS, data_dir))
