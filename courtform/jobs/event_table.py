@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtform.operators.events import only_games
+from courtform.operators.events import by_game, measured, only_games
 from courtform.operators.revisions import IS_PRESENT, winners
 from courtform.schema import EVENT_KEY, EVENT_TYPES, REVISION_TYPES
 from courtform.sources.scratch import pin, scratch_scope
@@ -29,7 +29,7 @@ class EventTable:
             if column not in EVENT_TYPES
         }
         copy_no = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy("game_time"))
-        events = log.withColumn("copy_no", copy_no).where("copy_no = 1")
+        events = by_game(measured(log)).withColumn("copy_no", copy_no).where("copy_no = 1")
         self.table.overwrite(events.withColumns(unrevised).select(*REVISION_TYPES))
 
     @scratch_scope()

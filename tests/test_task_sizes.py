@@ -1,5 +1,6 @@
 """How much is shuffled, and how much one task has to hold."""
 
+import re
 from collections.abc import Callable
 from unittest import mock
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from courtform import limits
+from courtform.jobs.event_table import EventTable
 from courtform.jobs.study import run_study
 from courtform.operators import consistency, plus_minus, possessions, timeline
 from courtform.plans import live
@@ -102,3 +104,17 @@ def test_a_large_batch_of_events_is_sorted_in_small_ranges(spark, log, data_dir,
         points = live.stream_in_game_points(spark, data_dir, str(tmp_path))
         assert largest_file(tmp_path / "seen") < 2 * limits.TASK_ROWS
     assert_same_rows(points, run_sql(IN_GAME_POINTS, data_dir))
+
+
+def holds_a_whole_split(rows: DataFrame) -> bool:
+    """Whether a task that scans the log sorts or aggregates it before the first shuffle."""
+    scanning = rows._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    return bool(re.search("Sort|Aggregate", scanning))
+
+
+def test_seeding_the_event_table_sorts_no_whole_split(spark, log, tmp_path):
+    stored = EventTable(spark, str(tmp_path))
+    with mock.patch.object(stored.table, "overwrite", wraps=stored.table.overwrite) as overwrite:
+        stored.create(log)
+    assert not holds_a_whole_split(overwrite.call_args.args[0])
+    assert_same_rows(stored.read().drop("revision_id"), log.distinct())
