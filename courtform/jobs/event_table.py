@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtform.operators.events import by_game, measured, only_games
 from courtform.operators.revisions import IS_PRESENT, winners
+from courtform.operators.skew import attach
 from courtform.schema import EVENT_KEY, EVENT_TYPES, REVISION_TYPES
 from courtform.sources.scratch import pin, scratch_scope
 from courtform.sources.stored import StoredTable
@@ -55,6 +56,7 @@ class EventTable:
         """
         revised = self.table.read().where("revision_id IS NOT NULL")
         logged = only_games(original, revised).select(*EVENT_KEY, F.lit(True).alias("logged"))
+        logged = attach(logged, revised.select(*EVENT_KEY), EVENT_KEY, "left_semi")
         is_present, was_logged = F.expr(IS_PRESENT), F.col("logged").isNotNull()
         outcome = (
             F.when(was_logged & is_present, "updated")

@@ -13,6 +13,7 @@ from courtform.jobs.event_table import EventTable
 from courtform.jobs.study import run_study
 from courtform.operators import consistency, plus_minus, possessions, timeline
 from courtform.plans import live
+from courtform.plans.live_sql import STREAM_REVISION_UPSERT
 from courtform.plans.points_sql import IN_GAME_POINTS, PLAYER_TIMELINE
 from courtform.plans.totals_sql import POSSESSION_BPM
 from courtform.settings import IN_GAME
@@ -118,3 +119,10 @@ def test_seeding_the_event_table_sorts_no_whole_split(spark, log, tmp_path):
         stored.create(log)
     assert not holds_a_whole_split(overwrite.call_args.args[0])
     assert_same_rows(stored.read().drop("revision_id"), log.distinct())
+
+
+def test_revisions_stream_into_a_table_of_small_ranges(spark, log, data_dir, tmp_path):
+    with mock.patch.object(limits, "TASK_ROWS", log.count() // 20):
+        outcomes = live.stream_revision_upsert(spark, data_dir, str(tmp_path))
+        assert largest_file(tmp_path / "events") < 2 * limits.TASK_ROWS
+    assert_same_rows(outcomes, run_sql(STREAM_REVISION_UPSERT, data_dir))
