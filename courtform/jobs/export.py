@@ -12,7 +12,7 @@ from courtform.operators.skew import attach
 from courtform.settings import DEFAULT, Settings
 from courtform.sources import files
 from courtform.sources.feature_csv import FEATURE_TYPES, WIDE_TYPES, read_features, write_features
-from courtform.sources.scratch import scratch_scope
+from courtform.sources.scratch import pin, scratch_folder, scratch_scope
 from courtform.sources.stored import StoredTable, insist_on_settings
 
 
@@ -126,6 +126,7 @@ class RangeExport:
             with scratch_scope():
                 stored.overwrite(directory.slices(log))
         self.directory = stored.read()
+        self._prepared_range, self._prepared = range(0), None
 
     def finished_ranges(self) -> list[range]:
         """The ranges of ``row_pos`` that are in the folder."""
@@ -137,18 +138,35 @@ class RangeExport:
         firsts = (F.min(column).alias(column) for column in ("row_pos", "slice_no"))
         return self.directory.groupBy("player_id").agg(*firsts)
 
+    def prepare(self, start: int, stop: int) -> None:
+        """Work out the features of a stretch once, for the ranges within it that are run next.
+
+        Players of different ranges share games, which each range would otherwise go through anew.
+        """
+        folder = scratch_folder(self._log.sparkSession)
+        with scratch_scope():
+            rows = features(self._log, self._settings, self._pending(start, stop))
+            self._prepared_range, self._prepared = range(start, stop), pin(rows, folder)
+
     @scratch_scope()
     def run(self, start: int, stop: int) -> None:
         """Add the players whose first row lies from ``start`` to just before ``stop``."""
         if not 0 <= start < stop:
             raise ValueError("a range starts at 0 or later, and before it stops")
-        finished = self.finished_ranges()
-        if range(start, stop) in finished:
+        if range(start, stop) in self.finished_ranges():
             return
+        players = self._pending(start, stop)
+        if start in self._prepared_range and stop - 1 in self._prepared_range:
+            rows = attach(self._prepared, players, ["player_id"], "left_semi")
+        else:
+            rows = features(self._log, self._settings, players)
+        _append(rows, self._output_dir, f"rows-{start}-{stop}")
+
+    def _pending(self, start: int, stop: int) -> DataFrame:
+        """The players of a range whom no finished range has covered."""
         row_pos = F.col("row_pos")
         players = self.players().where(row_pos.between(start, stop - 1))
-        for done in finished:
+        for done in self.finished_ranges():
             if done.start < stop and start < done.stop:
                 players = players.where(~row_pos.between(done.start, done.stop - 1))
-        rows = features(self._log, self._settings, players)
-        _append(rows, self._output_dir, f"rows-{start}-{stop}")
+        return players.select("player_id")

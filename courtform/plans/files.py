@@ -103,6 +103,7 @@ def directory_range_export(
     """Per slice of the player directory, what an export of it range by range has written."""
     export = RangeExport(read_log(spark, data_dir), output_dir or scratch_folder(spark))
     range_rows = export.directory.count() // n_ranges + 1
+    export.prepare(0, n_ranges * range_rows)
     for range_no in range(n_ranges):
         export.run(range_no * range_rows, (range_no + 1) * range_rows)
 

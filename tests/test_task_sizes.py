@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from courtform import limits
+from courtform.jobs import export
 from courtform.jobs.event_table import EventTable
 from courtform.jobs.study import run_study
 from courtform.operators import consistency, plus_minus, possessions, timeline
-from courtform.plans import live
+from courtform.plans import files, live
+from courtform.plans.files_sql import DIRECTORY_RANGE_EXPORT
 from courtform.plans.live_sql import STREAM_REVISION_UPSERT
 from courtform.plans.points_sql import IN_GAME_POINTS, PLAYER_TIMELINE
 from courtform.plans.totals_sql import POSSESSION_BPM
@@ -126,3 +128,10 @@ def test_revisions_stream_into_a_table_of_small_ranges(spark, log, data_dir, tmp
         outcomes = live.stream_revision_upsert(spark, data_dir, str(tmp_path))
         assert largest_file(tmp_path / "events") < 2 * limits.TASK_ROWS
     assert_same_rows(outcomes, run_sql(STREAM_REVISION_UPSERT, data_dir))
+
+
+def test_the_ranges_of_one_export_go_through_their_games_once(spark, data_dir):
+    with mock.patch.object(export, "features", wraps=export.features) as features:
+        slices = files.directory_range_export(spark, data_dir, n_ranges=3)
+    features.assert_called_once()
+    assert_same_rows(slices, run_sql(DIRECTORY_RANGE_EXPORT, data_dir))
