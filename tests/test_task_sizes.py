@@ -12,7 +12,7 @@ from courtform import limits
 from courtform.jobs import export
 from courtform.jobs.event_table import EventTable
 from courtform.jobs.study import run_study
-from courtform.operators import consistency, plus_minus, possessions, timeline
+from courtform.operators import consistency, events, plus_minus, possessions, timeline
 from courtform.plans import files, live
 from courtform.plans.files_sql import DIRECTORY_RANGE_EXPORT
 from courtform.plans.live_sql import STREAM_REVISION_UPSERT
@@ -67,9 +67,9 @@ def test_a_timeline_is_written_out_only_after_its_last_shuffle(log, data_dir):
 
 
 def test_a_timeline_keeps_event_numbers_that_lie_far_apart(spark):
-    events = [(2**63 - 1, -5), (-(2**63), 0), (0, 2**40)]
-    rows = timeline.pooled_timeline(frame(spark, [event(1, *at, lead=7) for at in events]))
-    assert sorted(rows.select("event_num", "game_time").collect()) == sorted(events)
+    places = [(2**63 - 1, -5), (-(2**63), 0), (0, 2**40)]
+    rows = timeline.pooled_timeline(frame(spark, [event(1, *at, lead=7) for at in places]))
+    assert sorted(rows.select("event_num", "game_time").collect()) == sorted(places)
 
 
 def test_a_report_shuffles_lineups_and_credits_once_and_clocks_compressed(log):
@@ -135,3 +135,11 @@ def test_the_ranges_of_one_export_go_through_their_games_once(spark, data_dir):
         slices = files.directory_range_export(spark, data_dir, n_ranges=3)
     features.assert_called_once()
     assert_same_rows(slices, run_sql(DIRECTORY_RANGE_EXPORT, data_dir))
+
+
+def test_participants_are_listed_in_tasks_that_follow_the_size_of_the_log(log, monkeypatch):
+    monkeypatch.setattr(limits, "TASK_ROWS", log.count() // 20)
+    listed = events.participants(log)
+    assert not holds_a_whole_split(listed)
+    assert listed.rdd.getNumPartitions() > 16
+    assert listed.count() == log.select("game_id", "event_num").distinct().count()
