@@ -11,6 +11,7 @@ from courtform.operators import long_run, mllib, profiles, trends
 from courtform.plans.clusters import kmeans_fit
 from courtform.plans.points import train_test_split
 from courtform.plans.trends import regression_metrics
+from courtform.sources.scratch import pin
 from tests import brute_force as bf
 from tests.compare import assert_same_rows, grouped
 
@@ -81,7 +82,7 @@ def test_the_league_curve_reaches_a_planted_optimum(spark):
 
 def test_kmeans_deals_a_large_partition_to_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(limits, "TASK_ROWS", 100)
-    points = points_at(spark, [(10.0 * (n % 3), n / 1e6) for n in range(1200)]).coalesce(1)
+    points = pin(points_at(spark, [(10.0 * (n % 3), n / 1e6) for n in range(1200)]).coalesce(1))
     summary = mllib.fit_kmeans(points).summary
     tasks = summary.predictions.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(task["count"] for task in tasks.collect()) <= 100
