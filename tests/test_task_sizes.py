@@ -99,7 +99,9 @@ def test_a_study_shuffles_its_points_once_for_all_sets_of_weights(spark, log, da
 
 
 def largest_file(folder) -> int:
-    return max(pq.read_metadata(path).num_rows for path in folder.glob("data/*/rows/*.parquet"))
+    """The most events in one file. Copies count once, as no range can part them."""
+    stored = map(pq.read_table, folder.glob("data/*/rows/*.parquet"))
+    return max(len(rows.group_by(["game_id", "event_num"]).aggregate([])) for rows in stored)
 
 
 def test_a_large_batch_of_events_is_sorted_in_small_ranges(spark, log, data_dir, tmp_path):
